@@ -15,14 +15,17 @@ SOURCE_SEPARATOR = ", "
 _WORD = r"\p{L}\p{N}_"
 
 
-def _not_after(characters: str) -> str:
-    """Java looks back by UTF-16 units, and a character of a rare script takes two of them."""
-    return f"(?<![{characters}]{{1,2}})"
+def _unless_after(characters: str, text: str) -> str:
+    """A pattern for `text` that does not directly follow one of `characters`.
+
+    It looks back only once the text is found, and by up to two UTF-16 units, as a character of a rare script takes.
+    """
+    return f"{re.escape(text)}(?<![{characters}]{{1,2}}{re.escape(text)})"
 
 
 def mentioned_sources(formula: str, names: Sequence[str] = SOURCE_TABLES) -> Column:
     """The `names` that the formula holds as whole words, in any case."""
-    patterns = {name: f"(?iu){_not_after(_WORD)}{re.escape(name)}(?![{_WORD}])" for name in names}
+    patterns = {name: f"(?iu){_unless_after(_WORD, name)}(?![{_WORD}])" for name in names}
     return names_where({name: F.col(formula).rlike(pattern) for name, pattern in patterns.items()})
 
 
@@ -33,4 +36,4 @@ def listed_sources(sources: str) -> Column:
 
 def bracketed_measures(formula: str) -> Column:
     """The texts in square brackets that name a measure. After a table's name, brackets name a column instead."""
-    return F.regexp_extract_all(formula, F.lit(_not_after(_WORD + "'") + r"\[([^\[\]]*)\]"))
+    return F.regexp_extract_all(formula, F.lit(_unless_after(_WORD + "'", "[") + r"([^\[\]]*)\]"))

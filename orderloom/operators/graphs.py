@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import join_summary
-from orderloom.sources.scratch import materialize_with
+from orderloom.sources.scratch import materialize, materialize_with
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -59,8 +59,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         paths, seen = materialize_with(shortest, longest=F.max("hops"))
         if seen["longest"] != known_up_to:
             return paths
-        longer = _followed_by(paths.where(F.col("hops") == known_up_to), paths)
-        paths = paths.unionByName(longer.withColumn("hops", F.col("hops") + known_up_to))
+        paths = paths.unionByName(_followed_by(paths.where(F.col("hops") == known_up_to), paths))
         known_up_to *= 2
 
 
@@ -71,29 +70,35 @@ def levels_and_flags(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     far the nodes have looked, by adding what is known at the ends of walks of that length. The set of all paths,
     which is quadratic in the length of a chain, is never built.
     """
-    state, walks, stride, walking_before = nodes.withColumn("level", F.lit(0).cast("long")), edges, 1, None
+    # A row without `dst` is what its node has found so far. The others are the walks of the current length.
+    own = nodes.selectExpr("graph", "src", "bigint(NULL) AS dst", "0L AS hops", "flags")
+    rows = own.union(edges.selectExpr("graph", "src", "dst", "1L AS hops", "0 AS flags"))
+    rows, walking_before = materialize(rows), None
     while True:
-        walks, left = materialize_with(walks.distinct(), walks=F.count("*"))
-        if not left["walks"]:
-            break
-        beyond = _followed_by(walks, state).withColumn("level", F.col("level") + stride)
-        state, seen = materialize_with(
-            state.withColumn("flags_before", F.col("flags"))
-            .unionByName(beyond, allowMissingColumns=True)
-            .groupBy("graph", "src")
-            .agg(F.bit_or("flags").alias("flags"), F.max("level").alias("level"), F.max("flags_before").alias("had")),
-            walking=F.count_if(F.col("level") >= stride),
-            gained=F.count_if(F.col("flags") != F.col("had")),
+        extended = _followed_by(rows.where("dst IS NOT NULL"), rows).withColumn("is_new", F.lit(True))
+        merged = (
+            extended.unionByName(rows.where("dst IS NULL").withColumn("is_new", F.lit(False)))
+            .groupBy("graph", "src", "dst")
+            .agg(
+                F.max("hops").alias("hops"),
+                F.bit_or("flags").alias("flags"),
+                F.expr("dst IS NULL AND bool_or(is_new) AS walked_on"),
+                F.expr("bit_or(flags) != max(flags) FILTER (WHERE NOT is_new) AS gained"),
+            )
         )
-        state = state.drop("had")
-        # Finite levels have no gaps, so if no walk ran out in this pass, the remaining ones go on for ever.
-        if seen["walking"] == walking_before and not seen["gained"]:
-            break
-        walks, stride, walking_before = _followed_by(walks, walks), stride * 2, seen["walking"]
-    return state.withColumn("level", F.when(F.col("level") < stride, F.col("level")))
+        merged, seen = materialize_with(
+            merged, walks=F.count("dst"), walking=F.count_if("walked_on"), gained=F.count_if("gained")
+        )
+        # Finite levels have no gaps, so if no node stopped walking in this pass, the rest can walk for ever.
+        endless = seen["walking"] == walking_before and not seen["gained"]
+        if endless or not seen["walks"]:
+            level = "if(walked_on, NULL, hops)" if seen["walks"] else "hops"
+            return merged.where("dst IS NULL").selectExpr("graph", "src", f"{level} AS level", "flags")
+        rows, walking_before = merged.drop("walked_on", "gained"), seen["walking"]
 
 
 def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The rows of `second`, each moved back from its `src` to the starts of the paths in `first` that end there."""
-    arrivals = first.selectExpr("graph", "src", "dst AS via")
-    return arrivals.join(second.withColumnRenamed("src", "via"), ["graph", "via"]).drop("via")
+    """The rows of `second`, each moved back to the starts of the paths in `first` that lead to it, adding up `hops`."""
+    arrivals = first.selectExpr("graph", "src", "dst AS via", "hops AS hops_to_via")
+    joined = arrivals.join(second.withColumnRenamed("src", "via"), ["graph", "via"])
+    return joined.withColumn("hops", F.col("hops_to_via") + F.col("hops")).drop("via", "hops_to_via")

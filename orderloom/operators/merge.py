@@ -1,19 +1,19 @@
 """Merging staged rows into stored ones. A stage of many days is merged in one pass, as if day by day.
 
 Stored rows may repeat a key any number of times, so they are only ever the left side of a join, where adaptive
-execution can split a hot key over many tasks, or are reduced to distinct keys first.
+execution can split a hot key over many tasks, or are aggregated first.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom import schemas
 from orderloom.functions.keys import ORDER_KEY, SHIPMENT_KEY
 from orderloom.operators.joins import join_summary
-from orderloom.operators.rows import latest_per_key
+from orderloom.operators.rows import repeat_rows
 
 KEY = "key_"
 _KEY_NAMES = ORDER_KEY.names(KEY)
@@ -31,11 +31,19 @@ def with_order_key(orders: DataFrame) -> DataFrame:
 
 
 def winning_orders(stage: DataFrame) -> DataFrame:
-    """The newest staged row of each complete key, with the order id as the winner of the key's first day spelt it."""
-    first_day_first = F.struct(-F.unix_date("load_day"), *RECENCY)
-    keyed = with_order_key(stage.where(ORDER_KEY.is_complete()))
-    winners = latest_per_key(keyed, _KEY_NAMES, RECENCY, first_spelling=F.max_by("network_order_id", first_day_first))
-    return winners.drop("network_order_id").withColumnRenamed("first_spelling", "network_order_id")
+    """The newest staged row of each complete key, with the order id as the winner of the key's first day spelt it.
+
+    The stage is rolled up already, so the window sees one row per day, buyer and spelling of a key.
+    """
+    newest_first = Window.partitionBy(*_KEY_NAMES).orderBy(*map(F.desc, RECENCY))
+    all_of_key = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_spelling = F.max_by("network_order_id", F.struct(-F.unix_date("load_day"), *RECENCY)).over(all_of_key)
+    return (
+        with_order_key(stage.where(ORDER_KEY.is_complete()))
+        .withColumns({"network_order_id": first_spelling, "place": F.row_number().over(newest_first)})
+        .where("place = 1")
+        .drop("place")
+    )
 
 
 def upsert_orders(stored: DataFrame, stage: DataFrame, run_date: date | Column) -> DataFrame:
@@ -43,18 +51,23 @@ def upsert_orders(stored: DataFrame, stage: DataFrame, run_date: date | Column)
 
     Every stored row whose key is staged takes the winner's values, and winners that match nothing are inserted with
     `run_date` as their `modified_date`. Staged rows with an incomplete key can match nothing and are all inserted.
+
+    A matched row keeps so little that the winners need only be joined to counts of those remains, which are few per
+    key however often the table repeats it.
     """
     columns = schemas.ORDERS.names
-    replaced = [name for name in columns if name not in KEPT_ON_UPDATE]
-    keyed, winners = with_order_key(stored), winning_orders(stage)
-
-    changes = winners.selectExpr(*_KEY_NAMES, f"struct({', '.join(replaced)}) AS staged")
-    updated = join_summary(keyed, changes, _KEY_NAMES, "left").selectExpr(
-        *(f"if(staged IS NULL, {name}, staged.{name}) AS {name}" if name in replaced else name for name in columns)
+    keyed, dated = with_order_key(stored), stage.withColumn("modified_date", F.lit(run_date))
+    untouched = keyed.join(stage.select(*ORDER_KEY.parts(KEY)), _KEY_NAMES, "left_anti")
+
+    remains = keyed.groupBy(*_KEY_NAMES, *KEPT_ON_UPDATE).agg(F.count("*").alias("copies"))
+    matches = remains.select(*_KEY_NAMES, F.struct(*KEPT_ON_UPDATE).alias("old"), "copies")
+    merged = winning_orders(dated).join(matches, _KEY_NAMES, "left")
+    upserted = merged.selectExpr(
+        *(f"if(old IS NULL, {name}, old.{name}) AS {name}" if name in KEPT_ON_UPDATE else name for name in columns),
+        "coalesce(copies, 1) AS copies",
     )
-    unmatched = winners.join(keyed.select(*_KEY_NAMES).distinct(), _KEY_NAMES, "left_anti").drop(*_KEY_NAMES)
-    inserted = unmatched.unionByName(stage.where(~ORDER_KEY.is_complete()))
-    return updated.union(inserted.withColumn("modified_date", F.lit(run_date)).selectExpr(*columns))
+    unkeyed = dated.where(~ORDER_KEY.is_complete())
+    return untouched.selectExpr(*columns).union(repeat_rows(upserted, "copies")).union(unkeyed.selectExpr(*columns))
 
 
 def replace_by_key(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from orderloom.functions.keys import ORDER_KEY
 from orderloom.functions.text import names_where
 from orderloom.operators.joins import join_summary
 from orderloom.operators.merge import KEY, RECENCY, winning_orders, with_order_key
-from orderloom.operators.rows import latest_per_key
+from orderloom.sources.scratch import materialize
 
 _KEY_NAMES = ORDER_KEY.names(KEY)
 _KEY_AS_SHOWN = [
@@ -32,12 +32,11 @@ def key_conflicts(stage: DataFrame) -> DataFrame:
 def change_feed(stored: DataFrame, stage: DataFrame) -> DataFrame:
     """A dry run of the merge: one row per stored row that it would match, and per key that it would insert."""
     tracked = f"struct({', '.join(_TRACKED_COLUMNS)})"
-    versions = _keyed(stage).selectExpr(*_KEY_NAMES, *RECENCY, "load_day", f"{tracked} AS new")
-    newest = latest_per_key(versions, _KEY_NAMES, RECENCY)
+    newest = materialize(winning_orders(stage).selectExpr(*_KEY_NAMES, "load_day", f"{tracked} AS new"))
     current = _keyed(stored).selectExpr(*_KEY_NAMES, f"{tracked} AS old")
 
     # One outer join would do, but it could not split a key that the stored side repeats very often.
-    matched = join_summary(current, newest, _KEY_NAMES)
+    matched = current.join(newest, _KEY_NAMES)
     unmatched = newest.join(current.select(*_KEY_NAMES).distinct(), _KEY_NAMES, "left_anti")
     differences = names_where({name: F.expr(f"old.{name} IS DISTINCT FROM new.{name}") for name in _TRACKED_COLUMNS})
     return (
@@ -112,13 +111,19 @@ def touched_order_dates(stored: DataFrame, stage: DataFrame) -> DataFrame:
 def without_stale_rows(stored: DataFrame) -> DataFrame:
     """The order table without the old versions and copies that loads pile up under incomplete keys.
 
-    Here a null key part equals a null. Rows without an order id cannot be told apart and all stay.
+    Here a null key part equals a null. Rows without an order id cannot be told apart and all stay. Few keys repeat,
+    so they are found by their hashes first, and only their rows are compared.
     """
     identified = with_order_key(stored.where("network_order_id IS NOT NULL"))
+    hashed = identified.withColumn("key_hash", F.xxhash64(*_KEY_NAMES))
+    repeated = materialize(hashed.groupBy("key_hash").count().where("count > 1"))
+    suspects, unique = (hashed.join(repeated, "key_hash", how) for how in ("left_semi", "left_anti"))
+
     age = "struct(modified_date, updated_at)"
-    newest = identified.groupBy(*_KEY_NAMES).agg(F.expr(f"max({age}) AS newest"))
-    kept = join_summary(identified, newest, _KEY_NAMES, nulls_match=True).where(f"{age} <=> newest")
-    return kept.selectExpr(*stored.columns).distinct().union(stored.where("network_order_id IS NULL"))
+    versions = suspects.distinct()
+    newest = suspects.groupBy(*_KEY_NAMES).agg(F.expr(f"max({age}) AS newest"))
+    kept = join_summary(versions, newest, _KEY_NAMES, nulls_match=True).where(f"{age} <=> newest").drop("newest")
+    return unique.unionByName(kept).selectExpr(*stored.columns).union(stored.where("network_order_id IS NULL"))
 
 
 def _keyed(orders: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The feed is read once and shuffled twice. The first shuffle is an aggregation that leaves one row per order, seller
 and category, however many items and versions an order has. Only then are the rows of an order brought together, and
-every later step reuses that second partitioning.
+every later step reuses that second partitioning and its sort.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -75,24 +75,32 @@ def roll_up(items: DataFrame) -> DataFrame:
 
     The domain list, category list, status and category are order-wide and reflect the superseded items too.
     """
-    order = Window.partitionBy(*ORDER_DAY)
     kept = survivors(items, domains=F.collect_set("domain_code"), statuses=F.collect_set("item_status"))
-    merged = kept.withColumns(
-        {
-            "domains": F.array_distinct(F.flatten(F.collect_set("domains").over(order))),
-            "statuses": F.array_distinct(F.flatten(F.collect_set("statuses").over(order))),
-            "categories": F.collect_set("category").over(order),
-            "provider_key": F.concat("seller_np", F.lit("_"), F.lower("provider_id")),
-        }
-    ).withColumns(_order_wide_values())
-    stores = merged.groupBy(*ORDER_DAY, "buyer_np", "seller_np", "provider_key", *_ORDER_WIDE).agg(
-        comma_list(F.collect_set("provider_id")).alias("provider_id"),
-        comma_list(F.collect_set("seller_name")).alias("seller_name"),
-        F.min("cancellation_code").alias("cancellation_code"),
-        *(F.max(name).alias(name) for name in _LARGEST_OF_ITEMS),
-        F.max("record_id").alias("last_record_id"),
+    keyed = kept.withColumn("provider_key", F.concat("seller_np", F.lit("_"), F.lower("provider_id")))
+
+    # Windows from the finest group to the coarsest share one sort, where each aggregation would need two of its own.
+    store = Window.partitionBy(*ORDER_DAY, "seller_np", "buyer_np", "provider_key")
+    store_values = {
+        "provider_id": comma_list(F.collect_set("provider_id").over(store)),
+        "seller_name": comma_list(F.collect_set("seller_name").over(store)),
+        "cancellation_code": F.min("cancellation_code").over(store),
+        **{name: F.max(name).over(store) for name in _LARGEST_OF_ITEMS},
+        "last_record_id": F.max("record_id").over(store),
+    }
+    order = Window.partitionBy(*ORDER_DAY)
+    order_sets = {
+        "domains": F.array_distinct(F.flatten(F.collect_set("domains").over(order))),
+        "statuses": F.array_distinct(F.flatten(F.collect_set("statuses").over(order))),
+        "categories": F.collect_set("category").over(order),
+    }
+    return (
+        keyed.repartition(*ORDER_DAY)
+        .withColumns(store_values)
+        .withColumns(order_sets)
+        .where("record_id = last_record_id")
+        .withColumns(_order_wide_values())
+        .selectExpr(*schemas.ROLLED_UP_ORDERS.names)
     )
-    return stores.selectExpr(*schemas.ROLLED_UP_ORDERS.names)
 
 
 def stage(items: DataFrame) -> DataFrame:
@@ -102,7 +110,8 @@ def stage(items: DataFrame) -> DataFrame:
     """
     status = F.col("order_status")
     on_time = (status == DELIVERED) & (F.col("completed_at") <= F.col("promised_at"))
-    newest_first = Window.partitionBy(*ORDER_DAY, "seller_np").orderBy(F.desc("order_date"), F.desc("last_record_id"))
+    recency = F.struct("order_date", "last_record_id")
+    counts_the_order = recency == F.max(recency).over(Window.partitionBy(*ORDER_DAY, "seller_np"))
     orders = roll_up(items).withColumns(
         {
             **{name: whole_span(*span).cast("double") for name, span in _TURNAROUNDS.items()},
@@ -110,7 +119,7 @@ def stage(items: DataFrame) -> DataFrame:
             "updated_at": F.when(status == DELIVERED, F.col("completed_at"))
             .when(status == CANCELLED, F.col("cancelled_at"))
             .otherwise(F.col("created_at")),
-            "no_key": (F.row_number().over(newest_first) == 1).cast("int"),
+            "no_key": counts_the_order.cast("int"),
         }
     )
     return empty_to_null(orders.selectExpr(*schemas.STAGED_ORDERS.names))

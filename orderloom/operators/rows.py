@@ -23,3 +23,14 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str],
     latest = F.max_by(F.expr(f"struct({others})"), F.struct(*recency)).alias("latest")
     grouped = rows.groupBy(*keys).agg(latest, *(value.alias(name) for name, value in also.items()))
     return grouped.select(*keys, "latest.*", *also)
+
+
+def repeat_rows(rows: DataFrame, times: str, piece: int = 10_000) -> DataFrame:
+    """Each row as often as its column `times` says, which has to be at least once; that column is dropped.
+
+    A large count is cut into pieces that are dealt out before they are expanded, so no task makes all of its copies.
+    """
+    others = [name for name in rows.columns if name != times]
+    pieces = rows.withColumn("made_before", F.expr(f"explode(sequence(0, {times} - 1, {piece}))"))
+    copy_no = F.expr(f"explode(sequence(1, least({times} - made_before, {piece})))")
+    return pieces.repartition(*pieces.columns).withColumn("copy_no", copy_no).selectExpr(*others)

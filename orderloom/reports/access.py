@@ -33,9 +33,11 @@ def scoped_scorecard(orders: DataFrame, buyer_access: DataFrame, seller_access:
         tallies.orders_in(DELIVERED).alias("delivered"),
         tallies.orders_in(CANCELLED).alias("cancelled"),
     )
-    as_buyer = grants(buyer_access, "bapid", "buyer_np").join(pairs, "buyer_np", "left")
-    as_seller = grants(seller_access, "bppid", "seller_np").join(pairs, "seller_np", "left")
-    visible = as_buyer.unionByName(as_seller).distinct()
+    from_both_sides = pairs.selectExpr("*", "stack(2, 'buyer', buyer_np, 'seller', seller_np) AS (side, participant)")
+    buyer_grants = grants(buyer_access, "bapid", "participant").withColumn("side", F.lit("buyer"))
+    seller_grants = grants(seller_access, "bppid", "participant").withColumn("side", F.lit("seller"))
+    visible = buyer_grants.union(seller_grants).join(from_both_sides, ["side", "participant"], "left")
+    visible = visible.drop("side", "participant").distinct()
     return visible.groupBy("email").agg(*tallies.totals("visible_rows", "orders", "delivered", "cancelled"))
 
 

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.days import DayRange
@@ -17,22 +17,21 @@ _CUBE_DIMENSIONS = ("week_start", "seller_np", "buyer_np", "category")
 def measures_cube(facts: DataFrame) -> DataFrame:
     """The main measures for all sixteen subsets of week, seller, buyer and category.
 
-    `rolled_up` adds 8, 4, 2 and 1 for the dimensions left out, which tells a total from a real null. The facts are
-    reduced to one row per cell and store before they are multiplied. Distinct buyers are counted on the far fewer
-    cells, which spares the store rows the further copies that a second distinct count would make of them.
+    `rolled_up` adds 8, 4, 2 and 1 for the dimensions left out, which tells a total from a real null. A cube copies
+    its input sixteen times, and again for each distinct count. So the facts are first reduced to one row per cell,
+    which serves all measures but one, and to one row per cell and store for counting the stores.
     """
-    stores = (
-        facts.withColumn("week_start", week_start("order_date"))
-        .groupBy(*_CUBE_DIMENSIONS, "provider_key")
-        .agg(
-            *tallies.totals("confirmed", "delivered", "cancelled"),
-            F.sum("avg_delivery_mins").alias("minutes"),
-            F.count("avg_delivery_mins").alias("timed"),
-        )
+    weekly = facts.withColumn("week_start", week_start("order_date"))
+    cells = weekly.groupBy(*_CUBE_DIMENSIONS).agg(
+        *tallies.totals("confirmed", "delivered", "cancelled"),
+        F.sum("avg_delivery_mins").alias("minutes"),
+        F.count("avg_delivery_mins").alias("timed"),
+        F.col("buyer_np").alias("buyer"),
     )
+    stores = weekly.select(*_CUBE_DIMENSIONS, "provider_key").distinct()
+
     additive = ("confirmed", "delivered", "cancelled", "minutes", "timed")
     rolled_up = F.grouping_id().cast("int").alias("rolled_up")
-    cells = stores.groupBy(*_CUBE_DIMENSIONS).agg(*tallies.totals(*additive)).withColumn("buyer", F.col("buyer_np"))
     sums = cells.cube(*_CUBE_DIMENSIONS).agg(
         rolled_up, *tallies.totals(*additive), F.count_distinct("buyer").alias("buyers")
     )
@@ -75,11 +74,11 @@ def daily_trend(orders: DataFrame, days: DayRange) -> DataFrame:
     ).where(F.col("order_date") >= days.first)
 
 
-def top_providers(orders: DataFrame, places: int = 10) -> DataFrame:
+def top_providers(orders: DataFrame, places: int = 10, buckets: int = 1024) -> DataFrame:
     """The largest stores of each category, with their share of its orders and their cancellation rate.
 
-    The category totals are joined on rather than taken from a window, which lets each task cut its stores down to
-    `places` per category before the shuffle.
+    One category can hold most of the stores, so they are first ranked and totalled within `buckets` parts of it, and
+    only the leaders of each part meet in one task.
     """
     stores = (
         orders.dropna(subset=["category", "seller_np", "provider_id"])
@@ -87,14 +86,20 @@ def top_providers(orders: DataFrame, places: int = 10) -> DataFrame:
         .agg(tallies.orders().alias("orders"), tallies.orders_in(CANCELLED).alias("cancelled"))
         .where("orders > 0")
     )
-    largest_first = Window.partitionBy("category").orderBy(F.desc("orders"), "provider_key")
-    leaders = stores.withColumn("place", F.row_number().over(largest_first)).where(F.col("place") <= places)
-    category_totals = stores.groupBy("category").agg(F.sum("orders").alias("category_orders"))
-    return leaders.join(category_totals, "category").selectExpr(
+
+    def leaders(candidates: DataFrame, group: WindowSpec, to_total: Column) -> DataFrame:
+        place = F.row_number().over(group.orderBy(F.desc("orders"), "provider_key"))
+        ranked = candidates.withColumns({"place": place, "total": F.sum(to_total).over(group)})
+        return ranked.where(F.col("place") <= places)
+
+    bucketed = stores.withColumn("bucket", F.pmod(F.xxhash64("provider_key"), F.lit(buckets)))
+    finalists = leaders(bucketed, Window.partitionBy("category", "bucket"), F.col("orders"))
+    bucket_total_once = F.when(F.col("place") == 1, F.col("total"))
+    return leaders(finalists, Window.partitionBy("category"), bucket_total_once).selectExpr(
         "category",
         "place",
         "provider_key",
         "orders",
-        "orders / category_orders AS category_share",
+        "orders / total AS category_share",
         "cancelled / orders AS cancel_rate",
     )
