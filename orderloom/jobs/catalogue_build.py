@@ -22,6 +22,14 @@ TAGGED_CATALOGUE = TableSpec(
     schema(workbook_id=LONG, start_row=LONG, table_name=TEXT, measure_name=TEXT, sources=TEXT, formula=TEXT),
 )
 
+# The columns of the workbook that analysts read, with their headings.
+_EXPORT_HEADINGS = {
+    "table_name": "Table_name",
+    "measure_name": "Measures Name",
+    "sources": "Sources",
+    "formula": "Measures",
+}
+
 
 def store_consolidated(warehouse: Warehouse, lines: DataFrame, preview: int = 5) -> DataFrame:
     """Store one row per measure, log how many there are and the first few, and return the catalogue as stored."""
@@ -38,6 +46,12 @@ def store_tagged(warehouse: Warehouse, names: Sequence[str] = SOURCE_TABLES, pre
     return tagged
 
 
+def export_csv(tagged: DataFrame, folder: str) -> None:
+    """Write the tagged catalogue to a new folder for people to open, with headings, its files in file order."""
+    in_order = tagged.orderBy(*catalogue.FILE_ORDER).select(*_EXPORT_HEADINGS).withColumnsRenamed(_EXPORT_HEADINGS)
+    in_order.write.csv(folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
 def _log_preview(measures: DataFrame, count: int) -> None:
     for measure in catalogue.first_measures(measures, count).collect():
         log.info("%s", measure.asDict())

@@ -57,10 +57,10 @@ def refresh_sheets(
     return [entry for entries in for_each(warehouse.spark, refresh, chosen) for entry in entries]
 
 
-def out_of_date(refreshes: Sequence[Refresh]) -> list[str]:
-    """The sheets whose newest fetch was refused."""
+def out_of_date(refreshes: Sequence[Refresh], sheets: Sequence[str]) -> list[str]:
+    """Those of `sheets` whose newest fetch was refused, or that had none."""
     last_outcomes = {entry.sheet: entry.outcome for entry in refreshes}
-    return [sheet for sheet, outcome in last_outcomes.items() if outcome != LOADED]
+    return [sheet for sheet in sheets if last_outcomes.get(sheet) != LOADED]
 
 
 def report(spark: SparkSession, refreshes: Sequence[Refresh]) -> DataFrame:

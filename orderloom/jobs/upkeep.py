@@ -12,6 +12,7 @@ from orderloom.jobs.parallel import for_each
 from orderloom.operators import order_changes
 from orderloom.operators.sheets import LAYOUTS
 from orderloom.schemas import DATE, INT, LONG, TEXT, schema, text_schema
+from orderloom.sources.filesystem import FileSystem
 from orderloom.sources.lake import Lake
 from orderloom.sources.table import TableSpec
 from orderloom.sources.warehouse import Warehouse
@@ -78,3 +79,10 @@ def remove_stale_orders(warehouse: Warehouse) -> DataFrame:
 def rebuild_status_history(warehouse: Warehouse, stage: DataFrame) -> DataFrame:
     """Store the statuses that each order row went through in a stage of many days, which the upsert overwrites."""
     return warehouse.store(STATUS_HISTORY, order_changes.status_history(stage))
+
+
+def superseded_folders(warehouse: Warehouse, keep_versions: int = 2) -> list[str]:
+    """The data folders of all tables that their latest `keep_versions` versions no longer read."""
+    names = FileSystem(warehouse.spark, warehouse.root).names_in(warehouse.root)
+    found = (warehouse.table(TableSpec(name, schema())) for name in names)
+    return [folder for table in found for folder in table.superseded_folders(keep_versions)]

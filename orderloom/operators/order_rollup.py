@@ -16,7 +16,6 @@ from orderloom.functions.times import whole_span
 from orderloom.operators.rows import empty_to_null, latest_per_key
 
 ORDER_DAY = ("network_transaction_id", "network_order_id", "load_day")
-_ORDER_WIDE = ("domain_code", "consolidated_category", "order_status", "category")
 _LARGEST_OF_ITEMS = (
     "seller_pincode",
     "delivery_pincode",

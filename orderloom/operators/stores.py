@@ -17,8 +17,9 @@ def identity_clusters(orders: DataFrame) -> DataFrame:
     Keys that have used the same store name at the same pincode belong together, through chains of any length. Each
     is linked only to the smallest key at that address, so a name that very many keys share adds one link per key.
     """
+    has_address = has_text("seller_name") & is_six_digits("seller_pincode")
     # The pincode has a fixed length, so joining it to the name cannot mix two addresses up.
-    address = F.when(has_text("seller_name") & is_six_digits("seller_pincode"), F.concat("seller_pincode", "seller_name"))
+    address = F.when(has_address, F.concat("seller_pincode", "seller_name"))
     listings = materialize(
         orders.select(provider_key().alias("node"), address.alias("address")).dropna(subset="node").distinct()
     )

@@ -32,7 +32,8 @@ def order_status_fact(
 
 def measures_order_status(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Orders by status, and distinct buyers, per day and seller."""
-    return facts.summarise(order_status_fact(spark, lake_dir), ["order_date", "seller_np"], [*names_in("volume"), "buyers"])
+    wanted = [*names_in("volume"), "buyers"]
+    return facts.summarise(order_status_fact(spark, lake_dir), ["order_date", "seller_np"], wanted)
 
 
 def measures_tat_compliance(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 SELECT record_id,
-       CASE WHEN order_status IS NULL OR regexp_matches(order_status, '^Cancelled$|^Completed$|Return') THEN order_status
+       CASE WHEN order_status IS NULL OR regexp_matches(order_status, '^Cancelled$|^Completed$|Return')
+            THEN order_status
             WHEN completion AND NOT cancellation THEN 'Completed'
             WHEN cancellation AND NOT completion THEN 'Cancelled'
             ELSE order_status END AS repaired_status,

@@ -121,8 +121,9 @@ def order_dimensions_extend(spark: SparkSession, lake_dir: str) -> DataFrame:
     def members(name: str) -> DataFrame:
         table = warehouse.table(DIMENSIONS[name])
         version = table.current()
-        old = table.read(version.only_kept()).selectExpr(f"'{name}' AS dimension", f"{name} AS member", "false AS is_new")
-        return old.union(table.read(version.only_added()).selectExpr(f"'{name}'", name, "true"))
+        old = table.read(version.only_kept()).withColumn("is_new", F.lit(False))
+        new = table.read(version.only_added()).withColumn("is_new", F.lit(True))
+        return old.union(new).selectExpr(f"'{name}' AS dimension", f"{name} AS member", "is_new")
 
     return reduce(DataFrame.union, map(members, DIMENSIONS))
 

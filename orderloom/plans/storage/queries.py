@@ -1,9 +1,7 @@
 """Queries that create, write, export and question stored tables."""
 
 from dataclasses import replace
-from datetime import date
 from functools import reduce
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +16,6 @@ from orderloom.plans.trial import trial
 from orderloom.sources import bulk_csv
 from orderloom.sources.database import Database
 from orderloom.sources.lake import Lake
-from orderloom.sources.warehouse import Warehouse
 from orderloom.tables import ORDER_ITEMS, ORDER_LEVEL
 
 TRIAL_DATABASE_SETTING = "spark.orderloom.trialDatabase.url"
@@ -101,20 +98,14 @@ def order_lookup_by_parameters(
 
 
 def order_database_publish(spark: SparkSession, lake_dir: str, days: DayRange = FEED_DAYS) -> DataFrame:
-    """A database's order table, first a copy of the lake's, after the staged `days` are upserted into it."""
+    """A database's order table, first a copy of the lake's, after the staged `days` are upserted into it.
+
+    On a cluster, `TRIAL_DATABASE_SETTING` has to name an empty database. A local session can do with an embedded one.
+    """
     lake, warehouse = trial(spark, lake_dir)
-    database = _trial_database(warehouse)
+    url = spark.conf.get(TRIAL_DATABASE_SETTING, None)
+    database = Database(spark, url) if url else Database.embedded(spark, warehouse.path("database"))
     database_publish.create_target(database, lake.read(ORDER_LEVEL))
     stage = order_load.stage_orders(warehouse, lake.read(ORDER_ITEMS), days)
     database_publish.publish_stage(database, stage, run_date=days.last + ONE_DAY)
     return database_publish.read_published(database)
-
-
-def _trial_database(warehouse: Warehouse) -> Database:
-    """The database named for trials, or else the Derby that ships with Spark, which only this process can see."""
-    spark = warehouse.spark
-    if url := spark.conf.get(TRIAL_DATABASE_SETTING, None):
-        return Database(spark, url)
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError(f"set {TRIAL_DATABASE_SETTING} to the JDBC URL of a database that the executors can reach")
-    return Database(spark, f"jdbc:derby:{urlparse(warehouse.path('database')).path};create=true")

@@ -42,7 +42,7 @@ def scoped_scorecard(orders: DataFrame, buyer_access: DataFrame, seller_access:
 
 
 def seller_extract(orders: DataFrame, seller_access: DataFrame, buyers: DataFrame, since: date) -> DataFrame:
-    """For each seller-side user, the rows of their sellers dated `since` or later, with a mask in place of the buyer."""
+    """For each seller-side user, the rows of their sellers dated `since` or later, with the buyer masked."""
     recent = orders.where(F.col("order_date") >= since)
     masked = look_up(recent, "buyer_np", buyers, "buyer_np_name", UNLISTED, buyer_mask="bnp_mask")
     return masked.join(grants(seller_access, "bppid", "seller_np"), "seller_np").select(

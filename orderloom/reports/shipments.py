@@ -80,7 +80,7 @@ def _share_true(flag: Column) -> Column:
 
 
 def leg_times(shipments: DataFrame) -> DataFrame:
-    """Mean minutes that delivered shipments spend on each leg, per type and distance. Negative legs are only counted."""
+    """Mean minutes of each leg of delivered shipments, per type and distance. Negative legs are only counted."""
     km = F.expr(DISTANCE_KM_SQL)
     band = first_match(((km <= limit, name) for name, limit in _DISTANCE_BANDS.items()), otherwise="unknown")
     legs = {name: exact_span(start, end, "minute") for name, (start, end) in _LEGS.items()}

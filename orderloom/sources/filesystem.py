@@ -25,6 +25,10 @@ class FileSystem:
         names = (status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def remove(self, folder: str) -> None:
+        """Only for a folder that the caller made itself."""
+        self._hadoop.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:

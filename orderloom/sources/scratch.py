@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from orderloom.sources.filesystem import FileSystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -25,11 +27,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+class Scratch:
+    """A new folder for intermediate results. Used in a `with` block, it removes that folder at the end."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        FileSystem(self._spark, self._folder).remove(self._folder)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write `rows` and read them back, which cuts their lineage and tells the optimizer their true size."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` and read them back, which cuts their lineage and tells the optimizer their true size."""
-    folder = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    """`Scratch.store` for rows that a lazy result depends on, so that their folder has to stay."""
+    return Scratch(rows.sparkSession).store(rows)
 
 
 def materialize_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:

@@ -13,6 +13,7 @@ not copied. Nothing is deleted here; `Table.superseded_folders` tells a retentio
 
 import json
 import uuid
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
@@ -100,11 +101,15 @@ class Table:
         self._view = f"{spec.name}_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
 
     def exists(self) -> bool:
-        return bool(self._version_files())
+        return self._is_published(1)
 
     def current(self) -> Version:
-        published = self._version_files()
-        return self._load(published[-1]) if published else Version(0, self.spec.schema.jsonValue())
+        """Versions are numbered without gaps, so a few probes find the last one however many there are."""
+        beyond = 1
+        while self._is_published(beyond):
+            beyond *= 2
+        last = bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda number: not self._is_published(number))
+        return self._load(last) if last else Version(0, self.spec.schema.jsonValue())
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of `version`, by default the current one. A table that does not exist has no rows."""
@@ -163,7 +168,7 @@ class Table:
         """Folders that were once published and that none of the latest `keep_versions` versions reads."""
         if keep_versions < 1:
             raise ValueError("the current version has to be kept")
-        versions = [self._load(name) for name in self._version_files()]
+        versions = [self._load(number) for number in range(1, self.current().number + 1)]
         in_use = {folder for version in versions[-keep_versions:] for folder in version.folders}
         published = {folder for version in versions for folder in version.added}
         return [f"{self.path}/{folder}" for folder in sorted(published - in_use)]
@@ -185,15 +190,18 @@ class Table:
 
     def _publish(self, version: Version) -> Version:
         try:
-            self._files.create_text(f"{self.path}/_versions/{version.number:010d}.json", json.dumps(asdict(version)))
+            self._files.create_text(self._version_file(version.number), json.dumps(asdict(version)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"another run changed table {self.spec.name} first") from error
         if self.spark.catalog.tableExists(self._view):
             self.live_view()
         return version
 
-    def _version_files(self) -> list[str]:
-        return self._files.names_in(f"{self.path}/_versions")
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}.json"
 
-    def _load(self, name: str) -> Version:
-        return Version(**json.loads(self._files.read_text(f"{self.path}/_versions/{name}")))
+    def _is_published(self, number: int) -> bool:
+        return self._files.exists(self._version_file(number))
+
+    def _load(self, number: int) -> Version:
+        return Version(**json.loads(self._files.read_text(self._version_file(number))))

@@ -20,11 +20,15 @@ from orderloom.functions.categories import DEFAULT_RULES, CategoryRules
 from orderloom.jobs.incremental import FINGERPRINT, part_holding
 from orderloom.operators import logistics, merge, order_items, order_rollup
 from orderloom.operators.joins import join_summary
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import Scratch
 from orderloom.sources.table import Partitioning, TableSpec
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming import runner
 
+# Stored rows have null where items have empty text, and stored orders may spell their ids in another case.
+_ORDER_HASH = "xxhash64(lower(ifnull(network_order_id, '')), lower(ifnull(network_transaction_id, '')))"
+_SHIPMENT_HASH = "xxhash64(ifnull(bpp_id, ''), ifnull(order_id, ''), ifnull(transaction_id, ''), order_created_at)"
+
 
 def start_order_load(
     warehouse: Warehouse,
@@ -33,35 +37,28 @@ def start_order_load(
     rules: CategoryRules = DEFAULT_RULES,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the order table current. New orders are dated `run_date`, or else the day their first item arrived."""
-    fixed_date = run_date and parse_day(run_date)
+    """Keep the order table current. New rows are dated `run_date`, or else the day their order first arrived."""
+    order = F.expr(_ORDER_HASH)
+    fixed_date = parse_day(run_date) if run_date else None
 
-    def rebuild(originals: DataFrame, items: DataFrame) -> DataFrame:
-        stage = order_rollup.stage(items)
+    def stage(items: DataFrame) -> DataFrame:
         if fixed_date:
-            return merge.upsert_orders(originals, materialize(stage), fixed_date)
+            return order_rollup.stage(items).withColumn("arrived_on", F.lit(fixed_date))
         arrivals = items.groupBy(FINGERPRINT).agg(F.min("arrived_on").alias("arrived_on"))
-        dated = join_summary(stage.withColumn(FINGERPRINT, order), arrivals, [FINGERPRINT])
-        return merge.upsert_orders(originals, materialize(dated), F.col("arrived_on"))
+        return join_summary(order_rollup.stage(items).withColumn(FINGERPRINT, order), arrivals, [FINGERPRINT])
+
+    def upsert(originals: DataFrame, staged: DataFrame) -> DataFrame:
+        return merge.upsert_orders(originals, staged, run_date=F.col("arrived_on"))
 
-    # Stored rows have null where items have empty text, and may spell the ids in another case.
-    order = F.expr("xxhash64(lower(coalesce(network_order_id, '')), lower(coalesce(network_transaction_id, '')))")
     items = order_items.clean(feed, rules).dropna(subset=["network_order_id", "network_transaction_id"])
-    return _Load(warehouse, "order_load", tables.ORDER_LEVEL, "load_day", order, rebuild).start(items, every)
+    return _Load(warehouse, tables.ORDER_LEVEL, "load_day", order, stage, upsert).start(items, every)
 
 
 def start_logistics_load(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the shipment master current."""
-
-    def rebuild(originals: DataFrame, items: DataFrame) -> DataFrame:
-        return merge.replace_shipments(originals, logistics.stage(items))
-
-    shipment = F.expr(
-        "xxhash64(coalesce(bpp_id, ''), coalesce(order_id, ''), coalesce(transaction_id, ''), order_created_at)"
-    )
-    items = logistics.clean(feed).dropna(subset="row_updated")
-    load = _Load(warehouse, "logistics_load", tables.LOGISTICS_MASTER, "row_updated", shipment, rebuild)
-    return load.start(items, every)
+    shipment = F.expr(_SHIPMENT_HASH)
+    load = _Load(warehouse, tables.LOGISTICS_MASTER, "row_updated", shipment, logistics.stage, merge.replace_shipments)
+    return load.start(logistics.clean(feed).dropna(subset="row_updated"), every)
 
 
 @dataclass(frozen=True)
@@ -69,40 +66,43 @@ class _Load:
     """A stream of items into the `target` table.
 
     `subject` hashes the order or shipment of an item or a stored row; subjects that collide are merely rebuilt
-    together. `rebuild` turns the original rows and all the items of some subjects into their new rows.
+    together. `stage` rolls items up, and `merge` applies the staged rows to the original ones.
     """
 
     warehouse: Warehouse
-    name: str
     target: TableSpec
     day_column: str
     subject: Column
-    rebuild: Callable[[DataFrame, DataFrame], DataFrame]
+    stage: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame, DataFrame], DataFrame]
 
     def start(self, items: DataFrame, every: str | None) -> StreamingQuery:
-        return runner.start(self.warehouse, self.name, items.withColumn(FINGERPRINT, self.subject), self._apply, every)
+        hashed = items.withColumn(FINGERPRINT, self.subject)
+        return runner.start(self.warehouse, self.target.name, hashed, self._apply, every)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         stamped = batch.withColumns({"batch_id": F.lit(batch_id).cast("long"), "arrived_on": F.lit(date.today())})
         by_week = Partitioning("feed_week", f"trunc({self.day_column}, 'week')")
-        received = self.warehouse.table(TableSpec(f"{self.name}_items", stamped.schema.toNullable(), by_week))
-        originals = self.warehouse.table(replace(self.target, name=f"{self.name}_originals"))
-
+        received = self.warehouse.table(TableSpec(f"{self.target.name}_items", stamped.schema.toNullable(), by_week))
         arrived = received.read(runner.append_once(received, stamped, batch_id).only_added())
-        touched = materialize(arrived.select(FINGERPRINT).distinct())
-        items = _of_subjects(part_holding(received, F.col(FINGERPRINT), touched).read(), touched)
-        part = part_holding(self.warehouse.table(self.target), self.subject, touched)
-        stored = part.read().withColumn(FINGERPRINT, self.subject)
 
+        with Scratch(self.warehouse.spark) as scratch:
+            touched = scratch.store(arrived.select(FINGERPRINT).distinct())
+            items = part_holding(received, F.col(FINGERPRINT), touched).read().join(touched, FINGERPRINT, "left_semi")
+            part = part_holding(self.warehouse.table(self.target), self.subject, touched)
+            stored = part.read()
+            originals = self._originals(stored, items, touched, batch_id)
+            rebuilt = self.merge(originals, scratch.store(self.stage(items)))
+            part.replace_with(self._filter(stored, touched, "left_anti").unionByName(rebuilt))
+
+    def _originals(self, stored: DataFrame, items: DataFrame, touched: DataFrame, batch_id: int) -> DataFrame:
+        """The original rows of the touched subjects, after saving those that this batch is the first to touch."""
+        table = self.warehouse.table(replace(self.target, name=f"{self.target.name}_originals"))
         first_batches = items.groupBy(FINGERPRINT).agg(F.min("batch_id").alias("batch_id"))
         newcomers = first_batches.where(F.col("batch_id") == batch_id)
-        runner.append_once(originals, _of_subjects(stored, newcomers).drop(FINGERPRINT), batch_id)
-
-        before = part_holding(originals, self.subject, touched).read().withColumn(FINGERPRINT, self.subject)
-        rebuilt = self.rebuild(_of_subjects(before, touched).drop(FINGERPRINT), items)
-        others = join_summary(stored, touched, [FINGERPRINT], "left_anti").drop(FINGERPRINT)
-        part.replace_with(others.unionByName(rebuilt))
-
+        runner.append_once(table, self._filter(stored, newcomers, "left_semi"), batch_id)
+        return self._filter(part_holding(table, self.subject, touched).read(), touched, "left_semi")
 
-def _of_subjects(rows: DataFrame, subjects: DataFrame) -> DataFrame:
-    return join_summary(rows, subjects.select(FINGERPRINT), [FINGERPRINT], "left_semi")
+    def _filter(self, rows: DataFrame, subjects: DataFrame, how: str) -> DataFrame:
+        hashed = rows.withColumn(FINGERPRINT, self.subject)
+        return join_summary(hashed, subjects.select(FINGERPRINT), [FINGERPRINT], how).drop(FINGERPRINT)

@@ -23,9 +23,9 @@ def start(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> St
     """
     found, dimension = warehouse.table(NEW_PROVIDERS), warehouse.table(tables.DIMENSIONS["provider_key"])
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
+    def update(sightings: DataFrame) -> None:
         dimension.compact()
-        sightings, earlier, listed = runner.settle(warehouse, batch), found.read(), dimension.current()
+        earlier, listed = found.read(), dimension.current()
         known_from_elsewhere = dimension.read(listed).distinct().join(earlier, "provider_key", "left_anti")
         new = sightings.join(known_from_elsewhere, "provider_key", "left_anti")
         stored = found.read(found.overwrite(merge.replace_by_key(earlier, new, ["provider_key"])))
@@ -40,4 +40,4 @@ def start(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> St
         .agg(F.min(sighting).alias("first"))
         .select("provider_key", "first.*")
     )
-    return runner.start(warehouse, "new_providers", first_sightings, update, every)
+    return runner.start_stateful(warehouse, "new_providers", first_sightings, update, every)

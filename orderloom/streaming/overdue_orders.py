@@ -32,8 +32,7 @@ def start(
     """
     table = warehouse.table(OPEN_ORDERS)
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        changed = runner.settle(warehouse, batch)
+    def update(changed: DataFrame) -> None:
         still_open = changed.where(F.col("item_status") == IN_PROCESS).select(*OPEN_ORDERS.schema.names)
         table.overwrite(table.read().join(changed, _ORDER, "left_anti").unionByName(still_open))
 
@@ -44,7 +43,7 @@ def start(
         .select(*OPEN_ORDERS.schema.names, "record_id", "item_status")
     )
     states = latest_per_key(items, _ORDER, ["row_updated_at", "record_id"])
-    return runner.start(warehouse, "overdue_orders", states, update, every)
+    return runner.start_stateful(warehouse, "overdue_orders", states, update, every)
 
 
 def overdue(warehouse: Warehouse, as_of: datetime | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.sources.scratch import new_folder
+from orderloom.sources.scratch import Scratch
 from orderloom.sources.table import Table, Version
 from orderloom.sources.warehouse import Warehouse
 
@@ -31,14 +31,26 @@ def start(
     With an interval such as '5 minutes' the query runs until it is stopped; without one it works off what has arrived
     and ends.
     """
-    writer = (
+    return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", warehouse.path("checkpoints", name))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(handle)
+        .start()
     )
+
+
+def start_stateful(
+    warehouse: Warehouse, name: str, states: DataFrame, handle: Callable[[DataFrame], None], every: str | None
+) -> StreamingQuery:
+    """`start` for a streaming aggregation. Each batch is stored first, as every use of it would update the state."""
+
+    def handle_stored(batch: DataFrame, _batch_id: int) -> None:
+        with Scratch(warehouse.spark) as scratch:
+            handle(scratch.store(batch))
+
     with _defaults(warehouse.spark, _STATE_DEFAULTS):
-        return writer.start()
+        return start(warehouse, name, states, handle_stored, every)
 
 
 @contextmanager
@@ -61,13 +73,3 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> Version:
         return current
     table.compact()
     return table.append(rows, {"batch_id": batch_id})
-
-
-def settle(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-    """A batch of a stateful query as plain stored rows.
-
-    Each use of the batch itself would update the state again, and would run without adaptive execution.
-    """
-    folder = new_folder(warehouse.spark, "batch")
-    batch.write.parquet(folder)
-    return warehouse.spark.read.schema(batch.schema).parquet(folder)

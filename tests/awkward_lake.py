@@ -41,7 +41,7 @@ ORDER_STATUSES = [
 FULFILMENTS = ["Packed", "Order-delivered", "RTO-Initiated", " RTO-Done", "pre-RTO", "rto", "Cancelled", *BLANKS]
 CATEGORIES = ["F&B", "F&B", "Grocery", "Home, Kitchen", "Agri Inputs", "f&b", *BLANKS]
 DOMAINS = [*["NET:RET11"] * 4, "NET:RET10", "NET:AGR10", "net:agr10", *BLANKS]
-EMAILS = ["ann@one.example", " Ann@One.example ", "bo/b=@two.example", "zoë@three.example", "\ttab@one.example", " ", ""]
+EMAILS = ["ann@one.example", " Ann@One.example ", "bo/b=@two.example", "zoë@three.example", "\tt@one.example", " ", ""]
 DISTANCES = ["3", "3.0", "3.01", "9.5", "10", "10.5", "100", "1000", "1000.1", "4 km", "NA", ".5", "5.", "-1", *BLANKS]
 GARBLED_TIMES = [
     "",
