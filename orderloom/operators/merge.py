@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderloom import schemas
 from orderloom.functions.keys import ORDER_KEY, SHIPMENT_KEY
 from orderloom.operators.joins import join_summary
-from orderloom.operators.rows import repeat_rows
+from orderloom.operators.rows import repeat_rows, whole
 
 KEY = "key_"
 _KEY_NAMES = ORDER_KEY.names(KEY)
@@ -36,8 +36,8 @@ def winning_orders(stage: DataFrame) -> DataFrame:
     The stage is rolled up already, so the window sees one row per day, buyer and spelling of a key.
     """
     newest_first = Window.partitionBy(*_KEY_NAMES).orderBy(*map(F.desc, RECENCY))
-    all_of_key = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first_spelling = F.max_by("network_order_id", F.struct(-F.unix_date("load_day"), *RECENCY)).over(all_of_key)
+    first_winner_last = F.struct(-F.unix_date("load_day"), *RECENCY)
+    first_spelling = F.max_by("network_order_id", first_winner_last).over(whole(newest_first))
     return (
         with_order_key(stage.where(ORDER_KEY.is_complete()))
         .withColumns({"network_order_id": first_spelling, "place": F.row_number().over(newest_first)})

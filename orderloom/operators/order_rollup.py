@@ -13,7 +13,7 @@ from orderloom.functions.categories import order_category
 from orderloom.functions.statuses import CANCELLED, DELIVERED, order_status
 from orderloom.functions.text import comma_list
 from orderloom.functions.times import whole_span
-from orderloom.operators.rows import empty_to_null, latest_per_key
+from orderloom.operators.rows import empty_to_null, latest_per_key, whole
 
 ORDER_DAY = ("network_transaction_id", "network_order_id", "load_day")
 _LARGEST_OF_ITEMS = (
@@ -77,8 +77,10 @@ def roll_up(items: DataFrame) -> DataFrame:
     kept = survivors(items, domains=F.collect_set("domain_code"), statuses=F.collect_set("item_status"))
     keyed = kept.withColumn("provider_key", F.concat("seller_np", F.lit("_"), F.lower("provider_id")))
 
-    # Windows from the finest group to the coarsest share one sort, where each aggregation would need two of its own.
-    store = Window.partitionBy(*ORDER_DAY, "seller_np", "buyer_np", "provider_key")
+    # Sorting an order's rows by store lets both windows share one sort; an aggregation would need two of its own.
+    by_store = ("seller_np", "buyer_np", "provider_key")
+    order = whole(Window.partitionBy(*ORDER_DAY).orderBy(*by_store))
+    store = Window.partitionBy(*ORDER_DAY, *by_store)
     store_values = {
         "provider_id": comma_list(F.collect_set("provider_id").over(store)),
         "seller_name": comma_list(F.collect_set("seller_name").over(store)),
@@ -86,16 +88,14 @@ def roll_up(items: DataFrame) -> DataFrame:
         **{name: F.max(name).over(store) for name in _LARGEST_OF_ITEMS},
         "last_record_id": F.max("record_id").over(store),
     }
-    order = Window.partitionBy(*ORDER_DAY)
     order_sets = {
         "domains": F.array_distinct(F.flatten(F.collect_set("domains").over(order))),
         "statuses": F.array_distinct(F.flatten(F.collect_set("statuses").over(order))),
         "categories": F.collect_set("category").over(order),
     }
     return (
-        keyed.repartition(*ORDER_DAY)
+        keyed.withColumns(order_sets)
         .withColumns(store_values)
-        .withColumns(order_sets)
         .where("record_id = last_record_id")
         .withColumns(_order_wide_values())
         .selectExpr(*schemas.ROLLED_UP_ORDERS.names)

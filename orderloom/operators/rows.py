@@ -2,10 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+def whole(window: WindowSpec) -> WindowSpec:
+    """An ordered window whose aggregates still cover all of their partition."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def empty_to_null(rows: DataFrame) -> DataFrame:
     """Turn empty text into null in every text column, as stored tables do not tell the two apart."""
     return rows.selectExpr(

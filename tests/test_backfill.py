@@ -14,8 +14,10 @@ DAYS = DayRange.parse("2025-10-01", "2025-10-03")
 
 def feed_of_three_days(spark, **on_second_day):
     """Rows without a provider match nothing, so a day that is applied twice shows as a repeated row."""
-    rows = [{"network_order_id": str(day.day), "provider_id": None, "row_updated_at": f"{day}T08:00:00"} for day in DAYS]
-    return order_feed(spark, rows[0], rows[1] | on_second_day, rows[2])
+    first, second, third = (
+        {"network_order_id": str(day.day), "provider_id": None, "row_updated_at": f"{day}T08:00:00"} for day in DAYS
+    )
+    return order_feed(spark, first, second | on_second_day, third)
 
 
 def loaded_days(warehouse) -> str:
