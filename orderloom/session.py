@@ -11,6 +11,8 @@ SETTINGS = {
     # A load generates more classes than the default cache holds, and each batch or stretch needs the same ones again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # HotSpot never compiles a larger method, and selecting all forty measures at once generates one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of each column expression multiplies the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
