@@ -20,6 +20,7 @@ from orderloom.days import DayRange, parse_day
 from orderloom.functions.categories import DEFAULT_RULES, CategoryRules
 from orderloom.jobs import (
     catalogue_build,
+    csv_handover,
     daily_summary,
     database_publish,
     logistics_load,
@@ -31,6 +32,7 @@ from orderloom.jobs import (
     views,
 )
 from orderloom.jobs.backfill import Backfill
+from orderloom.jobs.bulk_write import WriteMode
 from orderloom.operators import sheets
 from orderloom.plans.index import all_queries
 from orderloom.session import build_session
@@ -144,6 +146,14 @@ class Run:
             stage = self._warehouse.read_existing(tables.ORDER_STAGE)
             database_publish.publish_stage(database, stage, self.options.run_date)
 
+    def export_stage(self) -> None:
+        """Write the current order stage as CSV files for a database's bulk loader."""
+        csv_handover.export_stage(self._warehouse, self.options.folder)
+
+    def import_orders(self) -> None:
+        """Load bulk-load CSV files into the order table."""
+        csv_handover.import_orders(self._warehouse, self.options.folder, self.options.mode)
+
     def write_extracts(self) -> None:
         """Write each seller-side user the recent orders that they may see."""
         inputs = (tables.ORDER_LEVEL, sheets.SELLER_ACCESS.table, sheets.BUYERS.table)
@@ -196,6 +206,8 @@ def _parser() -> argparse.ArgumentParser:
         "end": dict(nargs="?", type=_day, help="yyyy-mm-dd, included; the start by default"),
         "sheet": dict(nargs="?", choices=sheets.LAYOUTS, help="all of them by default"),
         "question": dict(help="SQL, with :name for each parameter"),
+        "folder": dict(help="the folder of CSV files"),
+        "--mode": dict(choices=list(WriteMode), default=WriteMode.FAIL, help="what to do if the table exists"),
         "--run-date": dict(type=_day, help="the modified_date of inserted rows; today by default"),
         "--rules": dict(type=_rules, default=DEFAULT_RULES, help="a JSON file of seller category rules"),
         "--with-dimensions": dict(action="store_true", help="add new members to the four dimensions"),
@@ -239,6 +251,8 @@ def _parser() -> argparse.ArgumentParser:
     command(Run.validate_feeds)
     command(Run.dedupe_orders, needs=["warehouse"])
     command(Run.publish_orders, "--run-date", needs=["warehouse", "database"])
+    command(Run.export_stage, "folder", needs=["warehouse"])
+    command(Run.import_orders, "folder", "--mode", needs=["warehouse"])
     command(Run.write_extracts, "--since", needs=["warehouse"])
     command(Run.stream, "--every").add_argument("name", choices=_STREAMS)
     command(Run.sql, "question", "--since", "--as-of", "--bind", "--output", needs=["warehouse"])

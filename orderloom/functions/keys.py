@@ -30,6 +30,11 @@ class Key:
 ORDER_KEY = Key(("network_transaction_id", "network_order_id", "seller_np", "provider_id"), ignore_case=True)
 SHIPMENT_KEY = Key(("transaction_id", "order_id", "bpp_id", "order_created_at"))
 
+# Hashes of an order and of a shipment that come out the same for feed items, staged rows and stored rows, although
+# those differ in the case of their ids and in whether a missing id is empty or null. Equal keys have equal hashes.
+ORDER_HASH_SQL = "xxhash64(lower(ifnull(network_order_id, '')), lower(ifnull(network_transaction_id, '')))"
+SHIPMENT_HASH_SQL = "xxhash64(ifnull(bpp_id, ''), ifnull(order_id, ''), ifnull(transaction_id, ''), order_created_at)"
+
 PROVIDER_KEY_SQL = "lower(concat(seller_np, '_', provider_id))"
 
 

@@ -3,14 +3,11 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from orderloom.functions.keys import Key
 from orderloom.operators.joins import join_summary
-from orderloom.sources.table import Table, Version
-
-FINGERPRINT = "fingerprint"
+from orderloom.sources.table import FINGERPRINT, Table, Version
 
 
 @dataclass(frozen=True)
@@ -24,25 +21,35 @@ class AffectedPart:
     def read(self) -> DataFrame:
         return self.table.read(self.base.only(self.partitions))
 
+    def scan(self) -> DataFrame:
+        return self.table.scan(self.base.only(self.partitions))
+
+    def rows_among(self, fingerprints: DataFrame) -> DataFrame:
+        return self._filter(fingerprints, "left_semi")
+
+    def rows_outside(self, fingerprints: DataFrame) -> DataFrame:
+        return self._filter(fingerprints, "left_anti")
+
     def replace_with(self, rows: DataFrame, notes: Mapping | None = None) -> Version:
         """Publish `rows` in place of this part. Those that belong to other partitions are added there."""
         return self.table.replace_partitions(rows, self.partitions, self.base, notes)
 
+    def _filter(self, fingerprints: DataFrame, how: str) -> DataFrame:
+        return join_summary(self.scan(), fingerprints, [FINGERPRINT], how).selectExpr(*self.base.schema.names)
+
 
-def part_holding(table: Table, fingerprint: Column, wanted: DataFrame) -> AffectedPart:
-    """The partitions with a row whose `fingerprint` is among the distinct ones in `wanted`.
+def part_holding(table: Table, wanted: DataFrame) -> AffectedPart:
+    """The partitions with a row whose fingerprint is among the distinct ones in `wanted`.
 
-    A row can sit in any partition, so all are searched, but only the columns behind the fingerprint are read and
-    only twelve bytes a row are shuffled. If two keys share a fingerprint, a partition is rewritten needlessly.
+    A row can sit in any partition, so all are searched, but only for the eight bytes of each row's fingerprint. If two
+    keys share one, the worst that happens is that a partition is rewritten needlessly.
     """
     base, partition = table.current(), table.spec.partitioning.column
-    stored = table.scan(base).select(partition, fingerprint.alias(FINGERPRINT))
-    hits = join_summary(stored, wanted, [FINGERPRINT], "left_semi").select(partition).distinct()
+    hits = join_summary(table.scan(base), wanted, [FINGERPRINT], "left_semi").select(partition).distinct()
     return AffectedPart(table, base, [hit[partition] for hit in hits.collect()])
 
 
 def part_matching(table: Table, incoming: DataFrame, key: Key) -> AffectedPart:
-    """The partitions with a row that shares its complete `key` with an incoming row."""
-    fingerprint = F.xxhash64(*key.parts())
-    wanted = incoming.where(key.is_complete()).select(fingerprint.alias(FINGERPRINT)).distinct()
-    return part_holding(table, fingerprint, wanted)
+    """The partitions that may hold a row with the same complete `key` as an incoming row."""
+    fingerprints = incoming.where(key.is_complete()).selectExpr(f"{table.spec.fingerprint} AS {FINGERPRINT}")
+    return part_holding(table, fingerprints.distinct())

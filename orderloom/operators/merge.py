@@ -46,6 +46,11 @@ def winning_orders(stage: DataFrame) -> DataFrame:
     )
 
 
+def without_losers(stage: DataFrame) -> DataFrame:
+    """The staged rows that reach the order table: the winners, and those with an incomplete key."""
+    return winning_orders(stage).drop(*_KEY_NAMES).unionByName(stage.where(~ORDER_KEY.is_complete()))
+
+
 def upsert_orders(stored: DataFrame, stage: DataFrame, run_date: date | Column) -> DataFrame:
     """The order table after the stage is merged into it.
 

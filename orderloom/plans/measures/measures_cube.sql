@@ -4,3 +4,4 @@ SELECT grouping(week_start, seller_np, buyer_np, category)::INT AS rolled_up, we
        count(DISTINCT provider_key) AS providers, avg(avg_delivery_mins) AS avg_delivery_mins
 FROM (SELECT *, date_trunc('week', order_date)::DATE AS week_start, buyer_np AS buyer FROM order_status_fact)
 GROUP BY CUBE (week_start, seller_np, buyer_np, category)
+HAVING count(*) > 0

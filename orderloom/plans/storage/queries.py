@@ -1,6 +1,5 @@
 """Queries that create, write, export and question stored tables."""
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +8,14 @@ from pyspark.sql import functions as F
 from orderloom.days import ONE_DAY, DayRange
 from orderloom.functions import tallies
 from orderloom.functions.statuses import DELIVERED
-from orderloom.jobs import database_publish, order_load, upkeep, views
+from orderloom.jobs import csv_handover, database_publish, order_load, upkeep, views
 from orderloom.jobs.bulk_write import TableExistsError, WriteMode, bulk_write
 from orderloom.plans.period import FEED_DAYS, RECENT_DAYS
 from orderloom.plans.trial import trial
 from orderloom.sources import bulk_csv
 from orderloom.sources.database import Database
 from orderloom.sources.lake import Lake
+from orderloom.sources.table import TableSpec
 from orderloom.tables import ORDER_ITEMS, ORDER_LEVEL
 
 TRIAL_DATABASE_SETTING = "spark.orderloom.trialDatabase.url"
@@ -41,7 +41,7 @@ def warehouse_bootstrap(spark: SparkSession, lake_dir: str) -> DataFrame:
 def table_write_modes(spark: SparkSession, lake_dir: str) -> DataFrame:
     """What one table holds after each of five bulk writes of the orders, which between them use every mode."""
     lake, warehouse = trial(spark, lake_dir)
-    orders, table = lake.read(ORDER_LEVEL), warehouse.table(replace(ORDER_LEVEL, partitioning=None))
+    orders, table = lake.read(ORDER_LEVEL), warehouse.table(TableSpec("order_copy", ORDER_LEVEL.schema))
     writes = [
         (WriteMode.FAIL, orders),
         (WriteMode.APPEND, orders),
@@ -75,7 +75,7 @@ def order_level_csv_transfer(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake, warehouse = trial(spark, lake_dir)
     export = warehouse.path("exports", ORDER_LEVEL.name)
     bulk_csv.write_csv(lake.read(ORDER_LEVEL), export)
-    return warehouse.store(ORDER_LEVEL, bulk_csv.read_csv(spark, export, ORDER_LEVEL.schema))
+    return csv_handover.import_orders(warehouse, export)
 
 
 def order_lookup_by_parameters(

@@ -62,8 +62,8 @@ def delivery_percentiles(orders: DataFrame, rank_error: float = 0.0005) -> DataF
 def busy_lanes(orders: DataFrame, share: float = 0.001) -> DataFrame:
     """Every pincode-to-pincode lane with at least `share` of the rows, and none with less than half of that.
 
-    One pass fills frequent-items sketches, whose estimates are never too low and exceed the truth by at most 3.5 / the
-    number of lanes tracked, as a share of all rows. They are merged in two steps so that no task gets them all.
+    One pass fills frequent-items sketches, which are merged in two steps so that no task gets them all. At this size
+    their estimates are never too low and at most 0.35 `share` too high, so a cut at 0.9 `share` keeps both promises.
     """
     tracked, reported = math.ceil(10 / share), math.ceil(2 / share)
     lanes = orders.where(is_six_digits("seller_pincode") & is_six_digits("delivery_pincode")).selectExpr(
@@ -73,12 +73,13 @@ def busy_lanes(orders: DataFrame, share: float = 0.001) -> DataFrame:
     partial = lanes.groupBy("sketch_group").agg(
         F.expr(f"approx_top_k_accumulate(lane, {tracked}) AS sketch"), F.count("*").alias("lane_rows")
     )
-    merged = partial.agg(
+    # Sketches cannot be combined over no rows, which a global aggregate would try in every empty partition.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("lane_rows").alias("total_rows")
     )
     return (
         merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_rows")
-        .where(F.col("count") >= F.floor(F.col("total_rows") * share * 1e6) / 1e6)
+        .where(F.col("count") >= 0.9 * share * F.col("total_rows"))
         .selectExpr(
             "format_string('%06d', item div 1000000) AS seller_pincode",
             "format_string('%06d', item % 1000000) AS delivery_pincode",

@@ -22,9 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from orderloom.schemas import DATE, TEXT, schema
+from orderloom.schemas import DATE, LONG, TEXT, schema
 from orderloom.sources.filesystem import FileSystem
 
+FINGERPRINT = "fingerprint"
+
 _WRITE_COLUMN = "write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -37,19 +39,24 @@ class ConcurrentWriteError(RuntimeError):
 class Partitioning:
     """The column that names a table's folders: one of its own, or one that the SQL `rule` derives from them.
 
-    Its values have to be usable as folder names without escaping, as dates, numbers and hex digests are.
+    Its values have to be usable as folder names without escaping, as dates, numbers and hex digests are. Rows are
+    shuffled by it before they are written, unless they `arrive_grouped` by it anyway.
     """
 
     column: str
     rule: str | None = None
     data_type: DataType = DATE
+    arrive_grouped: bool = False
 
 
 @dataclass(frozen=True)
 class TableSpec:
+    """`fingerprint` is SQL for a hash that is stored with each row, so that rows can be found by one narrow column."""
+
     name: str
     schema: StructType
     partitioning: Partitioning | None = None
+    fingerprint: str | None = None
 
 
 @dataclass(frozen=True)
@@ -117,8 +124,10 @@ class Table:
         return self.scan(version).selectExpr(*(f"`{name}`" for name in version.schema.names))
 
     def scan(self, version: Version) -> DataFrame:
-        """Like `read`, but with the partition column even where it is a derived one."""
+        """Like `read`, but with the fingerprint and a derived partition column too."""
         stored, partitioning = version.schema, self.spec.partitioning
+        if self.spec.fingerprint:
+            stored = schema(stored, **{FINGERPRINT: LONG})
         if partitioning and partitioning.rule:
             stored = schema(stored, **{partitioning.column: partitioning.data_type})
         if not version.folders:
@@ -179,13 +188,17 @@ class Table:
             raise ValueError(f"the rows and table {self.spec.name} differ in these columns: {sorted(misfits)}")
         folder = f"{_WRITE_COLUMN}={uuid.uuid4().hex}"
         target, partitioning = f"{self.path}/{folder}", self.spec.partitioning
+        if self.spec.fingerprint:
+            rows = rows.withColumn(FINGERPRINT, F.expr(self.spec.fingerprint))
         if not partitioning:
             rows.write.parquet(target)
             return [folder]
         if partitioning.rule:
             rows = rows.withColumn(partitioning.column, F.expr(partitioning.rule))
-        # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-        rows.hint("rebalance", partitioning.column).write.partitionBy(partitioning.column).parquet(target)
+        if not partitioning.arrive_grouped:
+            # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", partitioning.column)
+        rows.write.partitionBy(partitioning.column).parquet(target)
         return [f"{folder}/{name}" for name in self._files.names_in(target)]
 
     def _publish(self, version: Version) -> Version:

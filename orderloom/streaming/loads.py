@@ -10,25 +10,22 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom import tables
 from orderloom.days import parse_day
 from orderloom.functions.categories import DEFAULT_RULES, CategoryRules
-from orderloom.jobs.incremental import FINGERPRINT, part_holding
+from orderloom.functions.keys import ORDER_HASH_SQL
+from orderloom.jobs.incremental import part_holding
 from orderloom.operators import logistics, merge, order_items, order_rollup
 from orderloom.operators.joins import join_summary
 from orderloom.sources.scratch import Scratch
-from orderloom.sources.table import Partitioning, TableSpec
+from orderloom.sources.table import FINGERPRINT, Partitioning, Table, TableSpec
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming import runner
 
-# Stored rows have null where items have empty text, and stored orders may spell their ids in another case.
-_ORDER_HASH = "xxhash64(lower(ifnull(network_order_id, '')), lower(ifnull(network_transaction_id, '')))"
-_SHIPMENT_HASH = "xxhash64(ifnull(bpp_id, ''), ifnull(order_id, ''), ifnull(transaction_id, ''), order_created_at)"
-
 
 def start_order_load(
     warehouse: Warehouse,
@@ -38,71 +35,63 @@ def start_order_load(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the order table current. New rows are dated `run_date`, or else the day their order first arrived."""
-    order = F.expr(_ORDER_HASH)
     fixed_date = parse_day(run_date) if run_date else None
 
     def stage(items: DataFrame) -> DataFrame:
         if fixed_date:
             return order_rollup.stage(items).withColumn("arrived_on", F.lit(fixed_date))
-        arrivals = items.groupBy(FINGERPRINT).agg(F.min("arrived_on").alias("arrived_on"))
-        return join_summary(order_rollup.stage(items).withColumn(FINGERPRINT, order), arrivals, [FINGERPRINT])
+        order = F.expr(ORDER_HASH_SQL).alias(FINGERPRINT)
+        arrivals = items.groupBy(order).agg(F.min("arrived_on").alias("arrived_on"))
+        return join_summary(order_rollup.stage(items).select("*", order), arrivals, [FINGERPRINT])
 
     def upsert(originals: DataFrame, staged: DataFrame) -> DataFrame:
         return merge.upsert_orders(originals, staged, run_date=F.col("arrived_on"))
 
     items = order_items.clean(feed, rules).dropna(subset=["network_order_id", "network_transaction_id"])
-    return _Load(warehouse, tables.ORDER_LEVEL, "load_day", order, stage, upsert).start(items, every)
+    return _Load(warehouse, tables.ORDER_LEVEL, stage, upsert).start(items, every)
 
 
 def start_logistics_load(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the shipment master current."""
-    shipment = F.expr(_SHIPMENT_HASH)
-    load = _Load(warehouse, tables.LOGISTICS_MASTER, "row_updated", shipment, logistics.stage, merge.replace_shipments)
-    return load.start(logistics.clean(feed).dropna(subset="row_updated"), every)
+    items = logistics.clean(feed).dropna(subset="row_updated")
+    return _Load(warehouse, tables.LOGISTICS_MASTER, logistics.stage, merge.replace_shipments).start(items, every)
 
 
 @dataclass(frozen=True)
 class _Load:
-    """A stream of items into the `target` table.
+    """A stream of items into the `target` table. `stage` rolls items up and `merge` applies them to original rows.
 
-    `subject` hashes the order or shipment of an item or a stored row; subjects that collide are merely rebuilt
-    together. `stage` rolls items up, and `merge` applies the staged rows to the original ones.
+    Its subjects, the orders or shipments, are known by the target's fingerprint. Two that share one are merely
+    rebuilt together.
     """
 
     warehouse: Warehouse
     target: TableSpec
-    day_column: str
-    subject: Column
     stage: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame, DataFrame], DataFrame]
 
     def start(self, items: DataFrame, every: str | None) -> StreamingQuery:
-        hashed = items.withColumn(FINGERPRINT, self.subject)
-        return runner.start(self.warehouse, self.target.name, hashed, self._apply, every)
+        return runner.start(self.warehouse, self.target.name, items, self._apply, every)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         stamped = batch.withColumns({"batch_id": F.lit(batch_id).cast("long"), "arrived_on": F.lit(date.today())})
-        by_week = Partitioning("feed_week", f"trunc({self.day_column}, 'week')")
-        received = self.warehouse.table(TableSpec(f"{self.target.name}_items", stamped.schema.toNullable(), by_week))
-        arrived = received.read(runner.append_once(received, stamped, batch_id).only_added())
+        by_arrival = Partitioning("arrived_on", arrive_grouped=True)
+        received = self._side_table("items", schema=stamped.schema.toNullable(), partitioning=by_arrival)
+        originals = self._side_table("originals")
+        arrived = received.scan(runner.append_once(received, stamped, batch_id).only_added())
 
         with Scratch(self.warehouse.spark) as scratch:
             touched = scratch.store(arrived.select(FINGERPRINT).distinct())
-            items = part_holding(received, F.col(FINGERPRINT), touched).read().join(touched, FINGERPRINT, "left_semi")
-            part = part_holding(self.warehouse.table(self.target), self.subject, touched)
-            stored = part.read()
-            originals = self._originals(stored, items, touched, batch_id)
-            rebuilt = self.merge(originals, scratch.store(self.stage(items)))
-            part.replace_with(self._filter(stored, touched, "left_anti").unionByName(rebuilt))
-
-    def _originals(self, stored: DataFrame, items: DataFrame, touched: DataFrame, batch_id: int) -> DataFrame:
-        """The original rows of the touched subjects, after saving those that this batch is the first to touch."""
-        table = self.warehouse.table(replace(self.target, name=f"{self.target.name}_originals"))
-        first_batches = items.groupBy(FINGERPRINT).agg(F.min("batch_id").alias("batch_id"))
-        newcomers = first_batches.where(F.col("batch_id") == batch_id)
-        runner.append_once(table, self._filter(stored, newcomers, "left_semi"), batch_id)
-        return self._filter(part_holding(table, self.subject, touched).read(), touched, "left_semi")
-
-    def _filter(self, rows: DataFrame, subjects: DataFrame, how: str) -> DataFrame:
-        hashed = rows.withColumn(FINGERPRINT, self.subject)
-        return join_summary(hashed, subjects.select(FINGERPRINT), [FINGERPRINT], how).drop(FINGERPRINT)
+            history = part_holding(received, touched)
+            stored = part_holding(self.warehouse.table(self.target), touched)
+
+            seen_before = history.scan().where(F.col("batch_id") < batch_id).select(FINGERPRINT).distinct()
+            newcomers = touched.join(seen_before, FINGERPRINT, "left_anti")
+            runner.append_once(originals, stored.rows_among(newcomers), batch_id)
+
+            staged = scratch.store(self.stage(history.rows_among(touched)))
+            rebuilt = self.merge(part_holding(originals, touched).rows_among(touched), staged)
+            stored.replace_with(stored.rows_outside(touched).unionByName(rebuilt))
+
+    def _side_table(self, suffix: str, **differences) -> Table:
+        return self.warehouse.table(replace(self.target, name=f"{self.target.name}_{suffix}", **differences))

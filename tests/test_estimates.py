@@ -93,3 +93,7 @@ def test_lane_right_on_the_threshold_is_found_among_more_lanes_than_the_sketch_h
         "lpad(CASE WHEN id % 1000 = 0 THEN 0 WHEN id % 2500 = 1 THEN 1 ELSE id END, 6, '0') AS delivery_pincode",
     )
     assert_busy_lanes(by_key(estimates.busy_lanes(lanes)), by_key(lanes.groupBy(*lanes.columns).count()))
+
+
+def test_no_lanes_give_no_rows(spark):
+    assert estimates.busy_lanes(stored_orders(spark, {"seller_pincode": "Undefined"})).collect() == []

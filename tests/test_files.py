@@ -7,11 +7,11 @@ from datetime import date
 
 import pytest
 
-from orderloom import schemas
-from orderloom.jobs import catalogue_build
+from orderloom import schemas, tables
+from orderloom.jobs import catalogue_build, csv_handover, order_load
 from orderloom.operators import catalogue
 from orderloom.sources import bulk_csv, spreadsheet_files
-from tests.building import stored_orders
+from tests.building import order_feed, stored_orders
 from tests.comparison import assert_same_rows
 
 TRICKY_TEXTS = ["#first", "a,b", '"', '""', "\\", '\\"', "\n", "\r", "a\r\nb\r", " a ", "\t", "NULL", "\\N", "भंडार 🍲"]
@@ -36,6 +36,15 @@ def test_malformed_record_fails_the_load(spark, tmp_path, record):
         bulk_csv.read_csv(spark, str(tmp_path), schemas.schema(name=schemas.TEXT, size=schemas.INT)).collect()
 
 
+def test_handed_over_stage_holds_each_key_once(spark, warehouse, tmp_path):
+    feed = order_feed(spark, {}, {"network_order_id": "o-1"}, {"network_order_id": "O-2", "provider_id": None})
+    order_load.stage_orders(warehouse, feed)
+    csv_handover.export_stage(warehouse, str(tmp_path / "export"))
+    exported = bulk_csv.read_csv(spark, str(tmp_path / "export"), schemas.ORDER_HANDOVER)
+    assert_same_rows(exported, warehouse.read(tables.ORDER_HANDOVER))
+    assert_same_rows(exported.select("network_order_id"), [("o-1",), ("O-2",)])
+
+
 def write_workbook(path) -> None:
     """Two worksheets; the second has shared, inline and rich text, a skipped cell and a skipped row."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
