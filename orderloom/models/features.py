@@ -1,9 +1,10 @@
 """What the models share. Each is one pipeline from raw columns to its estimate, so a saved one scores raw rows."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model, PipelineModel, Transformer
+from pyspark.ml import Model, PipelineModel, Predictor
+from pyspark.ml.classification import Classifier
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,30 +16,34 @@ from orderloom.sources.records import from_records
 
 @dataclass(frozen=True)
 class Features:
-    """Named SQL expressions, hashed into a vector of 2^`bits` places.
+    """Named SQL expressions whose values are categories, hashed into a vector of 2^`bits` places.
 
     Hashing needs no dictionary of stores or pincodes, so the model's size is fixed and unseen values need no care. A
-    missing category is a category of its own, and a missing number counts as 0.
+    missing value is a category of its own.
     """
 
     categories: Mapping[str, str]
-    numbers: Mapping[str, str] = field(default_factory=dict)
     bits: int = 16
 
-    def stages(self) -> list[Transformer]:
-        values = {f"feature_{name}": f"coalesce(string({sql}), '')" for name, sql in self.categories.items()}
-        values |= {f"feature_{name}": f"double({sql})" for name, sql in self.numbers.items()}
-        derived = ", ".join(f"{sql} AS {name}" for name, sql in values.items())
-        return [
-            SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__"),
-            FeatureHasher(inputCols=list(values), outputCol="features", numFeatures=1 << self.bits),
-        ]
-
-    def fit(self, learner: Estimator, examples: DataFrame) -> PipelineModel:
-        """Train on `examples`, which hold the raw columns and a numeric `label`."""
-        encoder = self.stages()
-        vectors = PipelineModel(encoder).transform(examples).select("features", "label")
-        return PipelineModel([*encoder, _without_summary(learner.fit(vectors), examples.sparkSession)])
+    def fit(self, learner: Predictor, examples: DataFrame) -> PipelineModel:
+        """Train on `examples`, which hold the raw columns and a numeric `label`.
+
+        Examples that look alike to the model are folded into one with a weight, so the learner's many passes run over
+        the distinct cases rather than the whole history. For least squares, their mean label stands for them all.
+        """
+        names = [f"feature_{name}" for name in self.categories]
+        derived = (f"coalesce(string({sql}), '') AS {name}" for name, sql in zip(names, self.categories.values()))
+        describe = SQLTransformer(statement=f"SELECT *, {', '.join(derived)} FROM __THIS__")
+        encode = FeatureHasher(inputCols=names, outputCol="features", numFeatures=1 << self.bits)
+
+        alike_in = [*names, F.col("label").alias("class")] if isinstance(learner, Classifier) else names
+        cases = (
+            describe.transform(examples)
+            .groupBy(*alike_in)
+            .agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+        )
+        fitted = learner.setWeightCol("weight").fit(encode.transform(cases))
+        return PipelineModel([describe, encode, _without_summary(fitted, examples.sparkSession)])
 
 
 def _without_summary(model: Model, spark: SparkSession) -> Model:

@@ -1,13 +1,14 @@
 """Records, redeliveries and rejections of the order feed, per seller and hour.
 
 A copy of a record can come at any time, so telling it from a new record takes every record id ever seen. They are kept
-in a table by day rather than in the state store, and a batch rereads only the days that its rows fall on.
+in a table by day rather than in the state store, and a batch searches only the days that its rows fall on.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.functions import tallies
 from orderloom.functions.feed_rules import is_rejected
 from orderloom.functions.times import hour_start, parse_time
 from orderloom.schemas import FLAG, LONG, TEXT, TIME, schema
@@ -34,8 +35,14 @@ def start(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> St
 
     def update(batch: DataFrame, batch_id: int) -> None:
         version = runner.append_once(seen, batch.groupBy(*batch.columns).agg(F.count("*").alias("copies")), batch_id)
-        days = version.only_added().partitions
-        health.replace_partitions(_hourly(seen.read(version.only(days))), days, health.current())
+        news, base = version.only_added(), health.current()
+        if runner.has_applied(base, batch_id):
+            return
+        days = news.partitions
+        additions = _additions(seen.read(news), earlier=seen.read(version.only_kept().only(days)))
+        figures = health.read(base.only(days)).unionByName(additions).groupBy("hour_start", "seller_np")
+        totals = figures.agg(*tallies.totals("records", "redelivered", "rejected"))
+        health.replace_partitions(totals, days, base, runner.applied(batch_id))
 
     rows = (
         feed.withColumn("written_at", parse_time("row_updated_at"))
@@ -46,10 +53,13 @@ def start(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> St
     return runner.start(warehouse, "feed_health", rows, update, every)
 
 
-def _hourly(seen: DataFrame) -> DataFrame:
-    records = seen.groupBy("record_id", "hour_start", "seller_np", "is_rejected").agg(F.sum("copies").alias("copies"))
-    return records.groupBy("hour_start", "seller_np").agg(
-        F.count("*").alias("records"),
-        F.sum(F.col("copies") - 1).alias("redelivered"),
-        F.count_if("is_rejected").alias("rejected"),
+def _additions(records: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What each record of a batch adds to its hour. One that an earlier batch brought adds only redeliveries."""
+    repeats = earlier.select("record_id").join(records, "record_id", "left_semi").distinct()
+    return records.join(repeats.withColumn("is_repeat", F.lit(True)), "record_id", "left").selectExpr(
+        "hour_start",
+        "seller_np",
+        "int(is_repeat IS NULL) AS records",
+        "copies - int(is_repeat IS NULL) AS redelivered",
+        "int(is_repeat IS NULL AND is_rejected) AS rejected",
     )

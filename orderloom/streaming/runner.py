@@ -66,10 +66,19 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(key)
 
 
+def applied(batch_id: int) -> dict:
+    """The note to publish with a change that must not be made twice."""
+    return {"batch_id": batch_id}
+
+
+def has_applied(version: Version, batch_id: int) -> bool:
+    return version.notes.get("batch_id") == batch_id
+
+
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> Version:
     """Append a batch's rows unless an earlier attempt did, and return the version that added them."""
     current = table.current()
-    if current.notes.get("batch_id") == batch_id:
+    if has_applied(current, batch_id):
         return current
     table.compact()
-    return table.append(rows, {"batch_id": batch_id})
+    return table.append(rows, applied(batch_id))

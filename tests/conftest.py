@@ -14,7 +14,6 @@ from tests.awkward_lake import write_awkward_lake
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
-        "spark.driver.memory": "4g",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
         "spark.log.level": "OFF",
         "spark.sql.shuffle.partitions": "4",
@@ -42,7 +41,7 @@ def awkward_lake(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
 
 @pytest.fixture(scope="session")
 def sample_lake(spark: SparkSession, data_dir: Path) -> Lake:
-    return Lake(spark, str(data_dir / "sf0.001"))
+    return Lake(spark, str(data_dir / "sf0.01"))
 
 
 @pytest.fixture(scope="session")
