@@ -1,23 +1,13 @@
-"""The command line: one subcommand per job.
-
-The exit code is 0 if the job did all that it was asked to, 1 if it failed or refused some of its input, and 2 if the
-arguments or settings were wrong, in which case nothing has been read or written.
-"""
+"""What each subcommand does."""
 
 import argparse
 import json
-import logging
-import os
-from collections.abc import Callable, Sequence
-from datetime import date, datetime
 from functools import cached_property
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import tables
 from orderloom.days import DayRange, parse_day
-from orderloom.functions.categories import DEFAULT_RULES, CategoryRules
 from orderloom.jobs import (
     catalogue_build,
     csv_handover,
@@ -26,28 +16,26 @@ from orderloom.jobs import (
     logistics_load,
     order_load,
     quarantine,
+    reach_sketches,
     seller_extracts,
     sheet_refresh,
+    status_history,
     upkeep,
     views,
 )
 from orderloom.jobs.backfill import Backfill
-from orderloom.jobs.bulk_write import WriteMode
+from orderloom.jobs.dashboards import Dashboards
+from orderloom.models.registry import MODELS, load_model, save_model
 from orderloom.operators import sheets
 from orderloom.plans.index import all_queries
-from orderloom.session import build_session
 from orderloom.sources import spreadsheet_files
 from orderloom.sources.database import Database
 from orderloom.sources.lake import Lake
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming import booking_waits, feed_health, loads, new_providers, overdue_orders
 
-log = logging.getLogger(__name__)
-
-# Settings that are given as options or, failing that, by these environment variables.
-_SETTINGS = {"lake": "ORDERLOOM_LAKE", "warehouse": "ORDERLOOM_WAREHOUSE", "database": "ORDERLOOM_DATABASE"}
-
-_STREAMS = {
+# Each streaming job with the feeds that it reads.
+STREAMS = {
     "orders": (loads.start_order_load, [tables.ORDER_ITEMS]),
     "logistics": (loads.start_logistics_load, [tables.LOGISTICS_ITEMS]),
     "feed-health": (feed_health.start, [tables.ORDER_ITEMS]),
@@ -81,6 +69,10 @@ class Run:
         specs = [tables.ORDER_LEVEL, tables.LOGISTICS_MASTER, *tables.DIMENSIONS.values()]
         upkeep.import_tables(self._lake, self._warehouse, specs)
 
+    def land_orders(self) -> None:
+        """Store the accepted rows of some days of the order feed with typed times."""
+        order_load.land_feed(self._warehouse, self._lake.read(tables.ORDER_ITEMS), self.options.days)
+
     def load_orders(self) -> None:
         """Load one day of the order feed, today by default."""
         day, run_date = parse_day(self.options.day), parse_day(self.options.run_date)
@@ -90,11 +82,14 @@ class Run:
         merge(self._warehouse, stage, run_date)
         if self.options.with_dimensions:
             order_load.extend_dimensions(self._warehouse, stage)
+        if self.options.with_history:
+            status_history.extend(self._warehouse, stage)
 
     def backfill_orders(self) -> bool:
         """Load a range of order days, going on from where an earlier run over the same range stopped."""
         options = self.options
-        backfill = Backfill(self._warehouse, options.days, options.strict, options.stop_on_failure, rules=options.rules)
+        choices = {name: getattr(options, name) for name in ("strict", "stop_on_failure", "rules", "name")}
+        backfill = Backfill(self._warehouse, options.days, **choices)
         backfill.run(self._lake.read(tables.ORDER_ITEMS), options.run_date, options.stop_after)
         summary = backfill.summary().first()
         print(json.dumps(summary.asDict(), default=str))
@@ -161,7 +156,7 @@ class Run:
 
     def stream(self) -> None:
         """Run a streaming job."""
-        start, feeds = _STREAMS[self.options.name]
+        start, feeds = STREAMS[self.options.name]
         start(self._warehouse, *map(self._lake.stream, feeds), every=self.options.every).awaitTermination()
 
     def sql(self) -> None:
@@ -169,6 +164,27 @@ class Run:
         views.publish_views(self._warehouse, self.options.since, self.options.as_of)
         self._emit(views.ask(self.spark, self.options.question, dict(self.options.bind)))
 
+    def report(self) -> None:
+        """Run a report over the warehouse."""
+        dashboards = Dashboards(self._warehouse, self.options.since, self.options.as_of)
+        self._emit(getattr(dashboards, self.options.name)())
+
+    def refresh_sketches(self) -> None:
+        """Sketch the distinct orders, stores, buyers and pincodes of a range of order dates anew."""
+        orders = self._warehouse.read_existing(tables.ORDER_LEVEL)
+        reach_sketches.refresh_sketches(self._warehouse, orders, self.options.days)
+
+    def train(self) -> None:
+        """Train a model on all the history there is, and put it in use."""
+        model = MODELS[self.options.name]
+        save_model(self._warehouse, self.options.name, model.train(model.subjects(self._lake, self._warehouse)))
+
+    def score(self) -> None:
+        """Score the orders, shipments or items whose outcome is still unknown with the model in use."""
+        model = MODELS[self.options.name]
+        pending = model.subjects(self._lake, self._warehouse).where(model.is_pending)
+        self._emit(model.score(load_model(self._warehouse, self.options.name), pending))
+
     def query(self) -> None:
         """Run a ready-made query over the lake."""
         self._emit(all_queries()[self.options.name](self.spark, self.options.lake))
@@ -183,109 +199,3 @@ class Run:
             result.write.parquet(self.options.output)
         else:
             result.show(truncate=False)
-
-
-def _day(text: str) -> date:
-    try:
-        return parse_day(text)
-    except ValueError as error:
-        raise argparse.ArgumentTypeError(str(error)) from error
-
-
-def _rules(path: str) -> CategoryRules:
-    try:
-        return CategoryRules.from_settings(json.loads(Path(path).read_text(encoding="utf-8")))
-    except (OSError, TypeError, ValueError) as error:
-        raise argparse.ArgumentTypeError(f"cannot use the seller rules in {path}: {error}") from error
-
-
-def _parser() -> argparse.ArgumentParser:
-    arguments = {
-        "day": dict(nargs="?", type=_day, help="yyyy-mm-dd; today by default"),
-        "start": dict(nargs="?", type=_day, help="yyyy-mm-dd; yesterday by default"),
-        "end": dict(nargs="?", type=_day, help="yyyy-mm-dd, included; the start by default"),
-        "sheet": dict(nargs="?", choices=sheets.LAYOUTS, help="all of them by default"),
-        "question": dict(help="SQL, with :name for each parameter"),
-        "folder": dict(help="the folder of CSV files"),
-        "--mode": dict(choices=list(WriteMode), default=WriteMode.FAIL, help="what to do if the table exists"),
-        "--run-date": dict(type=_day, help="the modified_date of inserted rows; today by default"),
-        "--rules": dict(type=_rules, default=DEFAULT_RULES, help="a JSON file of seller category rules"),
-        "--with-dimensions": dict(action="store_true", help="add new members to the four dimensions"),
-        "--with-summary": dict(action="store_true", help="keep the daily summary in step"),
-        "--strict": dict(action="store_true", help="fail the days that hold unreadable time text"),
-        "--stop-on-failure": dict(action="store_true", help="do not go on after a failed day"),
-        "--stop-after": dict(type=_day, help="the last day to load in this run"),
-        "--replay": dict(action="store_true", help="load every new fetch in turn, not only the latest good one"),
-        "--files": dict(help="a folder of csv, json or xlsx files to read in place of the lake"),
-        "--worksheet": dict(help="the worksheet that holds the measures; the first by default"),
-        "--since": dict(type=_day, required=True, help="the first order date to include"),
-        "--as-of": dict(type=datetime.fromisoformat, help="when open orders are measured; now by default"),
-        "--bind": dict(nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a parameter"),
-        "--every": dict(help="an interval such as '5 minutes'; without it, stop when the feed is worked off"),
-        "--output": dict(help="a new folder to write the result to"),
-    }
-    parser = argparse.ArgumentParser(prog="orderloom", description=__doc__)
-    parser.add_argument("--lake", help="the folder of input data sets")
-    parser.add_argument("--warehouse", help="the folder of maintained tables")
-    parser.add_argument("--database", help="the JDBC URL of the dashboards' database")
-    parser.set_defaults(**{name: os.environ.get(variable) for name, variable in _SETTINGS.items()})
-    commands = parser.add_subparsers(required=True, metavar="job")
-
-    def command(job: Callable, *names: str, needs: Sequence[str] = ("lake", "warehouse")) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
-        subparser.set_defaults(job=job, needs=needs)
-        for name in names:
-            subparser.add_argument(name, **arguments[name])
-        return subparser
-
-    command(Run.bootstrap, needs=["warehouse"])
-    command(Run.import_tables)
-    command(Run.load_orders, "day", "--run-date", "--rules", "--with-dimensions", "--with-summary")
-    command(
-        Run.backfill_orders, "start", "end", "--run-date", "--rules", "--strict", "--stop-on-failure", "--stop-after"
-    )
-    command(Run.load_logistics, "day")
-    command(Run.backfill_logistics, "start", "end")
-    command(Run.refresh_sheets, "sheet", "--replay", "--files")
-    command(Run.build_catalogue, "--files", "--worksheet", "--output")
-    command(Run.validate_feeds)
-    command(Run.dedupe_orders, needs=["warehouse"])
-    command(Run.publish_orders, "--run-date", needs=["warehouse", "database"])
-    command(Run.export_stage, "folder", needs=["warehouse"])
-    command(Run.import_orders, "folder", "--mode", needs=["warehouse"])
-    command(Run.write_extracts, "--since", needs=["warehouse"])
-    command(Run.stream, "--every").add_argument("name", choices=_STREAMS)
-    command(Run.sql, "question", "--since", "--as-of", "--bind", "--output", needs=["warehouse"])
-    command(Run.query, "--output", needs=["lake"]).add_argument("name", choices=sorted(all_queries()))
-    command(Run.list_superseded, needs=["warehouse"])
-    return parser
-
-
-def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
-    """The checked options. Exits with code 2 and a message if they will not do."""
-    parser = _parser()
-    options = parser.parse_args(arguments)
-    for name in options.needs:
-        replaced_by_files = name == "lake" and getattr(options, "files", None)
-        if not getattr(options, name) and not replaced_by_files:
-            parser.error(f"this job needs --{name} or {_SETTINGS[name]}")
-    if "start" in options:
-        try:
-            options.days = DayRange.parse(options.start, options.end)
-        except ValueError as error:
-            parser.error(str(error))
-    return options
-
-
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = parse(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("orderloom").setLevel(logging.INFO)
-    started = datetime.now()
-    try:
-        refused = options.job(Run(build_session(), options))
-    except Exception:
-        log.exception("the job failed")
-        return 1
-    log.info("the job took %s", datetime.now() - started)
-    return 1 if refused else 0

@@ -17,7 +17,7 @@ from orderloom.functions.categories import DEFAULT_RULES, CategoryRules
 from orderloom.functions.text import comma_list
 from orderloom.jobs import order_load
 from orderloom.operators import merge, order_changes, validation
-from orderloom.operators.order_items import updated_on
+from orderloom.operators.rows import updated_on
 from orderloom.schemas import DATE, INT, LONG, TEXT, schema
 from orderloom.sources.records import from_records
 from orderloom.sources.table import TableSpec
@@ -46,7 +46,7 @@ _NO_ROWS = {"staged_rows": 0, "updated_keys": 0, "inserted_rows": 0}
 
 @dataclass(frozen=True)
 class Backfill:
-    """The backfill of one range of days. Runs over the same range share a log and continue each other.
+    """The backfill of one range of days. Runs with the same range and `name` share a log and continue each other.
 
     If `strict`, a day with garbled time text fails and loads nothing; the run goes on unless `stop_on_failure`. A
     failed day is tried again only while no later day is loaded, since it would put older values over newer ones.
@@ -59,6 +59,7 @@ class Backfill:
     stop_on_failure: bool = False
     days_per_stretch: int = 31
     rules: CategoryRules = DEFAULT_RULES
+    name: str = "orders"
 
     def __post_init__(self) -> None:
         if self.days_per_stretch < 1:
@@ -86,7 +87,7 @@ class Backfill:
 
     def entries(self) -> DataFrame:
         """The log: one row per day and run that tried it. `failure` is null for a day that was loaded."""
-        return self.warehouse.read(BACKFILL_LOG).where(F.col("backfill") == str(self.days)).drop("backfill")
+        return self.warehouse.read(BACKFILL_LOG).where(F.col("backfill") == self._log_key).drop("backfill")
 
     def summary(self) -> DataFrame:
         """One row on how the latest attempts at the days went, with an exit code of 1 if any of them failed."""
@@ -107,6 +108,10 @@ class Backfill:
             (F.count_if(failed) > 0).cast("int").alias("exit_code"),
         )
 
+    @property
+    def _log_key(self) -> str:
+        return f"{self.name} {self.days}"
+
     def _failures(self, feed: DataFrame, stretch: DayRange) -> dict[date, str]:
         if not self.strict:
             return {}
@@ -126,7 +131,7 @@ class Backfill:
         for day in stretch:
             effect = effects.get(day, _NO_ROWS)
             table_rows += effect["inserted_rows"]
-            about = {"backfill": str(self.days), "load_day": str(day), "run_no": run_no, "failure": failures.get(day)}
+            about = {"backfill": self._log_key, "load_day": str(day), "run_no": run_no, "failure": failures.get(day)}
             entries.append({**effect, **about, "table_rows": table_rows})
             if day in failures:
                 log.error("%s is not loaded: %s", day, failures[day])

@@ -49,7 +49,11 @@ def part_holding(table: Table, wanted: DataFrame) -> AffectedPart:
     return AffectedPart(table, base, [hit[partition] for hit in hits.collect()])
 
 
+def fingerprints_of(incoming: DataFrame, table: Table, key: Key) -> DataFrame:
+    """The distinct fingerprints that `table` would give the incoming rows with a complete `key`."""
+    return incoming.where(key.is_complete()).selectExpr(f"{table.spec.fingerprint} AS {FINGERPRINT}").distinct()
+
+
 def part_matching(table: Table, incoming: DataFrame, key: Key) -> AffectedPart:
     """The partitions that may hold a row with the same complete `key` as an incoming row."""
-    fingerprints = incoming.where(key.is_complete()).selectExpr(f"{table.spec.fingerprint} AS {FINGERPRINT}")
-    return part_holding(table, fingerprints.distinct())
+    return part_holding(table, fingerprints_of(incoming, table, key))

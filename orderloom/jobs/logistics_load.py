@@ -9,7 +9,7 @@ from orderloom.days import DayRange, parse_day
 from orderloom.functions.keys import SHIPMENT_KEY
 from orderloom.jobs.incremental import part_matching
 from orderloom.operators import logistics, merge
-from orderloom.operators.order_items import updated_on
+from orderloom.operators.rows import updated_on
 from orderloom.sources.warehouse import Warehouse
 
 

@@ -11,7 +11,7 @@ from orderloom.jobs.bulk_write import TableExistsError
 from orderloom.jobs.parallel import for_each
 from orderloom.operators import order_changes
 from orderloom.operators.sheets import LAYOUTS
-from orderloom.schemas import DATE, INT, LONG, TEXT, schema, text_schema
+from orderloom.schemas import schema
 from orderloom.sources.filesystem import FileSystem
 from orderloom.sources.lake import Lake
 from orderloom.sources.table import TableSpec
@@ -19,18 +19,6 @@ from orderloom.sources.warehouse import Warehouse
 
 BASE_TABLES = (tables.ORDER_LEVEL, tables.ORDER_HANDOVER, *(layout.table for layout in LAYOUTS.values()))
 
-STATUS_HISTORY = TableSpec(
-    "order_status_history",
-    schema(
-        text_schema("seller_np", "network_order_id", "provider_id", "network_transaction_id"),
-        version_no=INT,
-        order_status=TEXT,
-        valid_from=DATE,
-        valid_to=DATE,
-        days_seen=LONG,
-    ),
-)
-
 
 def bootstrap(warehouse: Warehouse) -> None:
     """Create the order, hand-over and lookup tables where they are absent. Existing tables are left as they are."""
@@ -76,11 +64,6 @@ def remove_stale_orders(warehouse: Warehouse) -> DataFrame:
     return table.read(table.replace_partitions(kept, base.partitions, base))
 
 
-def rebuild_status_history(warehouse: Warehouse, stage: DataFrame) -> DataFrame:
-    """Store the statuses that each order row went through in a stage of many days, which the upsert overwrites."""
-    return warehouse.store(STATUS_HISTORY, order_changes.status_history(stage))
-
-
 def superseded_folders(warehouse: Warehouse, keep_versions: int = 2) -> list[str]:
     """The data folders of all tables that their latest `keep_versions` versions no longer read."""
     names = FileSystem(warehouse.spark, warehouse.root).names_in(warehouse.root)

@@ -1,15 +1,55 @@
-"""Saved models. Each training run gets its own folder, and a table points to the one in use."""
+"""The models by name, and their saved copies. Each training run gets a folder; a table names the one in use."""
 
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
 
+from orderloom import tables
+from orderloom.functions.statuses import IN_PROCESS
+from orderloom.models import deliveries, item_categories, returns
+from orderloom.reports.shipments import OPEN, shipment_fact
 from orderloom.schemas import text_schema
+from orderloom.sources.lake import Lake
 from orderloom.sources.records import from_records
 from orderloom.sources.table import TableSpec
 from orderloom.sources.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class ModelKind:
+    """`subjects` are the rows that the model is about, and the SQL `is_pending` picks those without an outcome yet."""
+
+    subjects: Callable[[Lake, Warehouse], DataFrame]
+    is_pending: str
+    train: Callable[[DataFrame], PipelineModel]
+    score: Callable[[PipelineModel, DataFrame], DataFrame]
+
+
+def _orders(_lake: Lake, warehouse: Warehouse) -> DataFrame:
+    return warehouse.read_existing(tables.ORDER_LEVEL)
+
+
+def _shipments(_lake: Lake, warehouse: Warehouse) -> DataFrame:
+    return shipment_fact(warehouse.read_existing(tables.LOGISTICS_MASTER))
+
+
+def _items(lake: Lake, _warehouse: Warehouse) -> DataFrame:
+    return item_categories.item_records(lake.read(tables.ORDER_ITEMS))
+
+
+_IS_OPEN_ORDER = f"order_status = '{IN_PROCESS}'"
+
+MODELS = {
+    "late_delivery": ModelKind(_orders, _IS_OPEN_ORDER, deliveries.train_lateness, deliveries.score_lateness),
+    "delivery_time": ModelKind(_orders, _IS_OPEN_ORDER, deliveries.train_duration, deliveries.score_duration),
+    "shipment_return": ModelKind(_shipments, f"outcome = '{OPEN}'", returns.train, returns.score),
+    "item_category": ModelKind(_items, "known_category IS NULL", item_categories.train, item_categories.score),
+}
+
+
 def _pointer(name: str) -> TableSpec:
     return TableSpec(f"{name}_model", text_schema("folder"))
 

@@ -7,6 +7,7 @@ from orderloom.functions.keys import ORDER_KEY
 from orderloom.functions.text import names_where
 from orderloom.operators.joins import join_summary
 from orderloom.operators.merge import KEY, RECENCY, winning_orders, with_order_key
+from orderloom.operators.rows import whole
 from orderloom.sources.scratch import materialize
 
 _KEY_NAMES = ORDER_KEY.names(KEY)
@@ -54,29 +55,36 @@ def change_feed(stored: DataFrame, stage: DataFrame) -> DataFrame:
     )
 
 
-def status_history(stage: DataFrame) -> DataFrame:
-    """For each key, one row per unbroken run of daily winners with the same status. `valid_to` is exclusive.
+def status_history(stage: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The `recorded` history carried on through the stage: per key, one row per run of daily winners with one status.
 
-    The windows see at most one row per key and day, and all share one shuffle.
+    `valid_to` is exclusive. Days up to a key's `last_seen` are recorded already and change nothing. The windows see at
+    most one row per key and day, and all share one shuffle.
     """
-    winners = _keyed(stage).groupBy(*_KEY_NAMES, "load_day")
-    days = winners.agg(F.max_by("order_status", F.struct(*RECENCY)).alias("order_status"))
-    key = Window.partitionBy(*_KEY_NAMES)
-    by_day = key.orderBy("load_day")
-    starts = days.withColumns(
-        {
-            "day_no": F.row_number().over(by_day),
-            "past_last_day_no": F.count("*").over(key) + 1,
-            "previous_status": F.lag("order_status").over(by_day),
-        }
-    ).where("day_no = 1 OR order_status IS DISTINCT FROM previous_status")
-    return starts.withColumns(
-        {
-            "version_no": F.row_number().over(by_day),
-            "valid_to": F.lead("load_day").over(by_day),
-            "days_seen": F.coalesce(F.lead("day_no").over(by_day), "past_last_day_no") - F.col("day_no"),
-        }
-    ).selectExpr(*_KEY_AS_SHOWN, "version_no", "order_status", "load_day AS valid_from", "valid_to", "days_seen")
+    winners = _keyed(stage).groupBy(*_KEY_NAMES, F.col("load_day").alias("valid_from"))
+    days = winners.agg(F.max_by("order_status", F.struct(*RECENCY)).alias("order_status")).withColumns(
+        {"last_seen": F.col("valid_from"), "days_seen": F.lit(1), "is_recorded": F.lit(False)}
+    )
+    spells = days.unionByName(with_order_key(recorded).withColumn("is_recorded", F.lit(True)).select(*days.columns))
+
+    by_day = Window.partitionBy(*_KEY_NAMES).orderBy("valid_from")
+    recorded_through = F.max(F.when(F.col("is_recorded"), F.col("last_seen"))).over(whole(by_day))
+    changes_status = ~F.col("order_status").eqNullSafe(F.lag("order_status").over(by_day))
+    runs = (
+        spells.withColumn("recorded_through", recorded_through)
+        .where("is_recorded OR recorded_through IS NULL OR valid_from > recorded_through")
+        .withColumn("starts_run", changes_status)
+        .withColumn("version_no", F.count_if("starts_run").over(by_day).cast("int"))
+        .groupBy(*_KEY_NAMES, "version_no", "order_status")
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.sum("days_seen").alias("days_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )
+    return runs.withColumn("valid_to", F.lead("valid_from").over(by_day)).selectExpr(
+        *_KEY_AS_SHOWN, "version_no", "order_status", "valid_from", "valid_to", "days_seen", "last_seen"
+    )
 
 
 def daily_effects(stored: DataFrame, stage: DataFrame) -> DataFrame:

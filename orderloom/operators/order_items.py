@@ -4,17 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom import schemas
-from orderloom.days import DayRange
 from orderloom.functions import cancellation, statuses
 from orderloom.functions.categories import DEFAULT_RULES, CategoryRules, item_category
 from orderloom.functions.feed_rules import is_rejected, known_pincode
 from orderloom.functions.text import stripped
-from orderloom.functions.times import parse_time, text_falls_on
-
-
-def updated_on(feed: DataFrame, days: DayRange) -> DataFrame:
-    """The rows of either raw feed that were written on `days`. Those with a garbled day drop out further on."""
-    return feed.where(text_falls_on("row_updated_at", days))
+from orderloom.functions.times import parse_time
 
 
 def land(feed: DataFrame) -> DataFrame:

@@ -5,12 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from orderloom.days import DayRange
+from orderloom.functions.times import text_falls_on
+
 
 def whole(window: WindowSpec) -> WindowSpec:
     """An ordered window whose aggregates still cover all of their partition."""
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def updated_on(feed: DataFrame, days: DayRange) -> DataFrame:
+    """The rows of either raw feed that were written on `days`. Those with a garbled day drop out further on."""
+    return feed.where(text_falls_on("row_updated_at", days))
+
+
 def empty_to_null(rows: DataFrame) -> DataFrame:
     """Turn empty text into null in every text column, as stored tables do not tell the two apart."""
     return rows.selectExpr(

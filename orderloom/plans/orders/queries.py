@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.days import ONE_DAY, DayRange
 from orderloom.functions import cancellation, statuses
 from orderloom.functions.categories import DEFAULT_RULES, CategoryRules, item_category
-from orderloom.jobs import order_load, upkeep
+from orderloom.jobs import order_load, status_history
 from orderloom.jobs.backfill import Backfill
 from orderloom.operators import order_changes, order_items
 from orderloom.operators import order_rollup as rollup
@@ -137,7 +137,7 @@ def order_change_feed(spark: SparkSession, lake_dir: str) -> DataFrame:
 def order_status_history(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The stored history of the statuses that each order row goes through in the feed."""
     _, warehouse = trial(spark, lake_dir)
-    return upkeep.rebuild_status_history(warehouse, rollup.stage(order_items_clean(spark, lake_dir)))
+    return status_history.extend(warehouse, rollup.stage(order_items_clean(spark, lake_dir))).drop("last_seen")
 
 
 def stage_key_conflicts(spark: SparkSession, lake_dir: str) -> DataFrame:

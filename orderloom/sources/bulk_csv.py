@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderloom.operators.rows import empty_to_null
-
 _DIALECT = {
     "header": False,
     "encoding": "UTF-8",
@@ -25,7 +23,7 @@ def write_csv(rows: DataFrame, folder: str, rows_per_file: int = 500_000) -> Non
 
     Files with quoted line breaks cannot be split, so `rows_per_file` also bounds the work of a task that reads one.
     """
-    empty_to_null(rows).write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(folder)
+    rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=rows_per_file).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

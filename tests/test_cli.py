@@ -1,11 +1,13 @@
 """The command line, run in the tests' own session."""
 
 import json
+from datetime import date, datetime
 
 import pytest
 
 from orderloom import cli, tables
 from orderloom.jobs import catalogue_build, daily_summary, quarantine, seller_extracts
+from orderloom.jobs.dashboards import Dashboards
 from orderloom.streaming import feed_health
 from tests.comparison import assert_meets_specification
 
@@ -40,7 +42,7 @@ def test_a_day_of_batch_jobs(run, spark, awkward_lake, warehouse, tmp_path, caps
         "bootstrap",
         "import-tables",
         "validate-feeds",
-        "load-orders 2025-10-01 --run-date 2025-10-02 --with-dimensions --with-summary",
+        "load-orders 2025-10-01 --run-date 2025-10-02 --with-dimensions --with-summary --with-history",
         "load-logistics 2025-10-01",
         "build-catalogue",
     ]
@@ -74,3 +76,20 @@ def test_stream_and_query(run, warehouse, capsys):
     assert (run("stream", "feed-health"), run("query", "measure_source_usage")) == (0, 0)
     assert not warehouse.read(feed_health.HOURLY_FEED_HEALTH).isEmpty()
     assert "Seller NP" in capsys.readouterr().out
+
+
+def test_every_report_finds_its_tables_in_the_warehouse(run, spark, awkward_lake, warehouse, tmp_path):
+    for step in ("import-tables", "refresh-sheets", "refresh-sketches 2025-07-01 2025-10-31"):
+        run(*step.split())
+    dashboards = Dashboards(warehouse, date(2025, 8, 1), datetime(2025, 9, 30))
+    assert [name for name in Dashboards.names() if getattr(dashboards, name)().isEmpty()] == []
+
+    output = str(tmp_path / "trend")
+    assert run("report", "daily_trend", "--since", "2025-08-01", "--as-of", "2025-09-30", "--output", output) == 0
+    assert_meets_specification(spark.read.parquet(output), "order_daily_trend", awkward_lake.root)
+
+
+def test_trained_model_scores_the_pending_rows(run, spark, tmp_path):
+    assert (run("train", "item_category"), run("score", "item_category", "--output", str(tmp_path / "out"))) == (0, 0)
+    scored = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert scored and all(row.known_category is None and row.predicted_category for row in scored)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from orderloom import tables
 from orderloom.days import DayRange
-from orderloom.jobs import order_load, upkeep, views
+from orderloom.jobs import logistics_load, order_load, upkeep, views
 from orderloom.operators import merge, order_items, order_rollup
 from orderloom.operators.joins import join_summary
+from orderloom.operators.rows import updated_on
 from orderloom.plans.index import all_queries
 from orderloom.sources.scratch import materialize
 from tests.building import order_feed, settings, stored_orders
@@ -32,7 +33,7 @@ def final_plan(result) -> str:
 
 
 def test_day_is_staged_with_one_filtered_scan_two_shuffles_and_one_sort(sample_lake):
-    feed = order_items.updated_on(sample_lake.read(tables.ORDER_ITEMS), DayRange.parse("2025-10-01"))
+    feed = updated_on(sample_lake.read(tables.ORDER_ITEMS), DayRange.parse("2025-10-01"))
     plan = final_plan(order_rollup.stage(order_items.clean(feed)))
     assert [plan.count(step) for step in ("FileScan", "Exchange ", "Sort [")] == [1, 2, 1]
     assert "GreaterThanOrEqual(row_updated_at,2025-10-01), LessThan(row_updated_at,2025-10-02)" in plan
@@ -69,3 +70,19 @@ def test_upsert_spreads_the_copies_of_one_stored_row_over_tasks(spark, warehouse
         merged = merge.upsert_orders(copies, stage, date(2025, 10, 2)).where("order_status = 'Delivered'")
         per_task = [task["count"] for task in merged.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 200_000 and max(per_task) <= 50_000
+
+
+def test_merges_split_a_hot_stored_key(spark, sample_lake, warehouse):
+    def with_hot_key(spec):
+        rows = sample_lake.read(spec)
+        hot = rows.limit(1).selectExpr("*", "explode(sequence(1, 100000))")
+        return materialize(rows.union(hot.withColumn("delivery_pincode", F.expr("uuid()")).drop("col")).repartition(4))
+
+    orders = order_load.stage_orders(warehouse, sample_lake.read(tables.ORDER_ITEMS))
+    shipments = logistics_load.stage_shipments(warehouse, sample_lake.read(tables.LOGISTICS_ITEMS))
+    merges = [
+        merge.upsert_orders(with_hot_key(tables.ORDER_LEVEL), orders, date(2025, 10, 2)),
+        merge.replace_shipments(with_hot_key(tables.LOGISTICS_MASTER), shipments),
+    ]
+    with settings(spark, AS_IF_HUGE):
+        assert all("skew=true" in final_plan(merged.agg(F.max("delivery_pincode"))) for merged in merges)

@@ -9,6 +9,7 @@ from orderloom.days import DayRange
 from orderloom.functions.categories import CategoryRules
 from orderloom.functions.times import exact_span, hour_start, parse_leading_day, parse_time, whole_span
 from orderloom.operators import logistics, order_items
+from orderloom.operators.rows import updated_on
 from orderloom.sources.records import from_records
 from tests.awkward_lake import GARBLED_TIMES
 from tests.building import order_feed, values
@@ -48,7 +49,7 @@ def test_day_slice_takes_whole_days(spark, last):
     texts = ["2025-09-30T23:59:59", "2025-10-01T00:00:00", f"2025-10-{last:02d}T23:59:59", "2025-11-01T00:00:00"]
     feed = order_feed(spark, *({"row_updated_at": text} for text in texts))
     days = DayRange(date(2025, 10, 1), date(2025, 10, last))
-    assert values(order_items.updated_on(feed, days), "record_id") == [2, 3]
+    assert values(updated_on(feed, days), "record_id") == [2, 3]
 
 
 def test_rejected_rows_are_dropped(spark):

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from orderloom import schemas, tables
 from orderloom.days import DayRange
 from orderloom.functions.keys import ORDER_KEY
-from orderloom.jobs import daily_summary, order_load, upkeep
-from orderloom.operators import merge, order_changes, order_items, order_rollup
+from orderloom.jobs import daily_summary, order_load, status_history, upkeep
+from orderloom.operators import merge, order_items, order_rollup
 from orderloom.operators.rows import repeat_rows
 from tests.building import failing, order_feed, stored_orders, values
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_meets_specification, assert_same_rows
 
 RUN_DATE = date(2025, 10, 16)
 FIRST_DAY = DayRange.parse("2025-10-01")
@@ -140,14 +140,21 @@ def test_summary_that_fell_behind_is_rebuilt(spark, warehouse):
     assert daily_summary.read(warehouse).count() == 2
 
 
-def test_a_status_that_comes_back_starts_a_new_run(spark):
+def test_a_status_that_comes_back_starts_a_new_run(spark, warehouse):
     statuses = {1: "Accepted", 3: "Accepted", 4: "Cancelled", 9: "Accepted"}
     rows = ({"row_updated_at": f"2025-10-0{day}T08:00:00", "order_status": status} for day, status in statuses.items())
-    history = order_changes.status_history(staged(order_feed(spark, *rows)))
+    history = status_history.extend(warehouse, staged(order_feed(spark, *rows)))
     runs = history.selectExpr("version_no", "order_status", "day(valid_from)", "day(valid_to)", "days_seen")
     assert_same_rows(runs, [(1, "In Process", 1, 4, 2), (2, "Cancelled", 4, 9, 1), (3, "In Process", 9, None, 1)])
 
 
+def test_history_extended_by_overlapping_stages_equals_one_built_at_once(awkward_lake, warehouse):
+    stage = order_load.stage_orders(warehouse, awkward_lake.read(tables.ORDER_ITEMS))
+    status_history.extend(warehouse, stage.where("day(load_day) <= 7"))
+    history = status_history.extend(warehouse, stage.where("day(load_day) >= 5"))
+    assert_meets_specification(history.drop("last_seen"), "order_status_history", awkward_lake.root)
+
+
 def test_second_dedupe_changes_nothing(awkward_lake, warehouse):
     upkeep.import_tables(awkward_lake, warehouse, [tables.ORDER_LEVEL])
     assert_same_rows(upkeep.remove_stale_orders(warehouse), upkeep.remove_stale_orders(warehouse))
