@@ -25,7 +25,9 @@ def first_match(cases: Iterable[tuple[Column, Column | str]], otherwise: Column
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition is true, in the order given."""
-    return F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
+    # array_compact would have all the conditions interpreted instead of compiled.
+    names = (F.when(condition, name).otherwise("") for name, condition in conditions.items())
+    return F.array_remove(F.array(*names), "")
 
 
 def has_text(column: str) -> Column:

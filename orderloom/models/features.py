@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderloom.schemas import DOUBLE, schema
 from orderloom.sources.records import from_records
+from orderloom.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ class Features:
             .groupBy(*alike_in)
             .agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
         )
-        fitted = learner.setWeightCol("weight").fit(encode.transform(cases))
+        fitted = learner.setWeightCol("weight").fit(encode.transform(materialize(cases)))
         return PipelineModel([describe, encode, _without_summary(fitted, examples.sparkSession)])
 
 

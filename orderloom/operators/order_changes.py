@@ -19,15 +19,20 @@ _TRACKED_COLUMNS = ("cancellation_code", "category", "order_status", "promised_a
 
 def key_conflicts(stage: DataFrame) -> DataFrame:
     """Keys that several rows of one load day share, so that the merge keeps only the winner's values."""
-    clashes = _keyed(stage).groupBy(*_KEY_NAMES, "load_day").agg(
-        F.count("*").alias("staged_rows"),
-        F.count_distinct(*ORDER_KEY.columns).alias("spellings"),
-        F.count_distinct("buyer_np").alias("buyers"),
-        F.max_by("last_record_id", F.struct(*RECENCY)).alias("winner_record_id"),
-    )
-    return clashes.where("staged_rows > 1").selectExpr(
-        "load_day", *_KEY_AS_SHOWN, "staged_rows", "spellings", "buyers", "winner_record_id"
+    key_day = [*_KEY_NAMES, "load_day"]
+    # Distinct counts copy their input, so they are taken only over the few rows that collide.
+    clashes = (
+        _keyed(stage)
+        .withColumn("staged_rows", F.count("*").over(Window.partitionBy(*key_day)))
+        .where("staged_rows > 1")
+        .groupBy(*key_day, "staged_rows")
+        .agg(
+            F.count_distinct(*ORDER_KEY.columns).alias("spellings"),
+            F.count_distinct("buyer_np").alias("buyers"),
+            F.max_by("last_record_id", F.struct(*RECENCY)).alias("winner_record_id"),
+        )
     )
+    return clashes.selectExpr("load_day", *_KEY_AS_SHOWN, "staged_rows", "spellings", "buyers", "winner_record_id")
 
 
 def change_feed(stored: DataFrame, stage: DataFrame) -> DataFrame:
