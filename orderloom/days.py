@@ -21,6 +21,11 @@ def parse_day(day: str | date | None, default: date | None = None) -> date:
         raise ValueError(f"{text!r} is not a day of the calendar") from error
 
 
+def with_neighbours(day: date) -> list[date]:
+    """A day with the one before and the one after it, as far as the calendar goes."""
+    return list(DayRange(day - ONE_DAY if day > date.min else day, day + ONE_DAY if day < date.max else day))
+
+
 @dataclass(frozen=True)
 class DayRange:
     """Consecutive days, both ends included."""

@@ -58,7 +58,7 @@ def merge_and_refresh(warehouse: Warehouse, stage: DataFrame, run_date: str | da
         rebuild(warehouse)
         return
     weeks = {day - timedelta(days=day.weekday()) for day in dates}
-    orders = part.table.read(loaded.only(weeks)).where(F.col("order_date").isin(dates))
+    orders = part.table.read(loaded.only(weeks)).where(F.col("order_date").cast("string").isin(*map(str, dates)))
     summary.replace_partitions(_summarise(orders, loaded.number), dates, base, {_ORDER_VERSION: loaded.number})
 
 

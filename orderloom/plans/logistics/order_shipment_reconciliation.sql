@@ -11,5 +11,5 @@ SELECT order_ref, coalesce(o.n, 0) AS order_rows, coalesce(s.n, 0) AS shipments,
        CASE WHEN s.n IS NULL THEN 'no shipment' WHEN o.n IS NULL THEN 'no order'
             WHEN o.delivered AND NOT s.delivered THEN 'delivered by order only'
             WHEN s.delivered AND NOT o.delivered THEN 'delivered by carrier only' ELSE 'agree' END AS verdict,
-       trunc(epoch(o.last_at - s.last_at))::BIGINT AS gap_seconds
+       date_sub('second', s.last_at, o.last_at) AS gap_seconds
 FROM o FULL JOIN s USING (order_ref)

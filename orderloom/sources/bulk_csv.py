@@ -23,7 +23,8 @@ def write_csv(rows: DataFrame, folder: str, rows_per_file: int = 500_000) -> Non
 
     Files with quoted line breaks cannot be split, so `rows_per_file` also bounds the work of a task that reads one.
     """
-    rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=rows_per_file).csv(folder)
+    # Readers drop a byte order mark that opens a file. As the comment character, it gets a field that it opens quoted.
+    rows.write.options(**_DIALECT, emptyValue="", comment="\ufeff", maxRecordsPerFile=rows_per_file).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

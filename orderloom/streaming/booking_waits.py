@@ -5,13 +5,11 @@ of a busy order id in one task. The two streams are kept in a table by day inste
 and order ids that it brings news of.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.days import ONE_DAY
+from orderloom.days import ONE_DAY, parse_day, with_neighbours
 from orderloom.functions.text import all_of, has_text
 from orderloom.functions.times import parse_time, whole_span
 from orderloom.operators.joins import join_summary
@@ -42,7 +40,7 @@ def start(
     def update(batch: DataFrame, batch_id: int) -> None:
         version = runner.append_once(events, batch.distinct(), batch_id)
         news = version.only_added()
-        days = {date.fromisoformat(day) + shift * ONE_DAY for day in news.partitions for shift in (-1, 0, 1)}
+        days = {near for day in news.partitions for near in with_neighbours(parse_day(day))}
         refs = events.read(news).select("order_ref").distinct()
         nearby = join_summary(events.read(version.only(days)), refs, ["order_ref"], "left_semi")
         written = waits.read(waits.current().only(days))

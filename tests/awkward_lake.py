@@ -68,6 +68,7 @@ FORMULA_PIECES = [
 
 # Clocks in the tests' time zone skip from 02:00 to 03:00 on 2025-10-05.
 _STARTS = [datetime(2025, 7, 31, 23), datetime(2025, 8, 1), datetime(2025, 9, 24), datetime(2025, 10, 5, 1, 30)]
+_PLACEHOLDER_TIMES = [datetime(1, 1, 1), datetime(1899, 12, 30), datetime(1970, 1, 1), datetime(9999, 12, 31)]
 _SECONDS = [0, 0, 1, 59, 300, 301, 900, 3600, 5400, 86_399, 86_400, 86_401, 6 * 86_400, 7 * 86_400]
 _SPANS = [None, -5, 0, 1, 2, 3, 4, 5, 15, 16, 30, 45, 60, 61, 120, 121, 300, 301, 900, 901, 1800, 3600, 3601]
 
@@ -86,6 +87,8 @@ class AwkwardRows:
         return {column: self.random.choice(values) for column, values in choices.items()}
 
     def time(self) -> datetime:
+        if self.random.random() < 0.02:
+            return self.random.choice(_PLACEHOLDER_TIMES)
         return self.random.choice(_STARTS) + timedelta(seconds=self.random.choice(_SECONDS))
 
     def stored_time(self) -> datetime | None:
@@ -147,7 +150,7 @@ class AwkwardRows:
             cancellation_code=[*CODES, "Undefined"],
             order_date=[self.time().date()] * 9 + [None],
             on_time_del=[0, 1, None],
-            no_key=[1, 1, 1, 0, None],
+            no_key=[1] * 6 + [0, 0, 2, None],
             order_status=["Delivered"] * 6 + ["Cancelled", "In Process", "Part Delivered", "delivered", *BLANKS],
             category=CATEGORIES,
             consolidated_category=NAMES,

@@ -14,7 +14,10 @@ from orderloom.sources import bulk_csv, spreadsheet_files
 from tests.building import order_feed, stored_orders
 from tests.comparison import assert_same_rows
 
-TRICKY_TEXTS = ["#first", "a,b", '"', '""', "\\", '\\"', "\n", "\r", "a\r\nb\r", " a ", "\t", "NULL", "\\N", "भंडार 🍲"]
+TRICKY_TEXTS = [
+    *["\ufeffmarked", "#first", "\x00", "a,b", '"', '""', "\\", '\\"', "\n", "\r", "a\r\nb\r", " a ", "\t"],
+    *["NULL", "\\N", "भंडार 🍲", "long " * 20_000],
+]
 
 
 def test_csv_transfer_keeps_every_value(spark, tmp_path):
