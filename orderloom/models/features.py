@@ -31,6 +31,7 @@ class Features:
 
         Examples that look alike to the model are folded into one with a weight, so the learner's many passes run over
         the distinct cases rather than the whole history. For least squares, their mean label stands for them all.
+        Sorting the cases keeps the order of the input rows out of the learner's sums.
         """
         names = [f"feature_{name}" for name in self.categories]
         derived = (f"coalesce(string({sql}), '') AS {name}" for name, sql in zip(names, self.categories.values()))
@@ -42,6 +43,7 @@ class Features:
             describe.transform(examples)
             .groupBy(*alike_in)
             .agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+            .sortWithinPartitions(*names, "label")
         )
         fitted = learner.setWeightCol("weight").fit(encode.transform(materialize(cases)))
         return PipelineModel([describe, encode, _without_summary(fitted, examples.sparkSession)])

@@ -73,6 +73,7 @@ class SheetLayout:
         return found
 
 
+# The six sheets: their names, their tables, the columns of those, and the other headings that a column goes by.
 PINCODES = SheetLayout("pincode", "pincode_data", ("pincode", "districtname", "statename", "tier", "zones"))
 BUYER_ACCESS = SheetLayout(
     "buyer_access",

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.feed_rules import is_rejected
-from orderloom.functions.text import all_of, any_of, has_text, names_where, non_empty
+from orderloom.functions.keys import ORDER_KEY
+from orderloom.functions.tallies import totals
+from orderloom.functions.text import all_of, any_of, first_match, has_text, names_where, non_empty
 from orderloom.functions.times import is_garbled_time, parse_leading_day, parse_time
 from orderloom.schemas import LOGISTICS_FEED_TIMES, ORDER_FEED_TIMES
 
@@ -64,6 +66,30 @@ def garbled_days(order_feed: DataFrame) -> DataFrame:
     )
 
 
+def load_funnel(order_feed: DataFrame, stage: DataFrame) -> DataFrame:
+    """Per load day, what becomes of the feed's rows on their way into the order table.
+
+    Each feed row is rejected, else undated, else without an order's ids, else used. The used rows are rolled up into
+    the staged ones, of which all but those that lose their key to another are merged. Undated rows have no load day.
+    """
+    load_day = F.to_date(parse_time("row_updated_at"))
+    lacks_ids = F.isnull("network_order_id") | F.isnull("network_transaction_id")
+    fates = {"rejected_rows": is_rejected(), "undated_rows": load_day.isNull(), "unidentified_rows": lacks_ids}
+    fate = first_match(((test, name) for name, test in fates.items()), otherwise="used_rows")
+    from_feed = (
+        order_feed.select(load_day.alias("load_day"), fate.alias("fate"))
+        .groupBy("load_day")
+        .agg(
+            F.count("*").alias("feed_rows"),
+            *(F.count_if(F.col("fate") == name).alias(name) for name in (*fates, "used_rows")),
+        )
+    )
+    merged_rows = F.count_distinct(*map(F.lower, ORDER_KEY.columns)) + F.count_if(~ORDER_KEY.is_complete())
+    from_stage = stage.groupBy("load_day").agg(F.count("*").alias("staged_rows"), merged_rows.alias("merged_rows"))
+    both = from_feed.unionByName(from_stage, allowMissingColumns=True)
+    return both.groupBy("load_day").agg(*totals(*both.columns[1:]))
+
+
 def rejection_rates(order_feed: DataFrame, logistics_feed: DataFrame) -> DataFrame:
     """Per seller and per carrier: the share of its records that it rejected, and its most frequent error code."""
 

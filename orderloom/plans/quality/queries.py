@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.jobs import quarantine, upkeep
-from orderloom.operators import sheets, validation
+from orderloom.operators import order_items, order_rollup, sheets, validation
 from orderloom.plans.trial import trial
 from orderloom.reports import coverage
 from orderloom.sources.lake import Lake
@@ -22,6 +22,12 @@ def logistics_feed_validation(spark: SparkSession, lake_dir: str) -> DataFrame:
     return quarantine.quarantine_logistics(warehouse, lake.read(LOGISTICS_ITEMS))
 
 
+def order_load_funnel(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """An account of each day's feed rows: how many the load drops, and why, and how many order rows it merges."""
+    feed = Lake(spark, lake_dir).read(ORDER_ITEMS)
+    return validation.load_funnel(feed, order_rollup.stage(order_items.clean(feed)))
+
+
 def confirm_rejection_rates(spark: SparkSession, lake_dir: str) -> DataFrame:
     """How many confirmations each seller and each carrier rejects."""
     lake = Lake(spark, lake_dir)

@@ -1,6 +1,8 @@
 """Small metadata operations on whatever file system Spark is configured for."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,9 +27,15 @@ class FileSystem:
         names = (status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def remove(self, folder: str) -> None:
-        """Only for a folder that the caller made itself."""
-        self._hadoop.delete(self._path(folder), True)
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder in `parent`, and remove that folder again afterwards."""
+        made = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._hadoop.mkdirs(self._path(made))
+        try:
+            yield made
+        finally:
+            self._hadoop.delete(self._path(made), True)
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -27,29 +30,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@dataclass(frozen=True)
 class Scratch:
-    """A new folder for intermediate results. Used in a `with` block, it removes that folder at the end."""
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._folder = new_folder(spark, "scratch")
-
-    def __enter__(self) -> "Scratch":
-        return self
-
-    def __exit__(self, *_error: object) -> None:
-        FileSystem(self._spark, self._folder).remove(self._folder)
+    spark: SparkSession
+    folder: str
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write `rows` and read them back, which cuts their lineage and tells the optimizer their true size."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = f"{self.folder}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[Scratch]:
+    """Room for results that are needed only within the block."""
+    parent = shared_folder(spark)
+    with FileSystem(spark, parent).temporary_folder(parent) as folder:
+        yield Scratch(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """`Scratch.store` for rows that a lazy result depends on, so that their folder has to stay."""
-    return Scratch(rows.sparkSession).store(rows)
+    return Scratch(rows.sparkSession, f"{shared_folder(rows.sparkSession)}/steps").store(rows)
 
 
 def materialize_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:

@@ -21,7 +21,7 @@ from orderloom.functions.keys import ORDER_HASH_SQL
 from orderloom.jobs.incremental import part_holding
 from orderloom.operators import logistics, merge, order_items, order_rollup
 from orderloom.operators.joins import join_summary
-from orderloom.sources.scratch import Scratch
+from orderloom.sources.scratch import temporary_scratch
 from orderloom.sources.table import FINGERPRINT, Partitioning, Table, TableSpec
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming import runner
@@ -80,7 +80,7 @@ class _Load:
         originals = self._side_table("originals")
         arrived = received.scan(runner.append_once(received, stamped, batch_id).only_added())
 
-        with Scratch(self.warehouse.spark) as scratch:
+        with temporary_scratch(self.warehouse.spark) as scratch:
             touched = scratch.store(arrived.select(FINGERPRINT).distinct())
             history = part_holding(received, touched)
             stored = part_holding(self.warehouse.table(self.target), touched)

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.sources.scratch import Scratch
+from orderloom.sources.scratch import temporary_scratch
 from orderloom.sources.table import Table, Version
 from orderloom.sources.warehouse import Warehouse
 
@@ -46,7 +46,7 @@ def start_stateful(
     """`start` for a streaming aggregation. Each batch is stored first, as every use of it would update the state."""
 
     def handle_stored(batch: DataFrame, _batch_id: int) -> None:
-        with Scratch(warehouse.spark) as scratch:
+        with temporary_scratch(warehouse.spark) as scratch:
             handle(scratch.store(batch))
 
     with _defaults(warehouse.spark, _STATE_DEFAULTS):

@@ -96,6 +96,8 @@ def test_overdue_orders(awkward_lake, warehouse, stream_in_pieces):
     stream_in_pieces(lambda orders, _: overdue_orders.start(warehouse, orders))
     overdue = overdue_orders.overdue(warehouse, FEED_AS_OF)
     assert_meets_specification(overdue, "stream_overdue_orders", awkward_lake.root)
+    assert any(Path(warehouse.path("checkpoints")).rglob("*.changelog"))
+    assert warehouse.spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_booking_waits(awkward_lake, warehouse, stream_in_pieces):

@@ -11,7 +11,7 @@ from orderloom.jobs import upkeep
 from orderloom.jobs.bulk_write import TableExistsError, WriteMode, bulk_write
 from orderloom.plans.storage.queries import warehouse_bootstrap
 from orderloom.sources.lake import Lake, SchemaError
-from orderloom.sources.scratch import Scratch, new_folder, shared_folder
+from orderloom.sources.scratch import new_folder, shared_folder, temporary_scratch
 from orderloom.sources.table import ConcurrentWriteError
 from tests.building import failing, order_feed, settings, stored_orders
 from tests.comparison import assert_same_rows
@@ -117,7 +117,7 @@ def test_lake_names_missing_and_mistyped_columns(spark, tmp_path):
 def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own(spark, tmp_path):
     (tmp_path / "kept").touch()
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}), Scratch(spark) as scratch:
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}), temporary_scratch(spark) as scratch:
             assert new_folder(spark, "step").startswith(str(tmp_path))
             assert scratch.store(spark.range(3)).count() == 3
             assert len(list(tmp_path.iterdir())) == 2
