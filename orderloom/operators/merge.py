@@ -57,16 +57,17 @@ def upsert_orders(stored: DataFrame, stage: DataFrame, run_date: date | Column)
     Every stored row whose key is staged takes the winner's values, and winners that match nothing are inserted with
     `run_date` as their `modified_date`. Staged rows with an incomplete key can match nothing and are all inserted.
 
-    A matched row keeps so little that the winners need only be joined to counts of those remains, which are few per
-    key however often the table repeats it.
+    Only two columns of a matched row remain, so the winners are joined to counts of those, and the rows are made from
+    the counts. That side of the join stays small however often the table repeats a key.
     """
     columns = schemas.ORDERS.names
     keyed, dated = with_order_key(stored), stage.withColumn("modified_date", F.lit(run_date))
-    untouched = keyed.join(stage.select(*ORDER_KEY.parts(KEY)), _KEY_NAMES, "left_anti")
+    staged_keys = stage.select(*ORDER_KEY.parts(KEY))
+    untouched, matched = (keyed.join(staged_keys, _KEY_NAMES, how) for how in ("left_anti", "left_semi"))
 
-    remains = keyed.groupBy(*_KEY_NAMES, *KEPT_ON_UPDATE).agg(F.count("*").alias("copies"))
-    matches = remains.select(*_KEY_NAMES, F.struct(*KEPT_ON_UPDATE).alias("old"), "copies")
-    merged = winning_orders(dated).join(matches, _KEY_NAMES, "left")
+    remains = matched.groupBy(*_KEY_NAMES, *KEPT_ON_UPDATE).agg(F.count("*").alias("copies"))
+    old = remains.select(*_KEY_NAMES, F.struct(*KEPT_ON_UPDATE).alias("old"), "copies")
+    merged = winning_orders(dated).join(old, _KEY_NAMES, "left")
     upserted = merged.selectExpr(
         *(f"if(old IS NULL, {name}, old.{name}) AS {name}" if name in KEPT_ON_UPDATE else name for name in columns),
         "coalesce(copies, 1) AS copies",

@@ -76,6 +76,12 @@ def test_loading_a_day_again_only_repeats_rows_with_an_incomplete_key(spark, war
     assert_same_rows(again.selectExpr("network_order_id", "day(modified_date)"), [("O-1", 2), ("O-2", 2), ("O-2", 3)])
 
 
+def test_rows_with_an_incomplete_key_can_be_kept_out(spark, warehouse):
+    feed = order_feed(spark, {}, {"network_order_id": "O-2", "provider_id": ""})
+    loaded = order_load.load_day(warehouse, feed, "2025-10-01", require_key=True)
+    assert (loaded.count(), warehouse.read(tables.ORDER_STAGE).count()) == (1, 2)
+
+
 def test_load_moves_an_order_between_weeks_and_leaves_other_weeks_alone(spark, warehouse):
     moved, bystander = {"order_date": "2025-09-01"}, {"order_date": "2025-08-04", "network_order_id": "O-9"}
     before = warehouse.table(tables.ORDER_LEVEL).overwrite(stored_orders(spark, moved, bystander))
