@@ -109,7 +109,7 @@ class Run:
         files, chosen = self.options.files, [self.options.sheet] if self.options.sheet else list(sheets.LAYOUTS)
         rows = spreadsheet_files.read_sheet_rows(self.spark, files) if files else self._lake.read(tables.SHEET_ROWS)
         refreshes = sheet_refresh.refresh_sheets(self._warehouse, rows, chosen, self.options.replay)
-        sheet_refresh.report(self.spark, refreshes).show(len(refreshes))
+        sheet_refresh.record(self._warehouse, refreshes).show(len(refreshes))
         return bool(sheet_refresh.out_of_date(refreshes, chosen))
 
     def build_catalogue(self) -> None:

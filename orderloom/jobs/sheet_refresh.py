@@ -9,19 +9,22 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderloom.jobs.parallel import for_each
 from orderloom.operators.sheets import LAYOUTS, LOADED, Fetch, SheetLayout, conform, list_fetches
 from orderloom.schemas import DATE, LONG, TEXT, schema
 from orderloom.sources.records import from_records
-from orderloom.sources.table import Table
+from orderloom.sources.table import Table, TableSpec
 from orderloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_REPORT = schema(sheet=TEXT, fetched_on=DATE, data_rows=LONG, outcome=TEXT, table_rows=LONG, current_fetch=DATE)
+REFRESH_LOG = TableSpec(
+    "sheet_refresh_log",
+    schema(sheet=TEXT, fetched_on=DATE, data_rows=LONG, outcome=TEXT, table_rows=LONG, current_fetch=DATE),
+)
 
 
 @dataclass(frozen=True)
@@ -63,8 +66,11 @@ def out_of_date(refreshes: Sequence[Refresh], sheets: Sequence[str]) -> list[str
     return [sheet for sheet in sheets if last_outcomes.get(sheet) != LOADED]
 
 
-def report(spark: SparkSession, refreshes: Sequence[Refresh]) -> DataFrame:
-    return from_records(spark, map(asdict, refreshes), _REPORT)
+def record(warehouse: Warehouse, refreshes: Sequence[Refresh]) -> DataFrame:
+    """Add the outcomes of a run to the lasting log, and return them as stored."""
+    table = warehouse.table(REFRESH_LOG)
+    version = table.append(from_records(warehouse.spark, map(asdict, refreshes), REFRESH_LOG.schema))
+    return table.read(version.only_added())
 
 
 def _refresh_table(

@@ -12,7 +12,7 @@ SELECT * EXCLUDE (no_key, k, d, f, late_secs, taken_secs),
        if(d AND day_diff = 0, k, 0) AS same_day, if(d AND day_diff = 1, 1, 0) AS next_day,
        if(d AND day_diff = 2, 1, 0) AS day_plus_2, if(d AND day_diff > 2, 1, 0) AS more_than_2_days,
        if(d, tat_time, NULL) AS avg_tat_mins, if(d AND min_diff > 0, min_diff, NULL) AS avg_delivery_mins,
-       if(d AND NOT f, trunc(taken_secs / 86400), NULL) AS non_fnb_days_diff,
+       if(d AND NOT f, trunc(taken_secs / 86400)::BIGINT::DOUBLE, NULL) AS non_fnb_days_diff,
        if(f, taken_secs / 60, NULL) AS fnb_mins_diff,
        if(f AND min_diff < 16, k, 0) AS within_15_mins, if(f AND min_diff BETWEEN 16 AND 30, k, 0) AS mins_15_30,
        if(f AND min_diff BETWEEN 31 AND 45, k, 0) AS mins_30_45,

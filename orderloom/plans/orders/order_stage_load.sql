@@ -5,11 +5,11 @@ SELECT nullif(buyer_np, '') AS buyer_np, nullif(seller_np, '') AS seller_np,
        order_date, nullif(domain_code, '') AS domain_code,
        if(order_status = 'Delivered' AND completed_at <= promised_at, 1, 0)::DOUBLE AS on_time_del,
        shipped_at, ready_to_ship_at, promised_at,
-       trunc(epoch(completed_at - promised_at)) AS tat_dif,
-       trunc(epoch(completed_at - promised_at) / 86400) AS tat_diff_days,
-       trunc(epoch(completed_at - created_at) / 86400) AS day_diff,
-       trunc(epoch(completed_at - created_at) / 60) AS min_diff,
-       trunc(epoch(promised_at - created_at) / 60) AS tat_time,
+       epoch(completed_at - promised_at) AS tat_dif,
+       (epoch(completed_at - promised_at)::BIGINT // 86400)::DOUBLE AS tat_diff_days,
+       (epoch(completed_at - created_at)::BIGINT // 86400)::DOUBLE AS day_diff,
+       (epoch(completed_at - created_at)::BIGINT // 60)::DOUBLE AS min_diff,
+       (epoch(promised_at - created_at)::BIGINT // 60)::DOUBLE AS tat_time,
        (row_number() OVER (PARTITION BY load_day, r.network_order_id, r.network_transaction_id, r.seller_np
                            ORDER BY order_date DESC NULLS LAST, last_record_id DESC) = 1)::INT AS no_key,
        order_status,

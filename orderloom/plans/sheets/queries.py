@@ -47,4 +47,4 @@ def buyer_np_sheet_load(spark: SparkSession, lake_dir: str) -> DataFrame:
 def reference_refresh_all(spark: SparkSession, lake_dir: str) -> DataFrame:
     """What becomes of every fetch of the six sheets when each is loaded in turn."""
     lake, warehouse = trial(spark, lake_dir)
-    return sheet_refresh.report(spark, sheet_refresh.refresh_sheets(warehouse, lake.read(SHEET_ROWS), replay=True))
+    return sheet_refresh.record(warehouse, sheet_refresh.refresh_sheets(warehouse, lake.read(SHEET_ROWS), replay=True))
