@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-from orderloom.cli.commands import STREAMS, Run
+from orderloom.cli.commands import STREAMS, TABLES, Run
 from orderloom.days import DayRange, parse_day
 from orderloom.functions.categories import DEFAULT_RULES, CategoryRules
 from orderloom.jobs.bulk_write import WriteMode
@@ -94,7 +94,8 @@ def _parser() -> argparse.ArgumentParser:
     command(Run.export_stage, "folder", needs=["warehouse"])
     command(Run.import_orders, "folder", "--mode", needs=["warehouse"])
     command(Run.write_extracts, "--since", needs=["warehouse"])
-    command(Run.stream, "--every").add_argument("name", choices=STREAMS)
+    command(Run.stream, "--every", "--rules").add_argument("name", choices=STREAMS)
+    command(Run.show, "--output", needs=["warehouse"]).add_argument("name", choices=sorted(TABLES))
     command(Run.sql, "question", "--since", "--as-of", "--bind", "--output", needs=["warehouse"])
     report = command(Run.report, "--since", "--as-of", "--output", needs=["warehouse"])
     report.add_argument("name", choices=Dashboards.names())

@@ -1,6 +1,7 @@
 """What each subcommand does."""
 
 import argparse
+import inspect
 import json
 from functools import cached_property
 
@@ -23,7 +24,7 @@ from orderloom.jobs import (
     upkeep,
     views,
 )
-from orderloom.jobs.backfill import Backfill
+from orderloom.jobs.backfill import BACKFILL_LOG, Backfill
 from orderloom.jobs.dashboards import Dashboards
 from orderloom.models.registry import MODELS, load_model, save_model
 from orderloom.operators import sheets
@@ -44,6 +45,29 @@ STREAMS = {
     "booking-waits": (booking_waits.start, [tables.ORDER_ITEMS, tables.LOGISTICS_ITEMS]),
 }
 
+TABLES = {
+    spec.name: spec
+    for spec in (
+        *upkeep.BASE_TABLES,
+        *tables.DIMENSIONS.values(),
+        tables.ORDER_STAGE,
+        tables.LOGISTICS_MASTER,
+        tables.LOGISTICS_STAGE,
+        order_load.LANDED_ITEMS,
+        BACKFILL_LOG,
+        sheet_refresh.REFRESH_LOG,
+        daily_summary.DAILY_SUMMARY,
+        status_history.STATUS_HISTORY,
+        catalogue_build.TAGGED_CATALOGUE,
+        quarantine.ORDER_QUARANTINE,
+        quarantine.LOGISTICS_QUARANTINE,
+        feed_health.HOURLY_FEED_HEALTH,
+        new_providers.NEW_PROVIDERS,
+        overdue_orders.OPEN_ORDERS,
+        booking_waits.BOOKING_WAITS,
+    )
+}
+
 
 class Run:
     """One invocation. Each public method is a subcommand, and returns true if some of its input was refused."""
@@ -157,7 +181,12 @@ class Run:
     def stream(self) -> None:
         """Run a streaming job."""
         start, feeds = STREAMS[self.options.name]
-        start(self._warehouse, *map(self._lake.stream, feeds), every=self.options.every).awaitTermination()
+        rules = {"rules": self.options.rules} if "rules" in inspect.signature(start).parameters else {}
+        start(self._warehouse, *map(self._lake.stream, feeds), every=self.options.every, **rules).awaitTermination()
+
+    def show(self) -> None:
+        """Show a warehouse table, or copy its current rows out as plain Parquet."""
+        self._emit(self._warehouse.read_existing(TABLES[self.options.name]))
 
     def sql(self) -> None:
         """Run SQL over the views recent_orders and order_status_fact."""

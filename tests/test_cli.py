@@ -8,7 +8,6 @@ import pytest
 from orderloom import cli, tables
 from orderloom.jobs import catalogue_build, daily_summary, quarantine, seller_extracts
 from orderloom.jobs.dashboards import Dashboards
-from orderloom.streaming import feed_health
 from tests.comparison import assert_meets_specification
 
 
@@ -72,9 +71,15 @@ def test_extracts_fail_until_their_tables_are_there(run, awkward_lake, warehouse
     assert_meets_specification(extracts, "seller_access_extract", awkward_lake.root)
 
 
-def test_stream_and_query(run, warehouse, capsys):
-    assert (run("stream", "feed-health"), run("query", "measure_source_usage")) == (0, 0)
-    assert not warehouse.read(feed_health.HOURLY_FEED_HEALTH).isEmpty()
+def test_stream_follows_the_given_seller_rules(run, spark, tmp_path):
+    rules, copy = tmp_path / "rules.json", str(tmp_path / "copy")
+    rules.write_text(json.dumps({"before_agriculture": [{"seller": "shop", "category": "Toys", "always": True}]}))
+    assert (run("stream", "orders", "--rules", str(rules)), run("show", "order_level", "--output", copy)) == (0, 0)
+    assert not spark.read.parquet(copy).where("category = 'Toys'").isEmpty()
+
+
+def test_query_is_shown(run, capsys):
+    assert run("query", "measure_source_usage") == 0
     assert "Seller NP" in capsys.readouterr().out
 
 
