@@ -1,3 +1 @@
 """Order, shipment and service-level analytics for a commerce network, on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -91,6 +91,8 @@ def _parser() -> argparse.ArgumentParser:
     command(Run.validate_feeds)
     command(Run.dedupe_orders, needs=["warehouse"])
     command(Run.publish_orders, "--run-date", needs=["warehouse", "database"])
+    command(Run.publish_shipments, needs=["warehouse", "database"])
+    command(Run.publish_lookups, needs=["warehouse", "database"])
     command(Run.export_stage, "folder", needs=["warehouse"])
     command(Run.import_orders, "folder", "--mode", needs=["warehouse"])
     command(Run.write_extracts, "--since", needs=["warehouse"])

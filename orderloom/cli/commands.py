@@ -32,6 +32,7 @@ from orderloom.plans.index import all_queries
 from orderloom.sources import spreadsheet_files
 from orderloom.sources.database import Database
 from orderloom.sources.lake import Lake
+from orderloom.sources.table import TableSpec
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming import booking_waits, feed_health, loads, new_providers, overdue_orders
 
@@ -84,6 +85,10 @@ class Run:
     def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.options.warehouse)
 
+    @cached_property
+    def _database(self) -> Database:
+        return Database(self.spark, self.options.database)
+
     def bootstrap(self) -> None:
         """Create the base tables where they are absent."""
         upkeep.bootstrap(self._warehouse)
@@ -160,10 +165,19 @@ class Run:
 
     def publish_orders(self) -> None:
         """Upsert the current order stage into the dashboards' database; an empty one gets the whole order table."""
-        database = Database(self.spark, self.options.database)
-        if not database_publish.create_target(database, self._warehouse.read_existing(tables.ORDER_LEVEL)):
+        if not self._copied_whole(tables.ORDER_LEVEL):
             stage = self._warehouse.read_existing(tables.ORDER_STAGE)
-            database_publish.publish_stage(database, stage, self.options.run_date)
+            database_publish.publish_orders(self._database, stage, self.options.run_date)
+
+    def publish_shipments(self) -> None:
+        """Apply the current logistics stage to the dashboards' database; an empty one gets the whole master."""
+        if not self._copied_whole(tables.LOGISTICS_MASTER):
+            database_publish.publish_shipments(self._database, self._warehouse.read_existing(tables.LOGISTICS_STAGE))
+
+    def publish_lookups(self) -> None:
+        """Replace the six lookup tables and the four dimensions in the dashboards' database."""
+        for spec in (*(layout.table for layout in sheets.LAYOUTS.values()), *tables.DIMENSIONS.values()):
+            database_publish.publish_whole(self._database, spec, self._warehouse.read_existing(spec))
 
     def export_stage(self) -> None:
         """Write the current order stage as CSV files for a database's bulk loader."""
@@ -223,6 +237,9 @@ class Run:
         for folder in upkeep.superseded_folders(self._warehouse):
             print(folder)
 
+    def _copied_whole(self, spec: TableSpec) -> bool:
+        return database_publish.copy_if_empty(self._database, spec, self._warehouse.read_existing(spec))
+
     def _emit(self, result: DataFrame) -> None:
         if self.options.output:
             result.write.parquet(self.options.output)

@@ -105,7 +105,7 @@ def order_database_publish(spark: SparkSession, lake_dir: str, days: DayRange =
     lake, warehouse = trial(spark, lake_dir)
     url = spark.conf.get(TRIAL_DATABASE_SETTING, None)
     database = Database(spark, url) if url else Database.embedded(spark, warehouse.path("database"))
-    database_publish.create_target(database, lake.read(ORDER_LEVEL))
+    database_publish.copy_if_empty(database, ORDER_LEVEL, lake.read(ORDER_LEVEL))
     stage = order_load.stage_orders(warehouse, lake.read(ORDER_ITEMS), days)
-    database_publish.publish_stage(database, stage, run_date=days.last + ONE_DAY)
-    return database_publish.read_published(database)
+    database_publish.publish_orders(database, stage, run_date=days.last + ONE_DAY)
+    return database_publish.read_published(database, ORDER_LEVEL)
