@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.keys import PROVIDER_KEY_SQL
 from orderloom.functions.measures import IS_DELIVERED
-from orderloom.models.features import Features, probability_of_yes, with_prior
+from orderloom.models.features import LINEAR_SETTINGS, Features, probability_of_yes, with_prior
 
 AT_ORDER_TIME = Features(
     categories={
@@ -23,9 +23,6 @@ AT_ORDER_TIME = Features(
     }
 )
 
-# Unscaled features shrink the effect of a rarely seen store toward none, and leave that of a large seller alone.
-_SHRINKAGE = {"standardization": False, "maxIter": 40, "tol": 1e-4}
-
 
 def labelled_late(orders: DataFrame) -> DataFrame:
     """Dated deliveries with a known delay, and whether they were `late`."""
@@ -35,7 +32,7 @@ def labelled_late(orders: DataFrame) -> DataFrame:
 
 def train_lateness(orders: DataFrame) -> PipelineModel:
     examples = labelled_late(orders).withColumn("label", F.col("late").cast("double"))
-    return AT_ORDER_TIME.fit(LogisticRegression(regParam=2e-4, **_SHRINKAGE), with_prior(examples, 0.0, 1.0))
+    return AT_ORDER_TIME.fit(LogisticRegression(regParam=2e-4, **LINEAR_SETTINGS), with_prior(examples, 0.0, 1.0))
 
 
 def score_lateness(model: PipelineModel, orders: DataFrame) -> DataFrame:
@@ -51,7 +48,7 @@ def timed_deliveries(orders: DataFrame) -> DataFrame:
 def train_duration(orders: DataFrame) -> PipelineModel:
     """Learn the factor by which deliveries differ from their promise, which puts meals and parcels on one scale."""
     examples = timed_deliveries(orders).withColumn("label", F.log(F.col("min_diff") / F.col("tat_time")))
-    learner = LinearRegression(regParam=6e-4, solver="l-bfgs", **_SHRINKAGE)
+    learner = LinearRegression(regParam=6e-4, solver="l-bfgs", **LINEAR_SETTINGS)
     return AT_ORDER_TIME.fit(learner, with_prior(examples, 0.0))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.statuses import DELIVERED
-from orderloom.models.features import Features, probability_of_yes, with_prior
+from orderloom.models.features import LINEAR_SETTINGS, Features, probability_of_yes, with_prior
 from orderloom.reports.shipments import DISTANCE_KM_SQL, RETURNED
 
 AT_BOOKING_TIME = Features(
@@ -29,7 +29,7 @@ def labelled_returned(shipments: DataFrame) -> DataFrame:
 
 def train(shipments: DataFrame) -> PipelineModel:
     examples = labelled_returned(shipments).withColumn("label", F.col("returned").cast("double"))
-    learner = LogisticRegression(regParam=3e-4, standardization=False, maxIter=40, tol=1e-4)
+    learner = LogisticRegression(regParam=3e-4, **LINEAR_SETTINGS)
     return AT_BOOKING_TIME.fit(learner, with_prior(examples, 0.0, 1.0))
 
 
