@@ -2,5 +2,5 @@
 
 A query never changes the lake. One that writes tables does so in a new warehouse in the cluster's shared folder,
 starting from copies of the lake's tables, which makes it a safe trial run of the job. The `.sql` files beside the
-queries say what they return in plain DuckDB SQL; the tests hold each query to its file.
+queries say in plain DuckDB SQL what they return or estimate; the tests hold each query to its file.
 """

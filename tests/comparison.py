@@ -58,3 +58,8 @@ def assert_meets_specification(actual: DataFrame, name: str, lake_dir: str) -> N
         columns = [(column, _SPARK_TYPES[str(kind)]) for column, kind in zip(expected.columns, expected.types)]
         assert actual.dtypes == columns, f"found the columns\n{actual.dtypes}\nin place of\n{columns}"
         assert_same_rows(actual, expected.fetchall())
+
+
+def specified_rows(name: str, lake_dir: str) -> list[tuple]:
+    with duckdb_over(lake_dir) as connection:
+        return connection.sql(specification(name)).fetchall()

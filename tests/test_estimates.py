@@ -10,7 +10,7 @@ from orderloom.jobs import reach_sketches
 from orderloom.plans.reports import queries
 from orderloom.reports import estimates
 from tests.building import stored_orders
-from tests.comparison import assert_same_rows, duckdb_over
+from tests.comparison import assert_same_rows, specified_rows
 
 
 @pytest.fixture(params=["awkward_lake", "large_lake"])
@@ -18,10 +18,9 @@ def lake(request):
     return request.getfixturevalue(request.param)
 
 
-def exact(lake, sql: str) -> dict[tuple, tuple]:
-    """The rows of a query by their first two columns."""
-    with duckdb_over(lake.root) as connection:
-        return {row[:2]: row[2:] for row in connection.sql(sql).fetchall()}
+def exact(lake, name: str) -> dict[tuple, tuple]:
+    """The rows of an SQL file by their first two columns."""
+    return {row[:2]: row[2:] for row in specified_rows(name, lake.root)}
 
 
 def by_key(result) -> dict[tuple, tuple]:
@@ -31,13 +30,7 @@ def by_key(result) -> dict[tuple, tuple]:
 
 
 def test_distinct_reach(spark, lake):
-    truth = exact(
-        lake,
-        """SELECT category, date_trunc('week', order_date)::DATE AS week, count(*),
-                  count(DISTINCT lower(network_order_id)), count(DISTINCT lower(seller_np || '_' || provider_id)),
-                  count(DISTINCT buyer_np), count(DISTINCT nullif(delivery_pincode, 'Undefined'))
-           FROM order_level WHERE order_date IS NOT NULL GROUP BY category, ROLLUP (week)""",
-    )
+    truth = exact(lake, "exact_distinct_reach")
     found = by_key(queries.approx_distinct_reach(spark, lake.root))
     assert found.keys() == truth.keys()
     for key, (rows, *counts) in truth.items():
@@ -54,11 +47,7 @@ def test_sketches_of_some_days_are_refreshed_and_merge_over_any_period(spark, wa
 
 
 def test_delivery_percentiles(spark, lake):
-    truth = exact(
-        lake,
-        """SELECT seller_np, category, list(min_diff ORDER BY min_diff)
-           FROM order_level WHERE order_status = 'Delivered' AND min_diff > 0 GROUP BY ALL""",
-    )
+    truth = exact(lake, "sorted_delivery_minutes")
     found = by_key(queries.approx_delivery_percentiles(spark, lake.root))
     assert found.keys() == truth.keys()
     for key, (minutes,) in truth.items():
@@ -79,11 +68,7 @@ def assert_busy_lanes(found: dict[tuple, tuple], truth: dict[tuple, tuple]) -> N
 
 
 def test_busy_lanes(spark, lake):
-    truth = exact(
-        lake,
-        """SELECT seller_pincode, delivery_pincode, count(*) FROM order_level
-           WHERE seller_pincode SIMILAR TO '[0-9]{6}' AND delivery_pincode SIMILAR TO '[0-9]{6}' GROUP BY ALL""",
-    )
+    truth = exact(lake, "exact_lane_counts")
     assert_busy_lanes(by_key(queries.approx_busy_lanes(spark, lake.root)), truth)
 
 

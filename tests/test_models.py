@@ -11,7 +11,7 @@ from orderloom.models import deliveries, item_categories
 from orderloom.models.registry import load_model, save_model
 from orderloom.plans.predictions import queries
 from tests.building import order_feed, stored_orders, values
-from tests.comparison import assert_same_rows, duckdb_over
+from tests.comparison import assert_meets_specification, assert_same_rows
 
 
 def area_under_roc(scored, label: str, estimate: str) -> float:
@@ -20,20 +20,14 @@ def area_under_roc(scored, label: str, estimate: str) -> float:
     return evaluator.evaluate(scored.withColumn("label", F.col(label).cast("double")))
 
 
-def assert_scores_the_rows_of(scored, lake, sql: str) -> None:
-    with duckdb_over(lake.root) as connection:
-        assert_same_rows(scored.drop(scored.columns[-1]), connection.sql(sql).fetchall())
+def assert_scores_the_rows_of(scored, lake, name: str) -> None:
+    assert_meets_specification(scored.drop(scored.columns[-1]), name, lake.root)
 
 
 def test_lateness_is_ranked_well(spark, large_lake):
     scored = queries.late_delivery_model(spark, large_lake.root)
     assert area_under_roc(scored, "late", "late_probability") >= 0.65
-    assert_scores_the_rows_of(
-        scored,
-        large_lake,
-        """SELECT seller_np, network_order_id, provider_id, network_transaction_id, order_date, tat_dif > 0
-           FROM order_level WHERE order_status = 'Delivered' AND tat_dif IS NOT NULL AND order_date >= '2025-09-10'""",
-    )
+    assert_scores_the_rows_of(scored, large_lake, "held_out_lateness")
 
 
 def test_delivery_time_beats_the_promise(spark, large_lake):
@@ -42,23 +36,20 @@ def test_delivery_time_beats_the_promise(spark, large_lake):
     model_error, promise_error = scored.selectExpr(*errors).first()
     assert model_error <= 0.8 * promise_error
     assert all(0 < row.predicted_mins < math.inf for row in scored.collect())
+    assert_scores_the_rows_of(scored, large_lake, "held_out_durations")
 
 
 def test_returns_are_ranked_well(spark, large_lake):
     scored = queries.shipment_return_model(spark, large_lake.root)
     assert area_under_roc(scored, "returned", "return_probability") >= 0.7
+    assert_scores_the_rows_of(scored, large_lake, "held_out_returns")
 
 
 def test_item_categories_are_recovered(spark, large_lake):
     scored = queries.item_category_model(spark, large_lake.root)
     assert scored.selectExpr("avg(int(predicted_category = known_category))").first()[0] >= 0.9
     assert scored.where("predicted_category IS NULL").isEmpty()
-    assert_scores_the_rows_of(
-        scored,
-        large_lake,
-        """SELECT DISTINCT record_id, nullif(item_consolidated_category, '') AS known FROM order_items
-           WHERE known IS NULL OR row_updated_at IS NULL OR row_updated_at >= '2025-10-11'""",
-    )
+    assert_scores_the_rows_of(scored, large_lake, "held_out_items")
 
 
 def test_saved_model_scores_orders_whose_outcome_is_unknown(awkward_lake, warehouse):
