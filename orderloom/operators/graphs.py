@@ -1,17 +1,22 @@
 """Graph algorithms as joins and aggregations.
 
-None has a depth limit, and each needs a number of passes that grows with the logarithm of the depth. Every pass is
-written to the shared folder, so plans stay short and a lost executor costs at most part of one pass.
+None has a depth limit, and on long chains each needs a number of passes that grows with the logarithm of their length.
+Every pass is written to the shared folder, so plans stay short and a lost executor costs at most part of one pass.
 
 The directed algorithms take edges `(graph, src, dst)`, where nodes are numbered within each `graph`.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import join_summary
 from orderloom.sources.scratch import materialize, materialize_with
 
+# With up to this many paths per node, doubling their length repeats little work.
+_NARROW = 4
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For undirected `links` `(a, b)`: each linked `node` with its component's smallest node as `root`.
@@ -51,50 +56,63 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every `(graph, src, dst)` that a path joins, with its fewest `hops`. A node on a circle reaches itself.
 
     Once all shortest paths up to some length are known, any up to twice as long is one of exactly that length
-    followed by a known one.
+    followed by a known one. In a wide graph that finds each path many times over, so there the step is shorter.
     """
     paths, known_up_to = edges.withColumn("hops", F.lit(1)), 1
     while True:
+        is_longest = F.col("hops") == known_up_to
         shortest = paths.groupBy("graph", "src", "dst").agg(F.min("hops").alias("hops"))
-        paths, seen = materialize_with(shortest, longest=F.max("hops"))
-        if seen["longest"] != known_up_to:
+        paths, seen = materialize_with(shortest, width=_width(is_longest))
+        if not seen["width"]:
             return paths
-        paths = paths.unionByName(_followed_by(paths.where(F.col("hops") == known_up_to), paths))
-        known_up_to *= 2
+        step = math.ceil(known_up_to * min(1, _NARROW / seen["width"]))
+        paths = paths.unionByName(_followed_by(paths.where(is_longest), paths.where(F.col("hops") <= step)))
+        known_up_to += step
 
 
 def levels_and_flags(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """For `nodes` `(graph, src, flags)`: each one's `level`, and the bitwise or of the `flags` of all it reaches.
 
-    The level is the length of the longest path from the node, and null if it reaches a circle. Each pass doubles how
-    far the nodes have looked, by adding what is known at the ends of walks of that length. The set of all paths,
-    which is quadratic in the length of a chain, is never built.
+    The level is the length of the longest path from the node, and null if it reaches a circle. In each pass a node
+    looks one stride further, by adding what is known at the ends of its walks of that length; the set of all paths is
+    never built. Doubling the stride costs as many passes as the walks are wide, so it waits until that has paid off.
     """
-    # A row without `dst` is what its node has found so far. The others are the walks of the current length.
+    # A row without `dst` is what its node has found so far. The others are the walks.
     own = nodes.selectExpr("graph", "src", "bigint(NULL) AS dst", "0L AS hops", "flags")
-    rows = own.union(edges.selectExpr("graph", "src", "dst", "1L AS hops", "0 AS flags"))
-    rows, walking_before = materialize(rows), None
+    walks = edges.distinct().selectExpr("graph", "src", "dst", "1L AS hops", "0 AS flags")
+    is_walk = F.isnotnull("dst")
+    rows, seen = materialize_with(own.union(walks), width=_width(is_walk), unfinished=F.count_if(~is_walk))
+    horizon, stride, passes_at_stride = 0, 1, 0
     while True:
-        extended = _followed_by(rows.where("dst IS NOT NULL"), rows).withColumn("is_new", F.lit(True))
+        horizon, passes_at_stride = horizon + stride, passes_at_stride + 1
+        if seen["width"] <= _NARROW * passes_at_stride:
+            kept, ahead, stride, passes_at_stride = rows.where(~is_walk), rows, 2 * stride, 0
+        else:
+            kept, ahead = rows, rows.where(~is_walk)
         merged = (
-            extended.unionByName(rows.where("dst IS NULL").withColumn("is_new", F.lit(False)))
+            kept.withColumn("had", F.col("flags"))
+            .unionByName(_followed_by(rows.where(is_walk), ahead), allowMissingColumns=True)
             .groupBy("graph", "src", "dst")
-            .agg(
-                F.max("hops").alias("hops"),
-                F.bit_or("flags").alias("flags"),
-                F.expr("dst IS NULL AND bool_or(is_new) AS walked_on"),
-                F.expr("bit_or(flags) != max(flags) FILTER (WHERE NOT is_new) AS gained"),
-            )
+            .agg(F.max("hops").alias("hops"), F.bit_or("flags").alias("flags"), F.max("had").alias("had"))
         )
+        is_unfinished, unfinished_before = ~is_walk & (F.col("hops") == horizon), seen["unfinished"]
         merged, seen = materialize_with(
-            merged, walks=F.count("dst"), walking=F.count_if("walked_on"), gained=F.count_if("gained")
+            merged,
+            width=_width(is_walk),
+            unfinished=F.count_if(is_unfinished),
+            gained=F.count_if(F.col("flags") != F.col("had")),
         )
-        # Finite levels have no gaps, so if no node stopped walking in this pass, the rest can walk for ever.
-        endless = seen["walking"] == walking_before and not seen["gained"]
-        if endless or not seen["walks"]:
-            level = "if(walked_on, NULL, hops)" if seen["walks"] else "hops"
-            return merged.where("dst IS NULL").selectExpr("graph", "src", f"{level} AS level", "flags")
-        rows, walking_before = merged.drop("walked_on", "gained"), seen["walking"]
+        rows = merged.drop("had")
+        # Finite levels have no gaps, so if no node came to an end in this pass, the rest never will.
+        if not seen["unfinished"] or (seen["unfinished"] == unfinished_before and not seen["gained"]):
+            level = F.when(~is_unfinished, F.col("hops"))
+            return rows.where(~is_walk).select("graph", "src", level.alias("level"), "flags")
+
+
+def _width(is_counted: Column) -> Column:
+    """About how many of the counted paths start at each node that has any; 0 if there are none."""
+    starts = F.approx_count_distinct(F.when(is_counted, F.xxhash64("graph", "src")))
+    return F.count_if(is_counted) / F.greatest(starts, F.lit(1))
 
 
 def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -31,6 +31,8 @@ SHAPES = {
     "ring": [*chain(20), (chain(20)[-1][1], chain(20)[0][0])],
     "loop beside a chain": [(0, 0), (1, 0), *((node, node + 1) for node in range(2, 19))],
     "acyclic": [tuple(sorted(edge)) for edge in random_edges(1, 200) if edge[0] != edge[1]],
+    "wide layers": [(src, dst) for src in NODES for dst in NODES if dst // 7 == src // 7 + 1],
+    "dense": random_edges(3, 220),
     "sparse": random_edges(2, 75),
 }
 
