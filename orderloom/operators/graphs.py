@@ -7,27 +7,30 @@ The directed algorithms take edges `(graph, src, dst)`, where nodes are numbered
 """
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import join_summary
-from orderloom.sources.scratch import materialize_with
+from orderloom.sources.scratch import Scratch, lasting_scratch, materialize, temporary_scratch
 
 # With up to this many paths per node, doubling their length repeats little work.
 _NARROW = 4
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """For undirected `links` `(a, b)`: each linked `node` with its component's smallest node as `root`.
 
     The roots themselves get no row. This is the alternating star algorithm of Kiveris et al., "Connected Components
     in MapReduce and Beyond" (2014). The number of edges never grows and no node's neighbours are gathered in one place.
+    The passes and the result are kept in `scratch`.
     """
     edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low", "true AS moved")
     while True:
         merged = edges.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        edges, seen = materialize_with(merged, moved=F.count_if("moved"))
+        edges, seen = scratch.store_with(merged, moved=F.count_if("moved"))
         if not seen["moved"]:
             return edges.selectExpr("high AS node", "low AS root")
         edges = _small_star(_large_star(edges))
@@ -57,31 +60,39 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     Once all shortest paths up to some length are known, any up to twice as long is one of exactly that length
     followed by a known one. In a wide graph that finds each path many times over, so there the step is shorter.
+    Each pass stores only the paths that it adds.
     """
-    paths, known_up_to = edges.withColumn("hops", F.lit(1)), 1
-    while True:
-        is_longest = F.col("hops") == known_up_to
-        shortest = paths.groupBy("graph", "src", "dst").agg(F.min("hops").alias("hops"))
-        paths, seen = materialize_with(shortest, width=_width(is_longest))
-        if not seen["width"]:
-            return paths
+    scratch, key = lasting_scratch(edges.sparkSession), ["graph", "src", "dst"]
+    newest, seen = scratch.store_with(edges.distinct().withColumn("hops", F.lit(1)), width=_width(F.lit(True)))
+    paths, known_up_to = newest, 1
+    while seen["width"]:
         step = math.ceil(known_up_to * min(1, _NARROW / seen["width"]))
-        paths = paths.unionByName(_followed_by(paths.where(is_longest), paths.where(F.col("hops") <= step)))
+        longer = _followed_by(newest.where(F.col("hops") == known_up_to), paths.where(F.col("hops") <= step))
+        unknown = longer.groupBy(*key).agg(F.min("hops").alias("hops")).join(paths, key, "anti")
         known_up_to += step
+        newest, seen = scratch.store_with(unknown, width=_width(F.col("hops") == known_up_to))
+        paths = paths.unionByName(newest)
+    return paths
 
 
 def levels_and_flags(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """For `nodes` `(graph, src, flags)`: each one's `level`, and the bitwise or of the `flags` of all it reaches.
+    """For `nodes` `(graph, src, ...)`: each one's `level`, and in the other columns the bitwise or over all it reaches.
 
     The level is the length of the longest path from the node, and null if it reaches a circle. In each pass a node
     looks one stride further, by adding what is known at the ends of its walks of that length; the set of all paths is
     never built. Doubling the stride costs as many passes as the walks are wide, so it waits until that has paid off.
     """
+    with temporary_scratch(nodes.sparkSession) as scratch:
+        return materialize(_levels_and_flags(nodes, edges, scratch))
+
+
+def _levels_and_flags(nodes: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
+    flags = [name for name in nodes.columns if name not in ("graph", "src")]
     # A row without `dst` is what its node has found so far. The others are the walks.
-    own = nodes.selectExpr("graph", "src", "bigint(NULL) AS dst", "0L AS hops", "flags")
-    walks = edges.distinct().selectExpr("graph", "src", "dst", "1L AS hops", "0 AS flags")
+    own = nodes.selectExpr("graph", "src", "bigint(NULL) AS dst", "0L AS hops", *flags)
+    walks = edges.distinct().selectExpr("graph", "src", "dst", "1L AS hops", *(f"0 AS {name}" for name in flags))
     is_walk = F.isnotnull("dst")
-    rows, seen = materialize_with(own.union(walks), width=_width(is_walk), unfinished=F.count_if(~is_walk))
+    rows, seen = scratch.store_with(own.union(walks), width=_width(is_walk), unfinished=F.count_if(~is_walk))
     horizon, stride, passes_at_stride = 0, 1, 0
     while True:
         horizon, passes_at_stride = horizon + stride, passes_at_stride + 1
@@ -89,24 +100,25 @@ def levels_and_flags(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             kept, ahead, stride, passes_at_stride = rows.where(~is_walk), rows, 2 * stride, 0
         else:
             kept, ahead = rows, rows.where(~is_walk)
+        had = {f"had_{name}": F.col(name) for name in flags}
         merged = (
-            kept.withColumn("had", F.col("flags"))
+            kept.withColumns(had)
             .unionByName(_followed_by(rows.where(is_walk), ahead), allowMissingColumns=True)
             .groupBy("graph", "src", "dst")
-            .agg(F.max("hops").alias("hops"), F.bit_or("flags").alias("flags"), F.max("had").alias("had"))
+            .agg(F.max("hops").alias("hops"), *(F.bit_or(name).alias(name) for name in (*flags, *had)))
         )
         is_unfinished, unfinished_before = ~is_walk & (F.col("hops") == horizon), seen["unfinished"]
-        merged, seen = materialize_with(
+        merged, seen = scratch.store_with(
             merged,
             width=_width(is_walk),
             unfinished=F.count_if(is_unfinished),
-            gained=F.count_if(F.col("flags") != F.col("had")),
+            gained=F.count_if(reduce(or_, (now != F.col(before) for before, now in had.items()), F.lit(False))),
         )
-        rows = merged.drop("had")
+        rows = merged.drop(*had)
         # Finite levels have no gaps, so if no node came to an end in this pass, the rest never will.
         if not seen["unfinished"] or (seen["unfinished"] == unfinished_before and not seen["gained"]):
             level = F.when(~is_unfinished, F.col("hops"))
-            return rows.where(~is_walk).select("graph", "src", level.alias("level"), "flags")
+            return rows.where(~is_walk).select("graph", "src", level.alias("level"), *flags)
 
 
 def _width(is_counted: Column) -> Column:

@@ -10,7 +10,7 @@ from orderloom.functions.text import names_where
 from orderloom.operators import graphs
 from orderloom.operators.joins import join_summary
 
-_MAX_SOURCES = 63
+_BITS = 63
 
 
 def direct_needs(measures: DataFrame) -> DataFrame:
@@ -39,13 +39,15 @@ def build_order(tagged: DataFrame, names: Sequence[str] = SOURCE_TABLES) -> Data
 
     Level 0 needs no other measure. A measure that lies on a circle, or needs one that does, has no level.
     """
-    if len(names) > _MAX_SOURCES:
-        raise ValueError(f"sources are traced as the bits of one number, so there can be {_MAX_SOURCES} at most")
-    own = listed_sources("sources")
-    flags = sum(F.when(F.array_contains(own, name), 1 << bit).otherwise(0) for bit, name in enumerate(names))
+    # Each source is traced as one bit, in as many columns of numbers as it takes.
+    places = {name: (f"flags_{number // _BITS}", number % _BITS) for number, name in enumerate(names)}
+    own, flags = listed_sources("sources"), {}
+    for name, (column, bit) in places.items():
+        flags[column] = flags.get(column, 0) + F.when(F.array_contains(own, name), 1 << bit).otherwise(0)
     nodes = tagged.withColumnsRenamed({"workbook_id": "graph", "start_row": "src"})
-    traced = graphs.levels_and_flags(nodes.select("graph", "src", flags.alias("flags")), direct_needs(tagged))
-    reached = names_where({name: F.expr(f"getbit(flags, {bit}) = 1") for bit, name in enumerate(names)})
+    flagged = nodes.select("graph", "src", *(bits.alias(column) for column, bits in flags.items()))
+    traced = graphs.levels_and_flags(flagged, direct_needs(tagged))
+    reached = names_where({name: F.expr(f"getbit({column}, {bit}) = 1") for name, (column, bit) in places.items()})
     return nodes.join(traced, ["graph", "src"]).select(
         F.col("graph").alias("workbook_id"),
         F.col("src").alias("start_row"),

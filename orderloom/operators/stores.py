@@ -8,7 +8,7 @@ from orderloom.functions.keys import provider_key
 from orderloom.functions.text import has_text
 from orderloom.operators.graphs import connected_components
 from orderloom.operators.joins import join_summary
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, temporary_scratch
 
 
 def identity_clusters(orders: DataFrame) -> DataFrame:
@@ -25,7 +25,9 @@ def identity_clusters(orders: DataFrame) -> DataFrame:
     )
     addressed = listings.dropna()
     anchors = addressed.groupBy("address").agg(F.min("node").alias("b"))
-    roots = connected_components(join_summary(addressed, anchors, ["address"]).selectExpr("node AS a", "b"))
+    links = join_summary(addressed, anchors, ["address"]).selectExpr("node AS a", "b")
+    with temporary_scratch(orders.sparkSession) as scratch:
+        roots = materialize(connected_components(links, scratch))
 
     members = listings.select("node").distinct().join(roots, "node", "left")
     members = members.selectExpr("node AS provider_key", "coalesce(root, node) AS cluster_key")

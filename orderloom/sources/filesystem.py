@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_THIS_RUN = uuid.uuid4().hex
+
 
 class FileSystem:
     """The Hadoop file system that holds `path`."""
@@ -37,6 +39,13 @@ class FileSystem:
         finally:
             self._hadoop.delete(self._path(made), True)
 
+    def folder_of_this_run(self, parent: str) -> str:
+        """Make this run's own folder in `parent`, which is removed again when the run ends."""
+        made = f"{parent}/steps-{_THIS_RUN}"
+        self._hadoop.mkdirs(self._path(made))
+        self._hadoop.deleteOnExit(self._path(made))
+        return made
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:

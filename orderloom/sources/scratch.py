@@ -35,12 +35,21 @@ class Scratch:
     spark: SparkSession
     folder: str
 
+    def new_path(self) -> str:
+        return f"{self.folder}/{uuid.uuid4().hex}"
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Write `rows` and read them back, which cuts their lineage and tells the optimizer their true size."""
-        path = f"{self.folder}/{uuid.uuid4().hex}"
+        path = self.new_path()
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def store_with(self, rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, dict]:
+        """`store`, and take aggregate `figures` of the rows in the same pass."""
+        observation = Observation()
+        stored = self.store(rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
+        return stored, observation.get
+
 
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[Scratch]:
@@ -50,13 +59,12 @@ def temporary_scratch(spark: SparkSession) -> Iterator[Scratch]:
         yield Scratch(spark, folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """`Scratch.store` for rows that a lazy result depends on, so that their folder has to stay."""
-    return Scratch(rows.sparkSession, f"{shared_folder(rows.sparkSession)}/steps").store(rows)
+def lasting_scratch(spark: SparkSession) -> Scratch:
+    """Room for rows that a lazy result depends on. It is cleared when the run ends."""
+    parent = shared_folder(spark)
+    return Scratch(spark, FileSystem(spark, parent).folder_of_this_run(parent))
 
 
-def materialize_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
-    """`materialize`, and take aggregate `figures` of the rows in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
-    return stored, observation.get
+def materialize(rows: DataFrame) -> DataFrame:
+    """Store `rows` for the rest of the run."""
+    return lasting_scratch(rows.sparkSession).store(rows)

@@ -7,9 +7,10 @@ from operator import or_
 import pytest
 
 from orderloom import tables
-from orderloom.operators import catalogue, graphs
-from orderloom.schemas import INT, LONG, schema
+from orderloom.operators import catalogue, graphs, lineage
+from orderloom.schemas import INT, LONG, TEXT, schema
 from orderloom.sources.records import from_records
+from orderloom.sources.scratch import materialize, temporary_scratch
 from tests.comparison import assert_meets_specification, assert_same_rows
 
 NODES = range(70)
@@ -86,4 +87,23 @@ def test_connected_components(spark, shape):
     both_ways = SHAPES[shape] + [edge[::-1] for edge in SHAPES[shape]]
     roots = {node: min([node, *distances_from(node, both_ways)]) for node in NODES}
     links = frame(spark, SHAPES[shape]).selectExpr("src AS a", "dst AS b")
-    assert_same_rows(graphs.connected_components(links), [pair for pair in roots.items() if pair[0] != pair[1]])
+    with temporary_scratch(spark) as scratch:
+        found = graphs.connected_components(links, scratch)
+        assert_same_rows(found, [pair for pair in roots.items() if pair[0] != pair[1]])
+
+
+def test_build_order_traces_a_hundred_sources(spark):
+    names = [f"Table{number}" for number in range(100)]
+    formulas = {"A": "Table99[x] + [B]", "B": "Table63[x] + [C]", "C": "Table0[x] + Table62[x]"}
+    rows = (
+        {"workbook_id": 1, "start_row": row, "measure_name": name, "formula": formula}
+        for row, (name, formula) in enumerate(formulas.items(), start=2)
+    )
+    columns = schema(workbook_id=LONG, start_row=LONG, table_name=TEXT, measure_name=TEXT, formula=TEXT)
+    tagged = catalogue.tag_sources(from_records(spark, rows, columns), names)
+    expected = [
+        (1, 2, "A", 2, "Table0, Table62, Table63, Table99"),
+        (1, 3, "B", 1, "Table0, Table62, Table63"),
+        (1, 4, "C", 0, "Table0, Table62"),
+    ]
+    assert_same_rows(lineage.build_order(materialize(tagged), names), expected)
