@@ -113,7 +113,8 @@ def _total_counts(sequences: DataFrame, model: HiddenMarkov) -> np.ndarray:
         yield pa.record_batch({"offset": [key[0].as_py()], "counts": [counts.tobytes()]})
 
     columns, total = "offset long, counts binary", np.zeros(size)
-    for offset, counts in sequences.mapInArrow(count, columns).groupBy("offset").applyInArrow(add, columns).collect():
+    by_task = sequences.select("symbols").mapInArrow(count, columns)
+    for offset, counts in by_task.groupBy("offset").applyInArrow(add, columns).collect():
         total[offset : offset + _COUNTS_PER_ROW] = np.frombuffer(counts)
     return total
 

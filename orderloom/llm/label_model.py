@@ -55,7 +55,7 @@ def fit_label_model(ballots: np.ndarray, unlabelled: np.ndarray, labelled: np.nd
         model = _maximize(votes, labelled + unlabelled * np.stack([1 - positive, positive]))
         joint = model.log_joint(votes)
         either = np.logaddexp(*joint)
-        likelihood = np.sum(labelled * joint) + unlabelled @ either
+        likelihood = np.sum(labelled * joint) + unlabelled @ either - _edge_cost(size) * np.sum(model.parents >= 0)
         if likelihood - reached <= _TOLERANCE * size:
             return model
         positive, reached = np.exp(joint[1] - either), likelihood
@@ -65,6 +65,11 @@ def _votes(ballots: np.ndarray, voters: int) -> np.ndarray:
     return (ballots[:, None] >> np.arange(voters) & 1).astype(np.int8)
 
 
+def _edge_cost(size: float) -> float:
+    """What the Bayesian information criterion charges for the two parameters of a dependence."""
+    return np.log(size + 1)
+
+
 def _maximize(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     """The best model, were each ballot seen `weights[label]` times with each label."""
     voters, size = np.arange(votes.shape[1]), weights.sum()
@@ -75,8 +80,7 @@ def _maximize(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     totals = np.maximum(weights.sum(axis=1), 1e-12).reshape(2, 1, 1, 1, 1)
     if_independent = pairs.sum(axis=4, keepdims=True) * pairs.sum(axis=3, keepdims=True) / totals
     gains = np.sum(pairs * np.log((pairs + 1e-12) / (if_independent + 1e-12)), axis=(0, 3, 4))
-    # An edge has two more parameters, and has to pay for them by the Bayesian information criterion.
-    parents = _spanning_forest(gains - np.log(size + 1))
+    parents = _spanning_forest(gains - _edge_cost(size))
 
     alone = pairs[:, voters, voters].sum(axis=3)
     given_parent = np.where((parents >= 0)[:, None, None], pairs[:, voters, parents], alone[..., None])

@@ -93,7 +93,8 @@ class PivotIndex:
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for visit in (row for batch in batches for row in batch.to_struct_array()):
-                yield _best_in_segment(visit["queries"].values, visit["members"].values, pivots[visit["pivot"].as_py()], k)
+                pivot = pivots[visit["pivot"].as_py()]
+                yield _best_in_segment(visit["queries"].values, visit["members"].values, pivot, k)
 
         visited = visits.join(self.segments, "segment").select("queries", "pivot", "members")
         return visited.mapInArrow(scan, "query_id long, vec_id long, score long")
@@ -204,7 +205,8 @@ def _best_in_segment(queries: pa.Array, members: pa.Array, pivot: np.ndarray, k:
 
 def _radii(query_norms: np.ndarray, top_norms: np.ndarray, floors: np.ndarray) -> np.ndarray:
     """How far from a query a vector can be and still score its floor, given bounds on both squared norms."""
-    return np.sqrt(np.maximum((query_norms + top_norms) * (1 + _SLACK) - 2.0 * floors, 0))
+    least_scores = np.where(floors == _LOWEST, -np.inf, floors)
+    return np.sqrt(np.maximum((query_norms + top_norms) * (1 + _SLACK) - 2 * least_scores, 0))
 
 
 def _annulus_within(distances: np.ndarray, radii: np.ndarray, pivot_lengths: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -89,8 +89,7 @@ def train_quality_model(
         sample = sample_texts(documents, rated, bound, scratch).where(F.col("text").rlike(r"\S"))
         packed = sample.select("doc_id", "shares", words.over_texts(_packed_features, "binary").alias("features"))
         chunks = packed.toArrow().sort_by("doc_id").to_batches(max_chunksize=256)
-    examples = [(_unpacked(rows["features"]), rows["shares"].flatten().to_numpy().reshape(-1, grades)) for rows in chunks]
-    return QualityModel(fit_cumulative_link(examples, _WIDTH, grades, penalty))
+    return QualityModel(fit_cumulative_link([_examples(chunk) for chunk in chunks], _WIDTH, grades, penalty))
 
 
 def text_features(texts: pa.Array) -> SparseRows:
@@ -128,8 +127,8 @@ def _shapes(found: pa.Array) -> np.ndarray:
 
 def _repeats(keys: np.ndarray) -> np.ndarray:
     """Given a key for each word and its text: 1 if it equals the word before, plus 2 if it ends a repeated triple."""
-    triples = keys.copy()
-    triples[2:] += (keys[:-2] * words.GOLDEN + keys[1:-1]) * words.GOLDEN
+    earlier = np.append(np.zeros(2, np.uint64), keys)
+    triples = (earlier[:-2] * words.GOLDEN + earlier[1:-1]) * words.GOLDEN + keys
     order = np.argsort(triples, kind="stable")
     seen_before = np.empty(len(keys), np.uint64)
     seen_before[order] = ~words.starts_run(triples[order])
@@ -143,7 +142,8 @@ def _packed_features(texts: pa.Array) -> pa.Array:
     return words.as_binary(entries, words.bounds_of(features.rows, len(texts)))
 
 
-def _unpacked(packed: pa.Array) -> SparseRows:
-    data, bounds = words.raw_bytes(packed)
-    entries, rows = data.view(_ENTRY), np.arange(len(packed), dtype=np.uint16)
-    return SparseRows(np.repeat(rows, np.diff(bounds) // _ENTRY.itemsize), entries["column"], entries["value"], len(rows))
+def _examples(chunk: pa.RecordBatch) -> tuple[SparseRows, np.ndarray]:
+    data, bounds = words.raw_bytes(chunk["features"])
+    entries, counts = data.view(_ENTRY), np.diff(bounds) // _ENTRY.itemsize
+    rows = np.repeat(np.arange(len(chunk), dtype=np.uint16), counts)
+    return SparseRows(rows, entries["column"], entries["value"], len(chunk)), np.array(chunk["shares"].to_pylist())

@@ -33,9 +33,8 @@ class Sharding:
     def manifest(self) -> DataFrame:
         """For every input row: its `size` and checksum, its `shard`, and its `slot` and `byte_offset` in there."""
         rows = self.placed.withColumn("shard", self._shard())
-        slot = F.col("index") - F.get(self._of_firsts("index", "long"), "shard")
-        byte_offset = F.col("start") - F.get(self._of_firsts("start", "long"), "shard")
-        return rows.select("doc_id", "size", "text_crc32", "shard", slot.alias("slot"), byte_offset.alias("byte_offset"))
+        slot, offset = (F.col(name) - F.get(self._of_firsts(name, "long"), "shard") for name in ("index", "start"))
+        return rows.select("doc_id", "size", "text_crc32", "shard", slot.alias("slot"), offset.alias("byte_offset"))
 
     def write(self, path: str) -> None:
         """Write each shard to a new folder `shard=N`. In the order of their names, its files follow the slots."""
@@ -81,7 +80,8 @@ def plan_shards(documents: DataFrame, shards: int, row_overhead: int = 8, summar
         positioned = rows.withColumn("position", _position(oversized)).drop("digest")
         ranges = SortedRanges.of(positioned, [], ["position", "doc_id", "row_no"], scratch)
         placed = materialize(ranges.with_sums_before(start=F.col("size"), index=F.lit(1)).rows)
-        groups = scratch.store(placed.groupBy("position").agg(*(F.min(name).alias(name) for name in ("start", "index"))))
+        of_first_row = (F.min(name).alias(name) for name in ("start", "index"))
+        groups = scratch.store(placed.groupBy("position").agg(*of_first_row))
 
         boundaries = _Boundaries(groups, total, summary_rows)
         while True:

@@ -44,7 +44,8 @@ def telling_terms(sample: DataFrame, limit: int, least_precision: float, least_e
     precision = F.col("labels") / F.col("texts")
     evidence = F.round(F.col("texts") * (_surprise(precision, prior) + _surprise(1 - precision, 1 - prior)), 6)
     telling = totals.where((precision >= max(least_precision, prior)) & (evidence >= least_evidence))
-    return [row.term for row in telling.orderBy(evidence.desc(), F.length("term").desc(), "term").limit(limit).collect()]
+    best = telling.orderBy(evidence.desc(), F.length("term").desc(), "term").limit(limit)
+    return [row.term for row in best.collect()]
 
 
 def _surprise(share: Column, expected: float) -> Column:

@@ -1,7 +1,7 @@
 """Scoring toxicity by weak supervision.
 
 Lexicons and patterns vote on every document. A label model learns from all those ballots how far to trust each voter,
-and turns them into soft labels. A logistic regression is trained on these, over terms and patterns, and so also learns
+and turns them into soft labels. A logistic regression is trained on these, over terms and patterns, and so also weighs
 words that no voter knows. Hand labels, if there are any, add lexicons for the corpus's own words and anchor the label
 model; the classifier never sees them.
 """
@@ -72,9 +72,12 @@ class ToxicityModel:
         Only the text counts, and all of it, so abuse at the end of a long one weighs as much as in a short one.
         Repeated rows score the same. A null or empty text scores like a harmless one. An empty table gives no rows.
         """
-        score = words.over_texts(lambda texts: pa.array(self.classifier.tail_chances(self.features.of(texts))[:, 0]), "double")
+        score = words.over_texts(self._chances, "double")
         return documents.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})
 
+    def _chances(self, texts: pa.Array) -> pa.Array:
+        return pa.array(self.classifier.tail_chances(self.features.of(texts))[:, 0])
+
 
 def train_toxicity_model(
     documents: DataFrame,
@@ -102,9 +105,11 @@ def train_toxicity_model(
         voters = Voters({**voters.lexicons, **lexicons}, voters.patterns)
         label_model = _fit_to_ballots(documents, known, voters)
 
-        soft = words.over_texts(lambda texts: pa.array(label_model.posterior(voters.ballots(texts).to_numpy())), "double")
+        def soft_labels(texts: pa.Array) -> pa.Array:
+            return pa.array(label_model.posterior(voters.ballots(texts).to_numpy()))
+
         drawn = sample_texts(documents, documents.select("doc_id").distinct(), bound, scratch)
-        sample = scratch.store(drawn.withColumn("label", soft))
+        sample = scratch.store(drawn.withColumn("label", words.over_texts(soft_labels, "double")))
         telling = telling_terms(sample, max_terms, least_precision=0.5, least_evidence=14)
         features = Features(list(dict.fromkeys(voters.terms + telling)), voters)
         rows, chances = features.collect(sample)
