@@ -1,11 +1,11 @@
 """From standardised items to staged order rows, for any number of load days at once.
 
-The feed is read once and shuffled twice. The first shuffle is an aggregation that leaves one row per order, seller
-and category, however many items and versions an order has. Only then are the rows of an order brought together, and
-every later step reuses that second partitioning and its sort.
+Any order may hold a large share of the items, so they are only ever aggregated: once to the order-wide lists, and once
+to a row per order, seller and category. A seller's rows of one order then meet in one task, but they are no more than
+the entries of that order's category list. The lists are joined on last, when there is one row left per store.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom import schemas
@@ -13,7 +13,8 @@ from orderloom.functions.categories import order_category
 from orderloom.functions.statuses import CANCELLED, DELIVERED, order_status
 from orderloom.functions.text import comma_list
 from orderloom.functions.times import whole_span
-from orderloom.operators.rows import empty_to_null, latest_per_key, whole
+from orderloom.operators.joins import join_summary
+from orderloom.operators.rows import empty_to_null, latest_per_key
 
 ORDER_DAY = ("network_transaction_id", "network_order_id", "load_day")
 _LARGEST_OF_ITEMS = (
@@ -50,23 +51,21 @@ def merged_lists(items: DataFrame) -> DataFrame:
             F.collect_set("category").alias("categories"),
         )
     )
-    return sets.withColumns({**_order_wide_values(), "status_list": comma_list("statuses")}).select(
+    return sets.select(
         "load_day",
         "network_order_id",
         "network_transaction_id",
-        "domain_code",
-        "status_list",
-        "consolidated_category",
-        "order_status",
-        "category",
-    )
+        comma_list("domains").alias("domain_code"),
+        comma_list("statuses").alias("status_list"),
+        comma_list("categories").alias("consolidated_category"),
+        order_status(F.col("statuses")).alias("order_status"),
+    ).withColumn("category", order_category(F.col("consolidated_category")))
 
 
-def survivors(items: DataFrame, **also: Column) -> DataFrame:
-    """The latest item per load day, order, seller and category, with aggregates `also` over the items it stands for."""
+def survivors(items: DataFrame) -> DataFrame:
+    """The latest item per load day, order, seller and category."""
     keys = [*ORDER_DAY, "seller_np", "category"]
-    latest = latest_per_key(_with_order_ids(items), keys, ["row_updated_at", "record_id"], **also)
-    return latest.selectExpr(*items.columns, *also)
+    return latest_per_key(_with_order_ids(items), keys, ["row_updated_at", "record_id"]).selectExpr(*items.columns)
 
 
 def roll_up(items: DataFrame) -> DataFrame:
@@ -74,32 +73,7 @@ def roll_up(items: DataFrame) -> DataFrame:
 
     The domain list, category list, status and category are order-wide and reflect the superseded items too.
     """
-    kept = survivors(items, domains=F.collect_set("domain_code"), statuses=F.collect_set("item_status"))
-    keyed = kept.withColumn("provider_key", F.concat("seller_np", F.lit("_"), F.lower("provider_id")))
-
-    # Sorting an order's rows by store lets both windows share one sort; an aggregation would need two of its own.
-    by_store = ("seller_np", "buyer_np", "provider_key")
-    order = whole(Window.partitionBy(*ORDER_DAY).orderBy(*by_store))
-    store = Window.partitionBy(*ORDER_DAY, *by_store)
-    store_values = {
-        "provider_id": comma_list(F.collect_set("provider_id").over(store)),
-        "seller_name": comma_list(F.collect_set("seller_name").over(store)),
-        "cancellation_code": F.min("cancellation_code").over(store),
-        **{name: F.max(name).over(store) for name in _LARGEST_OF_ITEMS},
-        "last_record_id": F.max("record_id").over(store),
-    }
-    order_sets = {
-        "domains": F.array_distinct(F.flatten(F.collect_set("domains").over(order))),
-        "statuses": F.array_distinct(F.flatten(F.collect_set("statuses").over(order))),
-        "categories": F.collect_set("category").over(order),
-    }
-    return (
-        keyed.withColumns(order_sets)
-        .withColumns(store_values)
-        .where("record_id = last_record_id")
-        .withColumns(_order_wide_values())
-        .selectExpr(*schemas.ROLLED_UP_ORDERS.names)
-    )
+    return _stores_with_lists(items).selectExpr(*schemas.ROLLED_UP_ORDERS.names)
 
 
 def stage(items: DataFrame) -> DataFrame:
@@ -109,30 +83,37 @@ def stage(items: DataFrame) -> DataFrame:
     """
     status = F.col("order_status")
     on_time = (status == DELIVERED) & (F.col("completed_at") <= F.col("promised_at"))
-    recency = F.struct("order_date", "last_record_id")
-    counts_the_order = recency == F.max(recency).over(Window.partitionBy(*ORDER_DAY, "seller_np"))
-    orders = roll_up(items).withColumns(
+    orders = _stores_with_lists(items).withColumns(
         {
             **{name: whole_span(*span).cast("double") for name, span in _TURNAROUNDS.items()},
             "on_time_del": F.when(on_time, 1.0).otherwise(0.0),
             "updated_at": F.when(status == DELIVERED, F.col("completed_at"))
             .when(status == CANCELLED, F.col("cancelled_at"))
             .otherwise(F.col("created_at")),
-            "no_key": counts_the_order.cast("int"),
         }
     )
     return empty_to_null(orders.selectExpr(*schemas.STAGED_ORDERS.names))
 
 
-def _with_order_ids(items: DataFrame) -> DataFrame:
-    return items.where("network_order_id IS NOT NULL AND network_transaction_id IS NOT NULL")
+def _stores_with_lists(items: DataFrame) -> DataFrame:
+    of_seller = (*ORDER_DAY, "seller_np")
+    provider_key = F.concat("seller_np", F.lit("_"), F.lower("provider_id")).alias("provider_key")
+    stores = (
+        survivors(items)
+        .repartition(*of_seller)
+        .groupBy(*of_seller, "buyer_np", provider_key)
+        .agg(
+            comma_list(F.collect_set("provider_id")).alias("provider_id"),
+            comma_list(F.collect_set("seller_name")).alias("seller_name"),
+            F.min("cancellation_code").alias("cancellation_code"),
+            *(F.max(name).alias(name) for name in _LARGEST_OF_ITEMS),
+            F.max("record_id").alias("last_record_id"),
+        )
+    )
+    recency = F.struct("order_date", "last_record_id")
+    counted = stores.withColumn("no_key", (recency == F.max(recency).over(Window.partitionBy(*of_seller))).cast("int"))
+    return join_summary(counted, merged_lists(items), ORDER_DAY)
 
 
-def _order_wide_values() -> dict[str, Column]:
-    category_list = comma_list("categories")
-    return {
-        "domain_code": comma_list("domains"),
-        "consolidated_category": category_list,
-        "order_status": order_status(F.col("statuses")),
-        "category": order_category(category_list),
-    }
+def _with_order_ids(items: DataFrame) -> DataFrame:
+    return items.where("network_order_id IS NOT NULL AND network_transaction_id IS NOT NULL")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.days import DayRange
@@ -26,16 +26,15 @@ def empty_to_null(rows: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str], **also: Column) -> DataFrame:
-    """For each key, the whole row that sorts last by `recency`, plus the aggregates `also` over all the key's rows.
+def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
+    """For each key, the whole row that sorts last by `recency`.
 
     As an aggregation rather than a window it combines before the shuffle: however many versions one key has, each
     task sends on one row for it.
     """
     others = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
     latest = F.max_by(F.expr(f"struct({others})"), F.struct(*recency)).alias("latest")
-    grouped = rows.groupBy(*keys).agg(latest, *(value.alias(name) for name, value in also.items()))
-    return grouped.select(*keys, "latest.*", *also)
+    return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*")
 
 
 def repeat_rows(rows: DataFrame, times: str, piece: int = 10_000) -> DataFrame:
