@@ -15,8 +15,8 @@ from orderloom.sources.records import from_records
 from orderloom.sources.scratch import materialize
 
 # Unscaled features let the penalty shrink the effect of a rarely seen store and leave that of a large seller alone.
-# Each iteration is a pass over the cases, and the training loss has levelled off by the twentieth.
-LINEAR_SETTINGS = {"standardization": False, "maxIter": 20, "tol": 1e-4}
+# Only the tolerance ends training, usually after some dozens of passes over the cases.
+LINEAR_SETTINGS = {"standardization": False, "maxIter": 2**31 - 1, "tol": 1e-4}
 
 
 @dataclass(frozen=True)

@@ -1,23 +1,46 @@
-"""The broad category of an item that was sent without one, learnt from the items that have one."""
+"""The broad category of an item that was sent without one, learnt from the items that have one.
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer
-from pyspark.sql import DataFrame
+The model is naive Bayes. Categories are free text and stores are many, so it is kept as tables of counts, and scores by
+joining them.
+"""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.functions.keys import PROVIDER_KEY_SQL
 from orderloom.functions.text import non_empty
-from orderloom.models.features import Features
+from orderloom.operators.joins import join_summary
+from orderloom.sources.scratch import materialize
+
+ABOUT_THE_ITEM = {
+    "fine_category": "lower(trim(item_category))",
+    "domain": "domain_code",
+    "fine_category_in_domain": "concat_ws('|', lower(trim(item_category)), domain_code)",
+    "store": PROVIDER_KEY_SQL,
+}
+_SMOOTHING = 0.01
+
+
+@dataclass(frozen=True)
+class CategoryModel:
+    """A category's log score is its `base`, that for unseen features, plus the `gain` of each feature it was seen with.
 
-ABOUT_THE_ITEM = Features(
-    categories={
-        "fine_category": "lower(trim(item_category))",
-        "domain": "domain_code",
-        "fine_category_in_domain": "concat_ws('|', lower(trim(item_category)), domain_code)",
-        "store": PROVIDER_KEY_SQL,
-    },
-    bits=15,
-)
+    `labels` has the columns `label` and `base`; `evidence` has those, `feature` and `gain`.
+    """
+
+    labels: DataFrame
+    evidence: DataFrame
+
+    def save(self, path: str) -> None:
+        self.labels.write.parquet(f"{path}/labels")
+        self.evidence.write.parquet(f"{path}/evidence")
+
+    @classmethod
+    def load(cls, path: str) -> "CategoryModel":
+        return cls(*(SparkSession.active().read.parquet(f"{path}/{part}") for part in ("labels", "evidence")))
 
 
 def item_records(feed: DataFrame) -> DataFrame:
@@ -27,17 +50,31 @@ def item_records(feed: DataFrame) -> DataFrame:
     return feed.select("record_id", "row_updated_at", *inputs, known).distinct()
 
 
-def train(records: DataFrame) -> PipelineModel:
-    """Naive Bayes, which needs only counts and so one pass. With no labelled record, the model predicts null."""
-    labelled = records.where("known_category IS NOT NULL")
-    indexer = StringIndexer(inputCol="known_category", outputCol="label").fit(labelled)
-    if not indexer.labels:
-        return PipelineModel([SQLTransformer(statement="SELECT *, string(NULL) AS predicted_category FROM __THIS__")])
-    classifier = ABOUT_THE_ITEM.fit(NaiveBayes(smoothing=0.01), indexer.transform(labelled))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
-    return PipelineModel([*classifier.stages, namer])
+def train(records: DataFrame) -> CategoryModel:
+    """Count the labelled records in one pass. With none, the model predicts null."""
+    seen = records.select(F.col("known_category").alias("label"), F.explode(_features()).alias("feature")).dropna()
+    counts = materialize(seen.groupBy("feature", "label").count())
+    smoothed_total = F.sum("count") + _SMOOTHING * counts.select("feature").distinct().count()
+    base = F.log(F.sum("count")) + len(ABOUT_THE_ITEM) * (math.log(_SMOOTHING) - F.log(smoothed_total))
+    labels = counts.groupBy("label").agg(base.alias("base"))
+    gain = F.log1p(F.col("count") / _SMOOTHING).alias("gain")
+    return CategoryModel(labels, join_summary(counts, labels, ["label"]).select("feature", "label", "base", gain))
+
+
+def score(model: CategoryModel, records: DataFrame) -> DataFrame:
+    """The records with their `predicted_category`. Those that look alike are scored once."""
+    described = records.withColumn("features", _features())
+    cases = described.select("features").distinct().withColumn("feature", F.explode("features"))
+    sums = cases.join(model.evidence, "feature").groupBy("features", "label", "base").agg(F.sum("gain").alias("gain"))
+    # Rounding keeps the order in which the gains were summed from deciding a tie.
+    option = F.struct(F.round(F.col("base") + F.col("gain"), 9).alias("score"), "label")
+    best = sums.groupBy("features").agg(F.max(option).alias("best"))
+    least_score, commonest = model.labels.agg(F.max(F.struct("base", "label"))).first()[0] or (0.0, None)
+    predicted = F.when(F.col("best.score") > least_score, F.col("best.label")).otherwise(commonest)
+    scored = join_summary(described, best, ["features"], "left")
+    return scored.select(*records.columns, predicted.alias("predicted_category"))
 
 
-def score(model: PipelineModel, records: DataFrame) -> DataFrame:
-    """The records with their `predicted_category`."""
-    return model.transform(records).select(*records.columns, "predicted_category")
+def _features() -> Column:
+    """A missing value is a feature of its own."""
+    return F.array(*(F.xxhash64(F.lit(name), F.expr(f"nvl({sql}, '')")) for name, sql in ABOUT_THE_ITEM.items()))

@@ -17,6 +17,8 @@ from orderloom.sources.records import from_records
 from orderloom.sources.table import TableSpec
 from orderloom.sources.warehouse import Warehouse
 
+Model = PipelineModel | item_categories.CategoryModel
+
 
 @dataclass(frozen=True)
 class ModelKind:
@@ -24,8 +26,9 @@ class ModelKind:
 
     subjects: Callable[[Lake, Warehouse], DataFrame]
     is_pending: str
-    train: Callable[[DataFrame], PipelineModel]
-    score: Callable[[PipelineModel, DataFrame], DataFrame]
+    train: Callable[[DataFrame], Model]
+    score: Callable[[Model, DataFrame], DataFrame]
+    saved_as: type[Model] = PipelineModel
 
 
 def _orders(_lake: Lake, warehouse: Warehouse) -> DataFrame:
@@ -46,7 +49,9 @@ MODELS = {
     "late_delivery": ModelKind(_orders, _IS_OPEN_ORDER, deliveries.train_lateness, deliveries.score_lateness),
     "delivery_time": ModelKind(_orders, _IS_OPEN_ORDER, deliveries.train_duration, deliveries.score_duration),
     "shipment_return": ModelKind(_shipments, f"outcome = '{OPEN}'", returns.train, returns.score),
-    "item_category": ModelKind(_items, "known_category IS NULL", item_categories.train, item_categories.score),
+    "item_category": ModelKind(
+        _items, "known_category IS NULL", item_categories.train, item_categories.score, item_categories.CategoryModel
+    ),
 }
 
 
@@ -54,7 +59,7 @@ def _pointer(name: str) -> TableSpec:
     return TableSpec(f"{name}_model", text_schema("folder"))
 
 
-def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
+def save_model(warehouse: Warehouse, name: str, model: Model) -> None:
     """The model that was in use stays in use until this one is saved completely."""
     folder = f"models/{name}/{uuid.uuid4().hex}"
     model.save(warehouse.path(folder))
@@ -62,5 +67,5 @@ def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
     warehouse.table(pointer).overwrite(from_records(warehouse.spark, [{"folder": folder}], pointer.schema))
 
 
-def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
-    return PipelineModel.load(warehouse.path(warehouse.read_existing(_pointer(name)).first().folder))
+def load_model(warehouse: Warehouse, name: str, saved_as: type[Model] = PipelineModel) -> Model:
+    return saved_as.load(warehouse.path(warehouse.read_existing(_pointer(name)).first().folder))

@@ -7,7 +7,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from orderloom import tables
-from orderloom.models import deliveries, item_categories
+from orderloom.models import deliveries, features, item_categories
 from orderloom.models.registry import load_model, save_model
 from orderloom.plans.predictions import queries
 from tests.building import order_feed, stored_orders, values
@@ -24,13 +24,28 @@ def assert_scores_the_rows_of(scored, lake, name: str) -> None:
     assert_meets_specification(scored.drop(scored.columns[-1]), name, lake.root)
 
 
-def test_lateness_is_ranked_well(spark, large_lake):
+@pytest.fixture
+def trained_to_the_end(monkeypatch):
+    """Checks that the test's linear model stopped because its loss had settled, not because it ran out of passes."""
+    losses, without_summary = [], features._without_summary
+
+    def noting_the_losses(model, spark):
+        losses.extend(model.summary.objectiveHistory)
+        return without_summary(model, spark)
+
+    monkeypatch.setattr(features, "_without_summary", noting_the_losses)
+    yield
+    assert 21 < len(losses) < min(500, features.LINEAR_SETTINGS["maxIter"])
+    assert losses[-2] - losses[-1] < features.LINEAR_SETTINGS["tol"] * losses[-1]
+
+
+def test_lateness_is_ranked_well(spark, large_lake, trained_to_the_end):
     scored = queries.late_delivery_model(spark, large_lake.root)
     assert area_under_roc(scored, "late", "late_probability") >= 0.65
     assert_scores_the_rows_of(scored, large_lake, "held_out_lateness")
 
 
-def test_delivery_time_beats_the_promise(spark, large_lake):
+def test_delivery_time_beats_the_promise(spark, large_lake, trained_to_the_end):
     scored = queries.delivery_time_model(spark, large_lake.root)
     errors = [f"avg(abs(ln({estimate} / min_diff)))" for estimate in ("predicted_mins", "tat_time")]
     model_error, promise_error = scored.selectExpr(*errors).first()
@@ -39,7 +54,7 @@ def test_delivery_time_beats_the_promise(spark, large_lake):
     assert_scores_the_rows_of(scored, large_lake, "held_out_durations")
 
 
-def test_returns_are_ranked_well(spark, large_lake):
+def test_returns_are_ranked_well(spark, large_lake, trained_to_the_end):
     scored = queries.shipment_return_model(spark, large_lake.root)
     assert area_under_roc(scored, "returned", "return_probability") >= 0.7
     assert_scores_the_rows_of(scored, large_lake, "held_out_returns")
@@ -74,3 +89,10 @@ def test_category_model_with_one_label_or_none(spark, label):
     records = item_categories.item_records(order_feed(spark, {"item_consolidated_category": label}))
     unseen = item_categories.item_records(order_feed(spark, {"item_category": None, "seller_np": None}))
     assert values(item_categories.score(item_categories.train(records), unseen), "predicted_category") == [label]
+
+
+def test_category_model_with_as_many_labels_as_records(spark):
+    own = (f"string(id) AS {name}" for name in ("item_category", "domain_code", "provider_id", "known_category"))
+    records = spark.range(30_000).selectExpr("'shop.example' AS seller_np", *own)
+    scored = item_categories.score(item_categories.train(records), records)
+    assert scored.where("predicted_category = known_category").count() == 30_000
