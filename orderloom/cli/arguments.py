@@ -10,6 +10,7 @@ from pathlib import Path
 from orderloom.cli.commands import STREAMS, TABLES, Run
 from orderloom.days import DayRange, parse_day
 from orderloom.functions.categories import DEFAULT_RULES, CategoryRules
+from orderloom.jobs import views
 from orderloom.jobs.bulk_write import WriteMode
 from orderloom.jobs.dashboards import Dashboards
 from orderloom.models.registry import MODELS
@@ -55,13 +56,19 @@ def _parser() -> argparse.ArgumentParser:
         "--stop-on-failure": dict(action="store_true", help="do not go on after a failed day"),
         "--name": dict(default="orders", help="a new name loads a range again that was backfilled before"),
         "--stop-after": dict(type=_day, help="the last day to load in this run"),
+        "--handover": dict(help="a folder to write each loaded day to as bulk-load CSV files"),
         "--replay": dict(action="store_true", help="load every new fetch in turn, not only the latest good one"),
         "--files": dict(help="a folder of csv, json or xlsx files to read in place of the lake"),
+        "--range": dict(
+            nargs=2, action="append", default=[], metavar=("SHEET", "RANGE"), help="a tab or range, such as 'Codes!B:H'"
+        ),
         "--worksheet": dict(help="the worksheet that holds the measures; the first by default"),
         "--since": dict(type=_day, default=date.today() - _RECENT, help="the first recent order date: %(default)s"),
         "--as-of": dict(type=datetime.fromisoformat, help="when open orders are measured; now by default"),
         "--bind": dict(nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a parameter"),
         "--every": dict(help="an interval such as '5 minutes'; without it, stop when the feed is worked off"),
+        "--overrule": dict(action="store_true", help="overwrite rows that other jobs have changed, rather than stop"),
+        "--schema": dict(default=views.DATABASE, help="the database of Spark's catalog to use: %(default)s"),
         "--output": dict(help="a new folder to write the result to"),
     }
     parser = argparse.ArgumentParser(prog="orderloom", description="Order and shipment analytics on Spark.")
@@ -80,13 +87,17 @@ def _parser() -> argparse.ArgumentParser:
 
     command(Run.bootstrap, needs=["warehouse"])
     command(Run.import_tables)
+    command(Run.publish_names, "--since", "--schema", needs=["warehouse"])
     command(Run.land_orders, "start", "end")
     loading = ("--run-date", "--rules")
+    command(Run.refresh_day, "day", *loading)
     command(Run.load_orders, "day", *loading, "--with-dimensions", "--with-summary", "--with-history")
-    command(Run.backfill_orders, "start", "end", *loading, "--strict", "--stop-on-failure", "--stop-after", "--name")
+    stopping = ("--strict", "--stop-on-failure", "--stop-after")
+    command(Run.backfill_orders, "start", "end", *loading, *stopping, "--name", "--handover")
     command(Run.load_logistics, "day")
     command(Run.backfill_logistics, "start", "end")
-    command(Run.refresh_sheets, "sheet", "--replay", "--files")
+    command(Run.refresh_sheets, "sheet", "--replay", "--files", "--range")
+    command(Run.build_access_history, "--files", "--range")
     command(Run.build_catalogue, "--files", "--worksheet", "--output")
     command(Run.validate_feeds)
     command(Run.dedupe_orders, needs=["warehouse"])
@@ -96,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     command(Run.export_stage, "folder", needs=["warehouse"])
     command(Run.import_orders, "folder", "--mode", needs=["warehouse"])
     command(Run.write_extracts, "--since", needs=["warehouse"])
-    command(Run.stream, "--every", "--rules").add_argument("name", choices=STREAMS)
+    command(Run.stream, "--every", "--rules", "--overrule").add_argument("name", choices=STREAMS)
     command(Run.show, "--output", needs=["warehouse"]).add_argument("name", choices=sorted(TABLES))
     command(Run.sql, "question", "--since", "--as-of", "--bind", "--output", needs=["warehouse"])
     report = command(Run.report, "--since", "--as-of", "--output", needs=["warehouse"])

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom import tables
 from orderloom.days import DayRange, parse_day
 from orderloom.jobs import (
+    access_history,
     catalogue_build,
     csv_handover,
+    daily_refresh,
     daily_summary,
     database_publish,
     logistics_load,
@@ -59,6 +61,7 @@ TABLES = {
         sheet_refresh.REFRESH_LOG,
         daily_summary.DAILY_SUMMARY,
         status_history.STATUS_HISTORY,
+        access_history.GRANT_HISTORY,
         catalogue_build.TAGGED_CATALOGUE,
         quarantine.ORDER_QUARANTINE,
         quarantine.LOGISTICS_QUARANTINE,
@@ -98,6 +101,17 @@ class Run:
         specs = [tables.ORDER_LEVEL, tables.LOGISTICS_MASTER, *tables.DIMENSIONS.values()]
         upkeep.import_tables(self._lake, self._warehouse, specs)
 
+    def publish_names(self) -> None:
+        """Name the tables and views in Spark's catalog, where other SQL users find them and see every later load."""
+        upkeep.publish(self._warehouse, self.options.since, self.options.schema)
+
+    def refresh_day(self) -> bool:
+        """Refresh the lookup tables and load one day of both feeds, today by default."""
+        options = self.options
+        faults = daily_refresh.refresh_day(self._lake, self._warehouse, options.day, options.run_date, options.rules)
+        print(json.dumps({"faults": faults}))
+        return bool(faults)
+
     def land_orders(self) -> None:
         """Store the accepted rows of some days of the order feed with typed times."""
         order_load.land_feed(self._warehouse, self._lake.read(tables.ORDER_ITEMS), self.options.days)
@@ -112,16 +126,16 @@ class Run:
         if self.options.with_dimensions:
             order_load.extend_dimensions(self._warehouse, stage)
         if self.options.with_history:
-            status_history.extend(self._warehouse, stage)
+            status_history.extend(self._warehouse, stage, [day])
 
     def backfill_orders(self) -> bool:
         """Load a range of order days, going on from where an earlier run over the same range stopped."""
         options = self.options
-        choices = {name: getattr(options, name) for name in ("strict", "stop_on_failure", "rules", "name")}
+        choices = {name: getattr(options, name) for name in ("strict", "stop_on_failure", "rules", "name", "handover")}
         backfill = Backfill(self._warehouse, options.days, **choices)
-        backfill.run(self._lake.read(tables.ORDER_ITEMS), options.run_date, options.stop_after)
+        tried = backfill.run(self._lake.read(tables.ORDER_ITEMS), options.run_date, options.stop_after)
         summary = backfill.summary().first()
-        print(json.dumps(summary.asDict(), default=str))
+        print(json.dumps({"days_in_this_run": tried, **summary.asDict()}, default=str))
         return bool(summary.exit_code)
 
     def load_logistics(self) -> None:
@@ -135,12 +149,16 @@ class Run:
 
     def refresh_sheets(self) -> bool:
         """Refresh one lookup table, or all six, from the spreadsheets."""
-        files, chosen = self.options.files, [self.options.sheet] if self.options.sheet else list(sheets.LAYOUTS)
-        rows = spreadsheet_files.read_sheet_rows(self.spark, files) if files else self._lake.read(tables.SHEET_ROWS)
-        refreshes = sheet_refresh.refresh_sheets(self._warehouse, rows, chosen, self.options.replay)
+        chosen = [self.options.sheet] if self.options.sheet else list(sheets.LAYOUTS)
+        refreshes = sheet_refresh.refresh_sheets(self._warehouse, self._sheet_rows(chosen), chosen, self.options.replay)
         sheet_refresh.record(self._warehouse, refreshes).show(len(refreshes))
         return bool(sheet_refresh.out_of_date(refreshes, chosen))
 
+    def build_access_history(self) -> None:
+        """Derive from all fetches of the access lists who could see whose orders, and when."""
+        rows = self._sheet_rows([sheets.BUYER_ACCESS.sheet, sheets.SELLER_ACCESS.sheet])
+        access_history.rebuild(self._warehouse, rows, self._warehouse.read_existing(tables.ORDER_LEVEL))
+
     def build_catalogue(self) -> None:
         """Consolidate the measure workbooks and tag each measure with its source tables."""
         if self.options.files:
@@ -188,23 +206,26 @@ class Run:
         csv_handover.import_orders(self._warehouse, self.options.folder, self.options.mode)
 
     def write_extracts(self) -> None:
-        """Write each seller-side user the recent orders that they may see."""
+        """Write each seller-side user the recent orders that they may see, and print the folders of ended users."""
         inputs = (tables.ORDER_LEVEL, sheets.SELLER_ACCESS.table, sheets.BUYERS.table)
         seller_extracts.write_extracts(self._warehouse, *map(self._warehouse.read_existing, inputs), self.options.since)
+        for folder in seller_extracts.ended_folders(self._warehouse):
+            print(folder)
 
     def stream(self) -> None:
         """Run a streaming job."""
         start, feeds = STREAMS[self.options.name]
-        rules = {"rules": self.options.rules} if "rules" in inspect.signature(start).parameters else {}
-        start(self._warehouse, *map(self._lake.stream, feeds), every=self.options.every, **rules).awaitTermination()
+        accepted = {"every", "rules", "overrule"} & inspect.signature(start).parameters.keys()
+        choices = {name: getattr(self.options, name) for name in accepted}
+        start(self._warehouse, *map(self._lake.stream, feeds), **choices).awaitTermination()
 
     def show(self) -> None:
         """Show a warehouse table, or copy its current rows out as plain Parquet."""
         self._emit(self._warehouse.read_existing(TABLES[self.options.name]))
 
     def sql(self) -> None:
-        """Run SQL over the views recent_orders and order_status_fact."""
-        views.publish_views(self._warehouse, self.options.since, self.options.as_of)
+        """Run SQL over the views recent_orders_view and order_status_fact."""
+        views.open_views(self._warehouse, self.options.since, self.options.as_of)
         self._emit(views.ask(self.spark, self.options.question, dict(self.options.bind)))
 
     def report(self) -> None:
@@ -226,17 +247,23 @@ class Run:
         """Score the orders, shipments or items whose outcome is still unknown with the model in use."""
         model = MODELS[self.options.name]
         pending = model.subjects(self._lake, self._warehouse).where(model.is_pending)
-        self._emit(model.score(load_model(self._warehouse, self.options.name), pending))
+        self._emit(model.score(load_model(self._warehouse, self.options.name, model.saved_as), pending))
 
     def query(self) -> None:
         """Run a ready-made query over the lake."""
         self._emit(all_queries()[self.options.name](self.spark, self.options.lake))
 
     def list_superseded(self) -> None:
-        """Print the data folders that the two latest versions of their table no longer read."""
+        """Print the data folders that the two latest versions of their table do not read, failed writes too."""
         for folder in upkeep.superseded_folders(self._warehouse):
             print(folder)
 
+    def _sheet_rows(self, names: list[str]) -> DataFrame:
+        if not self.options.files:
+            return self._lake.read(tables.SHEET_ROWS)
+        ranges = {name: dict(self.options.range).get(name) for name in names}
+        return spreadsheet_files.read_sheet_rows(self.spark, self.options.files, ranges)
+
     def _copied_whole(self, spec: TableSpec) -> bool:
         return database_publish.copy_if_empty(self._database, spec, self._warehouse.read_existing(spec))
 

@@ -43,6 +43,11 @@ class DayRange:
         first = parse_day(start, default=date.today() - ONE_DAY)
         return cls(first, parse_day(end, default=first))
 
+    def stretches(self, length: int) -> list["DayRange"]:
+        """The range cut into parts of `length` days, and a rest."""
+        days = list(self)
+        return [DayRange(days[at], days[at : at + length][-1]) for at in range(0, len(days), length)]
+
     def __len__(self) -> int:
         return (self.last - self.first).days + 1
 

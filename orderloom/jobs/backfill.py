@@ -1,7 +1,8 @@
 """An order backfill that logs each day, can refuse faulty days, and picks up where a stopped run left off.
 
 Days are merged in stretches, each in one pass. The log entries of a stretch are published with the order table
-itself and copied to the log afterwards, so a stop between the two neither loses a day nor applies it twice.
+itself and copied to the log afterwards, so a stop between the two neither loses a day nor applies it twice. A stretch
+that fails is halved until the days at fault stand alone. The stage gathers all loaded days of the range, over all runs.
 """
 
 import logging
@@ -12,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom import tables
-from orderloom.days import DayRange, parse_day
+from orderloom.days import ONE_DAY, DayRange, parse_day
 from orderloom.functions.categories import DEFAULT_RULES, CategoryRules
 from orderloom.functions.text import comma_list
-from orderloom.jobs import order_load
-from orderloom.operators import merge, order_changes, validation
+from orderloom.jobs import csv_handover, order_load
+from orderloom.jobs.parallel import reason
+from orderloom.operators import merge, order_changes, order_items, order_rollup, validation
 from orderloom.operators.rows import updated_on
 from orderloom.schemas import DATE, INT, LONG, TEXT, schema
 from orderloom.sources.records import from_records
@@ -41,6 +43,7 @@ BACKFILL_LOG = TableSpec(
 
 _ENTRIES_NOTE = "backfill_entries"
 _VERSION_NOTE = "backfilled_version"
+_STAGE_NOTE = "staged_by"
 _NO_ROWS = {"staged_rows": 0, "updated_keys": 0, "inserted_rows": 0}
 
 
@@ -48,9 +51,12 @@ _NO_ROWS = {"staged_rows": 0, "updated_keys": 0, "inserted_rows": 0}
 class Backfill:
     """The backfill of one range of days. Runs with the same range and `name` share a log and continue each other.
 
-    If `strict`, a day with garbled time text fails and loads nothing; the run goes on unless `stop_on_failure`. A
-    failed day is tried again only while no later day is loaded, since it would put older values over newer ones.
-    To repair it after that, backfill a new range that starts with it.
+    A day fails, and loads nothing, on an error of any kind or, if `strict`, on garbled time text. The run goes on
+    unless `stop_on_failure`. A failed day is tried again only while no later day is loaded, since it would put older
+    values over newer ones. To repair it after that, backfill a new range that starts with it.
+
+    With a `handover` folder, each loaded day's staged rows are also written there as bulk-load files. A day's folder
+    has to stay until the backfill is complete, or a later run writes it again.
     """
 
     warehouse: Warehouse
@@ -60,30 +66,59 @@ class Backfill:
     days_per_stretch: int = 31
     rules: CategoryRules = DEFAULT_RULES
     name: str = "orders"
+    handover: str | None = None
 
     def __post_init__(self) -> None:
         if self.days_per_stretch < 1:
             raise ValueError("a stretch needs at least one day")
 
-    def run(self, feed: DataFrame, run_date: str | date | None = None, stop_after: str | date | None = None) -> None:
-        """Load the days that are still to do, up to and including `stop_after` if that is given."""
-        inserted_on, last_wanted = parse_day(run_date), parse_day(stop_after, default=self.days.last)
+    def run(self, feed: DataFrame, run_date: str | date | None = None, stop_after: str | date | None = None) -> int:
+        """Try the days that are still to do, up to `stop_after` if that is given, and return how many they were.
+
+        Today and later days can still gain rows, so they are left to a later run.
+        """
+        inserted_on, yesterday = parse_day(run_date), date.today() - ONE_DAY
+        last_wanted = min(parse_day(stop_after, default=self.days.last), yesterday)
+        if self.days.last > yesterday:
+            log.warning("the days after %s are not over yet and are left out", yesterday)
         self._catch_up_log()
-        loaded_day = F.when(F.isnull("failure"), F.col("load_day"))
-        last_run, last_loaded = self.entries().agg(F.max("run_no"), F.max(loaded_day)).first()
-        to_do = [day for day in self.days if day <= last_wanted and (last_loaded is None or day > last_loaded)]
-
-        for offset in range(0, len(to_do), self.days_per_stretch):
-            days = to_do[offset : offset + self.days_per_stretch]
-            stretch = DayRange(days[0], days[-1])
-            failures = self._failures(feed, stretch)
-            stops_here = self.stop_on_failure and bool(failures)
-            if stops_here:
-                stretch = DayRange(stretch.first, min(failures))
-            self._load(feed, stretch, failures, (last_run or 0) + 1, inserted_on)
+        earlier = self.entries().collect()
+        run_no = max((entry.run_no for entry in earlier), default=0) + 1
+        loaded = sorted(entry.load_day for entry in earlier if entry.failure is None)
+        to_do = [day for day in self.days if day <= last_wanted and (not loaded or day > loaded[-1])]
+        if not to_do:
+            log.warning("nothing is left to load of %s; to load it again, give the backfill a new name", self.days)
+        if loaded and (to_do or self.handover):
+            self._restore_stage(feed, loaded)
+            self._hand_over()
+
+        stretches, tried = DayRange(to_do[0], to_do[-1]).stretches(self.days_per_stretch) if to_do else [], 0
+        while stretches:
+            stretch = stretches.pop(0)
+            try:
+                failures = self._failures(feed, stretch)
+                if failures and self.stop_on_failure:
+                    stretch = DayRange(stretch.first, min(failures))
+                self._load(feed, stretch, failures, loaded, run_no, inserted_on)
+            except Exception as error:
+                if len(stretch) > 1:
+                    stretches[:0] = stretch.stretches((len(stretch) + 1) // 2)
+                    continue
+                failures = {stretch.first: reason(error)}
+                self._give_up(stretch, failures, loaded, run_no)
+            loaded += [day for day in stretch if day not in failures]
+            tried += len(stretch)
             self._catch_up_log()
-            if stops_here:
+            self._hand_over()
+            if failures and self.stop_on_failure:
                 break
+        return tried
+
+    def staged_rows(self, feed: DataFrame, days: list[date]) -> DataFrame:
+        """The order rows of some days, which are given in order."""
+        chosen = F.substring("row_updated_at", 1, 10).isin([str(day) for day in days])
+        span = DayRange(days[0], days[-1]) if days else self.days
+        return order_rollup.stage(order_items.clean(updated_on(feed, span).where(chosen), self.rules))
 
     def entries(self) -> DataFrame:
         """The log: one row per day and run that tried it. `failure` is null for a day that was loaded."""
@@ -120,14 +155,25 @@ class Backfill:
             for day in validation.garbled_days(updated_on(feed, stretch)).collect()
         }
 
-    def _load(self, feed: DataFrame, stretch: DayRange, failures: dict[date, str], run_no: int, run_date: date) -> None:
-        sound = feed.where(~F.substring("row_updated_at", 1, 10).isin([str(day) for day in failures]))
-        stage = order_load.stage_orders(self.warehouse, sound, stretch, self.rules)
+    def _load(
+        self, feed: DataFrame, stretch: DayRange, failures: dict, loaded: list[date], run_no: int, run_date: date
+    ) -> None:
+        stage = self._extend_stage(self.staged_rows(feed, [day for day in stretch if day not in failures]), loaded)
         part = order_load.orders_matching(self.warehouse, stage)
-        stored = part.read()
+        stored = part.candidates()
         effects = {day.load_day: day.asDict() for day in order_changes.daily_effects(stored, stage).collect()}
+        entries = self._entries_of(stretch, effects, failures, run_no, part.table.read(part.base).count())
+        notes = {_ENTRIES_NOTE: entries, _VERSION_NOTE: part.base.number + 1}
+        part.replace_candidates(merge.upsert_orders(stored, stage, run_date), notes)
 
-        entries, table_rows = [], part.table.read(part.base).count()
+    def _give_up(self, day: DayRange, failures: dict, loaded: list[date], run_no: int) -> None:
+        """Log a failed day, and take out of the stage what its attempts may have put there."""
+        self._extend_stage(from_records(self.warehouse.spark, [], tables.ORDER_STAGE.schema), loaded)
+        entries = self._entries_of(day, {}, failures, run_no, self.warehouse.read(tables.ORDER_LEVEL).count())
+        self.warehouse.table(BACKFILL_LOG).append(from_records(self.warehouse.spark, entries, BACKFILL_LOG.schema))
+
+    def _entries_of(self, stretch: DayRange, effects: dict, failures: dict, run_no: int, table_rows: int) -> list[dict]:
+        entries = []
         for day in stretch:
             effect = effects.get(day, _NO_ROWS)
             table_rows += effect["inserted_rows"]
@@ -135,9 +181,27 @@ class Backfill:
             entries.append({**effect, **about, "table_rows": table_rows})
             if day in failures:
                 log.error("%s is not loaded: %s", day, failures[day])
-
-        notes = {_ENTRIES_NOTE: entries, _VERSION_NOTE: part.base.number + 1}
-        part.replace_with(merge.upsert_orders(stored, stage, run_date), notes)
+        return entries
+
+    def _extend_stage(self, rows: DataFrame, kept_days: list[date]) -> DataFrame:
+        """Make the stage hold `rows` and what it has of `kept_days`. Returns `rows` as stored."""
+        table = self.warehouse.table(tables.ORDER_STAGE)
+        base = table.current()
+        others = set(base.partitions) - set(map(str, kept_days))
+        version = table.replace_partitions(rows, others, base, {_STAGE_NOTE: [self._log_key, base.number + 1]})
+        return table.read(version.only_added())
+
+    def _restore_stage(self, feed: DataFrame, loaded: list[date]) -> None:
+        """Make the stage hold just the loaded days, staging them again if another job has used it in between."""
+        stage = self.warehouse.table(tables.ORDER_STAGE).current()
+        if stage.notes.get(_STAGE_NOTE) != [self._log_key, stage.number]:
+            self._extend_stage(self.staged_rows(feed, loaded), [])
+        elif stage.only(loaded).folders != stage.folders:
+            self._extend_stage(from_records(self.warehouse.spark, [], tables.ORDER_STAGE.schema), loaded)
+
+    def _hand_over(self) -> None:
+        if self.handover:
+            csv_handover.export_days(self.warehouse, self.handover)
 
     def _catch_up_log(self) -> None:
         published = self.warehouse.table(tables.ORDER_LEVEL).current().notes

@@ -1,11 +1,13 @@
 """Handing order rows to a database that bulk-loads CSV files, and taking such files in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import tables
 from orderloom.jobs.bulk_write import WriteMode, bulk_write
 from orderloom.operators.merge import without_losers
+from orderloom.schemas import DATE, schema
 from orderloom.sources import bulk_csv
+from orderloom.sources.filesystem import FileSystem
 from orderloom.sources.warehouse import Warehouse
 
 
@@ -18,6 +20,26 @@ def export_stage(warehouse: Warehouse, folder: str) -> None:
     bulk_csv.write_csv(warehouse.store(tables.ORDER_HANDOVER, rows), folder)
 
 
+def export_days(warehouse: Warehouse, folder: str) -> None:
+    """Write all rows of each staged day to its own subfolder `load_day=yyyy-mm-dd`, unless that is there already.
+
+    A subfolder appears whole or not at all, so a database can load each as soon as it sees it.
+    """
+    stage, files = warehouse.table(tables.ORDER_STAGE), FileSystem(warehouse.spark, folder)
+    version, delivered = stage.current(), set(files.names_in(folder))
+    due = [day for day in version.partitions if f"load_day={day}" not in delivered]
+    with files.temporary_folder(f"{folder}/_drafts") as drafts:
+        if due:
+            bulk_csv.write_csv(stage.read(version.only(due)).drop("last_record_id"), f"{drafts}/days", by=["load_day"])
+        for day in due:
+            files.put_in_place(f"{drafts}/days/load_day={day}", f"{folder}/load_day={day}")
+
+
+def read_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that `export_days` has written to a folder, each with the `load_day` whose files hold it."""
+    return bulk_csv.read_csv(spark, folder, schema(tables.ORDER_HANDOVER.schema, load_day=DATE))
+
+
 def import_orders(warehouse: Warehouse, folder: str, mode: WriteMode | str = WriteMode.FAIL) -> DataFrame:
     """Load files with the order table's columns into it, and return it. One malformed record fails the whole load."""
     table = warehouse.table(tables.ORDER_LEVEL)

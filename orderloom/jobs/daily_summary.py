@@ -1,6 +1,6 @@
 """A stored count of orders per day and category that follows the order load without being rebuilt."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,17 +48,16 @@ def merge_and_refresh(warehouse: Warehouse, stage: DataFrame, run_date: str | da
     If the summary had fallen behind, because another job changed the table or a run stopped half-way, it is rebuilt.
     """
     part = order_load.orders_matching(warehouse, stage)
-    stored = part.read()
+    stored = part.candidates()
     dates = [touched.order_date for touched in order_changes.touched_order_dates(stored, stage).collect()]
-    loaded = part.replace_with(merge.upsert_orders(stored, stage, parse_day(run_date)))
+    loaded = part.replace_candidates(merge.upsert_orders(stored, stage, parse_day(run_date)))
 
     summary = warehouse.table(DAILY_SUMMARY)
     base = summary.current()
     if base.notes.get(_ORDER_VERSION) != part.base.number:
         rebuild(warehouse)
         return
-    weeks = {day - timedelta(days=day.weekday()) for day in dates}
-    orders = part.table.read(loaded.only(weeks)).where(F.col("order_date").cast("string").isin(*map(str, dates)))
+    orders = part.table.read(loaded.only(dates))
     summary.replace_partitions(_summarise(orders, loaded.number), dates, base, {_ORDER_VERSION: loaded.number})
 
 

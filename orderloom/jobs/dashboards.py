@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from orderloom import tables
 from orderloom.days import DayRange
 from orderloom.jobs.reach_sketches import REACH_SKETCHES
-from orderloom.operators import facts, sheets, stores
+from orderloom.operators import facts, sheets, stores, validation
 from orderloom.reports import access, coverage, estimates, geography, sellers, shipments, volumes
 from orderloom.sources.warehouse import Warehouse
 
@@ -33,7 +33,13 @@ class Dashboards:
         return sellers.scorecard(self._facts(), *self._lookups(sheets.SELLERS))
 
     def daily_trend(self) -> DataFrame:
-        return volumes.daily_trend(self._orders(), DayRange(self.since, (self.as_of or datetime.now()).date()))
+        return volumes.daily_trend(self._orders(), self._days())
+
+    def backlog_history(self) -> DataFrame:
+        return volumes.backlog_history(self._orders(), self._days())
+
+    def count_audit(self) -> DataFrame:
+        return validation.miscounted_orders(self._orders())
 
     def top_providers(self) -> DataFrame:
         return volumes.top_providers(self._orders())
@@ -81,6 +87,9 @@ class Dashboards:
         lookups = self._lookups(sheets.SELLERS, sheets.BUYERS, sheets.PINCODES, sheets.CANCELLATION_CODES)
         return coverage.unmapped_values(self._orders(), self._master(), *lookups)
 
+    def _days(self) -> DayRange:
+        return DayRange(self.since, (self.as_of or datetime.now()).date())
+
     def _orders(self) -> DataFrame:
         return self.warehouse.read_existing(tables.ORDER_LEVEL)
 

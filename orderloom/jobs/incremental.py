@@ -1,59 +1,77 @@
-"""Finding the part of a table that a keyed change has to rewrite."""
+"""Finding the part of a table that a keyed change has to rewrite, and rewriting it cheaply."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderloom.functions.keys import Key
 from orderloom.operators.joins import join_summary
-from orderloom.sources.table import FINGERPRINT, Table, Version
+from orderloom.schemas import INT
+from orderloom.sources.table import FINGERPRINT, Partitioning, Table, Version
+
+# A hash table of this many fingerprints takes about 100 MB.
+BROADCAST_FINGERPRINTS = 2_000_000
+
+# For tables that are only ever looked up by key: a change can name these partitions without reading the table.
+BY_FINGERPRINT = Partitioning("bucket", f"int(pmod({FINGERPRINT}, 32))", INT)
 
 
 @dataclass(frozen=True)
 class AffectedPart:
-    """Some partitions of one version of a table."""
+    """The partitions, in one version of a table, that can hold a row with one of `count` `wanted` fingerprints.
+
+    Such rows are the candidates of a change, and the only ones that it has to compare by key. If two keys share a
+    fingerprint, the worst that happens is that a row is a candidate needlessly.
+    """
 
     table: Table
     base: Version
     partitions: list
+    wanted: DataFrame
+    count: int
 
-    def read(self) -> DataFrame:
-        return self.table.read(self.base.only(self.partitions))
+    def candidates(self) -> DataFrame:
+        return self._filter("left_semi").select(*self.base.schema.names)
 
-    def scan(self) -> DataFrame:
-        return self.table.scan(self.base.only(self.partitions))
+    def replace_candidates(self, rows: DataFrame, notes: Mapping | None = None) -> Version:
+        """Publish `rows`, which may belong to any partition, in place of the candidates.
 
-    def rows_among(self, fingerprints: DataFrame) -> DataFrame:
-        return self._filter(fingerprints, "left_semi")
+        The other rows of their partitions go from file to file without a shuffle, as long as the fingerprints are few
+        enough to broadcast. Beyond that they are shuffled by fingerprint, and gathered by partition again.
+        """
+        others = self._filter("left_anti").select(*self.base.schema.names)
+        if self.count <= BROADCAST_FINGERPRINTS:
+            return self.table.replace_partitions(rows, self.partitions, self.base, notes, carried=others)
+        return self.table.replace_partitions(others.unionByName(rows), self.partitions, self.base, notes)
 
-    def rows_outside(self, fingerprints: DataFrame) -> DataFrame:
-        return self._filter(fingerprints, "left_anti")
+    def narrowed(self) -> "AffectedPart":
+        """Without the partitions that hold no candidate. The search reads eight bytes of each row."""
+        hits = self._filter("left_semi").select(self.table.spec.partitioning.column).distinct()
+        return replace(self, partitions=[partition for (partition,) in hits.collect()])
 
-    def replace_with(self, rows: DataFrame, notes: Mapping | None = None) -> Version:
-        """Publish `rows` in place of this part. Those that belong to other partitions are added there."""
-        return self.table.replace_partitions(rows, self.partitions, self.base, notes)
-
-    def _filter(self, fingerprints: DataFrame, how: str) -> DataFrame:
-        return join_summary(self.scan(), fingerprints, [FINGERPRINT], how).selectExpr(*self.base.schema.names)
+    def _filter(self, how: str) -> DataFrame:
+        rows = self.table.scan(self.base.only(self.partitions))
+        if self.count <= BROADCAST_FINGERPRINTS:
+            return rows.join(F.broadcast(self.wanted), FINGERPRINT, how)
+        return join_summary(rows, self.wanted, [FINGERPRINT], how)
 
 
 def part_holding(table: Table, wanted: DataFrame) -> AffectedPart:
-    """The partitions with a row whose fingerprint is among the distinct ones in `wanted`.
-
-    A row can sit in any partition, so all are searched, but only for the eight bytes of each row's fingerprint. If two
-    keys share one, the worst that happens is that a partition is rewritten needlessly.
-    """
-    base, partition = table.current(), table.spec.partitioning.column
-    hits = join_summary(table.scan(base), wanted, [FINGERPRINT], "left_semi").select(partition).distinct()
-    return AffectedPart(table, base, [hit[partition] for hit in hits.collect()])
+    """The part of the table with the rows whose fingerprints are among the distinct ones in `wanted`."""
+    base = table.current()
+    if table.spec.partitioning == BY_FINGERPRINT:
+        counts = dict(wanted.groupBy(F.expr(BY_FINGERPRINT.rule)).count().collect())
+        return AffectedPart(table, base, list(counts), wanted, sum(counts.values()))
+    return AffectedPart(table, base, base.partitions, wanted, wanted.count()).narrowed()
 
 
-def fingerprints_of(incoming: DataFrame, table: Table, key: Key) -> DataFrame:
-    """The distinct fingerprints that `table` would give the incoming rows with a complete `key`."""
-    return incoming.where(key.is_complete()).selectExpr(f"{table.spec.fingerprint} AS {FINGERPRINT}").distinct()
+def fingerprints_of(rows: DataFrame, table: Table) -> DataFrame:
+    """The distinct fingerprints that `table` would give the rows."""
+    return rows.selectExpr(f"{table.spec.fingerprint} AS {FINGERPRINT}").distinct()
 
 
 def part_matching(table: Table, incoming: DataFrame, key: Key) -> AffectedPart:
-    """The partitions that may hold a row with the same complete `key` as an incoming row."""
-    return part_holding(table, fingerprints_of(incoming, table, key))
+    """The part of the table with the rows that may have the same complete `key` as an incoming row."""
+    return part_holding(table, fingerprints_of(incoming.where(key.is_complete()), table))

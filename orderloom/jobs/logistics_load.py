@@ -22,7 +22,7 @@ def stage_shipments(warehouse: Warehouse, feed: DataFrame, days: DayRange | None
 def merge_stage(warehouse: Warehouse, stage: DataFrame) -> DataFrame:
     """Delete the staged shipments from the master and insert their new rows, as one change; return it as stored."""
     part = part_matching(warehouse.table(tables.LOGISTICS_MASTER), stage, SHIPMENT_KEY)
-    return part.table.read(part.replace_with(merge.replace_shipments(part.read(), stage)))
+    return part.table.read(part.replace_candidates(merge.replace_shipments(part.candidates(), stage)))
 
 
 def load_days(

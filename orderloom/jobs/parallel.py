@@ -12,3 +12,8 @@ def for_each(spark: SparkSession, job: Callable, subjects: Iterable) -> list:
     with ThreadPoolExecutor() as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(job), subject) for subject in subjects]
     return [run.result() for run in runs]
+
+
+def reason(error: Exception) -> str:
+    """One line for a log on why a job failed. Spark's messages go on with a stack trace."""
+    return f"{type(error).__name__}: {' '.join(str(error).strip().splitlines()[:2])}"

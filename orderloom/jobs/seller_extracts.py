@@ -1,5 +1,6 @@
 """Stored extracts of recent orders, in one folder per seller-side user."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -7,9 +8,12 @@ from pyspark.sql import functions as F
 
 from orderloom.reports import access
 from orderloom.schemas import DATE, INT, TEXT, schema, text_schema
+from orderloom.sources.filesystem import FileSystem
 from orderloom.sources.table import Partitioning, TableSpec
 from orderloom.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # A digest makes a valid folder name of any address, and a listing of the folders does not show who the users are.
 SELLER_EXTRACTS = TableSpec(
     "seller_extracts",
@@ -27,8 +31,22 @@ SELLER_EXTRACTS = TableSpec(
 def write_extracts(
     warehouse: Warehouse, orders: DataFrame, seller_access: DataFrame, buyers: DataFrame, since: date
 ) -> DataFrame:
-    """Replace all extracts at once, so that users whose access has ended have none, and return them as stored."""
-    return warehouse.store(SELLER_EXTRACTS, access.seller_extract(orders, seller_access, buyers, since))
+    """Replace all extracts at once, so that users whose access has ended have none, and return them as stored.
+
+    The files of earlier runs are not deleted here. Those of such users are reported at once: see `ended_folders`.
+    """
+    stored = warehouse.store(SELLER_EXTRACTS, access.seller_extract(orders, seller_access, buyers, since))
+    for folder in ended_folders(warehouse):
+        log.warning("access to this extract has ended, and it should be removed: %s", folder)
+    return stored
+
+
+def ended_folders(warehouse: Warehouse) -> list[str]:
+    """The folders, from all earlier runs, that still hold rows for a user who has no extract any more."""
+    table, files = warehouse.table(SELLER_EXTRACTS), FileSystem(warehouse.spark, warehouse.root)
+    served = set(table.current().partitions)
+    recipients = {folder: folder.partition("/recipient=")[2] for folder in table.superseded_folders(keep_versions=1)}
+    return [folder for folder, user in recipients.items() if user and user not in served and files.exists(folder)]
 
 
 def read_extract(warehouse: Warehouse, email: str) -> DataFrame:

@@ -1,34 +1,49 @@
-"""The statuses that each order row has gone through, which the upsert overwrites in the order table."""
+"""The statuses that each order row has gone through, which the upsert overwrites in the order table.
+
+The status of each key on each load day is kept beside the history. A day can therefore be loaded again, or out of
+order: its statuses are replaced, and the runs of the orders that it held before or holds now are derived anew.
+"""
+
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from orderloom.functions.keys import ORDER_HASH_SQL, ORDER_KEY
+from orderloom.functions.keys import ORDER_HASH_SQL
 from orderloom.jobs.incremental import fingerprints_of, part_holding
 from orderloom.operators import order_changes
 from orderloom.schemas import DATE, INT, LONG, TEXT, schema, text_schema
+from orderloom.sources.scratch import temporary_scratch
 from orderloom.sources.table import Partitioning, TableSpec
 from orderloom.sources.warehouse import Warehouse
 
+_KEY = text_schema("seller_np", "network_order_id", "provider_id", "network_transaction_id")
+
+DAILY_STATUSES = TableSpec(
+    "order_daily_statuses", schema(_KEY, load_day=DATE, order_status=TEXT), Partitioning("load_day"), ORDER_HASH_SQL
+)
 STATUS_HISTORY = TableSpec(
     "order_status_history",
-    schema(
-        text_schema("seller_np", "network_order_id", "provider_id", "network_transaction_id"),
-        version_no=INT,
-        order_status=TEXT,
-        valid_from=DATE,
-        valid_to=DATE,
-        days_seen=LONG,
-        last_seen=DATE,
-    ),
+    schema(_KEY, version_no=INT, order_status=TEXT, valid_from=DATE, valid_to=DATE, days_seen=LONG),
     Partitioning("week", "trunc(valid_from, 'week')"),
     ORDER_HASH_SQL,
 )
 
 
-def extend(warehouse: Warehouse, stage: DataFrame) -> DataFrame:
-    """Add the days of a stage to the history, which a second run leaves as it is, and return the history as stored."""
-    table = warehouse.table(STATUS_HISTORY)
-    staged_orders = fingerprints_of(stage, table, ORDER_KEY)
-    part = part_holding(table, staged_orders)
-    extended = order_changes.status_history(stage, part.rows_among(staged_orders))
-    return table.read(part.replace_with(part.rows_outside(staged_orders).unionByName(extended)))
+def extend(warehouse: Warehouse, stage: DataFrame, days: Iterable[date] = ()) -> DataFrame:
+    """Put the days of a stage into the history, in place of what it knew of them, and return the history as stored.
+
+    Those of `days` that the stage lacks are known to have no rows. A run that stops half-way can simply be repeated.
+    """
+    statuses, history = warehouse.table(DAILY_STATUSES), warehouse.table(STATUS_HISTORY)
+    with temporary_scratch(warehouse.spark) as scratch:
+        new = scratch.store(order_changes.daily_statuses(stage))
+        loaded = {*days, *(day for (day,) in new.select("load_day").distinct().collect())}
+        base = statuses.current()
+        touched = scratch.store(fingerprints_of(new.union(statuses.read(base.only(loaded))), statuses))
+        is_replaced = F.col("load_day").cast("string").isin(*map(str, loaded))
+        standing = part_holding(statuses, touched).candidates().where(~is_replaced)
+        version = part_holding(history, touched).replace_candidates(order_changes.status_runs(standing.union(new)))
+        statuses.replace_partitions(new, loaded, base)
+    return history.read(version)

@@ -1,12 +1,14 @@
 """Setting the warehouse up and keeping its order table in good shape."""
 
 from collections.abc import Iterable
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom import tables
+from orderloom.jobs import seller_extracts, views
 from orderloom.jobs.bulk_write import TableExistsError
 from orderloom.jobs.parallel import for_each
 from orderloom.operators import order_changes
@@ -26,6 +28,15 @@ def bootstrap(warehouse: Warehouse) -> None:
         warehouse.table(spec).create_if_absent()
 
 
+def publish(warehouse: Warehouse, since: str | date, database: str = views.DATABASE) -> list[str]:
+    """Name the base tables, the shipment master and the two views in a database of the catalog. Returns the names."""
+    specs = (*BASE_TABLES, tables.LOGISTICS_MASTER)
+    bootstrap(warehouse)
+    views.publish_tables(warehouse, specs, database)
+    views.publish_views(warehouse, since, database=database)
+    return [*(spec.name for spec in specs), views.RECENT_VIEW, views.FACT_VIEW]
+
+
 def import_tables(lake: Lake, warehouse: Warehouse, specs: Iterable[TableSpec]) -> None:
     """Start warehouse tables off as copies of the lake's. A table that already holds rows is refused."""
 
@@ -65,7 +76,11 @@ def remove_stale_orders(warehouse: Warehouse) -> DataFrame:
 
 
 def superseded_folders(warehouse: Warehouse, keep_versions: int = 2) -> list[str]:
-    """The data folders of all tables that their latest `keep_versions` versions no longer read."""
+    """The data folders of all tables that their latest `keep_versions` versions do not read.
+
+    The extracts of users whose access has ended get no such grace.
+    """
     names = FileSystem(warehouse.spark, warehouse.root).names_in(warehouse.root)
     found = (warehouse.table(TableSpec(name, schema())) for name in names)
-    return [folder for table in found for folder in table.superseded_folders(keep_versions)]
+    superseded = (folder for table in found for folder in table.superseded_folders(keep_versions))
+    return sorted({*superseded, *seller_extracts.ended_folders(warehouse)})

@@ -1,36 +1,66 @@
-"""The views that SQL users and dashboards query."""
+"""The tables and views that SQL users and dashboards query."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import tables
 from orderloom.days import parse_day
+from orderloom.functions.statuses import DELIVERED
 from orderloom.operators import facts
+from orderloom.sources import catalog
+from orderloom.sources.table import TableSpec
 from orderloom.sources.warehouse import Warehouse
 
-RECENT_VIEW = "recent_orders"
+DATABASE = "orderloom"
+RECENT_VIEW = "recent_orders_view"
 FACT_VIEW = "order_status_fact"
 
 
-def publish_views(warehouse: Warehouse, since: str | date, as_of: datetime | None = None) -> None:
-    """Create or replace `recent_orders` and `order_status_fact` in the warehouse's session.
+def publish_tables(warehouse: Warehouse, specs: Iterable[TableSpec], database: str = DATABASE) -> None:
+    """Name tables in a `database` of Spark's catalog, where every session sees their current rows."""
+    catalog.create_database(warehouse.spark, database, warehouse.path("_catalog", database))
+    for spec in specs:
+        warehouse.table(spec).publish_in(database)
 
-    They are stored as SQL text, so they show the loads that this session runs later. Like any Spark table over files,
-    they have to be refreshed, by publishing them again, to show a load by another application.
+
+def publish_views(
+    warehouse: Warehouse, since: str | date, as_of: datetime | None = None, database: str = DATABASE
+) -> None:
+    """Create or replace the two views, and the order table under them, in a `database` of Spark's catalog.
+
+    They outlast the session, and show each later load by any session that shares the catalog.
     """
-    first_day = f"DATE '{parse_day(since)}'"
-    warehouse.spark.sql(
-        f"""
-        CREATE OR REPLACE TEMPORARY VIEW {RECENT_VIEW} AS
-        SELECT {", ".join(facts.RECENT_COLUMNS)}
-        FROM {warehouse.table(tables.ORDER_LEVEL).live_view()}
-        WHERE order_date >= {first_day} AND {tables.BY_ORDER_WEEK.column} >= trunc({first_day}, 'week')
-        """
-    )
-    columns = ", ".join(facts.fact_columns(as_of))
-    warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {FACT_VIEW} AS SELECT {columns} FROM {RECENT_VIEW}")
+    first_day = parse_day(since)
+    publish_tables(warehouse, [tables.ORDER_LEVEL], database)
+    orders, recent = (catalog.quoted(database, name) for name in (tables.ORDER_LEVEL.name, RECENT_VIEW))
+    queries = {
+        RECENT_VIEW: f"SELECT {', '.join(facts.RECENT_COLUMNS)} FROM {orders} WHERE order_date >= DATE '{first_day}'",
+        FACT_VIEW: f"SELECT {', '.join(facts.fact_columns(as_of))} FROM {recent}",
+    }
+    for name, query in queries.items():
+        catalog.create_view(warehouse.spark, database, name, query, warehouse.root)
+
+
+def open_views(warehouse: Warehouse, since: str | date, as_of: datetime | None = None) -> None:
+    """Give this session its own two views of the orders as they are now, leaving the published ones alone."""
+    orders, first_day = warehouse.read(tables.ORDER_LEVEL), parse_day(since)
+    facts.recent_orders(orders, first_day).createOrReplaceTempView(RECENT_VIEW)
+    facts.order_status_fact(orders, first_day, as_of).createOrReplaceTempView(FACT_VIEW)
+
+
+def row_counts(spark: SparkSession, database: str, names: Iterable[str]) -> DataFrame:
+    """For each published name, its `rows` and, if it holds orders, how many of them are `delivered`."""
+
+    def count(name: str) -> str:
+        source = catalog.quoted(database, name)
+        columns = spark.table(source).columns
+        counted = "delivered" if "delivered" in columns else f"if(order_status = '{DELIVERED}', no_key, 0)"
+        delivered = f"coalesce(sum({counted}), 0)" if "order_status" in columns else "bigint(NULL)"
+        return f"SELECT '{name}' AS object_name, count(*) AS rows, {delivered} AS delivered FROM {source}"
+
+    return spark.sql(" UNION ALL ".join(map(count, names)))
 
 
 def ask(spark: SparkSession, question: str, parameters: Mapping | None = None, **frames: DataFrame) -> DataFrame:

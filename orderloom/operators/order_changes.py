@@ -7,7 +7,6 @@ from orderloom.functions.keys import ORDER_KEY
 from orderloom.functions.text import names_where
 from orderloom.operators.joins import join_summary
 from orderloom.operators.merge import KEY, RECENCY, winning_orders, with_order_key
-from orderloom.operators.rows import whole
 from orderloom.sources.scratch import materialize
 
 _KEY_NAMES = ORDER_KEY.names(KEY)
@@ -60,36 +59,27 @@ def change_feed(stored: DataFrame, stage: DataFrame) -> DataFrame:
     )
 
 
-def status_history(stage: DataFrame, recorded: DataFrame) -> DataFrame:
-    """The `recorded` history carried on through the stage: per key, one row per run of daily winners with one status.
+def daily_statuses(stage: DataFrame) -> DataFrame:
+    """Per lower-cased complete key and load day, the status of the row that wins."""
+    status = F.max_by("order_status", F.struct(*RECENCY)).alias("order_status")
+    winners = _keyed(stage).groupBy(*_KEY_NAMES, "load_day").agg(status)
+    return winners.selectExpr(*_KEY_AS_SHOWN, "load_day", "order_status")
 
-    `valid_to` is exclusive. Days up to a key's `last_seen` are recorded already and change nothing. The windows see at
-    most one row per key and day, and all share one shuffle.
-    """
-    winners = _keyed(stage).groupBy(*_KEY_NAMES, F.col("load_day").alias("valid_from"))
-    days = winners.agg(F.max_by("order_status", F.struct(*RECENCY)).alias("order_status")).withColumns(
-        {"last_seen": F.col("valid_from"), "days_seen": F.lit(1), "is_recorded": F.lit(False)}
-    )
-    spells = days.unionByName(with_order_key(recorded).withColumn("is_recorded", F.lit(True)).select(*days.columns))
 
-    by_day = Window.partitionBy(*_KEY_NAMES).orderBy("valid_from")
-    recorded_through = F.max(F.when(F.col("is_recorded"), F.col("last_seen"))).over(whole(by_day))
-    changes_status = ~F.col("order_status").eqNullSafe(F.lag("order_status").over(by_day))
+def status_runs(statuses: DataFrame) -> DataFrame:
+    """From `daily_statuses`: per key, one row for each run of days with the same status. `valid_to` is exclusive.
+
+    The windows see one row per key and day, and all share one shuffle.
+    """
+    by_day = Window.partitionBy(*ORDER_KEY.columns).orderBy("valid_from")
     runs = (
-        spells.withColumn("recorded_through", recorded_through)
-        .where("is_recorded OR recorded_through IS NULL OR valid_from > recorded_through")
-        .withColumn("starts_run", changes_status)
+        statuses.withColumnRenamed("load_day", "valid_from")
+        .withColumn("starts_run", ~F.col("order_status").eqNullSafe(F.lag("order_status").over(by_day)))
         .withColumn("version_no", F.count_if("starts_run").over(by_day).cast("int"))
-        .groupBy(*_KEY_NAMES, "version_no", "order_status")
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.sum("days_seen").alias("days_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
-    )
-    return runs.withColumn("valid_to", F.lead("valid_from").over(by_day)).selectExpr(
-        *_KEY_AS_SHOWN, "version_no", "order_status", "valid_from", "valid_to", "days_seen", "last_seen"
+        .groupBy(*ORDER_KEY.columns, "version_no", "order_status")
+        .agg(F.min("valid_from").alias("valid_from"), F.count("*").alias("days_seen"))
     )
+    return runs.withColumn("valid_to", F.lead("valid_from").over(by_day))
 
 
 def daily_effects(stored: DataFrame, stage: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ class SheetLayout:
         found = {}
         for position, heading in enumerate(header):
             is_id = self.id_comes_first and position == 0
-            if column := self.columns[0] if is_id else column_for.get(normalise_heading(heading)):
+            if column := self.columns[0] if is_id else column_for.get(normalise_heading(heading or "")):
                 found.setdefault(column, position)
         return found
 

@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions import tallies
 from orderloom.functions.feed_rules import is_rejected
 from orderloom.functions.keys import ORDER_KEY
-from orderloom.functions.tallies import totals
-from orderloom.functions.text import all_of, any_of, first_match, has_text, names_where, non_empty
+from orderloom.functions.text import all_of, any_of, comma_list, first_match, has_text, names_where, non_empty
 from orderloom.functions.times import is_garbled_time, parse_leading_day, parse_time
 from orderloom.schemas import LOGISTICS_FEED_TIMES, ORDER_FEED_TIMES
 
@@ -87,7 +87,7 @@ def load_funnel(order_feed: DataFrame, stage: DataFrame) -> DataFrame:
     merged_rows = F.count_distinct(*map(F.lower, ORDER_KEY.columns)) + F.count_if(~ORDER_KEY.is_complete())
     from_stage = stage.groupBy("load_day").agg(F.count("*").alias("staged_rows"), merged_rows.alias("merged_rows"))
     both = from_feed.unionByName(from_stage, allowMissingColumns=True)
-    return both.groupBy("load_day").agg(*totals(*both.columns[1:]))
+    return both.groupBy("load_day").agg(*tallies.totals(*both.columns[1:]))
 
 
 def rejection_rates(order_feed: DataFrame, logistics_feed: DataFrame) -> DataFrame:
@@ -113,3 +113,25 @@ def rejection_rates(order_feed: DataFrame, logistics_feed: DataFrame) -> DataFra
         (F.sum("rejections") / F.sum("answers")).alias("rejection_rate"),
         F.min_by("code", most_frequent_first).alias("top_error_code"),
     )
+
+
+def miscounted_orders(orders: DataFrame) -> DataFrame:
+    """One row for each way in which the dashboards get an order wrong: counted twice, never, or under two statuses.
+
+    An order is a seller, an order id and a transaction id, in any case. Rows without an order id belong to none.
+    """
+    order = ("seller_np", "network_order_id", "network_transaction_id")
+    counted = (
+        orders.dropna(subset="network_order_id")
+        .groupBy(*(F.lower(name).alias(name) for name in order))
+        .agg(
+            F.count("*").alias("order_rows"),
+            F.count_if(~ORDER_KEY.is_complete()).alias("incomplete_rows"),
+            tallies.orders().alias("times_counted"),
+            F.collect_set("order_status").alias("statuses"),
+        )
+    )
+    times = F.col("times_counted")
+    problems = names_where({"overcounted": times > 1, "uncounted": times < 1, "mixed_status": F.size("statuses") > 1})
+    figures = "order_rows", "incomplete_rows", times, comma_list("statuses").alias("statuses")
+    return counted.select(*order, F.explode(problems).alias("problem"), *figures)

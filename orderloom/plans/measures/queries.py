@@ -10,7 +10,7 @@ from orderloom.jobs import daily_summary, order_load, sheet_refresh, views
 from orderloom.operators import facts
 from orderloom.operators.sheets import SELLERS
 from orderloom.plans.period import FEED_DAYS, RECENT_DAYS, TABLES_AS_OF
-from orderloom.plans.trial import trial
+from orderloom.plans.trial import trial, trial_database
 from orderloom.reports import sellers, volumes
 from orderloom.sources.lake import Lake
 from orderloom.tables import ORDER_ITEMS, ORDER_LEVEL, SHEET_ROWS
@@ -19,8 +19,9 @@ from orderloom.tables import ORDER_ITEMS, ORDER_LEVEL, SHEET_ROWS
 def recent_orders_view(spark: SparkSession, lake_dir: str, since: date = RECENT_DAYS.first) -> DataFrame:
     """The published view of recent orders."""
     _, warehouse = trial(spark, lake_dir, ORDER_LEVEL)
-    views.publish_views(warehouse, since)
-    return spark.table(views.RECENT_VIEW)
+    database = trial_database()
+    views.publish_views(warehouse, since, database=database)
+    return spark.table(f"{database}.{views.RECENT_VIEW}")
 
 
 def order_status_fact(
@@ -78,11 +79,11 @@ def seller_scorecard_from_feed(
 ) -> DataFrame:
     """From raw items and spreadsheets to the seller scorecard: refresh, load, publish the views and aggregate."""
     lake, warehouse = trial(spark, lake_dir, ORDER_LEVEL)
-    run_date = days.last + ONE_DAY
+    run_date, database = days.last + ONE_DAY, trial_database()
     sheet_refresh.refresh_sheets(warehouse, lake.read(SHEET_ROWS), [SELLERS.sheet])
     order_load.load_days(warehouse, lake.read(ORDER_ITEMS), days.first, days.last, run_date=run_date)
-    views.publish_views(warehouse, since, as_of=datetime.combine(run_date, time.min))
-    return sellers.scorecard(spark.table(views.FACT_VIEW), warehouse.read(SELLERS.table))
+    views.publish_views(warehouse, since, datetime.combine(run_date, time.min), database)
+    return sellers.scorecard(spark.table(f"{database}.{views.FACT_VIEW}"), warehouse.read(SELLERS.table))
 
 
 def daily_measures_refresh(spark: SparkSession, lake_dir: str, day: date = FEED_DAYS.first) -> DataFrame:

@@ -137,7 +137,7 @@ def order_change_feed(spark: SparkSession, lake_dir: str) -> DataFrame:
 def order_status_history(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The stored history of the statuses that each order row goes through in the feed."""
     _, warehouse = trial(spark, lake_dir)
-    return status_history.extend(warehouse, rollup.stage(order_items_clean(spark, lake_dir))).drop("last_seen")
+    return status_history.extend(warehouse, rollup.stage(order_items_clean(spark, lake_dir)))
 
 
 def stage_key_conflicts(spark: SparkSession, lake_dir: str) -> DataFrame:

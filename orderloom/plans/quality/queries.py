@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.jobs import quarantine, upkeep
+from orderloom.days import ONE_DAY, DayRange
+from orderloom.jobs import order_load, quarantine, upkeep
 from orderloom.operators import order_items, order_rollup, sheets, validation
+from orderloom.plans.period import FEED_DAYS
 from orderloom.plans.trial import trial
 from orderloom.reports import coverage
 from orderloom.sources.lake import Lake
@@ -40,6 +42,13 @@ def order_level_dedupe(spark: SparkSession, lake_dir: str) -> DataFrame:
     return upkeep.remove_stale_orders(warehouse)
 
 
+def order_count_audit(spark: SparkSession, lake_dir: str, days: DayRange = FEED_DAYS) -> DataFrame:
+    """The orders that, after a backfill, the dashboards count more than once, never, or under several statuses."""
+    lake, warehouse = trial(spark, lake_dir, ORDER_LEVEL)
+    feed, run_date = lake.read(ORDER_ITEMS), days.last + ONE_DAY
+    return validation.miscounted_orders(order_load.load_days(warehouse, feed, days.first, days.last, run_date=run_date))
+
+
 def unmapped_reference_values(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The values in use that the spreadsheets lack."""
     lake = Lake(spark, lake_dir)

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.days import DayRange
-from orderloom.jobs import reach_sketches, seller_extracts
+from orderloom.jobs import access_history, reach_sketches, seller_extracts
 from orderloom.operators import sheets, stores
 from orderloom.plans.period import RECENT_DAYS, TABLES_AS_OF
 from orderloom.plans.trial import trial
@@ -27,6 +27,11 @@ def order_daily_trend(spark: SparkSession, lake_dir: str, days: DayRange = RECEN
     return volumes.daily_trend(_orders(spark, lake_dir), days)
 
 
+def order_backlog_history(spark: SparkSession, lake_dir: str, days: DayRange = RECENT_DAYS) -> DataFrame:
+    """Each seller's open and overdue orders at the end of every day, with that day's inflow and outflow."""
+    return volumes.backlog_history(_orders(spark, lake_dir), days)
+
+
 def top_providers_per_category(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The ten largest stores of each category."""
     return volumes.top_providers(_orders(spark, lake_dir))
@@ -67,6 +72,12 @@ def access_scoped_scorecard(spark: SparkSession, lake_dir: str) -> DataFrame:
     return access.scoped_scorecard(_orders(spark, lake_dir), buyer_access, seller_access)
 
 
+def access_grant_history(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Who could see which participant's orders from when to when, and how many rows that exposed."""
+    lake, warehouse = trial(spark, lake_dir)
+    return access_history.rebuild(warehouse, lake.read(SHEET_ROWS), lake.read(ORDER_LEVEL))
+
+
 def seller_access_extract(spark: SparkSession, lake_dir: str, since: date = RECENT_DAYS.first) -> DataFrame:
     """The stored extracts of all seller-side users."""
     lake, warehouse = trial(spark, lake_dir)

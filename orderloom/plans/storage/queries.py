@@ -1,5 +1,6 @@
 """Queries that create, write, export and question stored tables."""
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +9,16 @@ from pyspark.sql import functions as F
 from orderloom.days import ONE_DAY, DayRange
 from orderloom.functions import tallies
 from orderloom.functions.statuses import DELIVERED
-from orderloom.jobs import csv_handover, database_publish, order_load, upkeep, views
+from orderloom.jobs import csv_handover, daily_refresh, database_publish, order_load, upkeep, views
 from orderloom.jobs.bulk_write import TableExistsError, WriteMode, bulk_write
 from orderloom.plans.period import FEED_DAYS, RECENT_DAYS
-from orderloom.plans.trial import trial
+from orderloom.plans.trial import trial, trial_database
 from orderloom.sources import bulk_csv
 from orderloom.sources.database import Database
 from orderloom.sources.lake import Lake
+from orderloom.sources.records import from_records
 from orderloom.sources.table import TableSpec
-from orderloom.tables import ORDER_ITEMS, ORDER_LEVEL
+from orderloom.tables import LOGISTICS_MASTER, ORDER_ITEMS, ORDER_LEVEL
 
 TRIAL_DATABASE_SETTING = "spark.orderloom.trialDatabase.url"
 
@@ -38,6 +40,23 @@ def warehouse_bootstrap(spark: SparkSession, lake_dir: str) -> DataFrame:
     return upkeep.describe(warehouse)
 
 
+def warehouse_daily_refresh(spark: SparkSession, lake_dir: str, day: date = FEED_DAYS.first) -> DataFrame:
+    """What a second session finds under the names of the tables and views, before and after a day's loads."""
+    lake, warehouse = trial(spark, lake_dir, ORDER_LEVEL, LOGISTICS_MASTER)
+    database, reader = trial_database(), spark.newSession()
+    names = upkeep.publish(warehouse, RECENT_DAYS.first, database)
+
+    def figures(moment: str) -> DataFrame:
+        seen = views.row_counts(reader, database, names)
+        stored = from_records(spark, (row.asDict() for row in seen.collect()), seen.schema)
+        return stored.toDF("object_name", f"rows_{moment}", f"delivered_{moment}")
+
+    before = figures("before")
+    daily_refresh.refresh_day(lake, warehouse, day, run_date=day + ONE_DAY)
+    both = before.join(figures("after"), "object_name")
+    return both.select("object_name", "rows_before", "rows_after", "delivered_before", "delivered_after")
+
+
 def table_write_modes(spark: SparkSession, lake_dir: str) -> DataFrame:
     """What one table holds after each of five bulk writes of the orders, which between them use every mode."""
     lake, warehouse = trial(spark, lake_dir)

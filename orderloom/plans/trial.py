@@ -1,5 +1,7 @@
 """The setting of a trial run."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 from orderloom.jobs.upkeep import import_tables
@@ -14,3 +16,8 @@ def trial(spark: SparkSession, lake_dir: str, *copies: TableSpec) -> tuple[Lake,
     lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, new_folder(spark, "warehouse"))
     import_tables(lake, warehouse, copies)
     return lake, warehouse
+
+
+def trial_database() -> str:
+    """An unused name for a database of the catalog, so that a trial replaces no view that is in use."""
+    return f"trial_{uuid.uuid4().hex}"

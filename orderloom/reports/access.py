@@ -1,14 +1,24 @@
 """Row-level security: what the buyer and seller access lists let each dashboard user see."""
 
 from datetime import date
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import tallies
 from orderloom.functions.statuses import CANCELLED, DELIVERED
 from orderloom.functions.text import has_text
+from orderloom.operators import sheets
 from orderloom.operators.lookups import UNLISTED, look_up
+from orderloom.schemas import DATE, INT, TEXT, schema
+from orderloom.sources.records import from_records
+
+_ACCESS_LISTS = {"buyer": sheets.BUYER_ACCESS, "seller": sheets.SELLER_ACCESS}
+_BOTH_SIDES = "stack(2, 'buyer', buyer_np, 'seller', seller_np) AS (side, participant)"
+_ACCEPTED_FETCH = schema(
+    side=TEXT, sheet=TEXT, fetched_on=DATE, fetch_no=INT, next_fetch=DATE, id_place=INT, email_place=INT
+)
 
 
 def user_email(address: Column) -> Column:
@@ -33,7 +43,7 @@ def scoped_scorecard(orders: DataFrame, buyer_access: DataFrame, seller_access:
         tallies.orders_in(DELIVERED).alias("delivered"),
         tallies.orders_in(CANCELLED).alias("cancelled"),
     )
-    from_both_sides = pairs.selectExpr("*", "stack(2, 'buyer', buyer_np, 'seller', seller_np) AS (side, participant)")
+    from_both_sides = pairs.selectExpr("*", _BOTH_SIDES)
     buyer_grants = grants(buyer_access, "bapid", "participant").withColumn("side", F.lit("buyer"))
     seller_grants = grants(seller_access, "bppid", "participant").withColumn("side", F.lit("seller"))
     visible = buyer_grants.union(seller_grants).join(from_both_sides, ["side", "participant"], "left")
@@ -56,3 +66,47 @@ def seller_extract(orders: DataFrame, seller_access: DataFrame, buyers: DataFram
         "category",
         "no_key",
     )
+
+
+def grant_periods(sheet_rows: DataFrame) -> DataFrame:
+    """One row for each unbroken run of accepted fetches that list a grant, `revoked_on` the first that does not.
+
+    Refused fetches neither start nor end a run. The window sees one row per grant and fetch.
+    """
+    participant, email = F.get("cells", "id_place"), user_email(F.get("cells", "email_place"))
+    grant = ["side", "participant", "email"]
+    return (
+        sheet_rows.where(F.col("row_no") != sheets.HEADER_ROW)
+        .join(_accepted_fetches(sheet_rows), ["sheet", "fetched_on"])
+        .withColumns({"participant": participant, "email": email})
+        .where(has_text("participant") & has_text("email"))
+        .select(*grant, "fetched_on", "fetch_no", "next_fetch")
+        .distinct()
+        .withColumn("run", F.col("fetch_no") - F.row_number().over(Window.partitionBy(*grant).orderBy("fetch_no")))
+        .groupBy(*grant, "run")
+        .agg(F.min("fetched_on").alias("granted_on"), F.max_by("next_fetch", "fetch_no").alias("revoked_on"))
+        .drop("run")
+    )
+
+
+def with_exposure(periods: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each period with its `exposed_rows`: the participant's order rows, less those inserted after it ended.
+
+    The periods are joined to counts per participant and day, not to orders.
+    """
+    sided = orders.selectExpr("modified_date", _BOTH_SIDES)
+    inserted = sided.groupBy("side", "participant", "modified_date").agg(F.count("*").alias("inserted"))
+    exposed = F.expr("coalesce(sum(if(modified_date >= revoked_on, 0, inserted)), 0) AS exposed_rows")
+    return periods.join(inserted, ["side", "participant"], "left").groupBy(*periods.columns).agg(exposed)
+
+
+def _accepted_fetches(sheet_rows: DataFrame) -> DataFrame:
+    """The accepted fetches of both access lists, numbered, with where each one has the id and the address."""
+    fetches, records = sheets.list_fetches(sheet_rows, [layout.sheet for layout in _ACCESS_LISTS.values()]), []
+    for side, layout in _ACCESS_LISTS.items():
+        accepted = [fetch for fetch in fetches if fetch.sheet == layout.sheet and fetch.outcome == sheets.LOADED]
+        for number, (fetch, following) in enumerate(pairwise([*accepted, None])):
+            places = map(layout.positions(fetch.header).get, (layout.columns[0], "email_address"))
+            values = side, fetch.sheet, fetch.fetched_on, number, following and following.fetched_on, *places
+            records.append(dict(zip(_ACCEPTED_FETCH.names, values)))
+    return from_records(sheet_rows.sparkSession, records, _ACCEPTED_FETCH)

@@ -5,11 +5,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderloom.days import DayRange
+from orderloom.days import ONE_DAY, DayRange
 from orderloom.functions import tallies
 from orderloom.functions.keys import provider_key
-from orderloom.functions.statuses import CANCELLED
+from orderloom.functions.statuses import CANCELLED, DELIVERED, IN_PROCESS
 from orderloom.functions.times import week_start
+from orderloom.sources.scratch import materialize
 
 _CUBE_DIMENSIONS = ("week_start", "seller_np", "buyer_np", "category")
 
@@ -18,19 +19,19 @@ def measures_cube(facts: DataFrame) -> DataFrame:
     """The main measures for all sixteen subsets of week, seller, buyer and category.
 
     `rolled_up` adds 8, 4, 2 and 1 for the dimensions left out, which tells a total from a real null. A cube copies
-    its input sixteen times, and again for each distinct count. So the facts are first reduced to one row per cell,
-    which serves all measures but one, and to one row per cell and store for counting the stores.
+    its input sixteen times, and again for each distinct count. So the facts are read once and reduced to one row per
+    cell and store, for counting the stores. All other measures need only one row per cell.
     """
     weekly = facts.withColumn("week_start", week_start("order_date"))
-    cells = weekly.groupBy(*_CUBE_DIMENSIONS).agg(
-        *tallies.totals("confirmed", "delivered", "cancelled"),
-        F.sum("avg_delivery_mins").alias("minutes"),
-        F.count("avg_delivery_mins").alias("timed"),
-        F.col("buyer_np").alias("buyer"),
+    stores = materialize(
+        weekly.groupBy(*_CUBE_DIMENSIONS, "provider_key").agg(
+            *tallies.totals("confirmed", "delivered", "cancelled"),
+            F.sum("avg_delivery_mins").alias("minutes"),
+            F.count("avg_delivery_mins").alias("timed"),
+        )
     )
-    stores = weekly.select(*_CUBE_DIMENSIONS, "provider_key").distinct()
-
     additive = ("confirmed", "delivered", "cancelled", "minutes", "timed")
+    cells = stores.groupBy(*_CUBE_DIMENSIONS).agg(*tallies.totals(*additive), F.col("buyer_np").alias("buyer"))
     rolled_up = F.grouping_id().cast("int").alias("rolled_up")
     sums = cells.cube(*_CUBE_DIMENSIONS).agg(
         rolled_up, *tallies.totals(*additive), F.count_distinct("buyer").alias("buyers")
@@ -74,6 +75,36 @@ def daily_trend(orders: DataFrame, days: DayRange) -> DataFrame:
     ).where(F.col("order_date") >= days.first)
 
 
+def backlog_history(orders: DataFrame, days: DayRange) -> DataFrame:
+    """For every seller and each of `days`: the orders opened and closed, and those open and overdue at its end.
+
+    An order is not repeated for each day that it stays open. It counts on the day it opens, falls due and closes, and
+    the backlog is a running sum over one row per seller and day. All earlier days are folded into the eve of the range.
+    """
+    status, opened_on = F.col("order_status"), F.to_date("created_at")
+    known = orders.where(F.isnotnull("created_at") & status.isin(DELIVERED, CANCELLED, IN_PROCESS))
+    closed_on = F.when(status != IN_PROCESS, F.greatest(opened_on, F.to_date("updated_at")))
+    due_on = F.when(F.isnotnull("promised_at"), F.greatest(opened_on, F.to_date("promised_at")))
+    met_on = F.when(F.isnotnull(due_on) & F.isnotnull(closed_on), F.greatest(due_on, closed_on))
+    moments = {"opened": opened_on, "closed": closed_on, "due": due_on, "met": met_on}
+    events = F.array(*(F.struct(F.lit(name).alias("event"), on.alias("on")) for name, on in moments.items()))
+
+    eve = days.first - ONE_DAY
+    # An event that lies beyond the range, or never happens, keeps its seller on the list but falls on no day.
+    day = F.when(F.col("on") <= days.last, F.greatest("on", F.lit(eve))).alias("day")
+    counts = (tallies.orders(f"event = '{name}'").alias(name) for name in moments)
+    daily = known.select("seller_np", "no_key", F.inline(events)).groupBy("seller_np", day).agg(*counts)
+    in_period = F.when(F.isnotnull("day"), F.struct("day", F.struct(*moments)))
+    series = daily.groupBy("seller_np").agg(F.map_from_entries(F.collect_list(in_period)).alias("events_on"))
+    calendar = F.explode(F.sequence(F.lit(eve), F.lit(days.last))).alias("report_day")
+    of_day = (f"coalesce(try_element_at(events_on, report_day).{name}, 0) AS {name}" for name in moments)
+    filled = series.select("*", calendar).selectExpr("report_day", "seller_np", *of_day)
+    so_far = Window.partitionBy("seller_np").orderBy("report_day")
+    standing = {"backlog": F.sum(F.expr("opened - closed")), "overdue": F.sum(F.expr("due - met"))}
+    running = filled.withColumns({name: total.over(so_far) for name, total in standing.items()})
+    return running.where(F.col("report_day") > eve).drop("due", "met")
+
+
 def top_providers(orders: DataFrame, places: int = 10, buckets: int = 1024) -> DataFrame:
     """The largest stores of each category, with their share of its orders and their cancellation rate.
 

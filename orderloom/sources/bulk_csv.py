@@ -1,5 +1,7 @@
 """Headerless CSV files in the dialect that databases bulk-load: doubled quotes, and an empty field for null."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -18,13 +20,14 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str, rows_per_file: int = 500_000) -> None:
-    """Write `rows` to a new folder. Empty text is written like null.
+def write_csv(rows: DataFrame, folder: str, rows_per_file: int = 500_000, by: Sequence[str] = ()) -> None:
+    """Write `rows` to a new folder, in subfolders `by` some columns. Empty text is written like null.
 
     Files with quoted line breaks cannot be split, so `rows_per_file` also bounds the work of a task that reads one.
     """
     # Readers drop a byte order mark that opens a file. As the comment character, it gets a field that it opens quoted.
-    rows.write.options(**_DIALECT, emptyValue="", comment="\ufeff", maxRecordsPerFile=rows_per_file).csv(folder)
+    writer = rows.write.options(**_DIALECT, emptyValue="", comment="\ufeff", maxRecordsPerFile=rows_per_file)
+    writer.partitionBy(*by).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

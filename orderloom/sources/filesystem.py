@@ -29,6 +29,23 @@ class FileSystem:
         names = (status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def files_below(self, folder: str) -> list[str]:
+        """The paths, from `folder` on, of the files in it and in its subfolders."""
+        found = []
+        for name in self.names_in(folder):
+            path = f"{folder}/{name}"
+            found += [name] if self.is_file(path) else [f"{name}/{file}" for file in self.files_below(path)]
+        return found
+
+    def qualified(self, path: str) -> str:
+        """The path as Spark's readers report it."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
+    def put_in_place(self, draft: str, path: str) -> None:
+        """Give a finished file or folder its name, but never that of another."""
+        if self.exists(path) or not self._hadoop.rename(self._path(draft), self._path(path)):
+            raise FileExistsError(path)
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Make a new folder in `parent`, and remove that folder again afterwards."""
@@ -55,11 +72,10 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Make a file that appears whole or not at all, and never in place of another."""
-        draft = self._path(f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-        stream = self._hadoop.create(draft, False)
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        stream = self._hadoop.create(self._path(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
-            raise FileExistsError(path)
+        self.put_in_place(draft, path)

@@ -1,94 +1,168 @@
 """Downloaded spreadsheets and workbooks as the numbered rows that the lookup and catalogue jobs read.
 
-These formats cannot be split, so each file is decoded by one task; a spreadsheet's own size limit bounds that work.
+A download is a CSV, JSON or XLSX file. The JSON form is what spreadsheet services return: an object with the `values`
+of one tab, or with `valueRanges`, a list of such objects that each name their tab in `range`. None of these formats
+can be split, so one task reads each file; a spreadsheet's own size limit bounds that work.
 """
 
-import csv
-import io
-import json
-import zipfile
-from collections.abc import Iterator
-from xml.etree import ElementTree
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
-_FETCH_PATH = r"([^/]+)/([0-9]{4}-[0-9]{2}-[0-9]{2})\.[a-z]+$"
+from orderloom import schemas
+from orderloom.schemas import INT, LONG, TEXT, schema
+from orderloom.sources import xlsx
+from orderloom.sources.filesystem import FileSystem
+from orderloom.sources.records import from_records
+from orderloom.sources.scratch import materialize
+
+_FORMATS = (".csv", ".json", ".xlsx")
+_DATED = re.compile(r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.[a-z]+")
+_AREA = re.compile(r"(?:(.*)!)?([A-Z]{1,3})([1-9][0-9]*)?:([A-Z]{1,3})([1-9][0-9]*)?")
+_CSV_FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+'
+_CSV_RECORD = rf"(?!\z)({_CSV_FIELD}(?:,{_CSV_FIELD})*+)(?:\r\n?|\n|\z)"
+_JSON_TAB = "range string, values array<array<string>>"
+_REQUEST = schema(file=TEXT, request=TEXT, tab=TEXT, first_column=INT, last_column=INT, first_row=LONG, last_row=LONG)
+
+
+@dataclass(frozen=True)
+class CellRange:
+    """A rectangle of cells on a `tab`, or on the first tab. Without a `last_row` it goes on to the end."""
+
+    tab: str | None = None
+    first_column: int = 1
+    last_column: int = 26
+    first_row: int = 1
+    last_row: int | None = None
+
+    @classmethod
+    def parse(cls, text: str) -> "CellRange":
+        """From a tab's name, which stands for its columns A to Z, or from 'B:D', 'B2:D9' or 'name!B:D'."""
+        if not (area := _AREA.fullmatch(text)):
+            return cls(text)
+        tab, left, top, right, bottom = area.groups()
+        columns = (reduce(lambda number, letter: 26 * number + ord(letter) - 64, side, 0) for side in (left, right))
+        if tab and (in_quotes := re.fullmatch("'(.*)'", tab)):
+            tab = in_quotes[1].replace("''", "'")
+        return cls(tab, *sorted(columns), int(top or 1), int(bottom) if bottom else None)
+
+
+def read_cells(spark: SparkSession, folder: str, requests: Sequence[str]) -> DataFrame:
+    """For each download in a folder and each requested range: its non-empty cells, numbered within the range.
+
+    A request that finds no such tab, or nothing below its first row, gets one row with the `outcome` 'failed'.
+    """
+    ranges = {request: CellRange.parse(request) for request in requests}
+    wanted = [(file, *request) for file in _downloads(spark, folder) for request in ranges.items()]
+    cells = _read(spark, folder, wanted).select("*", F.posexplode("cells").alias("place", "cell")).where("cell != ''")
+    with_data = cells.where("row_no > 1").select("file", "request").distinct()
+    found = cells.join(with_data, ["file", "request"], "semi").withColumn("outcome", F.lit("read"))
+    failed = _requests(spark, wanted).join(with_data, ["file", "request"], "anti")
+    return found.unionByName(failed.withColumn("outcome", F.lit("failed")), allowMissingColumns=True).select(
+        F.regexp_replace("file", r"\.[a-z]+$", "").alias("download"),
+        "request",
+        "outcome",
+        "row_no",
+        (F.col("place") + 1).alias("column_no"),
+        "cell",
+    )
 
 
-def read_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Files named `<sheet>/<yyyy-mm-dd>.csv`, `.xlsx` or `.json`, in the shape of the `sheet_rows` data set.
+def read_sheet_rows(spark: SparkSession, folder: str, sheets: Mapping[str, str | None]) -> DataFrame:
+    """The downloads of `sheets`, each given with its range or None, in the shape of the `sheet_rows` data set.
 
-    The JSON form is an object whose `values` are the rows, as spreadsheet services return it.
+    A file `<sheet>/<yyyy-mm-dd>.<format>` is a fetch of that sheet, by default from its first tab. A file named by its
+    day alone is a fetch of all sheets, by default from the tabs of their names. Every file counts as a fetch: one that
+    is empty, unreadable or lacks the tab has no data rows, so that its load is refused.
     """
-    return _numbered_rows(spark, folder, None).select(
-        F.regexp_extract("path", _FETCH_PATH, 1).alias("sheet"),
-        F.regexp_extract("path", _FETCH_PATH, 2).cast("date").alias("fetched_on"),
-        "row_no",
-        "cells",
-    )
+    wanted = []
+    for file in _downloads(spark, folder):
+        owner, _, name = file.rpartition("/")
+        for sheet, request in sheets.items():
+            if _DATED.fullmatch(name) and owner in ("", sheet):
+                usual = CellRange(tab=None if owner else sheet)
+                wanted.append((file, sheet, CellRange.parse(request) if request else usual))
+    fetch = ["file", "request"]
+    rows = _read(spark, folder, wanted)
+    ends = rows.where("size(cells) > 0").groupBy(*fetch).agg(F.max("row_no").alias("last_row"))
+    filled = rows.join(ends, fetch).where("row_no <= last_row")
+    blank = _requests(spark, wanted).join(ends, fetch, "anti").withColumns({"row_no": F.lit(1), "cells": F.array()})
+    fetches = filled.unionByName(blank.select(*filled.columns))
+    fetched_on = F.regexp_extract("file", _DATED.pattern, 1).cast("date")
+    return fetches.withColumns({"sheet": F.col("request"), "fetched_on": fetched_on}).to(schemas.SHEET_ROWS)
 
 
 def read_measure_lines(spark: SparkSession, folder: str, worksheet: str | None = None) -> DataFrame:
     """Workbooks whose first three columns are table, measure and formula, in the shape of `measure_lines`.
 
-    The rows come from the named worksheet, or else the first. A workbook's id is a hash of its path.
+    The rows come from the named worksheet, or else the first. A workbook's id is a hash of its name within the folder.
+    One that yields no row is an error, since its measures would vanish from the catalogue unnoticed.
     """
-    return _numbered_rows(spark, folder, worksheet).select(
-        F.xxhash64("path").alias("workbook_id"),
-        "row_no",
-        *(F.get("cells", place).alias(name) for place, name in enumerate(("table_name", "measure_name", "formula"))),
+    files = _downloads(spark, folder)
+    tabs = (None if file.endswith(".csv") else worksheet for file in files)
+    rows = _read(spark, folder, [(file, "", CellRange(tab, last_column=3)) for file, tab in zip(files, tabs)])
+    if unread := set(files) - {file for (file,) in rows.select("file").distinct().collect()}:
+        raise ValueError(f"these workbooks are empty, unreadable or lack the worksheet: {sorted(unread)}")
+    cells = (F.get("cells", place).alias(name) for place, name in enumerate(("table_name", "measure_name", "formula")))
+    return rows.select(F.xxhash64("file").alias("workbook_id"), "row_no", *cells)
+
+
+def _downloads(spark: SparkSession, folder: str) -> list[str]:
+    """Spark's readers pass over empty files, so the folder is listed apart from them."""
+    return [file for file in FileSystem(spark, folder).files_below(folder) if file.endswith(_FORMATS)]
+
+
+def _requests(spark: SparkSession, wanted: Sequence[tuple[str, str, CellRange]]) -> DataFrame:
+    records = ({"file": file, "request": request, **asdict(cells)} for file, request, cells in wanted)
+    return from_records(spark, records, _REQUEST)
+
+
+def _read(spark: SparkSession, folder: str, wanted: Sequence[tuple[str, str, CellRange]]) -> DataFrame:
+    """`(file, request, row_no, cells)` within each wanted range, without the empty cells at the end of a row."""
+    widest = max((cells.last_column for *_, cells in wanted), default=1)
+    decoders = {".csv": partial(_csv_rows, columns=widest), ".json": _json_rows, ".xlsx": xlsx.workbook_rows}
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    name = F.substring("path", len(FileSystem(spark, folder).qualified(folder)) + 2, 1 << 16)
+    files = files.select(name.alias("file"), "content")
+    needed = [suffix for suffix in _FORMATS if any(file.endswith(suffix) for file, *_ in wanted)] or [".json"]
+    tabs = reduce(DataFrame.union, (decoders[each](files.where(F.col("file").endswith(each))) for each in needed))
+
+    rows = tabs.withColumnRenamed("tab", "own_tab").join(_requests(spark, wanted), "file")
+    on_tab = rows.where("if(tab IS NULL, tab_no = 1, tab = own_tab)")
+    in_range = on_tab.where("row_no BETWEEN first_row AND nvl(last_row, row_no)")
+    cut = in_range.withColumn("cells", F.expr("slice(cells, first_column, last_column - first_column + 1)"))
+    length = "nvl(array_max(transform(cells, (cell, place) -> if(cell != '', place + 1, 0))), 0)"
+    columns = "file", "request", "row_no - first_row + 1 AS row_no", f"slice(cells, 1, {length}) AS cells"
+    return materialize(cut.selectExpr(*columns))
+
+
+def _content_as_text() -> Column:
+    """Without a byte order mark. Null if it is not UTF-8."""
+    return F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), "^﻿", "")
+
+
+def _csv_rows(files: DataFrame, columns: int) -> DataFrame:
+    """Spark's CSV source skips blank lines, which are rows too. So records are split off first, and then parsed."""
+    records = F.regexp_extract_all(_content_as_text(), F.lit(_CSV_RECORD))
+    names = [f"cell_{place}" for place in range(columns)]
+    fields = F.from_csv("record", ", ".join(f"{name} string" for name in names), {"escape": '"', "lineSep": "\n"})
+    parsed = files.select("file", F.posexplode(records).alias("place", "record")).withColumn("fields", fields)
+    cells = ", ".join(f"nvl(fields.{name}, '')" for name in names)
+    return parsed.selectExpr("file", "1 AS tab_no", "'' AS tab", "place + 1L AS row_no", f"array({cells}) AS cells")
+
+
+def _json_rows(files: DataFrame) -> DataFrame:
+    shape = f"{_JSON_TAB}, valueRanges array<struct<{_JSON_TAB}>>, _corrupt_record string"
+    parsed = files.select("file", F.inline(F.array(F.from_json(_content_as_text(), shape))))
+    tabs = parsed.where("_corrupt_record IS NULL").selectExpr(
+        "file", "posexplode(nvl(valueRanges, array(struct(range, values)))) AS (tab_place, held)"
+    )
+    named = F.regexp_replace("held.range", "![A-Z0-9:]+$", "")
+    tab = F.when(named.rlike("^'.*'$"), F.regexp_replace(named, "^'|'$|'(')", "$1")).otherwise(named)
+    return tabs.select("file", "tab_place", tab.alias("tab"), F.posexplode("held.values")).selectExpr(
+        "file", "tab_place + 1 AS tab_no", "tab", "pos + 1L AS row_no", "nvl(col, array()) AS cells"
     )
-
-
-def _numbered_rows(spark: SparkSession, folder: str, worksheet: str | None) -> DataFrame:
-    class FileRows:
-        def eval(self, path: str, content: bytes) -> Iterator[tuple[int, list[str]]]:
-            for row_no, cells in _decode(path, bytes(content), worksheet):
-                while cells and cells[-1] == "":
-                    cells.pop()
-                yield row_no, cells
-
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter="*.{csv,json,xlsx}")
-    file_rows = F.udtf(FileRows, returnType="row_no bigint, cells array<string>")
-    return files.lateralJoin(file_rows(F.col("path").outer(), F.col("content").outer())).drop("content")
-
-
-def _decode(path: str, content: bytes, worksheet: str | None) -> Iterator[tuple[int, list[str]]]:
-    if path.endswith(".xlsx"):
-        return _worksheet_rows(zipfile.ZipFile(io.BytesIO(content)), worksheet)
-    if path.endswith(".json"):
-        return enumerate(([str(cell) for cell in row] for row in json.loads(content).get("values", [])), start=1)
-    return enumerate(csv.reader(io.StringIO(content.decode("utf-8-sig"), newline="")), start=1)
-
-
-def _worksheet_rows(workbook: zipfile.ZipFile, worksheet: str | None) -> Iterator[tuple[int, list[str]]]:
-    """Cells come as they are stored: text as typed, numbers and dates without their display format."""
-
-    def elements(part: str, tag: str) -> list[ElementTree.Element]:
-        present = part in workbook.namelist()
-        return ElementTree.fromstring(workbook.read(part)).findall(f".//{{*}}{tag}") if present else []
-
-    def text_of(element: ElementTree.Element) -> str:
-        return "".join(run.text or "" for run in element.iterfind(".//{*}t"))
-
-    targets = {link.get("Id"): link.get("Target") for link in elements("xl/_rels/workbook.xml.rels", "Relationship")}
-    sheets = [sheet for sheet in elements("xl/workbook.xml", "sheet") if worksheet in (None, sheet.get("name"))]
-    if not sheets:
-        raise ValueError(f"the workbook has no worksheet named {worksheet!r}")
-    shared_texts = [text_of(item) for item in elements("xl/sharedStrings.xml", "si")]
-
-    for row in elements("xl/" + targets[sheets[0].get(_RELATION_ID)].removeprefix("/xl/"), "row"):
-        cells = []
-        for cell in row.iterfind("{*}c"):
-            value = cell.findtext("{*}v") or text_of(cell)
-            cells += [""] * (_column_number(cell.get("r")) - 1 - len(cells))
-            cells.append(shared_texts[int(value)] if cell.get("t") == "s" else value)
-        yield int(row.get("r")), cells
-
-
-def _column_number(cell_name: str) -> int:
-    """1 for 'A7', 28 for 'AB7'."""
-    letters = reversed(cell_name.rstrip("0123456789"))
-    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(letters))

@@ -3,31 +3,37 @@
 Overwriting a Parquet folder deletes the old rows before the new ones are safe. A table is therefore changed by
 letting Spark write into a fresh folder and then publishing a small numbered file that lists the folders to read::
 
-    order_level/write=3f2a/order_week=2025-09-22/*.parquet
-    order_level/write=9c1d/order_week=2025-09-29/*.parquet
+    order_level/write=1-3f2a/order_date=2025-09-28/*.parquet
+    order_level/write=2-9c1d/order_date=2025-09-29/*.parquet
     order_level/_versions/0000000002.json
 
 A run that fails publishes nothing, readers never see half a load, and partitions that a load does not touch are
-not copied. Nothing is deleted here; `Table.superseded_folders` tells a retention policy what it may remove.
+not copied. Nothing is deleted here; `Table.superseded_folders` tells a retention policy what it may remove. As the
+folder also holds replaced rows, other users query a table by its name in the catalog: see `Table.publish_in`.
 """
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from orderloom.schemas import DATE, LONG, TEXT, schema
+from orderloom.sources import catalog
 from orderloom.sources.filesystem import FileSystem
 
+log = logging.getLogger(__name__)
+
 FINGERPRINT = "fingerprint"
 
 _WRITE_COLUMN = "write"
+_FAILED = "_FAILED"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -105,7 +111,6 @@ class Table:
         self.path = path
         self.spec = spec
         self._files = FileSystem(spark, path)
-        self._view = f"{spec.name}_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
 
     def exists(self) -> bool:
         return self._is_published(1)
@@ -135,10 +140,11 @@ class Table:
         reader = self.spark.read.schema(schema(stored, **{_WRITE_COLUMN: TEXT})).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in version.folders)).drop(_WRITE_COLUMN)
 
-    def live_view(self) -> str:
-        """The name of a temporary view that follows every change this session makes to the table."""
-        self.scan(self.current()).createOrReplaceTempView(self._view)
-        return self._view
+    def publish_in(self, database: str) -> None:
+        """Name the table in a database of the catalog. From then on, whoever changes the table moves the name along."""
+        catalog.create_view(self.spark, database, self.spec.name, self._as_sql(self.current()), self.path)
+        if not self._files.exists(marker := f"{self.path}/_databases/in-{database}"):
+            self._files.create_text(marker, "")
 
     def create_if_absent(self) -> None:
         if not self.exists():
@@ -154,51 +160,82 @@ class Table:
         return self.replace_partitions(rows, [], Version(base.number, columns, notes=base.notes), notes)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable, base: Version, notes: Mapping | None = None
+        self,
+        rows: DataFrame,
+        partitions: Iterable,
+        base: Version,
+        notes: Mapping | None = None,
+        carried: DataFrame | None = None,
     ) -> Version:
         """Drop `partitions` from `base` and add `rows`, which may belong to any partition, as one change.
 
+        `carried` rows are added too. They come straight from the table's own files, and so need no shuffle.
         Fails if the table has moved on from `base`, the version that `rows` were computed from.
         """
-        dropped = set(base.only(partitions).folders)
-        added = self._write(rows, base.schema)
-        folders = [folder for folder in base.folders if folder not in dropped] + added
-        return self._publish(Version(base.number + 1, base.columns, folders, added, {**base.notes, **(notes or {})}))
-
-    def compact(self, max_folders: int = 16) -> None:
-        """Rewrite each partition that appends have spread over more than `max_folders` folders."""
+        number, dropped = base.number + 1, set(base.only(partitions).folders)
+        laid_out, folder = self._laid_out(rows, base.schema, carried), f"{_WRITE_COLUMN}={number}-{uuid.uuid4().hex}"
+        try:
+            added = self._write(laid_out, folder)
+        except Exception:
+            self._files.create_text(f"{self.path}/{folder}/{_FAILED}", "")
+            raise
+        folders = [kept for kept in base.folders if kept not in dropped] + added
+        return self._publish(Version(number, base.columns, folders, added, {**base.notes, **(notes or {})}))
+
+    def compact(self, max_folders: int = 16, after: int = 0) -> None:
+        """Merge the folders of each partition that has gained more than `max_folders` of them `after` some version."""
         base = self.current()
-        spread = Counter(_partition_of(folder) for folder in base.folders)
-        crowded = [partition for partition, folders in spread.items() if folders > max_folders]
-        if crowded:
-            self.replace_partitions(self.read(base.only(crowded)), crowded, base)
+        settled = set(self._load(after).folders if after else [])
+        recent = replace(base, folders=[folder for folder in base.folders if folder not in settled])
+        spread = Counter(_partition_of(folder) for folder in recent.folders)
+        crowded = recent.only(partition for partition, folders in spread.items() if folders > max_folders)
+        if crowded.folders:
+            others = sorted(set(base.folders) - set(crowded.folders))
+            self.replace_partitions(self.read(crowded), [], replace(base, folders=others))
 
     def superseded_folders(self, keep_versions: int = 2) -> list[str]:
-        """Folders that were once published and that none of the latest `keep_versions` versions reads."""
+        """Folders that none of the latest `keep_versions` versions reads, and that no running write can publish.
+
+        These include the folder of a write that failed, and that of one which was killed, once the table has moved on.
+        """
         if keep_versions < 1:
             raise ValueError("the current version has to be kept")
         versions = [self._load(number) for number in range(1, self.current().number + 1)]
         in_use = {folder for version in versions[-keep_versions:] for folder in version.folders}
         published = {folder for version in versions for folder in version.added}
-        return [f"{self.path}/{folder}" for folder in sorted(published - in_use)]
-
-    def _write(self, rows: DataFrame, columns: StructType) -> list[str]:
+        writes = {name for name in self._files.names_in(self.path) if name.startswith(f"{_WRITE_COLUMN}=")}
+        taken = {f"{_WRITE_COLUMN}={version.number}" for version in versions}
+        abandoned = {
+            write
+            for write in writes - {folder.partition("/")[0] for folder in published}
+            if write.partition("-")[0] in taken or self._files.exists(f"{self.path}/{write}/{_FAILED}")
+        }
+        return [f"{self.path}/{folder}" for folder in sorted(published - in_use | abandoned)]
+
+    def _laid_out(self, rows: DataFrame, columns: StructType, carried: DataFrame | None) -> DataFrame:
+        """The rows with their derived columns, dealt to tasks so that each partition gets few files."""
         expected = {(column.name, column.dataType.simpleString()) for column in columns}
         if misfits := expected ^ set(rows.dtypes):
             raise ValueError(f"the rows and table {self.spec.name} differ in these columns: {sorted(misfits)}")
-        folder = f"{_WRITE_COLUMN}={uuid.uuid4().hex}"
-        target, partitioning = f"{self.path}/{folder}", self.spec.partitioning
+        rows, partitioning = self._with_derived(rows), self.spec.partitioning
+        if partitioning and not partitioning.arrive_grouped:
+            # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", partitioning.column)
+        return rows if carried is None else rows.unionByName(self._with_derived(carried))
+
+    def _with_derived(self, rows: DataFrame) -> DataFrame:
         if self.spec.fingerprint:
             rows = rows.withColumn(FINGERPRINT, F.expr(self.spec.fingerprint))
-        if not partitioning:
+        if (partitioning := self.spec.partitioning) and partitioning.rule:
+            rows = rows.withColumn(partitioning.column, F.expr(partitioning.rule))
+        return rows
+
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        target = f"{self.path}/{folder}"
+        if not self.spec.partitioning:
             rows.write.parquet(target)
             return [folder]
-        if partitioning.rule:
-            rows = rows.withColumn(partitioning.column, F.expr(partitioning.rule))
-        if not partitioning.arrive_grouped:
-            # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", partitioning.column)
-        rows.write.partitionBy(partitioning.column).parquet(target)
+        rows.write.partitionBy(self.spec.partitioning.column).parquet(target)
         return [f"{folder}/{name}" for name in self._files.names_in(target)]
 
     def _publish(self, version: Version) -> Version:
@@ -206,10 +243,18 @@ class Table:
             self._files.create_text(self._version_file(version.number), json.dumps(asdict(version)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"another run changed table {self.spec.name} first") from error
-        if self.spark.catalog.tableExists(self._view):
-            self.live_view()
+        try:
+            for marker in self._files.names_in(f"{self.path}/_databases"):
+                database = marker.removeprefix("in-")
+                catalog.repoint_view(self.spark, database, self.spec.name, self._as_sql(version), self.path)
+        except Exception:
+            # The change stands. Reporting it as failed would have the caller apply it a second time.
+            log.exception("the catalog still shows an earlier version of table %s", self.spec.name)
         return version
 
+    def _as_sql(self, version: Version) -> str:
+        return catalog.select_from_folders(self.path, version.folders, version.schema)
+
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"
 

@@ -3,7 +3,10 @@
 Merging each batch into the table would not give that result: a late item changes the rollup of its day, and can even
 take back a key that an earlier batch wrote. So the items are kept, and so are the rows that the table held for an
 order or shipment before the stream first touched it. Each batch runs the batch merge again over just the orders or
-shipments that it touches. From its first touch on, the stream owns their rows.
+shipments for which it brings a new item. Both side tables lie in buckets that a batch names from its own keys.
+
+Other jobs may change the table too. Stored rows do not say how recent they are, so the stream cannot weigh its items
+against such a change. It stops rather than overwrite one, unless it is told to `overrule` the other jobs.
 """
 
 from collections.abc import Callable
@@ -18,14 +21,21 @@ from orderloom import tables
 from orderloom.days import parse_day
 from orderloom.functions.categories import DEFAULT_RULES, CategoryRules
 from orderloom.functions.keys import ORDER_HASH_SQL
-from orderloom.jobs.incremental import part_holding
+from orderloom.jobs.incremental import BY_FINGERPRINT, part_holding
 from orderloom.operators import logistics, merge, order_items, order_rollup
 from orderloom.operators.joins import join_summary
 from orderloom.sources.scratch import temporary_scratch
-from orderloom.sources.table import FINGERPRINT, Partitioning, Table, TableSpec
+from orderloom.sources.table import FINGERPRINT, Table, TableSpec
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming import runner
 
+_VERSION_NOTE = "streamed_version"
+_SHARED_NOTE = "changed_beside_the_stream"
+
+
+class ForeignChangeError(RuntimeError):
+    """New items concern rows that another job has changed since the stream wrote them."""
+
 
 def start_order_load(
     warehouse: Warehouse,
@@ -33,6 +43,7 @@ def start_order_load(
     run_date: str | date | None = None,
     rules: CategoryRules = DEFAULT_RULES,
     every: str | None = None,
+    overrule: bool = False,
 ) -> StreamingQuery:
     """Keep the order table current. New rows are dated `run_date`, or else the day their order first arrived."""
     fixed_date = parse_day(run_date) if run_date else None
@@ -48,13 +59,16 @@ def start_order_load(
         return merge.upsert_orders(originals, staged, run_date=F.col("arrived_on"))
 
     items = order_items.clean(feed, rules).dropna(subset=["network_order_id", "network_transaction_id"])
-    return _Load(warehouse, tables.ORDER_LEVEL, stage, upsert).start(items, every)
+    return _Load(warehouse, tables.ORDER_LEVEL, stage, upsert, overrule).start(items, every)
 
 
-def start_logistics_load(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_logistics_load(
+    warehouse: Warehouse, feed: DataFrame, every: str | None = None, overrule: bool = False
+) -> StreamingQuery:
     """Keep the shipment master current."""
     items = logistics.clean(feed).dropna(subset="row_updated")
-    return _Load(warehouse, tables.LOGISTICS_MASTER, logistics.stage, merge.replace_shipments).start(items, every)
+    load = _Load(warehouse, tables.LOGISTICS_MASTER, logistics.stage, merge.replace_shipments, overrule)
+    return load.start(items, every)
 
 
 @dataclass(frozen=True)
@@ -69,29 +83,55 @@ class _Load:
     target: TableSpec
     stage: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame, DataFrame], DataFrame]
+    overrule: bool
 
     def start(self, items: DataFrame, every: str | None) -> StreamingQuery:
         return runner.start(self.warehouse, self.target.name, items, self._apply, every)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        target = self.warehouse.table(self.target)
+        if runner.has_applied(target.current(), batch_id):
+            return
         stamped = batch.withColumns({"batch_id": F.lit(batch_id).cast("long"), "arrived_on": F.lit(date.today())})
-        by_arrival = Partitioning("arrived_on", arrive_grouped=True)
-        received = self._side_table("items", schema=stamped.schema.toNullable(), partitioning=by_arrival)
+        received = self._side_table("items", schema=stamped.schema.toNullable())
         originals = self._side_table("originals")
+        is_repeat = runner.has_applied(originals.current(), batch_id)
         arrived = received.scan(runner.append_once(received, stamped, batch_id).only_added())
 
         with temporary_scratch(self.warehouse.spark) as scratch:
-            touched = scratch.store(arrived.select(FINGERPRINT).distinct())
-            history = part_holding(received, touched)
-            stored = part_holding(self.warehouse.table(self.target), touched)
-
-            seen_before = history.scan().where(F.col("batch_id") < batch_id).select(FINGERPRINT).distinct()
-            newcomers = touched.join(seen_before, FINGERPRINT, "left_anti")
-            runner.append_once(originals, stored.rows_among(newcomers), batch_id)
-
-            staged = scratch.store(self.stage(history.rows_among(touched)))
-            rebuilt = self.merge(part_holding(originals, touched).rows_among(touched), staged)
-            stored.replace_with(stored.rows_outside(touched).unionByName(rebuilt))
+            history = scratch.store(part_holding(received, arrived.select(FINGERPRINT).distinct()).candidates())
+            subjects = scratch.store(self._with_new_items(history, batch_id))
+            touched, items = subjects.select(FINGERPRINT), self._among(history, subjects)
+            stored = part_holding(target, touched)
+            runner.append_once(originals, self._among(stored.candidates(), subjects.where("is_new")), batch_id)
+            untouched = part_holding(originals, touched).candidates()
+
+            number, notes = stored.base.number, stored.base.notes
+            is_shared = notes.get(_SHARED_NOTE, False) or notes.get(_VERSION_NOTE, number) != number
+            if (is_shared or is_repeat) and not self.overrule:
+                staged_before = scratch.store(self.stage(items.where(F.col("batch_id") < batch_id)))
+                self._expect_same(stored.candidates(), self.merge(untouched, staged_before))
+            notes = {**runner.applied(batch_id), _VERSION_NOTE: number + 1, _SHARED_NOTE: is_shared}
+            stored.replace_candidates(self.merge(untouched, scratch.store(self.stage(items))), notes)
+
+    def _with_new_items(self, history: DataFrame, batch_id: int) -> DataFrame:
+        """The subjects for which this batch brings more than copies, and whether each `is_new` to the stream."""
+        subject = F.expr(self.target.fingerprint).alias(FINGERPRINT)
+        records = history.groupBy(subject, "record_id").agg((F.min("batch_id") == batch_id).alias("is_new"))
+        newness = F.some("is_new").alias("has_new"), F.every("is_new").alias("is_new")
+        return records.groupBy(FINGERPRINT).agg(*newness).where("has_new")
+
+    def _among(self, rows: DataFrame, subjects: DataFrame) -> DataFrame:
+        return rows.join(subjects, F.expr(self.target.fingerprint) == F.col(FINGERPRINT), "left_semi")
+
+    def _expect_same(self, stored: DataFrame, written: DataFrame) -> None:
+        signed = stored.withColumn("sign", F.lit(1)).unionByName(written.withColumn("sign", F.lit(-1)))
+        if changed := signed.groupBy(*stored.columns).agg(F.sum("sign").alias("sign")).where("sign != 0").first():
+            raise ForeignChangeError(
+                f"another job has changed rows of {self.target.name} that new items would overwrite, such as "
+                f"{changed.asDict()}; start the stream with 'overrule' to let its items win"
+            )
 
     def _side_table(self, suffix: str, **differences) -> Table:
-        return self.warehouse.table(replace(self.target, name=f"{self.target.name}_{suffix}", **differences))
+        name = f"{self.target.name}_{suffix}"
+        return self.warehouse.table(replace(self.target, name=name, partitioning=BY_FINGERPRINT, **differences))

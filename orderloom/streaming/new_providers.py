@@ -7,13 +7,19 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom import tables
 from orderloom.functions.keys import provider_key
 from orderloom.functions.text import has_text
+from orderloom.jobs.incremental import BY_FINGERPRINT, fingerprints_of, part_holding
 from orderloom.operators import merge, order_items
 from orderloom.schemas import LONG, TEXT, TIME, schema
 from orderloom.sources.table import TableSpec
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming import runner
 
-NEW_PROVIDERS = TableSpec("new_providers", schema(provider_key=TEXT, first_seen_at=TIME, first_record_id=LONG))
+NEW_PROVIDERS = TableSpec(
+    "new_providers",
+    schema(provider_key=TEXT, first_seen_at=TIME, first_record_id=LONG),
+    BY_FINGERPRINT,
+    "xxhash64(provider_key)",
+)
 
 
 def start(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -25,11 +31,12 @@ def start(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> St
 
     def update(sightings: DataFrame) -> None:
         dimension.compact()
-        earlier, listed = found.read(), dimension.current()
+        part, listed = part_holding(found, fingerprints_of(sightings, found)), dimension.current()
+        earlier = part.candidates()
         known_from_elsewhere = dimension.read(listed).distinct().join(earlier, "provider_key", "left_anti")
         new = sightings.join(known_from_elsewhere, "provider_key", "left_anti")
-        stored = found.read(found.overwrite(merge.replace_by_key(earlier, new, ["provider_key"])))
-        missing = merge.missing_members(stored.select("provider_key"), dimension.read(listed))
+        part.replace_candidates(merge.replace_by_key(earlier, new, ["provider_key"]))
+        missing = merge.missing_members(new.select("provider_key"), dimension.read(listed))
         dimension.replace_partitions(missing, [], listed)
 
     sighting = F.struct(F.col("row_updated_at").alias("first_seen_at"), F.col("record_id").alias("first_record_id"))

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.categories import DEFAULT_RULES, CategoryRules
+from orderloom.functions.keys import ORDER_HASH_SQL
 from orderloom.functions.statuses import IN_PROCESS
 from orderloom.functions.text import all_of, has_text
 from orderloom.functions.times import moment_sql, whole_span
+from orderloom.jobs.incremental import BY_FINGERPRINT, fingerprints_of, part_holding
 from orderloom.operators import order_items
 from orderloom.operators.rows import latest_per_key
 from orderloom.schemas import TIME, schema, text_schema
@@ -19,7 +21,12 @@ from orderloom.streaming import runner
 
 _ORDER = ["network_order_id", "network_transaction_id"]
 
-OPEN_ORDERS = TableSpec("open_orders", schema(text_schema(*_ORDER, "seller_np"), promised_at=TIME, row_updated_at=TIME))
+OPEN_ORDERS = TableSpec(
+    "open_orders",
+    schema(text_schema(*_ORDER, "seller_np"), promised_at=TIME, row_updated_at=TIME),
+    BY_FINGERPRINT,
+    ORDER_HASH_SQL,
+)
 
 
 def start(
@@ -28,13 +35,14 @@ def start(
     """Keep `OPEN_ORDERS` current: the orders whose latest item is in process.
 
     The stream's state is each order's latest item. It remembers closed orders too, so that an older row that arrives
-    late cannot reopen one; the table, which every batch rewrites, holds only the open ones.
+    late cannot reopen one; the table holds only the open ones.
     """
     table = warehouse.table(OPEN_ORDERS)
 
     def update(changed: DataFrame) -> None:
         still_open = changed.where(F.col("item_status") == IN_PROCESS).select(*OPEN_ORDERS.schema.names)
-        table.overwrite(table.read().join(changed, _ORDER, "left_anti").unionByName(still_open))
+        part = part_holding(table, fingerprints_of(changed, table))
+        part.replace_candidates(part.candidates().join(changed, _ORDER, "left_anti").unionByName(still_open))
 
     items = (
         order_items.clean(feed, rules)

@@ -14,6 +14,8 @@ from orderloom.sources.scratch import temporary_scratch
 from orderloom.sources.table import Table, Version
 from orderloom.sources.warehouse import Warehouse
 
+_TIER = 16
+
 # State that is never evicted belongs on disk, with only each batch's changes sent to the checkpoint.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -80,5 +82,17 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> Version:
     current = table.current()
     if has_applied(current, batch_id):
         return current
-    table.compact()
+    _compact_in_tiers(table, current.number)
     return table.append(rows, applied(batch_id))
+
+
+def _compact_in_tiers(table: Table, version: int) -> None:
+    """Every sixteenth version merges the last sixteen, every 256th the last 256, and so on.
+
+    A row is then rewritten only a few times, however long the stream runs.
+    """
+    span = 1
+    while version and version % (span * _TIER) == 0:
+        span *= _TIER
+    if span > 1:
+        table.compact(max_folders=1, after=version - span + 1)

@@ -4,19 +4,19 @@ from orderloom import schemas
 from orderloom.functions.keys import ORDER_HASH_SQL, SHIPMENT_HASH_SQL
 from orderloom.sources.table import Partitioning, TableSpec
 
-# Most changes concern orders of the last few weeks, so a load rewrites only a few of these partitions.
-BY_ORDER_WEEK = Partitioning("order_week", "trunc(order_date, 'week')")
+# Most changes concern orders of the last few days, and a late one costs only the day of its order.
+BY_ORDER_DATE = Partitioning("order_date")
 
 ORDER_ITEMS = TableSpec("order_items", schemas.ORDER_FEED)
 LOGISTICS_ITEMS = TableSpec("logistics_items", schemas.LOGISTICS_FEED)
 SHEET_ROWS = TableSpec("sheet_rows", schemas.SHEET_ROWS)
 MEASURE_LINES = TableSpec("measure_lines", schemas.MEASURE_LINES)
 
-ORDER_LEVEL = TableSpec("order_level", schemas.ORDERS, BY_ORDER_WEEK, ORDER_HASH_SQL)
+ORDER_LEVEL = TableSpec("order_level", schemas.ORDERS, BY_ORDER_DATE, ORDER_HASH_SQL)
 ORDER_STAGE = TableSpec("order_stage", schemas.STAGED_ORDERS, Partitioning("load_day"))
 ORDER_HANDOVER = TableSpec("stage_order_level", schemas.ORDER_HANDOVER)
 
-LOGISTICS_MASTER = TableSpec("logistics_master", schemas.SHIPMENTS, BY_ORDER_WEEK, SHIPMENT_HASH_SQL)
+LOGISTICS_MASTER = TableSpec("logistics_master", schemas.SHIPMENTS, BY_ORDER_DATE, SHIPMENT_HASH_SQL)
 LOGISTICS_STAGE = TableSpec("logistics_stage", schemas.SHIPMENTS, Partitioning("row_updated"))
 
 DIMENSIONS = {

@@ -1,10 +1,16 @@
 """Stopping, restarting and refusing days. The garbled time text is made up for the tests."""
 
+from datetime import date
+
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom import tables
-from orderloom.days import DayRange
+from orderloom.days import ONE_DAY, DayRange
+from orderloom.jobs import csv_handover, order_load
 from orderloom.jobs.backfill import BACKFILL_LOG, Backfill
+from orderloom.operators import merge
+from orderloom.sources import bulk_csv
 from orderloom.sources.table import Table
 from tests.building import order_feed, values
 from tests.comparison import assert_same_rows
@@ -38,8 +44,7 @@ def test_stop_between_table_and_log_applies_no_day_twice(spark, warehouse, monke
     assert loaded_days(warehouse) == "12"
 
     backfill = Backfill(warehouse, DAYS)
-    backfill.run(feed)
-    backfill.run(feed)
+    assert (backfill.run(feed), backfill.run(feed)) == (1, 0)
     assert loaded_days(warehouse) == "123"
     log = backfill.entries().selectExpr("day(load_day)", "run_no", "table_rows")
     assert_same_rows(log, [(1, 1, 1), (2, 1, 2), (3, 2, 3)])
@@ -61,3 +66,37 @@ def test_run_that_stopped_at_a_failure_goes_on_once_the_day_is_mended(spark, war
     backfill.run(feed_of_three_days(spark, f_rto_requested_at="unused by the load"))
     assert loaded_days(warehouse) == "123"
     assert_same_rows(backfill.summary(), [(DAYS.first, DAYS.last, 3, 3, 0, "", 3, 0)])
+
+
+def test_long_and_resumed_backfill_exports_every_day(spark, warehouse, tmp_path):
+    days = DayRange.parse("2025-09-01", "2025-10-10")
+    feed = order_feed(spark, *({"network_order_id": str(day), "row_updated_at": f"{day}T08:00:00"} for day in days))
+    backfill = Backfill(warehouse, days)
+    backfill.run(feed, stop_after="2025-10-04")
+    assert warehouse.read(tables.ORDER_STAGE).count() == 34
+
+    order_load.stage_orders(warehouse, order_feed(spark, {"row_updated_at": "2025-11-01T08:00:00"}))
+    backfill.run(feed)
+    csv_handover.export_stage(warehouse, str(tmp_path / "export"))
+    exported = bulk_csv.read_csv(spark, str(tmp_path / "export"), tables.ORDER_HANDOVER.schema)
+    assert values(exported, "network_order_id", "network_order_id") == list(map(str, days))
+
+
+def test_error_of_any_kind_costs_only_its_day(spark, warehouse, tmp_path, monkeypatch):
+    upsert, folder = merge.upsert_orders, tmp_path / "handover"
+    is_spared = F.isnull(F.assert_true(F.col("network_order_id") != "2", "a failure staged by the test"))
+    monkeypatch.setattr(merge, "upsert_orders", lambda *arguments: upsert(*arguments).where(is_spared))
+    backfill = Backfill(warehouse, DAYS, handover=str(folder))
+    backfill.run(feed_of_three_days(spark))
+    assert loaded_days(warehouse) == "13"
+    assert "staged by the test" in values(backfill.entries(), "failure", "load_day")[1]
+    assert_same_rows(backfill.summary(), [(DAYS.first, DAYS.last, 3, 2, 1, "2025-10-02", 2, 1)])
+    assert {file.parent.name for file in folder.rglob("*.csv")} == {"load_day=2025-10-01", "load_day=2025-10-03"}
+    assert values(csv_handover.read_days(spark, str(folder)), "network_order_id", "load_day") == ["1", "3"]
+
+
+def test_days_that_are_not_over_stay_open_and_an_idle_run_says_so(spark, warehouse, caplog):
+    backfill = Backfill(warehouse, DayRange(date.today() - ONE_DAY, date.today() + ONE_DAY))
+    assert (backfill.run(order_feed(spark)), backfill.run(order_feed(spark))) == (1, 0)
+    assert values(backfill.entries(), "load_day", "load_day") == [date.today() - ONE_DAY]
+    assert "not over yet" in caplog.text and "give the backfill a new name" in caplog.text

@@ -6,8 +6,9 @@ from datetime import date, datetime
 import pytest
 
 from orderloom import cli, tables
-from orderloom.jobs import catalogue_build, daily_summary, quarantine, seller_extracts
+from orderloom.jobs import catalogue_build, daily_summary, quarantine, seller_extracts, sheet_refresh
 from orderloom.jobs.dashboards import Dashboards
+from orderloom.operators import sheets
 from tests.comparison import assert_meets_specification
 
 
@@ -71,6 +72,29 @@ def test_extracts_fail_until_their_tables_are_there(run, awkward_lake, warehouse
     assert_meets_specification(extracts, "seller_access_extract", awkward_lake.root)
 
 
+def test_empty_or_unreadable_download_fails_and_keeps_the_table(run, warehouse, tmp_path):
+    """The broken files are made up for the test."""
+    folder = tmp_path / "downloads" / "pincode"
+    folder.mkdir(parents=True)
+    (folder / "2025-09-01.csv").write_text("Remark,Pincode\nany,007\n")
+    refresh = "refresh-sheets", "pincode", "--files", str(folder.parent), "--range", "pincode", "B:F"
+    assert run(*refresh) == 0
+    broken = {"02.csv": "", "03.json": "{}", "04.json": '{"values": [["Pincode"], ["1"]], ', "05.xlsx": "no zip"}
+    for name, content in broken.items():
+        (folder / f"2025-09-{name}").write_text(content)
+    assert run(*refresh) == 1
+    assert warehouse.read(sheet_refresh.REFRESH_LOG).where("outcome = 'empty'").count() == len(broken)
+    assert warehouse.read(sheets.PINCODES.table).first().pincode == "007"
+
+
+def test_whole_day_shows_under_the_published_names(run, spark, awkward_lake, capsys):
+    steps = ["import-tables", "publish-names --schema sales", "build-access-history"]
+    assert [run(*step.split()) for step in steps] == [0, 0, 0]
+    assert run("refresh-day", "2025-10-01", "--run-date", "2025-10-02") == 1
+    assert list(json.loads(capsys.readouterr().out)["faults"]) == ["sheets"]
+    assert_meets_specification(spark.newSession().table("sales.order_level"), "order_daily_load", awkward_lake.root)
+
+
 def test_stream_follows_the_given_seller_rules(run, spark, tmp_path):
     rules, copy = tmp_path / "rules.json", str(tmp_path / "copy")
     rules.write_text(json.dumps({"before_agriculture": [{"seller": "shop", "category": "Toys", "always": True}]}))

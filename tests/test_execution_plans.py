@@ -1,6 +1,7 @@
 """The properties of the physical plans that let the jobs scale."""
 
 import re
+import time
 from datetime import date
 
 import pytest
@@ -13,7 +14,10 @@ from orderloom.operators import merge, order_items, order_rollup
 from orderloom.operators.joins import join_summary
 from orderloom.operators.rows import updated_on
 from orderloom.plans.index import all_queries
+from orderloom.reports import access
 from orderloom.sources.scratch import materialize
+from orderloom.sources.table import Table
+from orderloom.streaming import booking_waits
 from tests.building import order_feed, settings, stored_orders
 
 # No broadcasts, and thresholds at which a few thousand rows count as a lot.
@@ -32,12 +36,50 @@ def final_plan(result) -> str:
         return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-def test_day_is_staged_with_one_filtered_scan_two_shuffles_and_one_sort(sample_lake):
+def test_day_is_staged_from_filtered_scans_that_are_aggregated_before_any_shuffle(sample_lake):
     feed = updated_on(sample_lake.read(tables.ORDER_ITEMS), DayRange.parse("2025-10-01"))
     plan = final_plan(order_rollup.stage(order_items.clean(feed)))
-    assert [plan.count(step) for step in ("FileScan", "Exchange ", "Sort [")] == [1, 2, 1]
-    assert "GreaterThanOrEqual(row_updated_at,2025-10-01), LessThan(row_updated_at,2025-10-02)" in plan
-    assert plan.rindex("partial_max_by") > plan.rindex("Exchange ")
+    *above_scans, _ = plan.split("FileScan")
+    assert len(above_scans) == 2 and all(steps.rindex("partial_") > steps.rindex("Exchange ") for steps in above_scans)
+    assert plan.count("GreaterThanOrEqual(row_updated_at,2025-10-01), LessThan(row_updated_at,2025-10-02)") == 2
+
+
+def test_order_with_very_many_categories_costs_no_more_than_as_many_orders(spark):
+    def seconds(column: str, rows: int) -> float:
+        items = order_feed(spark, {}).withColumn("record_id", F.expr("explode(sequence(1L, 16000))"))
+        stage = order_rollup.stage(order_items.clean(materialize(items.withColumn(column, F.hex("record_id")))))
+        started = time.perf_counter()
+        assert stage.agg(F.count("*"), F.sum(F.size(F.split("consolidated_category", ",")))).first() == (rows, 16000)
+        stage.write.format("noop").mode("append").save()
+        return time.perf_counter() - started
+
+    assert 2 * seconds("network_order_id", rows=16000) >= seconds("item_consolidated_category", rows=1)
+
+
+def test_order_with_very_many_sellers_is_split(spark):
+    items = order_feed(spark, {}).withColumn("record_id", F.expr("explode(sequence(1L, 6000))"))
+    ids = {"seller_np": F.hex("record_id"), "network_order_id": F.expr("if(record_id % 3 > 0, '', hex(record_id))")}
+    with settings(spark, AS_IF_HUGE):
+        assert "skew=true" in final_plan(order_rollup.stage(order_items.clean(materialize(items.withColumns(ids)))))
+
+
+def test_rows_that_a_load_does_not_change_are_neither_joined_by_key_nor_shuffled(sample_lake, warehouse, monkeypatch):
+    upkeep.import_tables(sample_lake, warehouse, [tables.ORDER_LEVEL, tables.LOGISTICS_MASTER])
+    plans, write = {}, Table._write
+
+    def noting_the_plan(table, rows, folder):
+        plans[table.spec.name] = rows._jdf.queryExecution().executedPlan().toString()
+        return write(table, rows, folder)
+
+    monkeypatch.setattr(Table, "_write", noting_the_plan)
+    with settings(warehouse.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        order_load.load_day(warehouse, sample_lake.read(tables.ORDER_ITEMS), "2025-10-01")
+        logistics_load.load_day(warehouse, sample_lake.read(tables.LOGISTICS_ITEMS), "2025-10-01")
+    for spec in (tables.ORDER_LEVEL, tables.LOGISTICS_MASTER):
+        above_scan = plans[spec.name].rpartition("\n   +- ")[2].partition("FileScan")[0]
+        assert re.findall(r"\w+Join|Exchange", above_scan) == ["BroadcastHashJoin"]
+        assert re.search(r"BroadcastHashJoin \[fingerprint.*LeftAnti", above_scan)
+        assert warehouse.table(spec).current().only_kept().folders
 
 
 @pytest.mark.parametrize(
@@ -49,12 +91,12 @@ def test_report_reads_the_orders_once_without_pairing_all_rows(spark, sample_lak
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan)
 
 
-def test_fact_view_prunes_weeks_and_columns(spark, sample_lake, warehouse):
+def test_fact_view_prunes_days_and_columns(spark, sample_lake, warehouse):
     upkeep.import_tables(sample_lake, warehouse, [tables.ORDER_LEVEL])
     views.publish_views(warehouse, "2025-09-03")
-    plan = final_plan(spark.sql("SELECT sum(delivered) FROM order_status_fact"))
-    assert re.search(r"PartitionFilters: \[.*order_week#\d+ >= 2025-09-01", plan)
-    assert "ReadSchema: struct<order_date:date,no_key:int,order_status:string>" in plan
+    plan = final_plan(spark.sql("SELECT sum(delivered) FROM orderloom.order_status_fact"))
+    assert re.search(r"PartitionFilters: \[.*order_date#\d+ >= 2025-09-03", plan)
+    assert "ReadSchema: struct<no_key:int,order_status:string>" in plan
 
 
 def test_join_to_a_summary_splits_a_hot_key(spark):
@@ -86,3 +128,22 @@ def test_merges_split_a_hot_stored_key(spark, sample_lake, warehouse):
     ]
     with settings(spark, AS_IF_HUGE):
         assert all("skew=true" in final_plan(merged.agg(F.max("delivery_pincode"))) for merged in merges)
+
+
+def test_extracts_split_a_hot_seller(spark):
+    seller = "if(id % 3 > 0, 'hot', hex(id))"
+    rows = stored_orders(spark, {}).withColumn("id", F.expr("explode(sequence(1, 9000))"))
+    orders = rows.withColumns({"seller_np": F.expr(seller), "buyer_np": F.hex("id"), "provider_id": F.expr("uuid()")})
+    grants = spark.range(300).selectExpr(f"{seller} AS bppid", "'bo@one.example' AS email_address")
+    buyers = spark.range(300).selectExpr("hex(id) AS buyer_np_name", "'M' AS bnp_mask")
+    with settings(spark, AS_IF_HUGE):
+        plan = final_plan(access.seller_extract(orders, grants, buyers, date(2025, 9, 1)))
+    assert re.search(r"Join\(skew=true\) .*seller_np", plan)
+
+
+def test_bookings_split_a_hot_order(spark):
+    ref, created_at = "if(id % 3 > 0, 'hot', hex(id))", "TIMESTAMP_NTZ '2025-10-01 10:00:00'"
+    ids = (f"md5(string(id)) AS {name}" for name in ("bpp_id", "order_id", "transaction_id"))
+    events = spark.range(9000).selectExpr(f"{ref} AS order_ref", f"{created_at} created_at", "id > 99 is_booking", *ids)
+    with settings(spark, AS_IF_HUGE):
+        assert "skew=true" in final_plan(booking_waits._pairs(materialize(events)))

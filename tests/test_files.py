@@ -6,6 +6,7 @@ import zipfile
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom import schemas, tables
 from orderloom.jobs import catalogue_build, csv_handover, order_load
@@ -49,7 +50,7 @@ def test_handed_over_stage_holds_each_key_once(spark, warehouse, tmp_path):
 
 
 def write_workbook(path) -> None:
-    """Two worksheets; the second has shared, inline and rich text, a skipped cell and a skipped row."""
+    """Two worksheets. The first has numbers and dates; the second shared, inline and rich text, and gaps."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     links = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
     parts = {
@@ -57,7 +58,13 @@ def write_workbook(path) -> None:
         "_rels/workbook.xml.rels": '<Relationships><Relationship Id="a" Target="worksheets/1.xml"/>'
         '<Relationship Id="b" Target="/xl/worksheets/2.xml"/></Relationships>',
         "sharedStrings.xml": f"<sst {main}><si><t>Sales</t></si><si><r><t>To</t></r><r><t>tal</t></r></si></sst>",
-        "worksheets/1.xml": f'<worksheet {main}><row r="1"><c r="B1"><v>7</v></c></row></worksheet>',
+        "worksheets/1.xml": f'<worksheet {main}><row r="1"><c r="B1"><v>7</v></c><c r="C1" s="1"/></row>'
+        '<row r="2"><c r="A2" s="1"><v>45931</v></c><c r="B2" s="2"><v>45931.75</v></c><c r="C2" s="3"><v>1.5</v></c>'
+        '<c r="D2" s="1" t="inlineStr"><is><t> R&amp;D </t></is></c></row></worksheet>',
+        "styles.xml": f'<styleSheet {main}><numFmts><numFmt numFmtId="164" formatCode="d/m/yy h:mm"/>'
+        '<numFmt numFmtId="165" formatCode="[Red]0.0 &quot;days&quot;"/></numFmts><cellStyleXfs><xf numFmtId="14"/>'
+        '</cellStyleXfs><cellXfs><xf numFmtId="0"/><xf numFmtId="14"><alignment/></xf><xf numFmtId="164"/>'
+        '<xf numFmtId="165"/></cellXfs></styleSheet>',
         "worksheets/2.xml": f'<worksheet {main}><row r="2"><c r="A2" t="s"><v>0</v></c><c r="B2" t="s"><v>1</v></c>'
         '<c r="C2" t="inlineStr"><is><t>SUM(</t></is></c></row>'
         '<row r="4"><c r="C4" t="str"><v> cred[x])</v></c></row></worksheet>',
@@ -73,14 +80,45 @@ def test_sheet_files_of_each_format(spark, tmp_path):
     (folder / "2025-09-01.csv").write_text('Pincode,"State\nName",\n,,\n,007,\n', encoding="utf-8-sig")
     (folder / "2025-09-02.json").write_text(json.dumps({"values": [["Pincode"], [110001, ""]]}))
     write_workbook(folder / "2025-09-03.xlsx")
-    rows = spreadsheet_files.read_sheet_rows(spark, str(tmp_path))
-    expected = {1: [["Pincode", "State\nName"], [], ["", "007"]], 2: [["Pincode"], ["110001"]], 3: [["", "7"]]}
-    assert rows.schema == schemas.SHEET_ROWS
+    rows = spreadsheet_files.read_sheet_rows(spark, str(tmp_path), {"pincode": None})
+    expected = {1: [["Pincode", "State\nName"], [], ["", "007"]], 2: [["Pincode"], ["110001"]]}
+    expected[3] = [["", "7"], ["2025-10-01", "2025-10-01 18:00:00", "1.5", " R&D "]]
+    assert rows.schema.toNullable() == schemas.SHEET_ROWS
     assert_same_rows(
         rows, [("pincode", date(2025, 9, day), *row) for day in expected for row in enumerate(expected[day], start=1)]
     )
 
 
+def test_cells_of_csv_and_json_come_verbatim_and_without_python(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(F, "udf")
+    cells = [*TRICKY_TEXTS, "x" * 200_000]
+    with (tmp_path / "a b.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([["heading"], [], ["#", *cells]])
+    (tmp_path / "c.json").write_text(json.dumps({"values": [["heading"], [None], ["#", *cells]]}))
+    found = spreadsheet_files.read_cells(spark, str(tmp_path), ["A:Z"]).drop("request", "outcome")
+    expected = [(1, 1, "heading"), *((3, *cell) for cell in enumerate(["#", *cells], start=1))]
+    assert_same_rows(found, [(download, *cell) for download in ("a b", "c") for cell in expected])
+
+
+def test_tabs_and_ranges(spark, tmp_path):
+    tabs = {"'Bo''s notes'!A1:B2": [["a", "b"], ["c", "d"]], "pincode": [["x", "Pincode", "Tier"], ["y", None, "1"]]}
+    download = {"valueRanges": [{"range": name, "values": rows} for name, rows in tabs.items()]}
+    (tmp_path / "2025-09-01.json").write_text(json.dumps(download))
+    found = spreadsheet_files.read_cells(spark, str(tmp_path), ["'Bo''s notes'!B:B", "pincode!C1:Z2", "A2:B9", "absent"])
+    read = [("read", 1, 1, "b"), ("read", 2, 1, "d"), ("read", 1, 1, "Tier"), ("read", 2, 1, "1")]
+    assert_same_rows(found.drop("download", "request"), [*read, *[("failed", None, None, None)] * 2])
+
+    rows = spreadsheet_files.read_sheet_rows(spark, str(tmp_path), {"pincode": "pincode!B:D", "buyer_np": None})
+    expected = [("pincode", 1, ["Pincode", "Tier"]), ("pincode", 2, [None, "1"]), ("buyer_np", 1, [])]
+    assert_same_rows(rows.drop("fetched_on"), expected)
+
+
+def test_workbook_without_the_worksheet_is_refused(spark, tmp_path):
+    write_workbook(tmp_path / "measures.xlsx")
+    with pytest.raises(ValueError, match="measures.xlsx"):
+        spreadsheet_files.read_measure_lines(spark, str(tmp_path), worksheet="absent")
+
+
 def test_workbook_to_exported_catalogue(spark, tmp_path):
     write_workbook(tmp_path / "measures.xlsx")
     measures = catalogue.consolidate(spreadsheet_files.read_measure_lines(spark, str(tmp_path), worksheet="M"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderloom import schemas, tables
 from orderloom.days import DayRange
 from orderloom.functions.keys import ORDER_KEY
-from orderloom.jobs import daily_summary, order_load, status_history, upkeep
+from orderloom.jobs import daily_summary, incremental, order_load, status_history, upkeep
 from orderloom.operators import merge, order_items, order_rollup
 from orderloom.operators.rows import repeat_rows
 from tests.building import failing, order_feed, stored_orders, values
@@ -61,11 +61,13 @@ def test_stage_does_not_depend_on_row_order_or_copies(awkward_lake):
     assert_same_rows(staged(feed.union(feed).repartition(7).sortWithinPartitions(F.rand(3))), staged(feed))
 
 
-def test_a_range_loaded_in_two_runs_equals_a_load_day_by_day(awkward_lake, warehouse):
+def test_a_range_loaded_in_two_runs_equals_a_load_day_by_day(awkward_lake, warehouse, monkeypatch):
+    """The second run has too many keys to broadcast."""
     feed, stored = awkward_lake.read(tables.ORDER_ITEMS), awkward_lake.read(tables.ORDER_LEVEL)
     expected = merged_day_by_day(*([row.asDict() for row in rows.collect()] for rows in (stored, staged(feed))))
     warehouse.store(tables.ORDER_LEVEL, stored)
     order_load.load_days(warehouse, feed, "2025-10-01", "2025-10-06", run_date=RUN_DATE)
+    monkeypatch.setattr(incremental, "BROADCAST_FINGERPRINTS", 0)
     assert_same_rows(order_load.load_days(warehouse, feed, "2025-10-07", "2025-10-15", run_date=RUN_DATE), expected)
 
 
@@ -82,7 +84,7 @@ def test_rows_with_an_incomplete_key_can_be_kept_out(spark, warehouse):
     assert (loaded.count(), warehouse.read(tables.ORDER_STAGE).count()) == (1, 2)
 
 
-def test_load_moves_an_order_between_weeks_and_leaves_other_weeks_alone(spark, warehouse):
+def test_load_moves_an_order_between_dates_and_leaves_other_dates_alone(spark, warehouse):
     moved, bystander = {"order_date": "2025-09-01"}, {"order_date": "2025-08-04", "network_order_id": "O-9"}
     before = warehouse.table(tables.ORDER_LEVEL).overwrite(stored_orders(spark, moved, bystander))
     loaded = order_load.load_day(warehouse, order_feed(spark, {"network_order_id": "o-1"}), "2025-10-01")
@@ -154,11 +156,18 @@ def test_a_status_that_comes_back_starts_a_new_run(spark, warehouse):
     assert_same_rows(runs, [(1, "In Process", 1, 4, 2), (2, "Cancelled", 4, 9, 1), (3, "In Process", 9, None, 1)])
 
 
-def test_history_extended_by_overlapping_stages_equals_one_built_at_once(awkward_lake, warehouse):
+def test_history_extended_by_overlapping_stages_in_any_order_equals_one_built_at_once(awkward_lake, warehouse):
     stage = order_load.stage_orders(warehouse, awkward_lake.read(tables.ORDER_ITEMS))
-    status_history.extend(warehouse, stage.where("day(load_day) <= 7"))
-    history = status_history.extend(warehouse, stage.where("day(load_day) >= 5"))
-    assert_meets_specification(history.drop("last_seen"), "order_status_history", awkward_lake.root)
+    for days in ("BETWEEN 4 AND 7", ">= 5", "<= 4"):
+        history = status_history.extend(warehouse, stage.where(f"day(load_day) {days}"))
+    assert_meets_specification(history, "order_status_history", awkward_lake.root)
+
+
+def test_history_follows_a_day_that_is_loaded_again(spark, warehouse):
+    status_history.extend(warehouse, staged(order_feed(spark, {}, {"network_order_id": "withdrawn"})))
+    history = status_history.extend(warehouse, staged(order_feed(spark, {"order_status": "Completed"})))
+    assert_same_rows(history.select("network_order_id", "version_no", "order_status"), [("o-1", 1, "Delivered")])
+    assert status_history.extend(warehouse, staged(order_feed(spark)), FIRST_DAY).isEmpty()
 
 
 def test_second_dedupe_changes_nothing(awkward_lake, warehouse):

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from orderloom.jobs import seller_extracts, sheet_refresh
+from orderloom.jobs import seller_extracts, sheet_refresh, upkeep
 from orderloom.operators import sheets
 from orderloom.sources.table import Table
 from tests.building import sheet, stored_orders
@@ -83,3 +83,6 @@ def test_extract_ends_with_the_access(spark, warehouse):
     write_for("bo@two.example")
     assert seller_extracts.read_extract(warehouse, "zoë/x@one.example").isEmpty()
     assert seller_extracts.read_extract(warehouse, "bo@two.example").count() == 1
+    (ended,) = seller_extracts.ended_folders(warehouse)
+    assert spark.read.parquet(ended).first().email == "zoë/x@one.example"
+    assert upkeep.superseded_folders(warehouse) == [ended]

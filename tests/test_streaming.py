@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderloom import tables
-from orderloom.jobs import upkeep
+from orderloom.jobs import incremental, order_load, upkeep
 from orderloom.plans.period import FEED_AS_OF
 from orderloom.sources.lake import Lake
 from orderloom.streaming import booking_waits, feed_health, loads, new_providers, overdue_orders, runner
@@ -71,6 +71,46 @@ def test_late_item_takes_back_what_an_earlier_batch_wrote(spark, warehouse, live
     assert_same_rows(orders, [("P-1", "In Process", date(2025, 9, 30)), ("P-2", "Delivered", date.today())])
 
 
+def test_stream_never_undoes_another_job_silently(spark, warehouse, live):
+    def status_after(item: dict, **options) -> str:
+        order_feed(spark, item).write.mode("append").parquet(live.path(tables.ORDER_ITEMS))
+        loads.start_order_load(warehouse, live.stream(tables.ORDER_ITEMS), **options).awaitTermination()
+        return warehouse.read(tables.ORDER_LEVEL).where("network_order_id = 'O-1'").first().order_status
+
+    assert status_after({}) == "In Process"
+    delivery = order_feed(spark, {"order_status": "Completed", "row_updated_at": "2025-10-02T08:00:00"})
+    order_load.load_day(warehouse, delivery, "2025-10-02")
+    assert status_after({}) == status_after({"record_id": 2, "network_order_id": "O-2"}) == "Delivered"
+    with pytest.raises(StreamingQueryException, match="another job has changed"):
+        status_after({"record_id": 3})
+    assert status_after({"record_id": 3}, overrule=True) == "In Process"
+
+
+def test_small_batch_reads_only_its_own_bucket_of_the_history(spark, warehouse, live, monkeypatch):
+    parts = {}
+
+    def noting_the_part(table, wanted):
+        parts[table.spec.name] = incremental.part_holding(table, wanted)
+        return parts[table.spec.name]
+
+    monkeypatch.setattr(loads, "part_holding", noting_the_part)
+    for numbers in (range(20), [20]):
+        feed = order_feed(spark, *({"record_id": number, "network_order_id": str(number % 20)} for number in numbers))
+        feed.write.mode("append").parquet(live.path(tables.ORDER_ITEMS))
+        loads.start_order_load(warehouse, live.stream(tables.ORDER_ITEMS)).awaitTermination()
+    items = parts["order_level_items"]
+    assert len(items.partitions) == 1 and len(items.base.partitions) > 10
+
+
+def test_compaction_leaves_merged_batches_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(runner, "_TIER", 4)
+    table = warehouse.table(tables.DIMENSIONS["category"])
+    versions = [runner.append_once(table, spark.sql(f"SELECT '{batch}' AS category"), batch) for batch in range(8)]
+    assert [len(version.folders) for version in versions] == [1, 2, 3, 4, 3, 4, 5, 4]
+    assert set(versions[4].only_kept().folders) < set(versions[7].folders)
+    assert_same_rows(table.read(), [(str(batch),) for batch in range(8)])
+
+
 def test_logistics_load(awkward_lake, warehouse, stream_in_pieces):
     upkeep.import_tables(awkward_lake, warehouse, [tables.LOGISTICS_MASTER])
     stream_in_pieces(lambda _, bookings: loads.start_logistics_load(warehouse, bookings))

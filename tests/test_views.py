@@ -7,9 +7,10 @@ from pyspark.errors import AnalysisException
 
 from orderloom import tables
 from orderloom.functions import measures
-from orderloom.jobs import order_load, upkeep, views
-from orderloom.operators import facts
-from tests.building import order_feed, stored_orders
+from orderloom.jobs import daily_refresh, order_load, upkeep, views
+from orderloom.operators import facts, merge
+from orderloom.sources.warehouse import Warehouse
+from tests.building import failing, order_feed, stored_orders
 from tests.comparison import assert_meets_specification, assert_same_rows
 
 
@@ -20,15 +21,45 @@ def test_there_are_forty_measures():
 def test_fact_view_equals_the_fact_query(spark, awkward_lake, warehouse):
     upkeep.import_tables(awkward_lake, warehouse, [tables.ORDER_LEVEL])
     views.publish_views(warehouse, "2025-08-01", as_of=datetime(2025, 10, 1))
-    assert_meets_specification(spark.table(views.FACT_VIEW), "order_status_fact", awkward_lake.root)
+    assert_meets_specification(spark.table("orderloom.order_status_fact"), "order_status_fact", awkward_lake.root)
 
 
-def test_views_show_later_loads(spark, warehouse):
+def test_every_session_sees_the_loads_of_every_other(spark, warehouse):
     views.publish_views(warehouse, "2025-09-30")
-    assert spark.table(views.RECENT_VIEW).count() == 0
+    loader, question = spark.newSession(), "SELECT provider_key, in_process, delivered FROM orderloom.order_status_fact"
+    assert spark.table("orderloom.recent_orders_view").count() == loader.sql(question).count() == 0
+    for status, counts in (("Accepted", (1, 0)), ("Completed", (0, 1))):
+        feed = order_feed(loader, {"order_status": status})
+        order_load.load_day(Warehouse(loader, warehouse.root), feed, "2025-10-01")
+        for session in (spark, loader):
+            assert_same_rows(session.sql(question), [("shop.example_p-1", *counts)])
+
+
+def test_name_keeps_its_types_and_follows_only_its_own_table(spark, warehouse, tmp_path):
+    other = Warehouse(spark, str(tmp_path / "it's another"))
+    for published in (warehouse, other):
+        views.publish_views(published, "2025-09-30")
+    undated = other.store(tables.ORDER_LEVEL, stored_orders(spark, {"order_date": None}))
+    warehouse.store(tables.ORDER_LEVEL, stored_orders(spark, {}, {}))
+    assert spark.table("orderloom.order_level").dtypes == undated.dtypes
+    assert_same_rows(spark.table("orderloom.order_level"), undated)
+
+
+def test_failed_load_is_reported_and_leaves_its_table_readable_by_name(spark, awkward_lake, warehouse, monkeypatch):
+    warehouse.store(tables.ORDER_LEVEL, stored_orders(spark, {}))
+    upkeep.publish(warehouse, "2025-09-30")
+    upsert = merge.upsert_orders
+    monkeypatch.setattr(merge, "upsert_orders", lambda *arguments: failing(upsert(*arguments)))
+    faults = daily_refresh.refresh_day(awkward_lake, warehouse, "2025-10-01")
+    assert "staged by the test" in faults["orders"] and "logistics" not in faults
+    assert_same_rows(spark.table("orderloom.order_level"), stored_orders(spark, {}))
+    assert not spark.table("orderloom.logistics_master").isEmpty()
+
+
+def test_open_orders_age_until_now(spark, warehouse):
     order_load.load_day(warehouse, order_feed(spark, {}), "2025-10-01")
-    open_orders = spark.sql("SELECT provider_key, in_process, breach_days > 1 FROM order_status_fact")
-    assert_same_rows(open_orders, [("shop.example_p-1", 1, True)])
+    views.publish_views(warehouse, "2025-09-30")
+    assert spark.table("orderloom.order_status_fact").first().breach_days > 1
 
 
 def test_measures_serve_any_grouping(spark):
