@@ -6,8 +6,9 @@ query is to the annulus. Since 2 q.x = |q|^2 + |x|^2 - |q - x|^2, that bounds th
 
 A query first searches the segment where its own key falls. Its k-th score there gives a radius, and only segments
 within it are visited after that; within a segment, annuli are expanded outwards while their bound can still reach the
-k-th score. Queries travel in blocks, so that scoring is a matrix product. How much is pruned depends on the data:
-clustered vectors skip most segments, and vectors spread evenly in many dimensions skip none.
+k-th score. Queries travel in blocks of neighbouring keys, which need the same segments and are scored by one matrix
+product. How much is pruned depends on the data: clustered vectors skip most segments, and vectors spread evenly in
+many dimensions skip none.
 """
 
 import math
@@ -20,9 +21,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.llm.prefix_sums import SortedRanges
 from orderloom.llm.words import starts_run
 from orderloom.sources.scratch import materialize, temporary_scratch
 
+# The id ends the key, so that any number of equal vectors spreads over many segments.
+_KEY = ["pivot", "distance", "vec_id"]
 _ANNULUS_ROWS = 256
 _SAMPLE_PER_PIVOT = 16
 _LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
@@ -47,9 +51,10 @@ class PivotIndex:
         if k < 1 or block_rows < 1:
             raise ValueError("k and block_rows have to be positive")
         with temporary_scratch(queries.sparkSession) as scratch:
-            keyed, seen = scratch.store_with(_keyed(_usable(queries), self.pivots), rows=F.count("*"))
-            block = F.pmod(F.xxhash64("vec_id"), F.lit(math.ceil(seen["rows"] / block_rows) or 1))
-            keyed = keyed.withColumn("block", block).withColumnRenamed("vec_id", "query_id")
+            keyed = scratch.store(_keyed(_usable(queries), self.pivots))
+            ordered = SortedRanges.of(keyed, [], _KEY, scratch).with_sums_before(place=F.lit(1)).rows
+            blocked = ordered.withColumn("block", F.expr(f"place div {block_rows}"))
+            keyed = scratch.store(blocked.withColumnRenamed("vec_id", "query_id"))
 
             at_home = self._with_homes(keyed).groupBy("block", "segment").agg(_gathered(F.lit(_LOWEST)))
             kth_scores = self._scan(at_home, k).groupBy("query_id").agg(F.min("score").alias("kth"), F.count("*"))
@@ -129,9 +134,7 @@ def build_index(vectors: DataFrame, segment_rows: int = 2048, max_pivots: int =
     with temporary_scratch(vectors.sparkSession) as scratch:
         rows, seen = scratch.store_with(_usable(vectors), rows=F.count("*"))
         pivots = _choose_pivots(rows, seen["rows"], min(math.ceil(seen["rows"] / segment_rows), max_pivots))
-        # The id ends the key, so that any number of equal vectors spreads over many segments.
-        key = "pivot", "distance", "vec_id"
-        ordered = scratch.store(_keyed(rows, pivots)).repartitionByRange(*key).sortWithinPartitions(*key)
+        ordered = scratch.store(_keyed(rows, pivots)).repartitionByRange(*_KEY).sortWithinPartitions(*_KEY)
         header = "segment long, pivot long, inner_radius double, outer_radius double, top_norm double"
         members = "members array<struct<vec_id long, vector array<long>, distance double>>"
         segments = materialize(ordered.mapInArrow(into_segments, f"{header}, {members}"))

@@ -41,7 +41,8 @@ def test_every_text_comes_back_whole(spark, vocabulary):
             found.append((doc_id, piece, ids[:length].tolist()))
     encoding = tokenizer.encoding()
     encoded = [(row[0], [*encoding.encode_ordinary(row[1] or ""), tokenizer.end_id]) for row in rows]
-    assert_same_rows(found, [(n, at // 128, ids[at : at + 128]) for n, ids in encoded for at in range(0, len(ids), 128)])
+    expected = [(doc_id, at // 128, ids[at : at + 128]) for doc_id, ids in encoded for at in range(0, len(ids), 128)]
+    assert_same_rows(found, expected)
     histogram = Counter(len(ids) for *_, ids in found)
     assert sum(batch.n_padding for batch in batches) == padding(histogram, optimal_widths(histogram, 4))
 

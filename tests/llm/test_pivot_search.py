@@ -36,7 +36,7 @@ def test_clustered_vectors_skip_most_segments(spark, monkeypatch):
     monkeypatch.setattr(PivotIndex, "_visits", counting)
     draw = np.random.default_rng(0)
     around = draw.normal(size=(30, 8))[draw.integers(0, 30, 2400)] + draw.normal(0, 0.03, (2400, 8))
-    index = assert_exact(spark, 1000 * around / np.linalg.norm(around, axis=1)[:, None], block_rows=1, segment_rows=40)
+    index = assert_exact(spark, 1000 * around / np.linalg.norm(around, axis=1)[:, None], block_rows=4, segment_rows=40)
     assert visits[0] < index.segments.count() / 4
 
 
