@@ -124,7 +124,10 @@ def shared_texts(batch: Snapshot, earlier: Snapshot) -> DataFrame:
     """The `digest` of each text that both hold, confirmed on its bytes."""
     stored = earlier.buckets.select("bucket", "digest", F.struct("doc_id", "text_key").alias("theirs"))
     with temporary_scratch(batch.documents.sparkSession) as scratch:
-        hits, seen = scratch.store_with(screen(batch, earlier).join(stored, ["bucket", "digest"]), rows=F.count("*"))
+        # The filters usually leave so few digests that the snapshot's buckets need not be shuffled to meet them.
+        positives, seen = scratch.store_with(screen(batch, earlier), rows=F.count("*"))
+        found = stored.join(broadcast_if_few(positives, seen["rows"]), ["bucket", "digest"])
+        hits, seen = scratch.store_with(found, rows=F.count("*"))
         ours = broadcast_if_few(hits.select("digest", "doc_id", "text_key"), seen["rows"])
         theirs = broadcast_if_few(hits.select("digest", "theirs.*"), seen["rows"])
         stored_texts = texts_of(earlier.documents, theirs, "digest")
