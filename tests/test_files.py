@@ -104,7 +104,8 @@ def test_tabs_and_ranges(spark, tmp_path):
     tabs = {"'Bo''s notes'!A1:B2": [["a", "b"], ["c", "d"]], "pincode": [["x", "Pincode", "Tier"], ["y", None, "1"]]}
     download = {"valueRanges": [{"range": name, "values": rows} for name, rows in tabs.items()]}
     (tmp_path / "2025-09-01.json").write_text(json.dumps(download))
-    found = spreadsheet_files.read_cells(spark, str(tmp_path), ["'Bo''s notes'!B:B", "pincode!C1:Z2", "A2:B9", "absent"])
+    requests = ["'Bo''s notes'!B:B", "pincode!C1:Z2", "A2:B9", "absent"]
+    found = spreadsheet_files.read_cells(spark, str(tmp_path), requests)
     read = [("read", 1, 1, "b"), ("read", 2, 1, "d"), ("read", 1, 1, "Tier"), ("read", 2, 1, "1")]
     assert_same_rows(found.drop("download", "request"), [*read, *[("failed", None, None, None)] * 2])
 

@@ -152,7 +152,8 @@ def test_change_feed(spark, run):
     cancelled = {"network_order_id": "off", "order_status": "Cancelled", "row_updated_at": "2025-10-02T08:00:00"}
     feed = order_feed(spark, cancelled, *({"network_order_id": ref} for ref in ("same", "off", "new")))
     changes = run("order_change_feed", order_level=stored, order_items=feed)
-    update = ("off", date(2025, 10, 2), "update", "cancellation_code,order_status,updated_at", "In Process", "Cancelled")
+    differing = "cancellation_code,order_status,updated_at"
+    update = ("off", date(2025, 10, 2), "update", differing, "In Process", "Cancelled")
     same = ("same", date(2025, 10, 1), "same", "", "In Process", "In Process")
     insert = ("new", date(2025, 10, 1), "insert", None, None, "In Process")
     assert_same_rows(changes.drop("seller_np", "provider_id", "network_transaction_id"), [update, update, same, insert])
