@@ -7,12 +7,13 @@ components by alternating large-star and small-star steps.
 Buckets are neither capped nor expanded into all their pairs. Members are compared with a few pivots at a time, and a
 pair is passed over only if it is already connected, or provably below the threshold:
 
-1. All members meet their bucket's first node. That settles a group of near copies, however large, in one pass.
-2. What is left is mostly texts that share boilerplate. Call a shingle *own* if no waiting node of another component
-   has it, and *shared* otherwise. Two nodes have at most the shared shingles of either in common, and differ by at
-   least the own shingles of both. Nodes for which that rules out every partner leave the bucket.
-3. Of two linked nodes, the one with fewer own shingles would pass that bound against its like. These *anchors* become
-   pivots, more of them in each pass, until a bucket has one component or no anchor left.
+1. All members meet their bucket's first node. That settles a group of close copies, however large, in one pass.
+2. Buckets that still hold several components are those of boilerplate and of loose copies. Their nodes are dealt to
+   new buckets by their rarest shingles, which separates them far better and is exact: this is the prefix filter of
+   Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008). Two sets that first meet at some
+   shingle have no more in common than what is left of either from there on.
+3. The smaller of two linked sets would pass that bound against its like. These *anchors* become pivots, more of them
+   in each pass, until a bucket has one component or no anchor left.
 """
 
 import math
@@ -96,13 +97,14 @@ class _Linker:
         self._nodes, self._method, self._scratch = nodes, method, scratch
         self._members = scratch.store(self._shared_buckets())
         named = nodes.select("node", "doc_id", "text_key").join(self._members.select("node").distinct(), "node")
-        self._texts = scratch.store(texts_of(documents, self._measured(named), "node"))
+        named, seen = scratch.store_with(named, rows=F.count("*"))
+        self._texts = scratch.store(texts_of(documents, broadcast_if_few(named, seen["rows"]), "node"))
 
     def roots(self) -> DataFrame:
         """Each linked `node` with the `root` of its component, except for the roots themselves."""
         waiting = self._members.where("node != first_node")
         roots = connected_components(self._links(waiting.selectExpr("first_node AS a", "node AS b")), self._scratch)
-        waiting, pivots = self._with_bounds(_with_labels(waiting.select("bucket", "node"), roots)), _PIVOT_GROWTH
+        waiting, pivots = self._by_rarest_shingles(_with_labels(waiting, roots)), _PIVOT_GROWTH
         while True:
             waiting, seen = self._scratch.store_with(self._choose_pivots(waiting, pivots), rows=F.count("*"))
             if not seen["rows"]:
@@ -120,39 +122,45 @@ class _Linker:
         keys = ", ".join(f"xxhash64({start}, substring(signature, {start}, {length}))" for start in starts)
         banded = self._nodes.selectExpr("node", f"explode(array({keys})) AS bucket")
         ends = banded.groupBy("bucket").agg(F.min("node").alias("first_node"), F.count("*").alias("members"))
-        return banded.join(self._measured(ends.where("members > 1").drop("members")), "bucket")
+        return join_summary(banded, ends.where("members > 1").drop("members"), ["bucket"])
 
-    def _with_bounds(self, members: DataFrame) -> DataFrame:
-        """The members of buckets that hold several components, with their numbers of `shared` and `own` shingles."""
+    def _by_rarest_shingles(self, members: DataFrame) -> DataFrame:
+        """New buckets for the nodes of those that hold several components."""
         mixed = members.groupBy("bucket").agg(_has_several_labels()).where("is_mixed").select("bucket")
-        waiting = self._scratch.store(join_summary(members, mixed, ["bucket"]))
-        sized = self._nodes.select("node", "size").join(waiting.select("node", "label").distinct(), "node")
+        waiting = join_summary(members, mixed, ["bucket"]).select("node", "label").distinct()
+        sized = self._nodes.select("node", "size").join(waiting, "node")
         sized, seen = self._scratch.store_with(sized, rows=F.count("*"), size=F.sum("size"))
-        sized = broadcast_if_few(sized, seen["rows"])
-        counted = shingles.count_shared(self._texts.join(sized, "node"), self._method.width, seen["size"] or 0)
-        bounds = counted.join(sized, "node").selectExpr("node", "shared", "size - shared AS own")
-        return waiting.join(self._measured(bounds.where(self._reaches(F.col("shared"), F.col("own")))), "node")
+        texts = self._texts.join(broadcast_if_few(sized, seen["rows"]), "node")
+        rarest = shingles.rarest_shingles(texts, self._method.width, self._method.percent, seen["size"] or 0)
+        return self._scratch.store(rarest.withColumnRenamed("shingle", "bucket"))
 
     def _choose_pivots(self, members: DataFrame, pivots: int) -> DataFrame:
-        """The members that could still gain a link, with about `pivots` anchors of each bucket marked, its best too."""
-        shared, own = F.col("shared"), F.col("own")
-        is_anchor = self._reaches(shared, 2 * own)
-        best = F.min(F.when(is_anchor, F.struct("own", "node"))).alias("best")
-        buckets = members.groupBy("bucket").agg(_has_several_labels(), F.count_if(is_anchor).alias("anchors"), best)
+        """The members that could still gain a link, with about `pivots` anchors of each bucket marked.
+
+        One of those is always the anchor with the fewest rarer shingles, which is the likeliest to resemble the rest.
+        """
+        size, rest = F.col("size"), F.col("rest")
+        is_anchor = self._suffices(rest, size, size)
+        buckets = members.groupBy("bucket").agg(
+            _has_several_labels(),
+            F.count_if(is_anchor).alias("anchors"),
+            F.min(F.when(is_anchor, size)).alias("least_size"),
+            F.min(F.when(is_anchor, F.struct(size - rest, "node")))["node"].alias("likeliest"),
+        )
         unsettled = join_summary(members, buckets.where("is_mixed AND anchors > 0"), ["bucket"])
         # A node draws the same lot in all its buckets, so that their pairs coincide and are verified once.
         lot = F.shiftrightunsigned(F.xxhash64("node"), 11) / float(1 << 53)
-        is_pivot = (F.col("node") == F.col("best.node")) | (is_anchor & (lot * F.col("anchors") < float(pivots)))
-        hopeful = unsettled.where(self._reaches(shared, own + F.col("best.own")))
+        is_pivot = (F.col("node") == F.col("likeliest")) | (is_anchor & (lot * F.col("anchors") < float(pivots)))
+        hopeful = unsettled.where(self._suffices(rest, size, F.col("least_size")))
         return hopeful.select(*members.columns, is_pivot.alias("is_pivot"))
 
     def _pairs(self, members: DataFrame) -> DataFrame:
         """Each pivot with the members of other components that the bound leaves to it."""
-        pivots = members.where("is_pivot").select("bucket", F.struct("node", "label", "shared", "own").alias("pivot"))
+        pivots = members.where("is_pivot").select("bucket", F.struct("node", "label", "size", "rest").alias("pivot"))
         return (
             members.join(pivots, "bucket")
             .where("label != pivot.label AND (NOT is_pivot OR pivot.node < node)")
-            .where(self._reaches(F.least("shared", "pivot.shared"), F.col("own") + F.col("pivot.own")))
+            .where(self._suffices(F.least("rest", "pivot.rest"), F.col("size"), F.col("pivot.size")))
             .selectExpr("pivot.node AS a", "node AS b")
         )
 
@@ -167,17 +175,12 @@ class _Linker:
             return likely
         ends = broadcast_if_few(likely.selectExpr("explode(array(a, b)) AS node"), 2 * seen["rows"])
         sets = self._texts.join(ends, "node", "semi").select("node", shingles.shingle_set(self._method.width))
-        # An intersection of at least `percent` of the union, with the intersection named only once.
-        percent, common = self._method.percent, F.size(F.array_intersect("of_a", "of_b")).cast("long")
-        is_link = (100 + percent) * common >= percent * (F.size("of_a").cast("long") + F.size("of_b"))
-        return self._scratch.store(_with_both(likely, sets).where(is_link).select("a", "b"))
-
-    def _reaches(self, common: Column, differing: Column) -> Column:
-        return 100 * common >= self._method.percent * (common + differing)
+        sizes = (F.size(each).cast("long") for each in (F.array_intersect("of_a", "of_b"), "of_a", "of_b"))
+        return self._scratch.store(_with_both(likely, sets).where(self._suffices(*sizes)).select("a", "b"))
 
-    def _measured(self, narrow: DataFrame) -> DataFrame:
-        stored, seen = self._scratch.store_with(narrow, rows=F.count("*"))
-        return broadcast_if_few(stored, seen["rows"])
+    def _suffices(self, common: Column, size: Column, other_size: Column) -> Column:
+        """Whether `common` shingles make up the required share of the union of two sets."""
+        return (100 + self._method.percent) * common >= self._method.percent * (size + other_size)
 
 
 def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Sets of word shingles and their MinHash signatures. A shingle is held as a 64-bit hash of its words."""
 
 import math
+from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from orderloom.llm import words
 
+_TALLY = ["shingles", "counts", "lowest", "highest"]
+_RANKED = ["node", "label", "size", "rest", "shingle"]
 _SHINGLES_PER_GROUP = 400_000
 # Signing passes over a slice once per hash function, so the slice should stay in the processor's cache.
 _SIGNING_BYTES = 512 << 10
@@ -70,51 +73,60 @@ def sketch(width: int, hashes: int, seed: int) -> Column:
     return words.over_texts(sketches, "size long, digest binary, signature binary", size=_SIGNING_BYTES)
 
 
-def count_shared(labelled: DataFrame, width: int, total_size: int) -> DataFrame:
-    """For texts `(node, label, text)`: how many shingles of each are `shared` with some text of another label.
+def rarest_shingles(labelled: DataFrame, width: int, percent: int, total_size: int) -> DataFrame:
+    """For texts `(node, label, text)`: the shingles at which they can first meet a like text of another label.
 
-    Texts are dealt to blocks. A block sends each of its shingles once, packed into arrays, to the part that owns it,
-    and gets back the shared ones. A shingle that is in every text thus costs its part one entry per block.
+    Each set is put in one common order: first the shingles that no other label has, then the others from rare to
+    frequent. Two sets that overlap by `percent` meet while that share of each is still to come. The result has a row
+    per text and such `shingle`, with the set's `size` and the `rest` of it from that shingle on.
+
+    To count them, texts are dealt to blocks. A block sends each of its shingles once, packed into arrays, to the part
+    that owns it, and gets the totals back. A shingle that is in every text thus costs its part one entry per block.
     """
     ways = math.ceil(total_size / _SHINGLES_PER_GROUP) or 1
 
     def send(block: pa.Table) -> pa.Table:
         shingles, bounds = shingle_sets(block["text"].combine_chunks(), width)
         labels = np.repeat(block["label"].to_numpy(), np.diff(bounds))
-        shingles, lowest, highest = _label_ranges(shingles, labels, labels)
-        parts = ((shingles >> 32) * ways >> 32).view(np.int64)
+        tally = _tally(shingles.view(np.int64), np.ones_like(labels), labels, labels)
+        parts = (tally[0] >> 32) * ways >> 32
         starts = np.flatnonzero(words.starts_run(parts))
-        entries = {"shingles": shingles.view(np.int64), "lowest": lowest, "highest": highest}
-        packed = {name: pa.ListArray.from_arrays(np.append(starts, len(parts)), of) for name, of in entries.items()}
-        return pa.table({"part": parts[starts], "block": pa.repeat(block["block"][0], len(starts)), **packed})
+        packed = (pa.ListArray.from_arrays(np.append(starts, len(parts)), values) for values in tally)
+        sender = pa.repeat(block["block"][0], len(starts))
+        return pa.table([parts[starts], sender, *packed], ["part", "block", *_TALLY])
 
     def answer(part: pa.Table) -> pa.Table:
-        sent = [pc.list_flatten(part[name]).to_numpy() for name in ("shingles", "lowest", "highest")]
-        shingles, lowest, highest = _label_ranges(*sent)
-        is_shared = _among(sent[0], shingles[lowest != highest])
-        senders = pc.list_parent_indices(part["shingles"].combine_chunks()).to_numpy()[is_shared]
-        shared = pa.ListArray.from_arrays(words.bounds_of(senders, part.num_rows), sent[0][is_shared])
-        return pa.table({"block": part["block"], "shingles": shared})
-
-    def count(block: pa.Table, answers: pa.Table) -> pa.Table:
+        sent = [pc.list_flatten(part[name]).to_numpy() for name in _TALLY]
+        shingles, counts, lowest, highest = _tally(*sent)
+        totals = (counts * (lowest != highest))[np.searchsorted(shingles, sent[0])]
+        senders = pc.list_parent_indices(part["shingles"].combine_chunks()).to_numpy()
+        bounds = words.bounds_of(senders[totals > 0], part.num_rows)
+        shared = (pa.ListArray.from_arrays(bounds, values[totals > 0]) for values in (sent[0], totals))
+        return pa.table([part["block"], *shared], ["block", "shingles", "counts"])
+
+    def rank(block: pa.Table, answers: pa.Table) -> pa.Table:
         shingles, bounds = shingle_sets(block["text"].combine_chunks(), width)
-        is_shared = _among(shingles.view(np.int64), pc.list_flatten(answers["shingles"]).to_numpy())
-        return pa.table({"node": block["node"], "shared": np.diff(np.append(0, np.cumsum(is_shared))[bounds])})
+        shingles, sizes = shingles.view(np.int64), np.diff(bounds)
+        shared, totals = (pc.list_flatten(answers[name]).combine_chunks() for name in ("shingles", "counts"))
+        counts = totals.take(pc.index_in(pa.array(shingles), shared)).fill_null(0).to_numpy()
+        owners = np.repeat(np.arange(len(sizes)), sizes)
+        order, rest = np.lexsort((shingles, counts, owners)), bounds[owners + 1] - np.arange(len(owners))
+        can_meet = (counts[order] > 0) & (100 * rest >= percent * sizes[owners])
+        texts = block.select(["node", "label"]).append_column("size", pa.array(sizes)).take(owners[can_meet])
+        return pa.table([*texts.columns, rest[can_meet], shingles[order[can_meet]]], _RANKED)
+
+    def columns(numbers: Sequence[str], arrays: Sequence[str] = ()) -> str:
+        return ", ".join([*(f"{name} long" for name in numbers), *(f"{name} array<long>" for name in arrays)])
 
     blocks = labelled.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(ways))).groupBy("block")
-    arrays = "shingles array<long>, lowest array<long>, highest array<long>"
-    parts = blocks.applyInArrow(send, f"part long, block long, {arrays}").groupBy("part")
-    answered = parts.applyInArrow(answer, "block long, shingles array<long>")
-    return blocks.cogroup(answered.groupBy("block")).applyInArrow(count, "node long, shared long")
+    parts = blocks.applyInArrow(send, columns(["part", "block"], _TALLY)).groupBy("part")
+    answered = parts.applyInArrow(answer, columns(["block"], ["shingles", "counts"]))
+    return blocks.cogroup(answered.groupBy("block")).applyInArrow(rank, columns(_RANKED))
 
 
-def _label_ranges(shingles: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct shingles in order, each with the lowest and the highest label that it was seen under."""
+def _tally(shingles: np.ndarray, counts: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> list[np.ndarray]:
+    """The distinct shingles in order, each with its total count and the lowest and highest label it was seen under."""
     order = np.argsort(shingles)
     starts = np.flatnonzero(words.starts_run(shingles[order]))
-    ranges = np.minimum.reduceat(lowest[order], starts), np.maximum.reduceat(highest[order], starts)
-    return shingles[order[starts]], *ranges
-
-
-def _among(values: np.ndarray, members: np.ndarray) -> np.ndarray:
-    return pc.is_in(pa.array(values), pa.array(members)).to_numpy(zero_copy_only=False)
+    folds = (np.add, counts), (np.minimum, lowest), (np.maximum, highest)
+    return [shingles[order[starts]], *(fold.reduceat(values[order], starts) for fold, values in folds)]
