@@ -1,6 +1,8 @@
 """The terms of a text, and finding those that go with a label.
 
 A term is a lower-cased word without punctuation, or a stem: the first characters of words, written `idiot*`.
+Followed by a plus, as in `trash+`, a term is only in texts that dwell on it: that use it twice, and once more for each
+500 of their words. This tells abuse from a word that also has a harmless sense.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,7 +16,9 @@ from pyspark.sql import functions as F
 from orderloom.llm import words
 
 STEM_LENGTHS = range(4, 9)
+DWELT_ON = "+"
 
+_WORDS_PER_USE = 500
 _WITHOUT_PUNCTUATION = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
 # Quotation marks, dashes and the like from beyond ASCII.
 _WIDE_PUNCTUATION = "¡«»¿–—‘’‚“”„…"
@@ -23,10 +27,13 @@ _WIDE_PUNCTUATION = "¡«»¿–—‘’‚“”„…"
 def term_hits(texts: pa.Array, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text's index and the index of one of `terms` that it holds, in order."""
     owners, word_ids, forms = _forms(texts)
-    wanted, width, pairs = pa.array(terms, pa.string()), max(len(terms), 1), []
+    places, width, pairs = {term: place for place, term in enumerate(terms)}, max(len(terms), 1), []
+    plain = list({term.removesuffix(DWELT_ON) for term in terms})
+    if_used, if_dwelt_on = (np.array([places.get(term + mark, -1) for term in plain], int) for mark in ("", DWELT_ON))
     for form in forms:
-        found = pc.index_in(form, wanted).fill_null(-1).to_numpy()[word_ids]
-        pairs.append(owners[found >= 0] * width + found[found >= 0])
+        rows, found, dwells = _uses(owners, pc.index_in(form, pa.array(plain, pa.string())).take(word_ids))
+        for place in (if_used[found], np.where(dwells, if_dwelt_on[found], -1)):
+            pairs.append(rows[place >= 0] * width + place[place >= 0])
     return np.divmod(words.distinct(np.concatenate(pairs)), width)
 
 
@@ -65,11 +72,21 @@ def _forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
     return owners, numbered.indices.to_numpy(), forms
 
 
+def _uses(owners: np.ndarray, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Given each word's text and its term's number or null: the distinct such pairs, and whether the text dwells."""
+    pairs = owners[terms.is_valid().to_numpy(False)] << 32 | terms.drop_null().to_numpy()
+    pairs, counts = np.unique(pairs, return_counts=True)
+    rows = pairs >> 32
+    return rows, pairs - (rows << 32), counts >= 2 + np.bincount(owners)[rows] // _WORDS_PER_USE
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (whole[part] for whole in batches for part in words.slices(whole["text"])):
         owners, word_ids, forms = _forms(batch["text"])
         for form in (each.dictionary_encode() for each in forms):
-            found, size = form.indices.fill_null(-1).to_numpy()[word_ids], len(form.dictionary)
-            rows, terms = np.divmod(words.distinct(owners[found >= 0] * size + found[found >= 0]), max(size, 1))
-            labels = np.bincount(terms, batch["label"].to_numpy()[rows], size).astype(float)
-            yield pa.record_batch({"term": form.dictionary, "texts": np.bincount(terms, None, size), "labels": labels})
+            rows, found, dwells = _uses(owners, form.indices.take(word_ids))
+            for mark, counted in (("", slice(None)), (DWELT_ON, dwells)):
+                texts = np.bincount(found[counted])
+                labels = np.bincount(found[counted], batch["label"].to_numpy()[rows[counted]]).astype(float)
+                terms = pc.binary_join_element_wise(form.dictionary.take(np.flatnonzero(texts)), mark, "")
+                yield pa.record_batch({"term": terms, "texts": texts[texts > 0], "labels": labels[texts > 0]})

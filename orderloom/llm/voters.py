@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from orderloom.llm.terms import STEM_LENGTHS, term_hits
+from orderloom.llm.terms import DWELT_ON, STEM_LENGTHS, term_hits
 
 # Common words of abuse. A trailing star makes a stem.
 LEXICONS = {
@@ -37,7 +37,8 @@ class Voters:
     patterns: Mapping[str, str] = field(default_factory=PATTERNS.copy)
 
     def __post_init__(self) -> None:
-        if misfits := [term for term in self.terms if term.endswith("*") and len(term) - 1 not in STEM_LENGTHS]:
+        plain = (term.removesuffix(DWELT_ON) for term in self.terms)
+        if misfits := [term for term in plain if term.endswith("*") and len(term) - 1 not in STEM_LENGTHS]:
             raise ValueError(f"stems have {STEM_LENGTHS[0]} to {STEM_LENGTHS[-1]} characters, unlike {misfits}")
 
     @property

@@ -34,6 +34,12 @@ def test_voters_read_words_stems_and_patterns():
         Voters({"too short": ["ab*"]})
 
 
+def test_a_text_dwells_on_a_term_in_proportion_to_its_length():
+    texts = ["trash", "Trash, trashy", f"trash trash {prose(1, 600)}", f"trash trash trash {prose(1, 600)}"]
+    voters = Voters({"uses": ["trash*"], "dwells": ["trash*+"]}, {})
+    assert voters.ballots(pa.array(texts)).to_pylist() == [0b01, 0b11, 0b01, 0b11]
+
+
 def test_label_model_recovers_accuracies_and_an_echo_without_labels():
     draw = np.random.default_rng(0)
     toxic = draw.random(200_000) < 0.2
