@@ -21,6 +21,7 @@ from orderloom.sources.scratch import materialize
 
 # How the byte-level vocabularies of the GPT-2 family split a text before merging.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BLANK_RUN = 100_000
 
 
 @dataclass(frozen=True)
@@ -135,7 +136,7 @@ def _tokenized(documents: DataFrame, tokenizer: Tokenizer, max_length: int) -> D
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, end, met = tokenizer.encoding(), np.array([tokenizer.end_id], tokenizer.id_type), Counter()
         for batch in (whole[part] for whole in batches for part in words.slices(whole["text"])):
-            encoded = [encoding.encode_to_numpy(text, disallowed_special=()) for text in batch["text"].to_pylist()]
+            encoded = [_encode(encoding, text) for text in batch["text"].to_pylist()]
             ids = np.concatenate([run for text in encoded for run in (text, end)], dtype=end.dtype)
             sizes = np.array([len(text) + 1 for text in encoded])
             counts = -(-sizes // max_length)
@@ -157,6 +158,13 @@ def _tokenized(documents: DataFrame, tokenizer: Tokenizer, max_length: int) -> D
     return keyed.mapInArrow(tokenize, "doc_id long, key long, repeat long, piece int, length int, tokens binary")
 
 
+def _encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """A huge run of white space would overflow the stack of the split pattern, so it is encoded in parts."""
+    cuts = (end for end in range(_BLANK_RUN, len(text), _BLANK_RUN) if text[end - _BLANK_RUN : end].isspace())
+    parts = (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
+    return np.concatenate([encoding.encode_to_numpy(part, disallowed_special=()) for part in parts])
+
+
 def _times_met(keys: Sequence[int], met: Counter) -> Iterator[int]:
     for key in keys:
         yield met[key]

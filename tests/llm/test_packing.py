@@ -47,6 +47,10 @@ def test_every_text_comes_back_whole(spark, vocabulary):
     assert sum(batch.n_padding for batch in batches) == padding(histogram, optimal_widths(histogram, 4))
 
 
+def test_millions_of_blanks(spark):
+    assert pack(frame(spark, [(1, f"a{' ' * 2_000_000}b")]), BYTES).selectExpr("sum(n_tokens)").first()[0] == 2_000_003
+
+
 def test_repeated_rows_fill_many_lanes(spark, as_if_large):
     batches = pack(frame(spark, [(1, "abc")] * 2000), BYTES, max_length=8, batch_tokens=40, lane_batches=20).collect()
     lanes = Counter(batch.batch % 10 for batch in batches)
