@@ -1,6 +1,6 @@
 """A stored count of orders per day and category that follows the order load without being rebuilt."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,7 +57,9 @@ def merge_and_refresh(warehouse: Warehouse, stage: DataFrame, run_date: str | da
     if base.notes.get(_ORDER_VERSION) != part.base.number:
         rebuild(warehouse)
         return
-    orders = part.table.read(loaded.only(dates))
+    mondays = tuple(str(day - timedelta(days=day.weekday())) for day in dates)
+    weeks = loaded.only(week for week in loaded.partitions if week.startswith(mondays))
+    orders = part.table.read(weeks).where(F.col("order_date").cast("string").isin(*map(str, dates)))
     summary.replace_partitions(_summarise(orders, loaded.number), dates, base, {_ORDER_VERSION: loaded.number})
 
 

@@ -13,6 +13,7 @@ from orderloom.sources.table import FINGERPRINT, Partitioning, Table, Version
 
 # A hash table of this many fingerprints takes about 100 MB.
 BROADCAST_FINGERPRINTS = 2_000_000
+_MAX_FOLDERS = 64
 
 # For tables that are only ever looked up by key: a change can name these partitions without reading the table.
 BY_FINGERPRINT = Partitioning("bucket", f"int(pmod({FINGERPRINT}, 32))", INT)
@@ -47,9 +48,12 @@ class AffectedPart:
         return self.table.replace_partitions(others.unionByName(rows), self.partitions, self.base, notes)
 
     def narrowed(self) -> "AffectedPart":
-        """Without the partitions that hold no candidate. The search reads eight bytes of each row."""
+        """Without the partitions that hold no candidate. The search reads eight bytes of each row.
+
+        A partition that many changes have added to stays all the same, so that this one merges its files.
+        """
         hits = self._filter("left_semi").select(self.table.spec.partitioning.column).distinct()
-        return replace(self, partitions=[partition for (partition,) in hits.collect()])
+        return replace(self, partitions=[*(name for (name,) in hits.collect()), *self.base.crowded(_MAX_FOLDERS)])
 
     def _filter(self, how: str) -> DataFrame:
         rows = self.table.scan(self.base.only(self.partitions))

@@ -32,12 +32,13 @@ def publish_views(
 
     They outlast the session, and show each later load by any session that shares the catalog.
     """
-    first_day = parse_day(since)
+    first_day, week = f"DATE '{parse_day(since)}'", tables.ORDER_WEEK
     publish_tables(warehouse, [tables.ORDER_LEVEL], database)
-    orders, recent = (catalog.quoted(database, name) for name in (tables.ORDER_LEVEL.name, RECENT_VIEW))
+    orders = catalog.quoted(database, f"{tables.ORDER_LEVEL.name}_by_{week}")
+    is_recent = f"order_date >= {first_day} AND {week} >= string(trunc({first_day}, 'week'))"
     queries = {
-        RECENT_VIEW: f"SELECT {', '.join(facts.RECENT_COLUMNS)} FROM {orders} WHERE order_date >= DATE '{first_day}'",
-        FACT_VIEW: f"SELECT {', '.join(facts.fact_columns(as_of))} FROM {recent}",
+        RECENT_VIEW: f"SELECT {', '.join(facts.RECENT_COLUMNS)} FROM {orders} WHERE {is_recent}",
+        FACT_VIEW: f"SELECT {', '.join(facts.fact_columns(as_of))} FROM {catalog.quoted(database, RECENT_VIEW)}",
     }
     for name, query in queries.items():
         catalog.create_view(warehouse.spark, database, name, query, warehouse.root)

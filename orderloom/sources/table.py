@@ -3,8 +3,8 @@
 Overwriting a Parquet folder deletes the old rows before the new ones are safe. A table is therefore changed by
 letting Spark write into a fresh folder and then publishing a small numbered file that lists the folders to read::
 
-    order_level/write=1-3f2a/order_date=2025-09-28/*.parquet
-    order_level/write=2-9c1d/order_date=2025-09-29/*.parquet
+    order_level/write=1-3f2a/order_week=2025-09-22/*.parquet
+    order_level/write=2-9c1d/order_week=2025-09-29/*.parquet
     order_level/_versions/0000000002.json
 
 A run that fails publishes nothing, readers never see half a load, and partitions that a load does not touch are
@@ -87,6 +87,10 @@ class Version:
     def partitions(self) -> list[str]:
         return sorted({_partition_of(folder) for folder in self.folders})
 
+    def crowded(self, max_folders: int) -> list[str]:
+        """The partitions that additions have spread over more than `max_folders` folders."""
+        return [name for name, folders in Counter(map(_partition_of, self.folders)).items() if folders > max_folders]
+
     def only(self, partitions: Iterable) -> "Version":
         """The part of this version that lies in the given partitions, for reading."""
         wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
@@ -130,19 +134,21 @@ class Table:
 
     def scan(self, version: Version) -> DataFrame:
         """Like `read`, but with the fingerprint and a derived partition column too."""
-        stored, partitioning = version.schema, self.spec.partitioning
+        stored = self._with_partition_column(version)
         if self.spec.fingerprint:
             stored = schema(stored, **{FINGERPRINT: LONG})
-        if partitioning and partitioning.rule:
-            stored = schema(stored, **{partitioning.column: partitioning.data_type})
         if not version.folders:
             return self.spark.createDataFrame([], stored).limit(0)
         reader = self.spark.read.schema(schema(stored, **{_WRITE_COLUMN: TEXT})).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in version.folders)).drop(_WRITE_COLUMN)
 
     def publish_in(self, database: str) -> None:
-        """Name the table in a database of the catalog. From then on, whoever changes the table moves the name along."""
-        catalog.create_view(self.spark, database, self.spec.name, self._as_sql(self.current()), self.path)
+        """Name the table in a database of the catalog. From then on, whoever changes the table moves the name along.
+
+        A derived partition column, by which queries prune folders, shows under a second name: `<table>_by_<column>`.
+        """
+        for name, query in self._views(self.current()).items():
+            catalog.create_view(self.spark, database, name, query, self.path)
         if not self._files.exists(marker := f"{self.path}/_databases/in-{database}"):
             self._files.create_text(marker, "")
 
@@ -187,8 +193,7 @@ class Table:
         base = self.current()
         settled = set(self._load(after).folders if after else [])
         recent = replace(base, folders=[folder for folder in base.folders if folder not in settled])
-        spread = Counter(_partition_of(folder) for folder in recent.folders)
-        crowded = recent.only(partition for partition, folders in spread.items() if folders > max_folders)
+        crowded = recent.only(recent.crowded(max_folders))
         if crowded.folders:
             others = sorted(set(base.folders) - set(crowded.folders))
             self.replace_partitions(self.read(crowded), [], replace(base, folders=others))
@@ -245,15 +250,23 @@ class Table:
             raise ConcurrentWriteError(f"another run changed table {self.spec.name} first") from error
         try:
             for marker in self._files.names_in(f"{self.path}/_databases"):
-                database = marker.removeprefix("in-")
-                catalog.repoint_view(self.spark, database, self.spec.name, self._as_sql(version), self.path)
+                for name, query in self._views(version).items():
+                    catalog.repoint_view(self.spark, marker.removeprefix("in-"), name, query, self.path)
         except Exception:
             # The change stands. Reporting it as failed would have the caller apply it a second time.
             log.exception("the catalog still shows an earlier version of table %s", self.spec.name)
         return version
 
-    def _as_sql(self, version: Version) -> str:
-        return catalog.select_from_folders(self.path, version.folders, version.schema)
+    def _views(self, version: Version) -> dict[str, str]:
+        shown = {self.spec.name: version.schema}
+        if (partitioned := self._with_partition_column(version)) != version.schema:
+            shown[f"{self.spec.name}_by_{self.spec.partitioning.column}"] = partitioned
+        return {name: catalog.select_from_folders(self.path, version.folders, shown[name]) for name in shown}
+
+    def _with_partition_column(self, version: Version) -> StructType:
+        if (partitioning := self.spec.partitioning) and partitioning.rule:
+            return schema(version.schema, **{partitioning.column: partitioning.data_type})
+        return version.schema
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"

@@ -7,6 +7,8 @@ import zlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.sources.scratch import materialize
+
 # The built-in number formats that show a date or a time of day.
 _TIME_FORMATS = [*range(14, 23), 45, 46, 47]
 
@@ -16,7 +18,7 @@ def workbook_rows(files: DataFrame) -> DataFrame:
 
     Text comes as typed and numbers as stored. A date is written `yyyy-MM-dd`, followed by its time if it has one.
     """
-    parts = files.select("file", F.explode(_unzipped()).alias("part", "xml"))
+    parts = materialize(files.select("file", F.explode(_unzipped()).alias("part", "xml")))
     cells = parts.select("file", "part", F.explode(_elements("xml", "c")).alias("element")).select(
         "file",
         "part",

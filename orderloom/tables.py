@@ -2,21 +2,31 @@
 
 from orderloom import schemas
 from orderloom.functions.keys import ORDER_HASH_SQL, SHIPMENT_HASH_SQL
+from orderloom.functions.statuses import IN_PROCESS
 from orderloom.sources.table import Partitioning, TableSpec
 
-# Most changes concern orders of the last few days, and a late one costs only the day of its order.
-BY_ORDER_DATE = Partitioning("order_date")
+# Named by the Monday of the order date, followed by '-open' for the rows that are still under way.
+ORDER_WEEK = "order_week"
+
+
+def _by_order_week(is_closed: str) -> Partitioning:
+    """Nearly all changes concern open rows, and the rest recent ones. A load thus leaves the bulk of a table alone."""
+    return Partitioning(ORDER_WEEK, f"concat(trunc(order_date, 'week'), if({is_closed}, '', '-open'))", schemas.TEXT)
+
+
+_ORDER_WEEKS = _by_order_week(f"order_status != '{IN_PROCESS}'")
+_SHIPMENT_WEEKS = _by_order_week("latest_order_status IN ('Completed', 'Cancelled')")
 
 ORDER_ITEMS = TableSpec("order_items", schemas.ORDER_FEED)
 LOGISTICS_ITEMS = TableSpec("logistics_items", schemas.LOGISTICS_FEED)
 SHEET_ROWS = TableSpec("sheet_rows", schemas.SHEET_ROWS)
 MEASURE_LINES = TableSpec("measure_lines", schemas.MEASURE_LINES)
 
-ORDER_LEVEL = TableSpec("order_level", schemas.ORDERS, BY_ORDER_DATE, ORDER_HASH_SQL)
+ORDER_LEVEL = TableSpec("order_level", schemas.ORDERS, _ORDER_WEEKS, ORDER_HASH_SQL)
 ORDER_STAGE = TableSpec("order_stage", schemas.STAGED_ORDERS, Partitioning("load_day"))
 ORDER_HANDOVER = TableSpec("stage_order_level", schemas.ORDER_HANDOVER)
 
-LOGISTICS_MASTER = TableSpec("logistics_master", schemas.SHIPMENTS, BY_ORDER_DATE, SHIPMENT_HASH_SQL)
+LOGISTICS_MASTER = TableSpec("logistics_master", schemas.SHIPMENTS, _SHIPMENT_WEEKS, SHIPMENT_HASH_SQL)
 LOGISTICS_STAGE = TableSpec("logistics_stage", schemas.SHIPMENTS, Partitioning("row_updated"))
 
 DIMENSIONS = {

@@ -84,13 +84,30 @@ def test_rows_with_an_incomplete_key_can_be_kept_out(spark, warehouse):
     assert (loaded.count(), warehouse.read(tables.ORDER_STAGE).count()) == (1, 2)
 
 
-def test_load_moves_an_order_between_dates_and_leaves_other_dates_alone(spark, warehouse):
+def test_load_moves_an_order_between_weeks_and_leaves_other_weeks_alone(spark, warehouse):
     moved, bystander = {"order_date": "2025-09-01"}, {"order_date": "2025-08-04", "network_order_id": "O-9"}
     before = warehouse.table(tables.ORDER_LEVEL).overwrite(stored_orders(spark, moved, bystander))
     loaded = order_load.load_day(warehouse, order_feed(spark, {"network_order_id": "o-1"}), "2025-10-01")
     expected = [("O-1", date(2025, 9, 30)), ("O-9", date(2025, 8, 4))]
     assert_same_rows(loaded.select("network_order_id", "order_date"), expected)
-    assert warehouse.table(tables.ORDER_LEVEL).current().only_kept().folders == before.only(["2025-08-04"]).folders
+    assert warehouse.table(tables.ORDER_LEVEL).current().only_kept().folders == before.only(["2025-08-04-open"]).folders
+
+
+def test_closing_an_order_does_not_rewrite_the_closed_orders_of_its_week(spark, warehouse):
+    table = warehouse.table(tables.ORDER_LEVEL)
+    table.overwrite(stored_orders(spark, {}, {"network_order_id": "O-9", "order_status": "Delivered"}))
+    order_load.load_day(warehouse, order_feed(spark, {"order_status": "Completed"}), "2025-10-01")
+    assert table.current().partitions == ["2025-09-29"]
+    assert_same_rows(table.read(table.current().only_added()).select("network_order_id"), [("O-1",)])
+
+
+def test_load_merges_a_partition_that_earlier_ones_have_scattered(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(incremental, "_MAX_FOLDERS", 2)
+    table = warehouse.table(tables.ORDER_LEVEL)
+    for number in range(3):
+        table.append(stored_orders(spark, {"order_date": "2025-08-04", "network_order_id": str(number)}))
+    assert order_load.load_day(warehouse, order_feed(spark, {}), "2025-10-01").count() == 4
+    assert len(table.current().folders) == 2
 
 
 def test_day_defaults_to_today(spark, warehouse):

@@ -16,13 +16,13 @@ from orderloom.sources.table import ConcurrentWriteError
 from tests.building import failing, order_feed, settings, stored_orders
 from tests.comparison import assert_same_rows
 
-DAYS = [{"order_date": "2025-09-01"}, {"order_date": "2025-09-10"}, {"order_date": None}]
+WEEKS = [{"order_date": "2025-09-01"}, {"order_date": "2025-09-10"}, {"order_date": None}]
 
 
 @pytest.fixture
 def table(spark, warehouse):
     table = warehouse.table(tables.ORDER_LEVEL)
-    table.overwrite(stored_orders(spark, *DAYS))
+    table.overwrite(stored_orders(spark, *WEEKS))
     return table
 
 
@@ -34,10 +34,10 @@ def test_absent_table_reads_as_empty(warehouse):
 
 
 def test_replacing_partitions_empties_them_and_keeps_the_files_of_the_others(spark, table):
-    before = table.current()
-    after = table.replace_partitions(stored_orders(spark, {"order_date": "2025-09-11"}), ["2025-09-01", None], before)
-    assert_same_rows(table.read(), stored_orders(spark, DAYS[1], {"order_date": "2025-09-11"}))
-    assert after.only_kept().folders == before.only(["2025-09-10"]).folders
+    before, dropped = table.current(), ["2025-09-01-open", None]
+    after = table.replace_partitions(stored_orders(spark, {"order_date": "2025-09-11"}), dropped, before)
+    assert_same_rows(table.read(), stored_orders(spark, WEEKS[1], {"order_date": "2025-09-11"}))
+    assert after.only_kept().folders == before.only(["2025-09-08-open"]).folders
 
 
 def test_a_reader_keeps_its_version_through_an_overwrite(spark, table):
@@ -50,7 +50,7 @@ def test_a_reader_keeps_its_version_through_an_overwrite(spark, table):
 def test_failed_write_leaves_the_table_as_it_was(spark, table, mode):
     with pytest.raises(Exception, match="staged by the test"):
         bulk_write(table, failing(stored_orders(spark, {})), mode)
-    assert_same_rows(table.read(), stored_orders(spark, *DAYS))
+    assert_same_rows(table.read(), stored_orders(spark, *WEEKS))
 
 
 def test_folders_of_failed_and_outrun_writes_are_listed_as_superseded(spark, table):
@@ -83,7 +83,7 @@ def test_write_from_an_outdated_version_is_refused(spark, table):
 
 def test_compaction_keeps_rows_and_notes(spark, warehouse, table):
     for number in range(2, 7):
-        table.append(stored_orders(spark, DAYS[0]), {"appends": number})
+        table.append(stored_orders(spark, WEEKS[0]), {"appends": number})
         assert table.current().number == number
     table.compact(max_folders=2)
     assert (table.read().count(), len(table.current().folders), table.current().notes) == (8, 3, {"appends": 6})
