@@ -112,7 +112,7 @@ class _Linker:
             links = self._links(self._pairs(waiting))
             if not links.isEmpty():
                 roots = connected_components(links.union(roots), self._scratch)
-            waiting = _with_labels(waiting.where("NOT is_pivot").drop("label", "is_pivot"), roots)
+            waiting = _with_labels(waiting.where("NOT is_pivot").drop("label", "is_pivot", "is_main"), roots)
             pivots *= _PIVOT_GROWTH
 
     def _shared_buckets(self) -> DataFrame:
@@ -141,24 +141,37 @@ class _Linker:
         """
         size, rest = F.col("size"), F.col("rest")
         is_anchor = self._suffices(rest, size, size)
-        buckets = members.groupBy("bucket").agg(
-            _has_several_labels(),
+        components = members.groupBy("bucket", "label").agg(
+            F.count("*").alias("members"),
             F.count_if(is_anchor).alias("anchors"),
             F.min(F.when(is_anchor, size)).alias("least_size"),
-            F.min(F.when(is_anchor, F.struct(size - rest, "node")))["node"].alias("likeliest"),
+            F.min(F.when(is_anchor, F.struct(size - rest, "node"))).alias("likeliest"),
+        )
+        buckets = components.groupBy("bucket").agg(
+            _has_several_labels(),
+            F.max_by("label", F.struct("members", "label")).alias("main_label"),
+            F.sum("anchors").alias("anchors"),
+            *(F.min(name).alias(name) for name in ("least_size", "likeliest")),
         )
         unsettled = join_summary(members, buckets.where("is_mixed AND anchors > 0"), ["bucket"])
         # A node draws the same lot in all its buckets, so that their pairs coincide and are verified once.
         lot = F.shiftrightunsigned(F.xxhash64("node"), 11) / float(1 << 53)
-        is_pivot = (F.col("node") == F.col("likeliest")) | (is_anchor & (lot * F.col("anchors") < float(pivots)))
+        is_pivot = (F.col("node") == F.col("likeliest.node")) | (is_anchor & (lot * F.col("anchors") < float(pivots)))
         hopeful = unsettled.where(self._suffices(rest, size, F.col("least_size")))
-        return hopeful.select(*members.columns, is_pivot.alias("is_pivot"))
+        return hopeful.select(*members.columns, is_pivot.alias("is_pivot"), F.expr("label = main_label AS is_main"))
 
     def _pairs(self, members: DataFrame) -> DataFrame:
-        """Each pivot with the members of other components that the bound leaves to it."""
-        pivots = members.where("is_pivot").select("bucket", F.struct("node", "label", "size", "rest").alias("pivot"))
+        """Each pivot with the members of other components that the bound leaves to it.
+
+        The join key keeps a bucket's main component from meeting itself, which would be most of the work.
+        """
+        pivots = members.where("is_pivot").selectExpr(
+            "bucket",
+            "struct(node, label, size, rest) AS pivot",
+            "explode(if(is_main, array(false), array(false, true))) AS is_main",
+        )
         return (
-            members.join(pivots, "bucket")
+            members.join(pivots, ["bucket", "is_main"])
             .where("label != pivot.label AND (NOT is_pivot OR pivot.node < node)")
             .where(self._suffices(F.least("rest", "pivot.rest"), F.col("size"), F.col("pivot.size")))
             .selectExpr("pivot.node AS a", "node AS b")
