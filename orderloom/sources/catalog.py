@@ -16,8 +16,11 @@ def select_from_folders(root: str, folders: Sequence[str], columns: StructType)
     typed = ", ".join(f"CAST({name if folders else 'NULL'} AS {kind}) AS {name}" for name, kind in types.items())
     if not folders:
         return f"SELECT {typed} WHERE false"
-    files = quoted(f"{root}/{{{','.join(folders)}}}")
-    return f"SELECT {typed} FROM parquet.{files} WITH ('basePath' = {_text(root)})"
+    # Given nothing but a pattern, Spark would look for a stream's log there and warn about it in every query.
+    first, *others = folders
+    options = {"basePath": root} | ({"path": f"{root}/{{{','.join(others)}}}"} if others else {})
+    listed = ", ".join(f"'{name}' = {_text(value)}" for name, value in options.items())
+    return f"SELECT {typed} FROM parquet.{quoted(f'{root}/{first}')} WITH ({listed})"
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
