@@ -1,6 +1,8 @@
 """From raw documents to training batches: filter by quality, drop copies and near copies, mix the sources, pack.
 
-Each stage takes what the stage before it kept, and all but the last return the columns of `documents`.
+Each stage takes what the stage before it kept, and all but the last return the columns of `documents`, extra ones
+included whatever they are called. Texts are read whole, however long. Any column may be null: a null text is an empty
+one, a null id loses a tie to any other, and the null source is a source. An empty table passes through empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
