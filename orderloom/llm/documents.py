@@ -58,6 +58,17 @@ def kept_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     return kept.select("document.*")
 
 
+def lot(column: str) -> Column:
+    """A number from 0 to 1 that looks random but depends only on the column's value."""
+    return F.shiftrightunsigned(F.xxhash64(column), 11) / float(1 << 53)
+
+
+def lowest_lots(rows: DataFrame, key: str, total: int, size: int) -> DataFrame:
+    """A uniform sample of `size` of the `total` rows, whose `key` is unique."""
+    # Thinning first spares the one task that merges the lowest lots of all partitions.
+    return rows.where(lot(key) * total <= 2 * size + 100).orderBy(lot(key)).limit(size)
+
+
 @dataclass(frozen=True)
 class SampleBound:
     """The most documents, and the most bytes of their whole texts, that a classifier is fitted on."""
@@ -72,17 +83,14 @@ def sample_texts(documents: DataFrame, wanted: DataFrame, bound: SampleBound, sc
     Null ids and ids without a document are not drawn. Of several texts under one id, the greatest is taken.
     """
     present = wanted.join(documents.select("doc_id").distinct(), "doc_id", "semi")
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
-    drawn, seen = scratch.store_with(present.withColumn("draw", draw), rows=F.count("*"))
-    # Thinning first spares the one task that merges the lowest draws of all partitions.
-    likely = drawn.where(F.col("draw") * seen["rows"] <= 2 * bound.rows + 100)
-    chosen = F.broadcast(likely.orderBy("draw").limit(bound.rows))
+    present, seen = scratch.store_with(present, rows=F.count("*"))
+    chosen = F.broadcast(lowest_lots(present, "doc_id", seen["rows"], bound.rows))
     texts = documents.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id")
     sample, seen = scratch.store_with(
-        texts.groupBy(*drawn.columns).agg(F.max("text").alias("text")), size=F.sum(F.octet_length("text"))
+        texts.groupBy(*wanted.columns).agg(F.max("text").alias("text")), size=F.sum(F.octet_length("text"))
     )
-    if (seen["size"] or 0) > bound.text_bytes:
-        draws, sizes = zip(*sorted(sample.select("draw", F.octet_length("text")).collect()))
-        beyond = next(draw for draw, size in zip(draws, accumulate(sizes)) if size > bound.text_bytes)
-        sample = sample.where(F.col("draw") < beyond)
-    return sample.drop("draw")
+    if (seen["size"] or 0) <= bound.text_bytes:
+        return sample
+    lots, sizes = zip(*sorted(sample.select(lot("doc_id"), F.octet_length("text")).collect()))
+    beyond = next(drawn for drawn, size in zip(lots, accumulate(sizes)) if size > bound.text_bytes)
+    return sample.where(lot("doc_id") < beyond)

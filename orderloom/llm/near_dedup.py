@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm import shingles
-from orderloom.llm.documents import broadcast_if_few, text_key, texts_of
+from orderloom.llm.documents import broadcast_if_few, lot, text_key, texts_of
 from orderloom.operators.graphs import connected_components
 from orderloom.operators.joins import join_summary
 from orderloom.sources.scratch import Scratch, materialize, temporary_scratch
@@ -155,8 +155,8 @@ class _Linker:
         )
         unsettled = join_summary(members, buckets.where("is_mixed AND anchors > 0"), ["bucket"])
         # A node draws the same lot in all its buckets, so that their pairs coincide and are verified once.
-        lot = F.shiftrightunsigned(F.xxhash64("node"), 11) / float(1 << 53)
-        is_pivot = (F.col("node") == F.col("likeliest.node")) | (is_anchor & (lot * F.col("anchors") < float(pivots)))
+        is_drawn = is_anchor & (lot("node") * F.col("anchors") < float(pivots))
+        is_pivot = is_drawn | (F.col("node") == F.col("likeliest.node"))
         hopeful = unsettled.where(self._suffices(rest, size, F.col("least_size")))
         return hopeful.select(*members.columns, is_pivot.alias("is_pivot"), F.expr("label = main_label AS is_main"))
 

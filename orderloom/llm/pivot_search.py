@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.llm.documents import lowest_lots
 from orderloom.llm.prefix_sums import SortedRanges
 from orderloom.llm.words import starts_run
 from orderloom.sources.scratch import materialize, temporary_scratch
@@ -153,8 +154,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 def _choose_pivots(rows: DataFrame, total: int, count: int) -> np.ndarray:
     if not total:
         return np.zeros((1, 0))
-    size, draw = count * _SAMPLE_PER_PIVOT, F.shiftrightunsigned(F.xxhash64("vec_id"), 11) / float(1 << 53)
-    drawn = rows.where(draw * total <= 2 * size + 100).orderBy(draw).limit(size)
+    drawn = lowest_lots(rows, "vec_id", total, count * _SAMPLE_PER_PIVOT)
     sample = _matrix(drawn.toArrow()["vector"].combine_chunks()).astype(float)
     centres, spread = sample[:count], math.inf
     while True:

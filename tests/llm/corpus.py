@@ -35,7 +35,7 @@ ODD_ROWS = [
     (902, " \t\r\n\x0b\x0c", "b"),
     (903, "one", "b"),
     (904, " ONE\n", "É"),
-    (905, "no break Été été भंडार 🍲 \x00 \x1c", "a"),
+    (905, "no\xa0break Été été भंडार 🍲 \x00 \x1c", "a"),
     (906, LONG_TEXT, "a"),
     (907, "a row that comes three times", "b"),
     (907, "a row that comes three times", "b"),

@@ -16,7 +16,7 @@ from tests.llm.corpus import ODD_ROWS, frame, words_of
 
 
 @hypothesis_settings(deadline=None, database=None)
-@given(st.lists(st.none() | st.text("ab \t\n\x0b\x1c\x00é 🍲", max_size=40), min_size=1))
+@given(st.lists(st.none() | st.text("ab \t\n\x0b\x1c\x00é\xa0🍲", max_size=40), min_size=1))
 def test_words_are_split_at_ascii_white_space_and_hashed_by_content(texts):
     found, owners = words.split(pa.array(texts, pa.string())[1:])
     expected = [(word, owner) for owner, text in enumerate(texts[1:]) for word in words_of(text)]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from orderloom.llm import __main__ as command_line
 from orderloom.llm import queries, specifications
 from orderloom.sources.scratch import materialize
 from tests.comparison import assert_same_rows, duckdb_over
@@ -84,6 +85,13 @@ def test_junk_is_found_among_the_held_out(spark, large_lake):
     assert len(re.findall("ArrowEvalPython", graded._jdf.queryExecution().executedPlan().toString())) == 1
 
 
+def test_command_line_writes_a_result(spark, sample_lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["balanced-shards", sample_lake.root, str(tmp_path / "shards")])
+    sizes = dict(spark.read.parquet(str(tmp_path / "shards")).groupBy("shard").sum("size").collect())
+    assert sorted(sizes) == list(range(24)) and max(sizes.values()) < 1.2 * min(sizes.values())
+
+
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     sound = [(n, prose(n, 5 + n), "abc"[n % 3]) for n in range(60)]
     junk = [(n, "BUY!! " * (n - 55), "a") for n in range(60, 90)]
