@@ -125,12 +125,14 @@ def _read(spark: SparkSession, folder: str, wanted: Sequence[tuple[str, str, Cel
     """`(file, request, row_no, cells)` within each wanted range, without the empty cells at the end of a row."""
     widest = max((cells.last_column for *_, cells in wanted), default=1)
     decoders = {".csv": partial(_csv_rows, columns=widest), ".json": _json_rows, ".xlsx": xlsx.workbook_rows}
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    name = F.substring("path", len(FileSystem(spark, folder).qualified(folder)) + 2, 1 << 16)
-    files = files.select(name.alias("file"), "content")
-    needed = [suffix for suffix in _FORMATS if any(file.endswith(suffix) for file, *_ in wanted)] or [".json"]
-    tabs = reduce(DataFrame.union, (decoders[each](files.where(F.col("file").endswith(each))) for each in needed))
+    name = F.substring("path", len(FileSystem(spark, folder).qualified(folder)) + 2, 1 << 16).alias("file")
+
+    def decoded(suffix: str) -> DataFrame:
+        files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+        return decoders[suffix](files.select(name, "content"))
 
+    needed = [suffix for suffix in _FORMATS if any(file.endswith(suffix) for file, *_ in wanted)] or [".json"]
+    tabs = reduce(DataFrame.union, map(decoded, needed))
     rows = tabs.withColumnRenamed("tab", "own_tab").join(_requests(spark, wanted), "file")
     on_tab = rows.where("if(tab IS NULL, tab_no = 1, tab = own_tab)")
     in_range = on_tab.where("row_no BETWEEN first_row AND nvl(last_row, row_no)")
@@ -142,7 +144,7 @@ def _read(spark: SparkSession, folder: str, wanted: Sequence[tuple[str, str, Cel
 
 def _content_as_text() -> Column:
     """Without a byte order mark. Null if it is not UTF-8."""
-    return F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), "^﻿", "")
+    return F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), "^\ufeff", "")
 
 
 def _csv_rows(files: DataFrame, columns: int) -> DataFrame:
