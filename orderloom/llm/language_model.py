@@ -29,6 +29,8 @@ PSEUDO_COUNT = 0.5
 _ENDINGS = 1024
 _ENDING_BYTES = 3
 _LONGEST_FREQUENT_WORD = 32
+# Wider slices combine more counts, and share the steps of the forward recursion among more texts.
+_WIDE_SLICE = 4 * words.SLICE_BYTES
 
 
 @dataclass(frozen=True)
@@ -108,8 +110,7 @@ class LanguageModel:
             return pa.StructArray.from_arrays(columns.values(), columns.keys())
 
         returns = "n_tokens long, n_frequent long, log_counts double, log_per_count double, rare_tokens array<string>"
-        # A slice takes as many steps as its longest text has tokens, so wider slices are cheaper.
-        return words.over_texts(read, returns, size=3 * words.SLICE_BYTES)
+        return words.over_texts(read, returns, size=_WIDE_SLICE)
 
 
 def train_language_model(
@@ -129,7 +130,7 @@ def train_language_model(
     """
     if states < 1 or tolerance <= 0 or not 0 <= own_symbols <= min(frequent_tokens, np.iinfo(SYMBOL).max - _ENDINGS):
         raise ValueError("states and tolerance have to be positive, and own_symbols within frequent_tokens and 64,511")
-    counted = documents.select("text").mapInArrow(_count_tokens, "token string, count long")
+    counted = words.map_texts(documents.select("text"), _count_tokens, "token string, count long", _WIDE_SLICE)
     counts, seen = lasting_scratch(documents.sparkSession).store_with(
         counted.groupBy("token").agg(F.sum("count").alias("count")), tokens=F.sum("count"), types=F.count("*")
     )
@@ -158,8 +159,7 @@ def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in words.slices(batch["text"], 3 * words.SLICE_BYTES):
-            yield pa.record_batch(pc.value_counts(tokenize(batch["text"][part])[0]).flatten(), ["token", "count"])
+        yield pa.record_batch(pc.value_counts(tokenize(batch["text"])[0]).flatten(), ["token", "count"])
 
 
 def _alphabet(counts: DataFrame, tokens: int, size: int, own_symbols: int, least_count: int) -> Alphabet:

@@ -135,7 +135,7 @@ def _tokenized(documents: DataFrame, tokenizer: Tokenizer, max_length: int) -> D
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, end, met = tokenizer.encoding(), np.array([tokenizer.end_id], tokenizer.id_type), Counter()
-        for batch in (whole[part] for whole in batches for part in words.slices(whole["text"])):
+        for batch in batches:
             encoded = [_encode(encoding, text) for text in batch["text"].to_pylist()]
             ids = np.concatenate([run for text in encoded for run in (text, end)], dtype=end.dtype)
             sizes = np.array([len(text) + 1 for text in encoded])
@@ -155,7 +155,7 @@ def _tokenized(documents: DataFrame, tokenizer: Tokenizer, max_length: int) -> D
 
     key = F.xxhash64("doc_id", whole_text()).alias("key")
     keyed = documents.select(F.col("doc_id").cast("long"), key, whole_text().alias("text"))
-    return keyed.mapInArrow(tokenize, "doc_id long, key long, repeat long, piece int, length int, tokens binary")
+    return words.map_texts(keyed, tokenize, "doc_id long, key long, repeat long, piece int, length int, tokens binary")
 
 
 def _encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:

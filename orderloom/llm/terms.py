@@ -46,7 +46,7 @@ def telling_terms(sample: DataFrame, limit: int, least_precision: float, least_e
     prior = sample.agg(F.avg("label")).first()[0]
     if prior is None or not 0 < prior < 1:
         return []
-    counted = sample.select("text", "label").mapInArrow(_count_terms, "term string, texts long, labels double")
+    counted = words.map_texts(sample.select("text", "label"), _count_terms, "term string, texts long, labels double")
     totals = counted.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("labels").alias("labels"))
     precision = F.col("labels") / F.col("texts")
     evidence = F.round(F.col("texts") * (_surprise(precision, prior) + _surprise(1 - precision, 1 - prior)), 6)
@@ -81,7 +81,7 @@ def _uses(owners: np.ndarray, terms: pa.Array) -> tuple[np.ndarray, np.ndarray,
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (whole[part] for whole in batches for part in words.slices(whole["text"])):
+    for batch in batches:
         owners, word_ids, forms = _forms(batch["text"])
         for form in (each.dictionary_encode() for each in forms):
             rows, found, dwells = _uses(owners, form.indices.take(word_ids))

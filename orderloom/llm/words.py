@@ -6,10 +6,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES = 6 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # 2^64 over the golden ratio, and the multipliers of the SplitMix64 finaliser.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -31,9 +33,26 @@ def over_texts(
     def by_slice(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[part].fill_null("")) for part in slices(texts, size)])
 
+    _use_small_batches(SparkSession.active())
     return F.arrow_udf(by_slice, returns)(column)
 
 
+def map_texts(rows: DataFrame, function: Callable, returns: str, size: int = SLICE_BYTES) -> DataFrame:
+    """`mapInArrow`, with the batches cut into slices by their `text`."""
+
+    def by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return function(batch[part] for batch in batches for part in slices(batch["text"], size))
+
+    _use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(by_slice, returns)
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """A task holds several copies of a batch outside the heap, and Spark allows 64 MB. A user's own setting stays."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words in order, and for each the index of its text."""
     lists = pc.ascii_split_whitespace(texts.fill_null(""))

@@ -34,6 +34,19 @@ def test_slices_cover_whole_texts():
     assert np.concatenate([np.arange(5)[part] for part in parts]).tolist() == [0, 1, 2, 3, 4]
 
 
+def test_tasks_get_texts_in_small_batches_unless_the_user_has_chosen_a_size(spark):
+    def sizes(batches):
+        return (pa.record_batch({"rows": [len(batch)]}) for batch in batches)
+
+    def largest_batch(session) -> int:
+        texts = session.range(30, numPartitions=1).selectExpr("repeat(string(id % 10), 1 << 20) AS text")
+        return words.map_texts(texts, sizes, "rows long", size=1 << 30).agg(F.max("rows")).first()[0]
+
+    chosen = spark.newSession()
+    chosen.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "64m")
+    assert largest_batch(spark.newSession()) <= 7 and largest_batch(chosen) == 30
+
+
 def test_running_totals_spread_a_large_group_over_ranges(spark, as_if_large):
     rows = spark.range(900).selectExpr("id", "CASE WHEN id % 3 > 0 THEN NULL ELSE id % 2 END AS part")
     summed = SortedRanges.of(rows, ["part"], ["id"], lasting_scratch(spark)).with_sums_before(total=F.col("id")).rows
