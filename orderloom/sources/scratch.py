@@ -38,10 +38,13 @@ class Scratch:
     def new_path(self) -> str:
         return f"{self.folder}/{uuid.uuid4().hex}"
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Write `rows` and read them back, which cuts their lineage and tells the optimizer their true size."""
-        path = self.new_path()
-        rows.write.parquet(path)
+    def store(self, rows: DataFrame, group_rows: int | None = None) -> DataFrame:
+        """Write `rows` and read them back, which cuts their lineage and tells the optimizer their true size.
+
+        Spark decodes thousands of rows at once, but never beyond a row group. Give `group_rows` for very wide rows.
+        """
+        path, options = self.new_path(), {"parquet.block.row.count.limit": group_rows} if group_rows else {}
+        rows.write.options(**options).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def store_with(self, rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, dict]:
