@@ -8,7 +8,8 @@ A query first searches the segment where its own key falls. Its k-th score there
 within it are visited after that; within a segment, annuli are expanded outwards while their bound can still reach the
 k-th score. Queries travel in blocks of neighbouring keys, which need the same segments and are scored by one matrix
 product. How much is pruned depends on the data: clustered vectors skip most segments, and vectors spread evenly in
-many dimensions skip none.
+many dimensions skip none. Neighbouring segments therefore share a shelf, and a block is sent once to each shelf that
+it needs, however many of the segments there it visits.
 """
 
 import math
@@ -24,12 +25,13 @@ from pyspark.sql import functions as F
 from orderloom.llm.documents import lowest_lots
 from orderloom.llm.prefix_sums import SortedRanges
 from orderloom.llm.words import starts_run
-from orderloom.sources.scratch import materialize, temporary_scratch
+from orderloom.sources.scratch import lasting_scratch, materialize, temporary_scratch
 
 # The id ends the key, so that any number of equal vectors spreads over many segments.
 _KEY = ["pivot", "distance", "vec_id"]
 _ANNULUS_ROWS = 256
 _SAMPLE_PER_PIVOT = 16
+_BLOCKS_READ_AT_ONCE = 8
 _LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 # Bounds are widened by this share, so that floating-point error never excludes a vector.
 _SLACK = 1e-6
@@ -37,7 +39,10 @@ _SLACK = 1e-6
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """`segments` has a row per run of the sorted vectors. `top_norms` is the largest squared norm at each pivot."""
+    """`segments` has a row per run of the sorted vectors, with its `shelf`.
+
+    `top_norms` is the largest squared norm at each pivot.
+    """
 
     pivots: np.ndarray
     top_norms: np.ndarray
@@ -58,12 +63,14 @@ class PivotIndex:
             keyed = scratch.store(blocked.withColumnRenamed("vec_id", "query_id"))
 
             at_home = self._with_homes(keyed).groupBy("block", "segment").agg(_gathered(F.lit(_LOWEST)))
-            kth_scores = self._scan(at_home, k).groupBy("query_id").agg(F.min("score").alias("kth"), F.count("*"))
-            floors = kth_scores.toDF("query_id", "kth", "found").where(F.col("found") == k)
-            floored = keyed.join(floors, "query_id", "left")
-            blocks = scratch.store(floored.groupBy("block").agg(_gathered(F.coalesce("kth", F.lit(_LOWEST)))))
-
-            hits = self._scan(self._visits(blocks).join(blocks, "block"), k)
+            first_hits = self._scan(at_home.join(self.segments, "segment"), k)
+            floors = first_hits.groupBy("query_id").agg(F.min("score").alias("kth"), F.count("*").alias("found"))
+            floored = keyed.join(floors.where(F.col("found") == k), "query_id", "left")
+            blocks = floored.groupBy("block").agg(_gathered(F.coalesce("kth", F.lit(_LOWEST))))
+            blocks = scratch.store(blocks, _BLOCKS_READ_AT_ONCE)
+
+            sent = self._trips(blocks).join(blocks, "block").join(self.segments, "shelf")
+            hits = self._scan(sent.where("array_contains(wanted, segment)"), k)
             rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
             return materialize(hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
 
@@ -75,8 +82,12 @@ class PivotIndex:
         homes = self.segments.select("pivot", "segment", begins, ends)
         return keyed.join(homes, "pivot").where("begins <= distance AND distance < ends")
 
+    def _trips(self, blocks: DataFrame) -> DataFrame:
+        """Each `block` with each `shelf` that it has to go to, and the segments `wanted` there."""
+        return self._visits(blocks).groupBy("block", "shelf").agg(F.collect_list("segment").alias("wanted"))
+
     def _visits(self, blocks: DataFrame) -> DataFrame:
-        """The `(block, segment)` pairs in which the segment lies within the radius of some query."""
+        """Each `block` with each `segment`, and its `shelf`, that lies within the radius of some query."""
         pivots, top_norms = self.pivots, self.top_norms
 
         def reaches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,10 +102,10 @@ class PivotIndex:
 
         reached = blocks.mapInArrow(reaches, "block long, pivot long, low double, high double")
         overlapping = self.segments.join(reached, "pivot").where("inner_radius <= high AND low <= outer_radius")
-        return overlapping.select("block", "segment")
+        return overlapping.select("block", "shelf", "segment")
 
     def _scan(self, visits: DataFrame, k: int) -> DataFrame:
-        """For each visit `(segment, queries)`, the `k` best hits of each query that reach its floor."""
+        """For each visit `(queries, pivot, members)`, the `k` best hits of each query that reach its floor."""
         pivots = self.pivots
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,17 +113,20 @@ class PivotIndex:
                 pivot = pivots[visit["pivot"].as_py()]
                 yield _best_in_segment(visit["queries"].values, visit["members"].values, pivot, k)
 
-        visited = visits.join(self.segments, "segment").select("queries", "pivot", "members")
-        return visited.mapInArrow(scan, "query_id long, vec_id long, score long")
+        return visits.select("queries", "pivot", "members").mapInArrow(scan, "query_id long, vec_id long, score long")
 
 
-def build_index(vectors: DataFrame, segment_rows: int = 2048, max_pivots: int = 1024) -> PivotIndex:
+def build_index(
+    vectors: DataFrame, segment_rows: int = 2048, max_pivots: int = 1024, shelf_bytes: int = 32 << 20
+) -> PivotIndex:
     """Index all of `vectors` `(vec_id, vector)`, whose components are integers.
 
     There is one pivot for each `segment_rows` vectors, up to `max_pivots`. They are k-means centres of a sample of
-    sixteen vectors a pivot, and affect only the speed. Rows with a null id, vector or component take no part. Of rows
-    with the same id, the greatest vector counts. A shorter vector is taken to go on with zeros, other columns are
-    ignored, and an index of an empty table finds nothing.
+    sixteen vectors a pivot, and affect only the speed. A task holds one shelf at a time: as many segments as have
+    `shelf_bytes` of components, and at least one.
+
+    Rows with a null id, vector or component take no part. Of rows with the same id, the greatest vector counts. A
+    shorter vector is taken to go on with zeros, other columns are ignored, and an index of no rows finds nothing.
     """
     if segment_rows < 1 or max_pivots < 1:
         raise ValueError("segment_rows and max_pivots have to be positive")
@@ -133,12 +147,15 @@ def build_index(vectors: DataFrame, segment_rows: int = 2048, max_pivots: int =
             yield pa.record_batch(columns)
 
     with temporary_scratch(vectors.sparkSession) as scratch:
-        rows, seen = scratch.store_with(_usable(vectors), rows=F.count("*"))
+        rows, seen = scratch.store_with(_usable(vectors), rows=F.count("*"), width=F.max(F.size("vector")))
         pivots = _choose_pivots(rows, seen["rows"], min(math.ceil(seen["rows"] / segment_rows), max_pivots))
         ordered = scratch.store(_keyed(rows, pivots)).repartitionByRange(*_KEY).sortWithinPartitions(*_KEY)
         header = "segment long, pivot long, inner_radius double, outer_radius double, top_norm double"
         members = "members array<struct<vec_id long, vector array<long>, distance double>>"
-        segments = materialize(ordered.mapInArrow(into_segments, f"{header}, {members}"))
+        per_shelf = max(shelf_bytes // (8 * segment_rows * (seen["width"] or 1)), 1)
+        shelf = F.expr(f"monotonically_increasing_id() div {per_shelf}")
+        shelved = ordered.mapInArrow(into_segments, f"{header}, {members}").withColumn("shelf", shelf)
+        segments = lasting_scratch(vectors.sparkSession).store(shelved, per_shelf)
     top_norms = np.zeros(len(pivots))
     for pivot, top_norm in segments.groupBy("pivot").max("top_norm").collect():
         top_norms[pivot] = top_norm

@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from orderloom.llm.pivot_search import PivotIndex, build_index
@@ -40,6 +41,21 @@ def test_clustered_vectors_skip_most_segments(spark, monkeypatch):
     assert visits[0] < index.segments.count() / 4
 
 
+def test_evenly_spread_vectors_are_sent_to_and_read_by_the_shelf(spark, as_if_large, monkeypatch):
+    trips, list_trips = [], PivotIndex._trips
+
+    def noting(index, blocks):
+        trips.extend(list_trips(index, blocks).collect())
+        return list_trips(index, blocks)
+
+    monkeypatch.setattr(PivotIndex, "_trips", noting)
+    matrix = np.random.default_rng(2).integers(-99, 100, (2000, 32))
+    index = assert_exact(spark, matrix, block_rows=16, segment_rows=20, shelf_bytes=10 * 20 * 32 * 8)
+    assert sum(len(trip.wanted) for trip in trips) > 6 * len(trips)
+    files = [pq.read_metadata(path) for path in index.segments.inputFiles()]
+    assert max(file.row_group(n).num_rows for file in files for n in range(file.num_row_groups)) == 10
+
+
 @pytest.mark.parametrize("segment_rows", [64, 1500])
 def test_unequal_lengths_ties_and_a_third_of_copies(spark, as_if_large, segment_rows):
     draw = np.random.default_rng(1)
