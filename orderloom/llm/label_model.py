@@ -4,6 +4,9 @@ Given the label, votes follow a tree: each voter may depend on one other. Expect
 accuracies, and in each step picks the tree from their conditional mutual information (Chow and Liu, 1968), so that
 voters who echo each other are not counted twice. The input is a histogram of ballots, one bit per voter, whose size
 does not depend on the number of documents.
+
+Under label 0, only voters who also echo each other under label 1 may be dependent. Agreement is all that reveals the
+label, so the model would otherwise be free to explain away ballots on which several independent voters agree.
 """
 
 from dataclasses import dataclass
@@ -20,7 +23,7 @@ class LabelModel:
     """`rates[label, voter, vote of its parent]` is the chance of a vote. A voter without a parent has parent -1.
 
     `accuracies` are the chances of label 1 given each voter's vote. `correlations` are those between the voters that
-    the label does not explain.
+    the label does not explain, and `echoes` marks the pairs that vote together under label 1 more than by chance.
     """
 
     prior: float
@@ -28,6 +31,7 @@ class LabelModel:
     rates: np.ndarray
     accuracies: np.ndarray
     correlations: np.ndarray
+    echoes: np.ndarray
 
     def posterior(self, ballots: np.ndarray) -> np.ndarray:
         """The chance of label 1 given each ballot."""
@@ -50,15 +54,16 @@ def fit_label_model(ballots: np.ndarray, unlabelled: np.ndarray, labelled: np.nd
     labelled = labelled * max(unlabelled.sum() / max(labelled.sum(), 1), 1)
     shrink = size / max(unlabelled.sum() + labelled.sum(), 1)
     labelled, unlabelled = labelled * shrink, unlabelled * shrink
-    positive, reached = 0.8 * (ballots > 0), -np.inf
+    positive, echoes, reached = 0.8 * (ballots > 0), np.ones((voters, voters), bool), -np.inf
     while True:
-        model = _maximize(votes, labelled + unlabelled * np.stack([1 - positive, positive]))
+        model = _maximize(votes, labelled + unlabelled * np.stack([1 - positive, positive]), echoes)
         joint = model.log_joint(votes)
         either = np.logaddexp(*joint)
         likelihood = np.sum(labelled * joint) + unlabelled @ either - _edge_cost(size) * np.sum(model.parents >= 0)
-        if likelihood - reached <= _TOLERANCE * size:
+        # Giving up an echo can lower the likelihood. None is taken up again, so the steps come to an end.
+        if likelihood - reached <= _TOLERANCE * size and np.array_equal(model.echoes, echoes):
             return model
-        positive, reached = np.exp(joint[1] - either), likelihood
+        positive, echoes, reached = np.exp(joint[1] - either), model.echoes, likelihood
 
 
 def _votes(ballots: np.ndarray, voters: int) -> np.ndarray:
@@ -70,7 +75,7 @@ def _edge_cost(size: float) -> float:
     return np.log(size + 1)
 
 
-def _maximize(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
+def _maximize(votes: np.ndarray, weights: np.ndarray, may_echo: np.ndarray) -> LabelModel:
     """The best model, were each ballot seen `weights[label]` times with each label."""
     voters, size = np.arange(votes.shape[1]), weights.sum()
     # pairs[label, one voter, another, vote of the one, vote of the other]
@@ -79,17 +84,20 @@ def _maximize(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
         pairs[label, :, :, one, other] = ((votes == one).T * weights[label]) @ (votes == other)
     totals = np.maximum(weights.sum(axis=1), 1e-12).reshape(2, 1, 1, 1, 1)
     if_independent = pairs.sum(axis=4, keepdims=True) * pairs.sum(axis=3, keepdims=True) / totals
-    gains = np.sum(pairs * np.log((pairs + 1e-12) / (if_independent + 1e-12)), axis=(0, 3, 4))
-    parents = _spanning_forest(gains - _edge_cost(size))
+    gains = np.sum(pairs * np.log((pairs + 1e-12) / (if_independent + 1e-12)), axis=(3, 4))
+    excess = (pairs - if_independent)[..., 1, 1]
+    echoes = may_echo & (excess[1] > 0) & (gains[1] > _edge_cost(size) / 2)
+    parents = _spanning_forest(gains[0] * echoes + gains[1] - _edge_cost(size))
 
     alone = pairs[:, voters, voters].sum(axis=3)
-    given_parent = np.where((parents >= 0)[:, None, None], pairs[:, voters, parents], alone[..., None])
+    depends = np.stack([(parents >= 0) & echoes[voters, parents], parents >= 0])
+    given_parent = np.where(depends[..., None, None], pairs[:, voters, parents], alone[..., None])
     rates = (given_parent[:, :, 1] + _PSEUDO_COUNT) / (given_parent.sum(axis=2) + 2 * _PSEUDO_COUNT)
     accuracies = (alone[1, :, 1] + _PSEUDO_COUNT) / (alone[:, :, 1].sum(axis=0) + 2 * _PSEUDO_COUNT)
-    covariances = (pairs - if_independent)[..., 1, 1].sum(axis=0)
+    covariances = excess.sum(axis=0)
     spreads = np.sqrt(np.maximum(np.diag(covariances), 1e-12))
     prior = (weights[1].sum() + _PSEUDO_COUNT) / (size + 2 * _PSEUDO_COUNT)
-    return LabelModel(prior, parents, rates, accuracies, covariances / np.outer(spreads, spreads))
+    return LabelModel(prior, parents, rates, accuracies, covariances / np.outer(spreads, spreads), echoes)
 
 
 def _spanning_forest(gains: np.ndarray) -> np.ndarray:
