@@ -38,15 +38,16 @@ def term_hits(texts: pa.Array, terms: Sequence[str]) -> tuple[np.ndarray, np.nda
 
 
 def telling_terms(sample: DataFrame, limit: int, least_precision: float, least_evidence: float) -> list[str]:
-    """Up to `limit` terms whose texts in `sample` `(text, label)` have a high mean label, the most telling first.
+    """Up to `limit` terms whose texts in `sample` `(text, label, weight)` have a high mean label, the best first.
 
-    Labels lie between 0 and 1. The evidence for a term is the log likelihood ratio of its texts' own mean label against
-    that of the whole sample.
+    Labels lie between 0 and 1, and a text counts `weight` times. The evidence for a term is the log likelihood ratio of
+    its texts' own mean label against that of the whole sample.
     """
-    prior = sample.agg(F.avg("label")).first()[0]
+    weighted = sample.selectExpr("text", "weight", "weight * label AS label")
+    prior = weighted.agg(F.sum("label") / F.sum("weight")).first()[0]
     if prior is None or not 0 < prior < 1:
         return []
-    counted = words.map_texts(sample.select("text", "label"), _count_terms, "term string, texts long, labels double")
+    counted = words.map_texts(weighted, _count_terms, "term string, texts double, labels double")
     totals = counted.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("labels").alias("labels"))
     precision = F.col("labels") / F.col("texts")
     evidence = F.round(F.col("texts") * (_surprise(precision, prior) + _surprise(1 - precision, 1 - prior)), 6)
@@ -86,7 +87,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for form in (each.dictionary_encode() for each in forms):
             rows, found, dwells = _uses(owners, form.indices.take(word_ids))
             for mark, counted in (("", slice(None)), (DWELT_ON, dwells)):
-                texts = np.bincount(found[counted])
-                labels = np.bincount(found[counted], batch["label"].to_numpy()[rows[counted]]).astype(float)
+                shares = (batch[name].to_numpy()[rows[counted]] for name in ("weight", "label"))
+                texts, labels = (np.bincount(found[counted], share).astype(float) for share in shares)
                 terms = pc.binary_join_element_wise(form.dictionary.take(np.flatnonzero(texts)), mark, "")
                 yield pa.record_batch({"term": terms, "texts": texts[texts > 0], "labels": labels[texts > 0]})

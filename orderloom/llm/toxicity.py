@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm import words
-from orderloom.llm.documents import SampleBound, sample_texts
+from orderloom.llm.documents import SampleBound, lot, sample_texts
 from orderloom.llm.label_model import LabelModel, fit_label_model
 from orderloom.llm.linear import CumulativeLink, SparseRows, fit_cumulative_link
 from orderloom.llm.terms import telling_terms, term_hits
@@ -47,17 +47,17 @@ class Features:
         order = np.argsort(rows, kind="stable")
         return SparseRows(rows[order], columns[order], np.ones(len(rows)), len(texts))
 
-    def collect(self, sample: DataFrame) -> tuple[SparseRows, np.ndarray]:
-        """The features and labels of a bounded sample."""
+    def collect(self, sample: DataFrame) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+        """The features, labels and weights of a bounded sample."""
 
         def present(texts: pa.Array) -> pa.Array:
             features = self.of(texts)
             return pa.ListArray.from_arrays(words.bounds_of(features.rows, len(texts)), features.columns)
 
-        table = sample.select("doc_id", "label", words.over_texts(present, "array<long>").alias("has")).toArrow()
-        _, labels, has = (column.combine_chunks() for column in table.sort_by("doc_id").columns)
+        table = sample.select("doc_id", "label", "weight", words.over_texts(present, "array<long>")).toArrow()
+        _, labels, weights, has = (column.combine_chunks() for column in table.sort_by("doc_id").columns)
         rows, columns = pc.list_parent_indices(has).to_numpy(), has.flatten().to_numpy()
-        return SparseRows(rows, columns, np.ones(len(rows)), len(has)), labels.to_numpy()
+        return SparseRows(rows, columns, np.ones(len(rows)), len(has)), labels.to_numpy(), weights.to_numpy()
 
 
 @dataclass(frozen=True)
@@ -91,8 +91,9 @@ def train_toxicity_model(
     """Learn from the ballots of all `documents`, and from hand `labels` `(doc_id, toxic)` if there are any.
 
     The learned lexicons come from a sample of the labelled documents, and the classifier, with its `max_terms` terms
-    beyond the voters' own, from a sample of all documents; both stay within `bound`. Several labels of one id are
-    averaged, and those that are null or have no document are ignored. With nothing to learn from, nothing is toxic.
+    beyond the voters' own, from a weighted sample of all documents that favours those with a vote, so that it sees
+    enough abuse however rare that is. Both samples stay within `bound`. Several labels of one id are averaged, and
+    those that are null or have no document are ignored. With nothing to learn from, nothing is toxic.
     """
     if len(voters.names) + learned_lexicons > MAX_VOTERS:
         raise ValueError(f"there can be {MAX_VOTERS} voters at most, the learned lexicons included")
@@ -103,29 +104,47 @@ def train_toxicity_model(
         learned = _covering_terms(sample_texts(documents, known, bound, scratch), max_terms)
         lexicons = {f"learned {n}": learned[n::learned_lexicons] for n in range(min(learned_lexicons, len(learned)))}
         voters = Voters({**voters.lexicons, **lexicons}, voters.patterns)
-        label_model = _fit_to_ballots(documents, known, voters)
+        ballots, seen = scratch.store_with(
+            documents.select("doc_id", words.over_texts(voters.ballots, "long").alias("ballot")),
+            voted=F.count_if(F.col("ballot") > 0),
+            silent=F.count_if(F.col("ballot") == 0),
+        )
+        label_model = _fit_to_ballots(ballots, known, voters)
 
         def soft_labels(texts: pa.Array) -> pa.Array:
             return pa.array(label_model.posterior(voters.ballots(texts).to_numpy()))
 
-        drawn = sample_texts(documents, documents.select("doc_id").distinct(), bound, scratch)
+        drawn = sample_texts(documents, _balanced(ballots, seen["voted"], seen["silent"], bound.rows), bound, scratch)
         sample = scratch.store(drawn.withColumn("label", words.over_texts(soft_labels, "double")))
         telling = telling_terms(sample, max_terms, least_precision=0.5, least_evidence=14)
         features = Features(list(dict.fromkeys(voters.terms + telling)), voters)
-        rows, chances = features.collect(sample)
+        rows, chances, weights = features.collect(sample)
     # One blank text that is known to be harmless settles the intercept when the sample cannot.
     blank = features.of(pa.array([""])), np.array([[1.0, 0.0]])
-    examples = [(rows, np.stack([1 - chances, chances], axis=1)), blank]
+    examples = [(rows, np.stack([1 - chances, chances], axis=1) * weights[:, None]), blank]
     return ToxicityModel(features, label_model, fit_cumulative_link(examples, features.width, 2, penalty))
 
 
+def _balanced(ballots: DataFrame, voted: int, silent: int, sample_rows: int) -> DataFrame:
+    """The ids of all `voted` documents, and of as many `silent` ones or enough to fill the sample.
+
+    Each has the `weight` of the documents that it stands for, which keeps the scores true to the whole corpus.
+    """
+    stands_for = max(silent / max(voted, sample_rows - voted, 1), 1.0)
+    weight = F.when(F.col("ballot") > 0, 1.0).otherwise(stands_for)
+    # Hashing twice makes this lot independent of the one by which the sample is then drawn.
+    thinned = ballots.withColumn("draw", F.xxhash64("doc_id")).where(lot("draw") * weight < 1)
+    return thinned.groupBy("doc_id").agg(F.min(weight).alias("weight"))
+
+
 def _covering_terms(sample: DataFrame, max_terms: int) -> list[str]:
     """Few precise terms that between them are in most toxic texts, chosen greedily.
 
     A word that is in some toxic texts by chance is passed over, since better terms have already covered those.
     """
+    sample = sample.withColumn("weight", F.lit(1.0))
     candidates = telling_terms(sample, max_terms, _LEXICON_PRECISION, least_evidence=8)
-    hits, labels = Features(candidates, Voters({}, {})).collect(sample)
+    hits, labels, _ = Features(candidates, Voters({}, {})).collect(sample)
     worth, chosen = (labels - _LEXICON_PRECISION) / (1 - _LEXICON_PRECISION), []
     while (gains := hits.transposed_times(worth, len(candidates))).max(initial=0) >= _LEAST_GAIN:
         chosen.append(candidates[gains.argmax()])
@@ -134,8 +153,7 @@ def _covering_terms(sample: DataFrame, max_terms: int) -> list[str]:
     return chosen
 
 
-def _fit_to_ballots(documents: DataFrame, known: DataFrame, voters: Voters) -> LabelModel:
-    voted = documents.select("doc_id", words.over_texts(voters.ballots, "long").alias("ballot"))
+def _fit_to_ballots(voted: DataFrame, known: DataFrame, voters: Voters) -> LabelModel:
     counts = F.count_if(F.isnull("label")), F.sum(1 - F.col("label")), F.sum("label")
     histogram = voted.join(known, "doc_id", "left").groupBy("ballot").agg(*counts).toArrow().sort_by("ballot")
     ballots, unlabelled, *labelled = (column.fill_null(0).to_numpy() for column in histogram.columns)

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from orderloom.llm.documents import SampleBound
 from orderloom.llm.label_model import fit_label_model
 from orderloom.llm.toxicity import train_toxicity_model
 from orderloom.llm.voters import Voters
@@ -54,6 +55,13 @@ def test_label_model_recovers_accuracies_and_an_echo_without_labels():
     assert echo_alone < 0.1 and two_independent > 0.9
 
 
+def test_label_model_does_not_take_agreement_for_an_echo():
+    ballots = np.array([ballot for ballot in range(1 << 7) if ballot.bit_count() in (0, 3)])
+    counts = np.where(ballots > 0, np.random.default_rng(0).poisson(12, len(ballots)), 80_000)
+    silent, *agreed = fit_label_model(ballots, counts, np.zeros((2, len(ballots))), voters=7).posterior(ballots)
+    assert silent < 0.01 and min(agreed) > 0.9
+
+
 def test_classifier_weighs_words_that_no_voter_knows(spark):
     model = train_toxicity_model(frame(spark, corpus(["idiot", "loser", "scum", "bastard", "trottel", "grobble"])))
     known, unknown, plain = sorted(model.score(frame(spark, enumerate(["idiot, scum", "grobble", "w1"]))).collect())
@@ -61,6 +69,16 @@ def test_classifier_weighs_words_that_no_voter_knows(spark):
     assert not model.features.voters.ballots(pa.array(["grobble"]))[0].as_py()
 
 
+def test_abuse_too_rare_for_a_uniform_sample_is_learned(spark):
+    draw, insults = random.Random(0), ["idiot", "loser", "scum", "bastard", "trottel", "connard", "escoria"]
+    rows = [(n, " ".join([prose(n, 20, 400), *draw.sample(insults, 3 * (n % 200 == 0))])) for n in range(8000)]
+    documents = frame(spark, rows)
+    scored = train_toxicity_model(documents, bound=SampleBound(rows=100)).score(documents).select("doc_id", "score")
+    scores = np.array([score for _, score in sorted(scored.collect())])
+    assert np.flatnonzero(scores >= 0.3).tolist() == list(range(0, 8000, 200))
+    assert scores.mean() == pytest.approx(1 / 200, rel=0.2)
+
+
 def test_hand_labels_add_the_corpus_own_stems(spark, as_if_large):
     rows = corpus([f"{stem}{ending}" for stem in ("zorg", "blävi") for ending in range(500)])
     labels = [*((n, int(n % 9 == 0)) for n in range(450)), (0, 1), (1, None), (None, 1), (5000, 1)]
