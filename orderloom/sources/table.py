@@ -35,6 +35,7 @@ FINGERPRINT = "fingerprint"
 _WRITE_COLUMN = "write"
 _FAILED = "_FAILED"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MIN_FILE_ROWS = 5_000
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -156,14 +157,26 @@ class Table:
         if not self.exists():
             self._publish(Version(1, self.spec.schema.jsonValue()))
 
-    def append(self, rows: DataFrame, notes: Mapping | None = None) -> Version:
-        return self.replace_partitions(rows, [], self.current(), notes)
+    def needs_gathering(self, rows: DataFrame) -> bool:
+        """Whether the files would be small, on average, if each task wrote its own share of `rows`.
 
-    def overwrite(self, rows: DataFrame, notes: Mapping | None = None, new_columns: bool = False) -> Version:
+        This takes a pass over the columns that name the partition, so it is for rows that come straight from files.
+        """
+        if not self.spec.partitioning:
+            return False
+        files = self._with_derived(rows).groupBy(F.spark_partition_id(), self.spec.partitioning.column).count()
+        return (files.agg(F.avg("count")).first()[0] or 0) < _MIN_FILE_ROWS
+
+    def append(self, rows: DataFrame, notes: Mapping | None = None, gather: bool = True) -> Version:
+        return self.replace_partitions(rows, [], self.current(), notes, gather=gather)
+
+    def overwrite(
+        self, rows: DataFrame, notes: Mapping | None = None, new_columns: bool = False, gather: bool = True
+    ) -> Version:
         """Replace all rows. The table keeps its columns unless `new_columns` lets it take those of `rows`."""
         base = self.current()
         columns = rows.schema.toNullable().jsonValue() if new_columns else base.columns
-        return self.replace_partitions(rows, [], Version(base.number, columns, notes=base.notes), notes)
+        return self.replace_partitions(rows, [], Version(base.number, columns, notes=base.notes), notes, gather=gather)
 
     def replace_partitions(
         self,
@@ -172,14 +185,17 @@ class Table:
         base: Version,
         notes: Mapping | None = None,
         carried: DataFrame | None = None,
+        gather: bool = True,
     ) -> Version:
         """Drop `partitions` from `base` and add `rows`, which may belong to any partition, as one change.
 
         `carried` rows are added too. They come straight from the table's own files, and so need no shuffle.
+        Without `gather`, neither are `rows` shuffled: each task writes a file to each partition that it has rows of.
         Fails if the table has moved on from `base`, the version that `rows` were computed from.
         """
         number, dropped = base.number + 1, set(base.only(partitions).folders)
-        laid_out, folder = self._laid_out(rows, base.schema, carried), f"{_WRITE_COLUMN}={number}-{uuid.uuid4().hex}"
+        laid_out = self._laid_out(rows, base.schema, carried, gather)
+        folder = f"{_WRITE_COLUMN}={number}-{uuid.uuid4().hex}"
         try:
             added = self._write(laid_out, folder)
         except Exception:
@@ -217,13 +233,13 @@ class Table:
         }
         return [f"{self.path}/{folder}" for folder in sorted(published - in_use | abandoned)]
 
-    def _laid_out(self, rows: DataFrame, columns: StructType, carried: DataFrame | None) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, columns: StructType, carried: DataFrame | None, gather: bool) -> DataFrame:
         """The rows with their derived columns, dealt to tasks so that each partition gets few files."""
         expected = {(column.name, column.dataType.simpleString()) for column in columns}
         if misfits := expected ^ set(rows.dtypes):
             raise ValueError(f"the rows and table {self.spec.name} differ in these columns: {sorted(misfits)}")
         rows, partitioning = self._with_derived(rows), self.spec.partitioning
-        if partitioning and not partitioning.arrive_grouped:
+        if gather and partitioning and not partitioning.arrive_grouped:
             # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", partitioning.column)
         return rows if carried is None else rows.unionByName(self._with_derived(carried))

@@ -25,7 +25,7 @@ from orderloom.jobs.incremental import BY_FINGERPRINT, part_holding
 from orderloom.operators import logistics, merge, order_items, order_rollup
 from orderloom.operators.joins import join_summary
 from orderloom.sources.scratch import temporary_scratch
-from orderloom.sources.table import FINGERPRINT, Table, TableSpec
+from orderloom.sources.table import FINGERPRINT, Table, TableSpec, Version
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming import runner
 
@@ -96,12 +96,14 @@ class _Load:
         received = self._side_table("items", schema=stamped.schema.toNullable())
         originals = self._side_table("originals")
         is_repeat = runner.has_applied(originals.current(), batch_id)
-        arrived = received.scan(runner.append_once(received, stamped, batch_id).only_added())
+        version = runner.append_once(received, stamped, batch_id, received.needs_gathering(stamped))
 
         with temporary_scratch(self.warehouse.spark) as scratch:
-            history = scratch.store(part_holding(received, arrived.select(FINGERPRINT).distinct()).candidates())
-            subjects = scratch.store(self._with_new_items(history, batch_id))
-            touched, items = subjects.select(FINGERPRINT), self._among(history, subjects)
+            history = received.read(version.only_added()).union(scratch.store(self._earlier_items(received, version)))
+            subjects = scratch.store(self._subjects(history, batch_id))
+            # Few subjects get nothing but copies. Stored apart, they are seen to be small enough to broadcast.
+            idle = scratch.store(subjects.where("NOT has_new").select(FINGERPRINT))
+            touched, items = subjects.where("has_new").select(FINGERPRINT), self._outside(history, idle)
             stored = part_holding(target, touched)
             runner.append_once(originals, self._among(stored.candidates(), subjects.where("is_new")), batch_id)
             untouched = part_holding(originals, touched).candidates()
@@ -114,16 +116,24 @@ class _Load:
             notes = {**runner.applied(batch_id), _VERSION_NOTE: number + 1, _SHARED_NOTE: is_shared}
             stored.replace_candidates(self.merge(untouched, scratch.store(self.stage(items))), notes)
 
-    def _with_new_items(self, history: DataFrame, batch_id: int) -> DataFrame:
-        """The subjects for which this batch brings more than copies, and whether each `is_new` to the stream."""
+    def _earlier_items(self, received: Table, version: Version) -> DataFrame:
+        """What earlier batches brought for the subjects of the batch that `version` added."""
+        wanted = received.scan(version.only_added()).select(FINGERPRINT).distinct()
+        return replace(part_holding(received, wanted), base=version.only_kept()).candidates()
+
+    def _subjects(self, history: DataFrame, batch_id: int) -> DataFrame:
+        """For each subject, whether it `has_new` items and not just copies, and whether it `is_new` to the stream."""
         subject = F.expr(self.target.fingerprint).alias(FINGERPRINT)
         records = history.groupBy(subject, "record_id").agg((F.min("batch_id") == batch_id).alias("is_new"))
         newness = F.some("is_new").alias("has_new"), F.every("is_new").alias("is_new")
-        return records.groupBy(FINGERPRINT).agg(*newness).where("has_new")
+        return records.groupBy(FINGERPRINT).agg(*newness)
 
     def _among(self, rows: DataFrame, subjects: DataFrame) -> DataFrame:
         return rows.join(subjects, F.expr(self.target.fingerprint) == F.col(FINGERPRINT), "left_semi")
 
+    def _outside(self, rows: DataFrame, subjects: DataFrame) -> DataFrame:
+        return rows.join(subjects, F.expr(self.target.fingerprint) == F.col(FINGERPRINT), "left_anti")
+
     def _expect_same(self, stored: DataFrame, written: DataFrame) -> None:
         signed = stored.withColumn("sign", F.lit(1)).unionByName(written.withColumn("sign", F.lit(-1)))
         if changed := signed.groupBy(*stored.columns).agg(F.sum("sign").alias("sign")).where("sign != 0").first():

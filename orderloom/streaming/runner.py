@@ -77,13 +77,13 @@ def has_applied(version: Version, batch_id: int) -> bool:
     return version.notes.get("batch_id") == batch_id
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> Version:
+def append_once(table: Table, rows: DataFrame, batch_id: int, gather: bool = True) -> Version:
     """Append a batch's rows unless an earlier attempt did, and return the version that added them."""
     current = table.current()
     if has_applied(current, batch_id):
         return current
     _compact_in_tiers(table, current.number)
-    return table.append(rows, applied(batch_id))
+    return table.append(rows, applied(batch_id), gather)
 
 
 def _compact_in_tiers(table: Table, version: int) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from orderloom.session import build_session
 from orderloom.sources.lake import Lake
+from orderloom.sources.table import Table
 from orderloom.sources.warehouse import Warehouse
 from tests.awkward_lake import write_awkward_lake
 
@@ -52,3 +53,16 @@ def large_lake(spark: SparkSession, data_dir: Path) -> Lake:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def write_plans(monkeypatch: pytest.MonkeyPatch) -> dict[str, str]:
+    """By table name, the physical plan of the latest write."""
+    plans, write = {}, Table._write
+
+    def noting_the_plan(table, rows, folder):
+        plans[table.spec.name] = rows._jdf.queryExecution().executedPlan().toString()
+        return write(table, rows, folder)
+
+    monkeypatch.setattr(Table, "_write", noting_the_plan)
+    return plans

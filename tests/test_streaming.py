@@ -6,11 +6,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from orderloom import tables
 from orderloom.jobs import incremental, order_load, upkeep
 from orderloom.plans.period import FEED_AS_OF
 from orderloom.sources.lake import Lake
+from orderloom.sources.scratch import Scratch
 from orderloom.streaming import booking_waits, feed_health, loads, new_providers, overdue_orders, runner
 from tests.building import order_feed, stored_orders
 from tests.comparison import assert_meets_specification, assert_same_rows
@@ -102,6 +104,24 @@ def test_small_batch_reads_only_its_own_bucket_of_the_history(spark, warehouse,
     assert len(items.partitions) == 1 and len(items.base.partitions) > 10
 
 
+def test_large_batch_is_stored_once_and_without_a_shuffle(spark, warehouse, live, write_plans, monkeypatch):
+    copied, shuffled, store = [], [], Scratch.store
+
+    def noting_the_items(scratch, rows):
+        if "record_id" in rows.columns:
+            copied.append(rows.count())
+        return store(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "store", noting_the_items)
+    large = order_feed(spark, {}).withColumn("record_id", F.expr("explode(sequence(1L, 6000))"))
+    for feed in (large, order_feed(spark, {"record_id": 6001, "provider_id": "P-2"})):
+        feed.write.mode("append").parquet(live.path(tables.ORDER_ITEMS))
+        loads.start_order_load(warehouse, live.stream(tables.ORDER_ITEMS), "2025-10-16").awaitTermination()
+        shuffled.append("Exchange" in write_plans["order_level_items"])
+    assert (copied, shuffled) == ([0, 6000], [False, True])
+    assert_same_rows(warehouse.read(tables.ORDER_LEVEL).select("provider_id"), [("P-2",)])
+
+
 def test_compaction_leaves_merged_batches_alone(spark, warehouse, monkeypatch):
     monkeypatch.setattr(runner, "_TIER", 4)
     table = warehouse.table(tables.DIMENSIONS["category"])
