@@ -114,6 +114,22 @@ def test_upsert_spreads_the_copies_of_one_stored_row_over_tasks(spark, warehouse
     assert sum(per_task) == 200_000 and max(per_task) <= 50_000
 
 
+def test_upsert_deals_out_no_row_that_has_few_copies(spark, warehouse):
+    feed = order_feed(spark, {"order_status": "Completed"}, {"network_order_id": "O-2"})
+    stored, stage = materialize(stored_orders(spark, {}, {})), order_load.stage_orders(warehouse, feed)
+    merged = merge.upsert_orders(stored, stage, date(2025, 10, 2))
+    assert not re.search("Exchange .*made_before", final_plan(merged))
+    assert sorted(order.order_status for order in merged.collect()) == ["Delivered", "Delivered", "In Process"]
+
+
+@pytest.mark.parametrize(("last_day", "is_shuffled"), [("2025-10-31", False), ("2025-11-01", True)])
+def test_only_a_long_stage_is_shuffled_by_day(spark, warehouse, write_plans, last_day, is_shuffled):
+    feed = order_feed(spark, {}, {"row_updated_at": "2025-10-02T08:00:00"})
+    order_load.stage_orders(warehouse, feed, DayRange.parse("2025-10-01", last_day))
+    assert ("REBALANCE" in write_plans[tables.ORDER_STAGE.name]) == is_shuffled
+    assert warehouse.table(tables.ORDER_STAGE).current().partitions == ["2025-10-01", "2025-10-02"]
+
+
 def test_merges_split_a_hot_stored_key(spark, sample_lake, warehouse):
     def with_hot_key(spec):
         rows = sample_lake.read(spec)
