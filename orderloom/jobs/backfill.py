@@ -1,13 +1,15 @@
 """An order backfill that logs each day, can refuse faulty days, and picks up where a stopped run left off.
 
 Days are merged in stretches, each in one pass. The log entries of a stretch are published with the order table
-itself and copied to the log afterwards, so a stop between the two neither loses a day nor applies it twice. A stretch
-that fails is halved until the days at fault stand alone. The stage gathers all loaded days of the range, over all runs.
+itself and copied to the log afterwards, so a stop between the two neither loses a day nor applies it twice. A step
+that fails is halved until the days at fault stand alone; days that are staged in pieces are still merged together, as
+each merge rewrites the weeks that it touches. The stage gathers all loaded days of the range, over all runs.
 """
 
 import logging
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,10 +98,10 @@ class Backfill:
         while stretches:
             stretch = stretches.pop(0)
             try:
-                failures = self._failures(feed, stretch)
+                stage, failures = self._stage(feed, stretch, loaded)
                 if failures and self.stop_on_failure:
                     stretch = DayRange(stretch.first, min(failures))
-                self._load(feed, stretch, failures, loaded, run_no, inserted_on)
+                self._merge(stage, stretch, failures, run_no, inserted_on)
             except Exception as error:
                 if len(stretch) > 1:
                     stretches[:0] = stretch.stretches((len(stretch) + 1) // 2)
@@ -155,10 +157,31 @@ class Backfill:
             for day in validation.garbled_days(updated_on(feed, stretch)).collect()
         }
 
-    def _load(
-        self, feed: DataFrame, stretch: DayRange, failures: dict, loaded: list[date], run_no: int, run_date: date
-    ) -> None:
-        stage = self._extend_stage(self.staged_rows(feed, [day for day in stretch if day not in failures]), loaded)
+    def _stage(self, feed: DataFrame, stretch: DayRange, loaded: list[date]) -> tuple[DataFrame, dict[date, str]]:
+        """Stage the sound days of a stretch beside the `loaded` ones. Returns their rows, and why other days failed."""
+        failures = self._failures(feed, stretch)
+        last = min(failures) if failures and self.stop_on_failure else stretch.last
+        pieces, kept_days, stored = [[day for day in stretch if day <= last and day not in failures]], [*loaded], []
+        while pieces:
+            days = pieces.pop(0)
+            try:
+                gather = len(days) > order_load.UNGATHERED_DAYS
+                stored.append(self._extend_stage(self.staged_rows(feed, days), kept_days, gather))
+                kept_days += days
+            except Exception as error:
+                if not days:
+                    raise
+                if len(days) > 1:
+                    half = (len(days) + 1) // 2
+                    pieces[:0] = days[:half], days[half:]
+                    continue
+                failures[days[0]] = reason(error)
+                stored.append(self._trim_stage(kept_days))
+                if self.stop_on_failure:
+                    break
+        return reduce(DataFrame.union, stored), failures
+
+    def _merge(self, stage: DataFrame, stretch: DayRange, failures: dict, run_no: int, run_date: date) -> None:
         part = order_load.orders_matching(self.warehouse, stage)
         stored = part.candidates()
         effects = {day.load_day: day.asDict() for day in order_changes.daily_effects(stored, stage).collect()}
@@ -168,7 +191,7 @@ class Backfill:
 
     def _give_up(self, day: DayRange, failures: dict, loaded: list[date], run_no: int) -> None:
         """Log a failed day, and take out of the stage what its attempts may have put there."""
-        self._extend_stage(from_records(self.warehouse.spark, [], tables.ORDER_STAGE.schema), loaded)
+        self._trim_stage(loaded)
         entries = self._entries_of(day, {}, failures, run_no, self.warehouse.read(tables.ORDER_LEVEL).count())
         self.warehouse.table(BACKFILL_LOG).append(from_records(self.warehouse.spark, entries, BACKFILL_LOG.schema))
 
@@ -183,13 +206,17 @@ class Backfill:
                 log.error("%s is not loaded: %s", day, failures[day])
         return entries
 
-    def _extend_stage(self, rows: DataFrame, kept_days: list[date]) -> DataFrame:
+    def _extend_stage(self, rows: DataFrame, kept_days: list[date], gather: bool = True) -> DataFrame:
         """Make the stage hold `rows` and what it has of `kept_days`. Returns `rows` as stored."""
         table = self.warehouse.table(tables.ORDER_STAGE)
         base = table.current()
         others = set(base.partitions) - set(map(str, kept_days))
-        version = table.replace_partitions(rows, others, base, {_STAGE_NOTE: [self._log_key, base.number + 1]})
-        return table.read(version.only_added())
+        notes = {_STAGE_NOTE: [self._log_key, base.number + 1]}
+        return table.read(table.replace_partitions(rows, others, base, notes, gather=gather).only_added())
+
+    def _trim_stage(self, kept_days: list[date]) -> DataFrame:
+        """`_extend_stage` by no rows."""
+        return self._extend_stage(from_records(self.warehouse.spark, [], tables.ORDER_STAGE.schema), kept_days)
 
     def _restore_stage(self, feed: DataFrame, loaded: list[date]) -> None:
         """Make the stage hold just the loaded days, staging them again if another job has used it in between."""
@@ -197,7 +224,7 @@ class Backfill:
         if stage.notes.get(_STAGE_NOTE) != [self._log_key, stage.number]:
             self._extend_stage(self.staged_rows(feed, loaded), [])
         elif stage.only(loaded).folders != stage.folders:
-            self._extend_stage(from_records(self.warehouse.spark, [], tables.ORDER_STAGE.schema), loaded)
+            self._trim_stage(loaded)
 
     def _hand_over(self) -> None:
         if self.handover:

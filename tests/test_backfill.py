@@ -12,7 +12,7 @@ from orderloom.jobs.backfill import BACKFILL_LOG, Backfill
 from orderloom.operators import merge
 from orderloom.sources import bulk_csv
 from orderloom.sources.table import Table
-from tests.building import order_feed, values
+from tests.building import failing, order_feed, values
 from tests.comparison import assert_same_rows
 
 DAYS = DayRange.parse("2025-10-01", "2025-10-03")
@@ -95,6 +95,20 @@ def test_error_of_any_kind_costs_only_its_day(spark, warehouse, tmp_path, monkey
     assert values(csv_handover.read_days(spark, str(folder)), "network_order_id", "load_day") == ["1", "3"]
 
 
+@pytest.mark.parametrize(("stop_on_failure", "expected"), [(False, "13"), (True, "1")])
+def test_day_that_cannot_be_staged_costs_no_further_merge(spark, warehouse, tmp_path, stop_on_failure, expected):
+    class WithFaultyDay(Backfill):
+        def staged_rows(self, feed, days):
+            rows = super().staged_rows(feed, days)
+            return failing(rows) if date(2025, 10, 2) in days else rows
+
+    backfill = WithFaultyDay(warehouse, DAYS, stop_on_failure=stop_on_failure, handover=str(tmp_path / "handover"))
+    assert backfill.run(feed_of_three_days(spark)) == len(expected) + 1
+    assert (loaded_days(warehouse), warehouse.table(tables.ORDER_LEVEL).current().number) == (expected, 1)
+    assert "staged by the test" in values(backfill.entries(), "failure", "load_day")[1]
+    assert values(csv_handover.read_days(spark, backfill.handover), "network_order_id", "load_day") == list(expected)
+
+
 def test_days_that_are_not_over_stay_open_and_an_idle_run_says_so(spark, warehouse, caplog):
     backfill = Backfill(warehouse, DayRange(date.today() - ONE_DAY, date.today() + ONE_DAY))
     assert (backfill.run(order_feed(spark)), backfill.run(order_feed(spark))) == (1, 0)
