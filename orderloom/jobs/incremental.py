@@ -21,10 +21,10 @@ BY_FINGERPRINT = Partitioning("bucket", f"int(pmod({FINGERPRINT}, 32))", INT)
 
 @dataclass(frozen=True)
 class AffectedPart:
-    """The partitions, in one version of a table, that can hold a row with one of `count` `wanted` fingerprints.
+    """The partitions, in one version of a table, that can hold a row with one of the `wanted` fingerprints.
 
     Such rows are the candidates of a change, and the only ones that it has to compare by key. If two keys share a
-    fingerprint, the worst that happens is that a row is a candidate needlessly.
+    fingerprint, the worst that happens is that a row is a candidate needlessly. At most `count` are wanted.
     """
 
     table: Table
@@ -51,9 +51,14 @@ class AffectedPart:
         """Without the partitions that hold no candidate. The search reads eight bytes of each row.
 
         A partition that many changes have added to stays all the same, so that this one merges its files.
+        Of too many fingerprints to broadcast, those that the table lacks are dropped if that leaves few enough.
         """
-        hits = self._filter("left_semi").select(self.table.spec.partitioning.column).distinct()
-        return replace(self, partitions=[*(name for (name,) in hits.collect()), *self.base.crowded(_MAX_FOLDERS)])
+        hits = self._filter("left_semi")
+        found = dict(hits.groupBy(self.table.spec.partitioning.column).agg(F.count_distinct(FINGERPRINT)).collect())
+        part = replace(self, partitions=[*found, *self.base.crowded(_MAX_FOLDERS)])
+        if (count := sum(found.values())) <= BROADCAST_FINGERPRINTS < self.count:
+            return replace(part, wanted=hits.select(FINGERPRINT).distinct(), count=count)
+        return part
 
     def _filter(self, how: str) -> DataFrame:
         rows = self.table.scan(self.base.only(self.partitions))

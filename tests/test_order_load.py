@@ -71,6 +71,16 @@ def test_a_range_loaded_in_two_runs_equals_a_load_day_by_day(awkward_lake, wareh
     assert_same_rows(order_load.load_days(warehouse, feed, "2025-10-07", "2025-10-15", run_date=RUN_DATE), expected)
 
 
+def test_new_orders_do_not_count_against_the_broadcast(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(incremental, "BROADCAST_FINGERPRINTS", 1)
+    warehouse.store(tables.ORDER_LEVEL, stored_orders(spark, {}, {}, {"network_order_id": "O-9"}))
+    feed = order_feed(spark, *({"network_order_id": f"O-{number}", "order_status": "Completed"} for number in (1, 2)))
+    stage = order_load.stage_orders(warehouse, feed)
+    assert order_load.orders_matching(warehouse, stage).count == 1
+    loaded = order_load.merge_stage(warehouse, stage, RUN_DATE).select("network_order_id", "order_status")
+    assert_same_rows(loaded, [("O-1", "Delivered"), ("O-1", "Delivered"), ("O-2", "Delivered"), ("O-9", "In Process")])
+
+
 def test_loading_a_day_again_only_repeats_rows_with_an_incomplete_key(spark, warehouse):
     feed = order_feed(spark, {}, {"network_order_id": "O-2", "provider_id": None})
     order_load.load_day(warehouse, feed, "2025-10-01", run_date="2025-10-02")
