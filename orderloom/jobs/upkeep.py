@@ -44,7 +44,8 @@ def import_tables(lake: Lake, warehouse: Warehouse, specs: Iterable[TableSpec])
         table = warehouse.table(spec)
         if table.current().folders:
             raise TableExistsError(f"table {spec.name} has been written already")
-        table.append(lake.read(spec))
+        rows = lake.read(spec)
+        table.append(rows, gather=table.needs_gathering(rows))
 
     for_each(warehouse.spark, copy, specs)
 

@@ -138,3 +138,13 @@ def test_a_cluster_has_to_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+@pytest.mark.parametrize(("rows", "is_shuffled"), [(10, True), (6000, False)])
+def test_import_shuffles_only_rows_that_would_make_small_files(warehouse, tmp_path, write_plans, rows, is_shuffled):
+    lake = Lake(warehouse.spark, str(tmp_path / "lake"))
+    orders = stored_orders(lake.spark, {}).withColumn("no_key", F.expr(f"explode(sequence(1, {rows}))"))
+    orders.write.parquet(lake.path(tables.ORDER_LEVEL))
+    upkeep.import_tables(lake, warehouse, [tables.ORDER_LEVEL])
+    assert ("Exchange" in write_plans[tables.ORDER_LEVEL.name]) == is_shuffled
+    assert_same_rows(warehouse.read(tables.ORDER_LEVEL), orders)
