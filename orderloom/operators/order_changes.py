@@ -83,8 +83,11 @@ def status_runs(statuses: DataFrame) -> DataFrame:
 
 
 def daily_effects(stored: DataFrame, stage: DataFrame) -> DataFrame:
-    """Per load day of a stage: its rows, the keys it updates and the rows it inserts when merged day by day."""
-    key_days = _keyed(stage).groupBy(*_KEY_NAMES, "load_day").agg(F.count("*").alias("staged"))
+    """Per load day of a stage: its rows, the keys it updates and the rows it inserts when merged day by day.
+
+    The stage is rolled up already, so a key has few rows. Their count, the join and the window share one shuffle.
+    """
+    key_days = _keyed(stage).repartition(*_KEY_NAMES).groupBy(*_KEY_NAMES, "load_day").agg(F.count("*").alias("staged"))
     stored_keys = _keyed(stored).select(*_KEY_NAMES).distinct().withColumn("is_stored", F.lit(True))
     staged_earlier = F.col("load_day") > F.min("load_day").over(Window.partitionBy(*_KEY_NAMES))
     keyed = key_days.join(stored_keys, _KEY_NAMES, "left").select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom import tables
 from orderloom.days import DayRange
 from orderloom.jobs import logistics_load, order_load, upkeep, views
-from orderloom.operators import merge, order_items, order_rollup
+from orderloom.operators import merge, order_changes, order_items, order_rollup
 from orderloom.operators.joins import join_summary
 from orderloom.operators.rows import updated_on
 from orderloom.plans.index import all_queries
@@ -146,6 +146,15 @@ def test_merges_split_a_hot_stored_key(spark, sample_lake, warehouse):
         assert all("skew=true" in final_plan(merged.agg(F.max("delivery_pincode"))) for merged in merges)
 
 
+def test_daily_effects_shuffle_the_keys_of_each_side_once(spark, warehouse):
+    feed = order_feed(spark, {}, {"network_order_id": "O-2"}, {"network_order_id": "o-2"})
+    stored, stage = materialize(stored_orders(spark, {})), order_load.stage_orders(warehouse, feed)
+    with settings(spark, AS_IF_HUGE):
+        effects = order_changes.daily_effects(stored, stage)
+        assert final_plan(effects).count("Exchange hashpartitioning(key_") == 2
+    assert effects.collect() == [(date(2025, 10, 1), 3, 1, 1)]
+
+
 def test_extracts_split_a_hot_seller(spark):
     seller = "if(id % 3 > 0, 'hot', hex(id))"
     rows = stored_orders(spark, {}).withColumn("id", F.expr("explode(sequence(1, 9000))"))
